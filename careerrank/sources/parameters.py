@@ -1,0 +1,11 @@
+"""A handful of Python values as a DataFrame."""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+
+def small_frame(spark: SparkSession, **columns: Sequence) -> DataFrame:
+    """Columns given as non-empty lists. Going through Arrow keeps Python workers out of the plan."""
+    return spark.createDataFrame(pa.table(columns))
