@@ -5,7 +5,6 @@ from enum import Enum
 
 SEASON_SCORES = ("peak_z", "winning_z", "era_score")
 CAREER_SCORES = (*SEASON_SCORES, "longevity_z")
-MAX_WEIGHT = 100.0
 
 
 def season_label(start_year: int) -> str:
@@ -60,10 +59,6 @@ class Weights:
         """Weights by score column; a negative weight counts as 0."""
         return {score: max(float(weight), 0.0) for score, weight in zip(CAREER_SCORES, astuple(self))}
 
-    def clamped(self) -> "Weights":
-        """These weights limited to the range that readers may choose from."""
-        return Weights(*(min(weight, MAX_WEIGHT) for weight in self.by_score().values()))
-
 
 @dataclass(frozen=True)
 class GapLevel:

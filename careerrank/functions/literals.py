@@ -4,11 +4,14 @@ from collections.abc import Iterable
 
 
 def literal(value: str | float | int | None) -> str:
-    """A SQL literal. Floats become doubles, where a bare ``0.1`` would be read as a decimal."""
+    """A SQL literal. Floats become doubles, where a bare ``0.1`` would be read as a decimal.
+
+    Text is also shielded from Spark's substitution of ``${variables}``.
+    """
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
         return f"'{escaped}'"
     if isinstance(value, float):
         return f"double('{value!r}')"

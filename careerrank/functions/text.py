@@ -7,6 +7,8 @@ from careerrank.functions.literals import literal
 # Generational suffixes, which the providers append inconsistently.
 NAME_SUFFIXES = ("jr", "sr", "ii", "iii", "iv", "v")
 
+_PLAIN_NAME = rf"\A[A-Za-z]++ [A-Za-z]{{{max(map(len, NAME_SUFFIXES)) + 1},}}+\z"
+
 
 def replace_pattern(text: str, pattern: str, replacement: str = "") -> str:
     return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
@@ -31,13 +33,14 @@ def name_key(name: str) -> str:
 
     It ignores accents in any script, periods, apostrophes, hyphens, case, one generational suffix
     and middle initials. Spark SQL has no Unicode decomposition, so that step calls the ICU library
-    that ships with Spark.
+    that ships with Spark. Most names are two plain words, which only need their case folded.
     """
     decomposed = f"java_method('com.ibm.icu.text.Normalizer', 'decompose', {name}, false)"
     letters = lowercase(replace_pattern(decomposed, r"[\p{Mn}.'-]"))
     unsuffixed = replace_pattern(letters, rf"(?<!\s)\s++(?:{'|'.join(NAME_SUFFIXES)})\z")
     without_initials = replace_pattern(unsuffixed, r"\s[a-z]\s", " ")
-    return f"IF({name} IS NULL, NULL, {without_initials})"
+    is_plain = f"{name} RLIKE {literal(_PLAIN_NAME)}"
+    return f"CASE WHEN {is_plain} THEN {lowercase(name)} WHEN {name} IS NOT NULL THEN {without_initials} END"
 
 
 def searchable(text: str) -> str:
@@ -63,4 +66,4 @@ def decimal_number(text: str) -> str:
     A cast alone would also accept ``NaN``, ``Infinity``, ``1d`` and hexadecimal.
     """
     pattern = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-    return f"try_cast(regexp_extract({text}, {literal(pattern)}, 0) AS double)"
+    return f"IF({text} RLIKE {literal(pattern)}, try_cast({text} AS double), NULL)"

@@ -1,7 +1,6 @@
 """The whole refresh, from the provider feeds to the site folder."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,6 +18,8 @@ from careerrank.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+JOBS = ("ingest", "link", "score", "describe", "publish")
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -66,18 +67,15 @@ class Refresh:
             lambda: publish.export_descriptions(describe.DescriptionStore(self.warehouse).texts(), self.site),
         )
 
-    @property
-    def jobs(self) -> dict[str, Callable[[], None]]:
-        return {job.__name__: job for job in (self.ingest, self.link, self.score, self.describe, self.publish)}
-
     def run(self, run_id: str) -> None:
         """Run all jobs in order. Started again under the same ``run_id``, it skips those that finished."""
-        for name, job in self.jobs.items():
+        for name in JOBS:
             finished = f"{self.warehouse.root}/runs/{run_id}/{name}.finished"
             if files.exists(self.inputs.spark, finished):
                 log.info("Run %s has already finished %s", run_id, name)
                 continue
-            job()
+            log.info("Run %s starts %s", run_id, name)
+            getattr(self, name)()
             files.touch(self.inputs.spark, finished)
 
     def served_ranking(self) -> DataFrame:

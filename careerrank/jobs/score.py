@@ -1,6 +1,7 @@
 """Storing the scores: all seasons at once, or one more season on top of stored ones."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -36,13 +37,13 @@ VIEWS = (
 )
 
 
-def register_views(build: Build) -> None:
+def register_views(build: Build, views: Sequence[str] = VIEWS) -> None:
     """Make the staging and intermediate models of a build readable by name in this session's SQL."""
 
     def register(model: str) -> None:
         getattr(build, model).createOrReplaceTempView(model)
 
-    concurrently(build.spark, *(partial(register, model) for model in VIEWS))
+    concurrently(build.spark, *(partial(register, model) for model in views))
 
 
 def store_season_fact(build: Build, warehouse: Warehouse) -> DataFrame:
@@ -78,7 +79,7 @@ def add_season(inputs: Inputs, warehouse: Warehouse, season: str, settings: Sett
         warehouse.replace(CAREER_LINKS, Build(inputs, settings).links)
 
     seasons = warehouse.read(OWN_SEASON_SCORES)
-    scored = scoring.with_era_score(seasons, settings.minutes_floor)
+    scored = scoring.with_era_score(seasons, scoring.era_scale(seasons, settings.minutes_floor))
     primes = careers.prime_seasons(scored, warehouse.read(CAREER_LINKS), settings.prime_threshold)
     rollup = materialize(careers.career_rollup(primes, careers.canonical_names(seasons)))
     return warehouse.replace(CAREER_PROFILES, careers.career_profiles(careers.with_longevity(rollup)))

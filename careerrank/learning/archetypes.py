@@ -22,9 +22,11 @@ def career_archetypes(profiles: DataFrame, groups: int = ARCHETYPES, seed: int =
     points = fully_scored(profiles).select(
         "player_id", *CAREER_SCORES, array_to_vector(F.array(*CAREER_SCORES)).alias("features")
     )
-    if points.isEmpty():
+    groups = min(groups, points.select(F.approx_count_distinct(F.struct(*CAREER_SCORES))).first()[0])
+    if groups < 2:
         return points.selectExpr("player_id", "0 AS archetype", "double(0) AS distance")
-    clustering = KMeans(k=groups, seed=seed, tol=0.01, predictionCol="archetype").fit(points)
+    # Fitting fails if seeding finds fewer centres than groups, and one step may find just one outlier.
+    clustering = KMeans(k=groups, initSteps=groups, seed=seed, tol=0.01, predictionCol="archetype").fit(points)
     members = materialize(clustering.transform(points).drop("features"))
 
     means = {f"mean_{score}": f"avg({score})" for score in CAREER_SCORES}

@@ -24,24 +24,24 @@ def attach_advanced(
     """Add ``metrics`` from one advanced row of the same season to each row of ``totals``.
 
     Legacy rows share the archive's slug. Modern rows share no id and match on the name key. If
-    several spellings match, the identical one wins, otherwise the first. Both choices are
-    lookups in a table with one row per key, so a common name never multiplies rows.
+    several spellings match, the identical one wins, otherwise the first. That takes two lookups
+    with one row per key, so a common name never multiplies rows: one in the first spellings, and
+    one in the few others.
     """
     modern = from_season(calendar.first_modern_season)
-    keyed = advanced.selectExpr("season", f"IF({modern}, player_name_key, slug) AS _match", "player_name", *metrics)
-    by_key = first_per_key(keyed.where("_match IS NOT NULL"), ["season", "_match"], [F.asc_nulls_last("player_name")])
-    by_spelling = advanced.selectExpr(
-        "season",
-        "player_name",
-        "nvl2(player_name, slug, NULL) AS _spelled_slug",
-        *(f"{metric} AS _spelled_{metric}" for metric in metrics),
+    spellings = (
+        advanced.selectExpr(f"IF({modern}, player_name_key, slug) AS _match", "season", "player_name", *metrics)
+        .where("_match IS NOT NULL")
+        .selectExpr("*", "lag(season) OVER (PARTITION BY _match, season ORDER BY player_name NULLS LAST) AS _follows")
+    )
+    first = spellings.where("_follows IS NULL").drop("player_name", "_follows")
+    others = spellings.where("_follows IS NOT NULL AND player_name IS NOT NULL").withColumnsRenamed(
+        {metric: f"_other_{metric}" for metric in metrics}
     )
     rows = totals.selectExpr("*", f"IF({modern}, player_name_key, string(player_id)) AS _match")
-    rows = lookup(rows, by_key.drop("player_name"), ["season", "_match"])
-    rows = lookup(rows, by_spelling, ["season", "player_name"])
-    spelled_alike = f"IF({modern}, _spelled_slug IS NOT NULL, _spelled_slug = _match)"
+    rows = lookup(lookup(rows, first, ["_match", "season"]), others, ["_match", "season", "player_name"])
     return rows.selectExpr(
-        *totals.columns, *(f"IF({spelled_alike}, _spelled_{metric}, {metric}) AS {metric}" for metric in metrics)
+        *totals.columns, *(f"nvl2(_follows, _other_{metric}, {metric}) AS {metric}" for metric in metrics)
     )
 
 

@@ -23,13 +23,16 @@ from careerrank.sources.scratch import materialize
 ID_PAIR = ("old_player_id", "modern_player_id")
 
 
+def in_link_window(model: LinkModel) -> str:
+    """The condition that a season is close enough to the change of provider to matter for linking."""
+    return f"season BETWEEN {literal(model.last_seen_since)} AND {literal(model.first_seen_until)}"
+
+
 def near_boundary(totals: DataFrame, settings: Settings) -> DataFrame:
-    """The named player seasons close enough to the change of provider, with their ``side`` of it."""
-    model = settings.linking
-    in_window = f"season BETWEEN {literal(model.last_seen_since)} AND {literal(model.first_seen_until)}"
+    """The named player seasons around the change of provider, with their ``side`` of it."""
     side = f"IF({before_season(settings.calendar.first_modern_season)}, 'old', 'modern') AS side"
     return totals.selectExpr(side, "player_id", "player_name", "season").where(
-        f"player_name IS NOT NULL AND {in_window}"
+        f"player_name IS NOT NULL AND {in_link_window(settings.linking)}"
     )
 
 

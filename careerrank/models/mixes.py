@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from careerrank.config import MAX_WEIGHT, Weights
+from careerrank.config import Weights
 from careerrank.functions.literals import literal
 from careerrank.functions.scores import weighted_mean
 from careerrank.functions.text import decimal_number, trim_white_space, url_decoded
@@ -17,6 +17,7 @@ WEIGHT_OF = {
     "longevity_z": "longevity_weight",
 }
 WEIGHT_COLUMNS = tuple(WEIGHT_OF.values())
+MAX_WEIGHT = 100.0
 
 
 def row_composite(prefix: str = "") -> str:

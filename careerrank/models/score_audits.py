@@ -77,14 +77,18 @@ def top_longevity(fact: DataFrame, size: int = 10) -> DataFrame:
 
 def score_quantiles(scored: DataFrame) -> DataFrame:
     """Sketched upper quantiles of each season score, per season and under the season ``all`` overall."""
-    values = (
-        scored.unpivot("season", list(SEASON_SCORES), "score", "value")
-        .where("value IS NOT NULL")
-        .selectExpr("score", "explode(array(season, 'all')) AS season", "value")
+    shares = f"array({literals(QUANTILES.values())})"
+    summaries = ", ".join(
+        f"struct('{score}' AS score, count({score}) AS value_count, "
+        f"percentile_approx({score}, {shares}, {QUANTILE_ACCURACY}) AS quantiles)"
+        for score in SEASON_SCORES
     )
-    sketch = f"percentile_approx(value, array({literals(QUANTILES.values())}), {QUANTILE_ACCURACY})"
-    return aggregate(values, ["score", "season"], value_count="count(*)", quantiles=sketch).selectExpr(
-        "* EXCEPT (quantiles)", *(f"quantiles[{index}] AS {name}" for index, name in enumerate(QUANTILES))
+    twice = scored.selectExpr("explode(array(season, 'all')) AS season", *SEASON_SCORES)
+    return (
+        aggregate(twice, ["season"], summaries=f"array({summaries})")
+        .selectExpr("season", "inline(summaries)")
+        .where("value_count > 0")
+        .selectExpr("score", "season", "value_count", *(f"quantiles[{at}] AS {name}" for at, name in enumerate(QUANTILES)))
     )
 
 

@@ -7,19 +7,17 @@ metrics. It is read once for the moments and once for the scores, so pass a stor
 from pyspark.sql import DataFrame
 
 from careerrank.config import Calendar
-from careerrank.functions.literals import literal
 from careerrank.functions.numbers import finite
-from careerrank.functions.scores import z_score
 from careerrank.functions.seasons import before_season
 from careerrank.models.conform import current_rows, prefer_combined_row
 from careerrank.operators.joins import aggregate, lookup
-from careerrank.operators.standardize import moments, standardize
+from careerrank.operators.standardize import Scale, moments
 from careerrank.sources.schemas import ADVANCED_FEED
 
 SEASON_IDENTITY = ("player_id", "player_name", "season")
-SCORED_METRICS = ("ws_per_48", "win_shares", "bpm", "ts_pct")
+ERA_METRICS = ("bpm", "ts_pct")
+SCORED_METRICS = ("ws_per_48", "win_shares", *ERA_METRICS)
 
-_ERA_SCORE = "(bpm_z + ts_pct_z) / 2 AS era_score"
 # Scaled to whole numbers and divided once, equal shares give equal doubles on any team.
 _WINNING_IMPACT = "try_divide(double(win_shares * win_pct * 100000), double(team_win_shares * 100000))"
 
@@ -37,10 +35,19 @@ def has_era_score(minutes_floor: int) -> str:
     return f"bpm IS NOT NULL AND ts_pct IS NOT NULL AND {played_enough(minutes_floor)}"
 
 
-def peak_scores(seasons: DataFrame, minutes_floor: int) -> DataFrame:
+def peak_scale(seasons: DataFrame, minutes_floor: int) -> Scale:
     """Per-minute dominance: win shares per 48 minutes against the season's other qualified players."""
-    qualified = seasons.where(has_peak(minutes_floor)).selectExpr(*SEASON_IDENTITY, "ws_per_48")
-    return standardize(qualified, {"peak_z": "ws_per_48"}, by=["season"])
+    return Scale(seasons, {"peak_z": f"IF({has_peak(minutes_floor)}, ws_per_48, NULL)"}, by=["season"])
+
+
+def winning_scale(seasons: DataFrame, teams: DataFrame) -> Scale:
+    """Winning impact against the season's other players. Shares grow with minutes, so there is no floor."""
+    return Scale(with_winning_impact(seasons, teams), {"winning_z": "winning_impact_raw"}, by=["season"])
+
+
+def era_scale(seasons: DataFrame, minutes_floor: int) -> Scale:
+    """Impact and shooting efficiency against the qualified seasons of all of history."""
+    return Scale(seasons, {f"{metric}_z": f"IF({has_era_score(minutes_floor)}, {metric}, NULL)" for metric in ERA_METRICS})
 
 
 def team_totals(seasons: DataFrame, standings: DataFrame) -> DataFrame:
@@ -55,38 +62,45 @@ def with_winning_impact(seasons: DataFrame, teams: DataFrame) -> DataFrame:
     return lookup(seasons, teams, ["team_key", "season"]).selectExpr("*", f"{_WINNING_IMPACT} AS winning_impact_raw")
 
 
-def winning_scores(seasons: DataFrame, teams: DataFrame) -> DataFrame:
-    """Winning impact against the season's other players. Shares grow with minutes, so there is no floor."""
-    shares = with_winning_impact(seasons.where("win_shares IS NOT NULL"), teams).where("team_win_shares IS NOT NULL")
-    shares = shares.selectExpr(*SEASON_IDENTITY, "team_key", "team_win_shares", "winning_impact_raw")
-    return standardize(shares, {"winning_z": "winning_impact_raw"}, by=["season"])
+def with_era_score(rows: DataFrame, scale: Scale) -> DataFrame:
+    """Add ``bpm_z``, ``ts_pct_z`` and their mean, which is not standardised again."""
+    return scale.score(rows).selectExpr("*", "(bpm_z + ts_pct_z) / 2 AS era_score")
+
+
+def with_own_season_scores(seasons: DataFrame, teams: DataFrame, peak: Scale, winning: Scale) -> DataFrame:
+    """Add ``peak_z`` and ``winning_z``, the scores that depend on no other season; NULL where not scored.
+
+    Scoring the same rows step by step spares joining score tables together. Peak comes first so
+    that a filter for prime seasons reaches the rows before they are joined to their teams.
+    """
+    return winning.score(with_winning_impact(peak.score(seasons), teams))
 
 
-def with_era_score(seasons: DataFrame, minutes_floor: int, history: DataFrame | None = None) -> DataFrame:
-    """Add impact and shooting efficiency against all of ``history``, by default these seasons themselves."""
-    values = {f"{metric}_z": f"IF({has_era_score(minutes_floor)}, {metric}, NULL)" for metric in ("bpm", "ts_pct")}
-    return standardize(seasons, values, population=history).selectExpr("*", _ERA_SCORE)
+def peak_scores(seasons: DataFrame, scale: Scale, minutes_floor: int) -> DataFrame:
+    """The peak score of every qualified season."""
+    return scale.score(seasons.where(has_peak(minutes_floor))).selectExpr(*SEASON_IDENTITY, "ws_per_48", "peak_z")
 
 
-def era_scores(seasons: DataFrame, minutes_floor: int) -> DataFrame:
+def winning_scores(seasons: DataFrame, teams: DataFrame, scale: Scale) -> DataFrame:
+    """The winning score of every season that has win shares and a team with a record."""
+    shares = with_winning_impact(seasons.where("win_shares IS NOT NULL"), teams).where("team_win_shares IS NOT NULL")
+    return scale.score(shares.selectExpr(*SEASON_IDENTITY, "team_key", "team_win_shares", "winning_impact_raw"))
+
+
+def era_scores(seasons: DataFrame, scale: Scale, minutes_floor: int) -> DataFrame:
     """The era score, and its two halves, of every qualified season."""
-    scored = with_era_score(seasons.where(has_era_score(minutes_floor)), minutes_floor)
+    scored = with_era_score(seasons.where(has_era_score(minutes_floor)), scale)
     return scored.selectExpr(*SEASON_IDENTITY, "bpm_z", "ts_pct_z", "era_score")
 
 
-def with_own_season_scores(seasons: DataFrame, teams: DataFrame, minutes_floor: int) -> DataFrame:
-    """Add ``peak_z`` and ``winning_z``, the scores that depend on no other season; NULL where not scored.
-
-    Both are computed side by side on the same rows, which spares joining score tables together.
-    """
-    values = {"peak_z": f"IF({has_peak(minutes_floor)}, ws_per_48, NULL)", "winning_z": "winning_impact_raw"}
-    return standardize(with_winning_impact(seasons, teams), values, by=["season"])
+def baseline(seasons: DataFrame, min_games: int) -> DataFrame:
+    """The population that seasons from outside the covered years are judged against."""
+    return seasons.dropna(subset=list(ERA_METRICS)).where(f"games_played >= {min_games:d}")
 
 
-def baseline_moments(seasons: DataFrame, min_games: int) -> DataFrame:
-    """One row: size, means and deviations of the population that outside seasons are judged against."""
-    baseline = seasons.where(f"bpm IS NOT NULL AND ts_pct IS NOT NULL AND games_played >= {min_games:d}")
-    return moments(baseline, {"bpm": "bpm", "ts_pct": "ts_pct"}, population="count(*)")
+def baseline_moments(population: DataFrame) -> DataFrame:
+    """One row: the size, means and deviations of a baseline."""
+    return moments(population, {metric: metric for metric in ERA_METRICS}, population="count(*)")
 
 
 def early_seasons(advanced_pulls: DataFrame, calendar: Calendar) -> DataFrame:
@@ -97,11 +111,7 @@ def early_seasons(advanced_pulls: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def score_against_baseline(rows: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Replace ``bpm`` and ``ts_pct`` by an era score against a baseline that these rows do not move."""
-    known = {name: literal(value) for name, value in baseline.first().asDict().items()}
-    halves = [
-        f"{z_score(finite(metric), known[f'{metric}_mean'], known[f'{metric}_sd'])} AS {metric}_z"
-        for metric in ("bpm", "ts_pct")
-    ]
-    return rows.selectExpr("* EXCEPT (bpm, ts_pct)", *halves).selectExpr("*", _ERA_SCORE)
+def score_against_baseline(rows: DataFrame, population: DataFrame) -> DataFrame:
+    """Replace ``bpm`` and ``ts_pct`` by an era score against a population that these rows do not move."""
+    scale = Scale(population, {f"{metric}_z": finite(metric) for metric in ERA_METRICS})
+    return with_era_score(rows, scale).drop(*ERA_METRICS)

@@ -19,16 +19,14 @@ def substring_join(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame:
     keyed_terms = terms.selectExpr("term", f"left(term, {KEY_CHARACTERS}) AS _piece")
     lengths = keyed_terms.selectExpr("collect_set(length(_piece))").first()[0] or [0]
     pieces = (
-        spread(rows.selectExpr(f"{text} AS _text").distinct(), "_text")
+        spread(rows.selectExpr(f"{text} AS _text").distinct())
         .selectExpr("_text", "md5(_text) AS _text_id")
         .selectExpr("*", f"explode(array({literals(lengths)})) AS _size")
         .where("_size <= length(_text)")
         .selectExpr("*", "explode(sequence(1, length(_text) - _size + 1)) AS _start")
-        .selectExpr("*", "substr(_text, _start, _size) AS _piece")
-        .where("instr(_text, _piece) = _start")
-        .select("_text_id", "_piece")
+        .selectExpr("_text_id", "substr(_text, _start, _size) AS _piece")
     )
-    found = lookup(pieces, broadcast_if_small(keyed_terms), ["_piece"], "inner").select("_text_id", "term")
+    found = lookup(pieces, broadcast_if_small(keyed_terms), ["_piece"], "inner").select("_text_id", "term").distinct()
     matches = lookup(rows.selectExpr("*", f"md5({text}) AS _text_id"), found, ["_text_id"], "inner")
     return matches.where(f"contains({text}, term)").drop("_text_id")
 

@@ -1,61 +1,81 @@
-"""Exact join on an edit distance of at most 2, as an equi-join on signatures.
+"""Exact join on an edit distance of at most 2, as equi-joins on signatures.
 
-Short texts are signed by every way to delete up to two characters. Texts that share such a
-signature are at most four edits apart, so a common first name alone never makes a candidate.
-Long texts have too many deletions and are cut into three parts instead: two edits leave one part
-intact, and it then occurs in the other text at most two places from where it was.
+A text is cut into three parts. Two edits leave one part intact, and it then occurs in the other
+text close to where it was (Li et al., "Pass-Join", 2011). That costs about twenty signatures per
+text, but a part such as a common first name can be shared by very many. The texts of such a
+crowded block are not paired. They are signed again, by every way to delete up to two characters,
+which is dearer but only brings together texts that are at most four edits apart.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from careerrank.operators.joins import spread
+from careerrank.operators.joins import broadcast_if_small, key_sizes, lookup, spread
+from careerrank.sources.scratch import materialize
 
 MAX_EDITS = 2
-SHORT_TEXT = 36
 
 
-def near_pairs(left: DataFrame, right: DataFrame, text: str, within: Sequence[str]) -> DataFrame:
+def near_pairs(
+    left: DataFrame, right: DataFrame, text: str, within: Sequence[str], pairs_per_deletion: float = 1.0
+) -> DataFrame:
     """All ``left_text`` and ``right_text`` with equal ``within`` columns and a ``distance`` up to 2.
 
-    Both sides hold distinct, non-null rows and are read twice.
+    Both sides hold distinct, non-null rows and are read several times. A block is crowded once it
+    has more pairs than its texts have deletions, times ``pairs_per_deletion``.
     """
     left, right = (spread(side.selectExpr(*within, f"{text} AS text"), *within, "text") for side in (left, right))
-    left_signed = _deletions(left.where(f"length(text) <= {SHORT_TEXT}"), within).union(
-        _parts(left.where(f"length(text) > {SHORT_TEXT}"), within, slack=0)
-    )
-    right_signed = _deletions(right.where(f"length(text) <= {SHORT_TEXT + MAX_EDITS}"), within).union(
-        _parts(right.where(f"length(text) > {SHORT_TEXT - MAX_EDITS}"), within, slack=MAX_EDITS)
-    )
+    sides = [_parts(left, within, edits=0), _parts(right, within, edits=MAX_EDITS)]
+    deletions = "(left_rows + right_rows) * (size + 1) * (size + 2) / 2"
+    blocks = key_sizes(*sides, ["signature", "size"])
+    crowded = blocks.where(f"double(left_rows) * right_rows > {pairs_per_deletion} * {deletions}")
+    crowded = materialize(crowded.select("signature"))
+    if not crowded.isEmpty():
+        crowded = broadcast_if_small(crowded)
+        sides = [_signed_again(side, crowded, within) for side in sides]
     return (
-        left_signed.withColumnRenamed("text", "left_text")
-        .join(right_signed.withColumnRenamed("text", "right_text").hint("merge"), ["signature", *within])
+        sides[0]
+        .withColumnRenamed("text", "left_text")
+        .join(sides[1].withColumnRenamed("text", "right_text").hint("merge"), ["signature", *within])
         .selectExpr(*within, "left_text", "right_text", f"levenshtein(left_text, right_text, {MAX_EDITS}) AS distance")
         .where("distance >= 0")
         .distinct()
     )
 
 
-def _deletions(texts: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Delete the character at ``i`` and then the one at ``j``; a place past the end deletes nothing."""
-    return (
-        texts.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i")
-        .selectExpr("*", "overlay(text PLACING '' FROM i FOR 1) AS shorter")
-        .selectExpr("*", "explode(sequence(i, length(shorter) + 1)) AS j")
-        .selectExpr(*within, "text", "xxhash64(overlay(shorter PLACING '' FROM j FOR 1)) AS signature")
-    )
-
+def _parts(texts: DataFrame, within: Sequence[str], edits: int) -> DataFrame:
+    """Each piece of a text that could be an intact third of a text of some ``size`` within ``edits`` of it.
 
-def _parts(texts: DataFrame, within: Sequence[str], slack: int) -> DataFrame:
-    """Where each third of a text would be, if that text were up to ``slack`` longer, shorter or shifted."""
+    It is enough to look for a part with at most as many edits before it as there are parts before
+    it, and likewise after it.
+    """
     parts = MAX_EDITS + 1
+    reach = range(-edits, edits + 1)
+    placements = ", ".join(
+        f"struct({part} AS part, {growth} AS growth, {shift} AS shift)"
+        for part in range(parts)
+        for growth in reach
+        for shift in reach
+        if abs(shift) <= part and abs(growth - shift) <= MAX_EDITS - part
+    )
     start, end = f"(part * size DIV {parts})", f"((part + 1) * size DIV {parts})"
     piece = f"substr(text, {start} + shift + 1, {end} - {start})"
     return (
-        texts.selectExpr("*", f"explode(sequence(length(text) - {slack}, length(text) + {slack})) AS size")
-        .selectExpr("*", f"explode(sequence(0, {parts - 1})) AS part")
-        .selectExpr("*", f"explode(sequence(-{slack}, {slack})) AS shift")
-        .where(f"{start} + shift >= 0")
-        .selectExpr(*within, "text", f"xxhash64(size, part, {piece}) AS signature")
+        texts.selectExpr("*", f"inline(array({placements}))")
+        .selectExpr("*", "length(text) - growth AS size")
+        .where(f"size >= 0 AND {start} + shift >= 0")
+        .selectExpr(*within, "text", "size", f"xxhash64({', '.join([*within, 'size', 'part', piece])}) AS signature")
+    )
+
+
+def _signed_again(signed: DataFrame, crowded: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Swap crowded signatures for deletions: of the character at ``i``, then at ``j``. Past the end, none goes."""
+    deletions = (
+        spread(lookup(signed, crowded, ["signature"], "left_semi").select(*within, "text").distinct())
+        .selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i")
+        .selectExpr("*", "overlay(text PLACING '' FROM i FOR 1) AS shorter")
+        .selectExpr("*", "explode(sequence(i, length(shorter) + 1)) AS j")
+        .selectExpr(*within, "text", "xxhash64(overlay(shorter PLACING '' FROM j FOR 1)) AS signature")
     )
+    return lookup(signed, crowded, ["signature"], "left_anti").drop("size").union(deletions)

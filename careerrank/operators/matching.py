@@ -54,7 +54,8 @@ def _accept_in_order(left: str, right: str, batches: Iterator[pa.RecordBatch]) -
     current, taken_left, taken_right = None, set(), set()
     for batch in batches:
         verdicts = []
-        for component, one, other in zip(*(batch[column].to_pylist() for column in ("_component", left, right))):
+        columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("_component", left, right))
+        for component, one, other in zip(*columns):
             if component != current:
                 current, taken_left, taken_right = component, set(), set()
             free = one not in taken_left and other not in taken_right

@@ -8,7 +8,7 @@ from careerrank.functions.literals import literal
 from careerrank.functions.scores import sample_deviation, z_score
 from careerrank.operators.joins import aggregate, lookup
 
-INLINE_GROUPS = 1000
+BROADCAST_GROUPS = 1000
 
 
 def moments(rows: DataFrame, values: Mapping[str, str], by: Sequence[str] = (), **more: str) -> DataFrame:
@@ -20,28 +20,39 @@ def moments(rows: DataFrame, values: Mapping[str, str], by: Sequence[str] = (),
     return aggregate(rows, by, **measures)
 
 
-def standardize(
-    rows: DataFrame, values: Mapping[str, str], by: Sequence[str] = (), population: DataFrame | None = None
-) -> DataFrame:
-    """Add the z-score of each named value within its ``by`` group of ``population`` (by default ``rows``).
+class Scale:
+    """The means and deviations of some named values, measured once on a population, overall or ``by`` group.
 
-    A NULL value neither counts nor gets a score, and a group without two different values gets none.
+    A NULL value neither counts nor gets a score, and a group without two different values gives none.
     """
-    stats = moments(rows if population is None else population, values, by)
-    if not by:
-        known = stats.first()
+
+    def __init__(self, population: DataFrame, values: Mapping[str, str], by: Sequence[str] = ()):
+        self._values, self._by = values, by
+        stats = moments(population, values, by)
+        if by:
+            self._groups = _broadcast_if_few(stats)
+            self._moment = {column: column for column in stats.columns}
+        else:
+            self._moment = {column: literal(value) for column, value in stats.first().asDict().items()}
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the z-score of each value under its name."""
         scores = [
-            f"{z_score(value, literal(known[f'{name}_mean']), literal(known[f'{name}_sd']))} AS {name}"
-            for name, value in values.items()
+            f"{z_score(value, self._moment[f'{name}_mean'], self._moment[f'{name}_sd'])} AS {name}"
+            for name, value in self._values.items()
         ]
-        return rows.selectExpr("*", *scores)
-    scores = [f"{z_score(value, f'{name}_mean', f'{name}_sd')} AS {name}" for name, value in values.items()]
-    return lookup(rows, _inlined_if_few(stats), by).selectExpr(*rows.columns, *scores)
+        placed = lookup(rows, self._groups, self._by) if self._by else rows
+        return placed.selectExpr(*rows.columns, *scores)
+
+
+def standardize(rows: DataFrame, values: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+    """Score rows against themselves. They are read twice."""
+    return Scale(rows, values, by).score(rows)
 
 
-def _inlined_if_few(stats: DataFrame) -> DataFrame:
-    """A few groups, such as seasons, are broadcast. More of them take a shuffle join."""
-    head = stats.limit(INLINE_GROUPS + 1).toArrow()
-    if head.num_rows > INLINE_GROUPS:
+def _broadcast_if_few(stats: DataFrame) -> DataFrame:
+    """A few groups, such as seasons, are fetched and broadcast. More of them take a shuffle join."""
+    head = stats.limit(BROADCAST_GROUPS + 1).toArrow()
+    if head.num_rows > BROADCAST_GROUPS:
         return stats
     return stats.sparkSession.createDataFrame(head, stats.schema).hint("broadcast")

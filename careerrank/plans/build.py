@@ -3,11 +3,13 @@
 import threading
 from collections.abc import Callable
 from functools import wraps
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from careerrank.config import DEFAULTS, Settings
 from careerrank.models import careers, conform, enrichment, linkage, mixes, scoring, staging
+from careerrank.operators.standardize import Scale
 from careerrank.session import concurrently
 from careerrank.sources import schemas
 from careerrank.sources.csv_files import load_seed
@@ -16,11 +18,11 @@ from careerrank.sources.scratch import materialize
 from careerrank.sources.warehouse import Warehouse
 
 
-def model(derive: Callable[["Build"], DataFrame]) -> property:
+def model(derive: Callable[["Build"], Any]) -> property:
     """A property that is derived once per build, even when several threads ask for it together."""
 
     @wraps(derive)
-    def get(build: "Build") -> DataFrame:
+    def get(build: "Build") -> Any:
         with build._locks.setdefault(derive, threading.Lock()):
             if derive not in build._derived:
                 build._derived[derive] = derive(build)
@@ -33,15 +35,15 @@ class Build:
     """The models, straight from the feeds.
 
     Scores nest and each reads its input twice, so one uncut plan would repeat ingestion many times.
-    Four narrow results are therefore stored: ``seasons``, ``boundary_records``, ``links`` and
-    ``career_scores``. They belong to this object; a new build reads its inputs anew.
+    Five narrow results are therefore stored: ``seasons``, ``team_totals``, ``boundary_records``,
+    ``links`` and ``career_scores``. They belong to this object; a new build reads its inputs anew.
     """
 
     def __init__(self, inputs: Inputs, settings: Settings = DEFAULTS):
         self.inputs = inputs
         self.settings = settings
         self.spark = inputs.spark
-        self._derived: dict[Callable, DataFrame] = {}
+        self._derived: dict[Callable, Any] = {}
         self._locks: dict[Callable, threading.Lock] = {}
 
     @staticmethod
@@ -85,27 +87,44 @@ class Build:
 
     @model
     def team_totals(self) -> DataFrame:
-        return scoring.team_totals(self.seasons, self.standings)
+        return materialize(scoring.team_totals(standings=self.standings, seasons=self.seasons))
+
+    @model
+    def peak_scale(self) -> Scale:
+        return scoring.peak_scale(self.seasons, self.settings.minutes_floor)
+
+    @model
+    def winning_scale(self) -> Scale:
+        return scoring.winning_scale(teams=self.team_totals, seasons=self.seasons)
+
+    @model
+    def era_scale(self) -> Scale:
+        return scoring.era_scale(self.seasons, self.settings.minutes_floor)
 
     @model
     def peak_scores(self) -> DataFrame:
-        return scoring.peak_scores(self.seasons, self.settings.minutes_floor)
+        return scoring.peak_scores(self.seasons, self.peak_scale, self.settings.minutes_floor)
 
     @model
     def winning_scores(self) -> DataFrame:
-        return scoring.winning_scores(self.seasons, self.team_totals)
+        return scoring.winning_scores(self.seasons, self.team_totals, self.winning_scale)
 
     @model
     def era_scores(self) -> DataFrame:
-        return scoring.era_scores(self.seasons, self.settings.minutes_floor)
+        return scoring.era_scores(self.seasons, self.era_scale, self.settings.minutes_floor)
+
+    @model
+    def era_baseline(self) -> DataFrame:
+        return scoring.baseline(self.enriched_seasons, self.settings.baseline_games)
 
     @model
     def own_season_scores(self) -> DataFrame:
-        return scoring.with_own_season_scores(self.seasons, self.team_totals, self.settings.minutes_floor)
+        peak, winning = concurrently(self.spark, lambda: self.peak_scale, lambda: self.winning_scale)
+        return scoring.with_own_season_scores(self.seasons, self.team_totals, peak, winning)
 
     @model
     def season_scores(self) -> DataFrame:
-        return scoring.with_era_score(self.own_season_scores, self.settings.minutes_floor, history=self.seasons)
+        return scoring.with_era_score(*concurrently(self.spark, lambda: self.own_season_scores, lambda: self.era_scale))
 
     @model
     def boundary_records(self) -> DataFrame:

@@ -72,5 +72,6 @@ def estimate_link_weights(spark: SparkSession, folder: str) -> DataFrame:
 def learn_link_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each candidate pair is one person, learned from the hand reviews."""
     build = Build.from_folder(spark, folder)
-    evidence = map(build.inputs.read, (LEGACY_STINT_FEED, MODERN_PLAYER_FEED, LINK_REVIEWS))
+    around_the_change = build.inputs.where(linkage.in_link_window(build.settings.linking))
+    evidence = map(around_the_change.read, (LEGACY_STINT_FEED, MODERN_PLAYER_FEED, LINK_REVIEWS))
     return link_classifier.learn_link_classifier(build.candidate_pairs, *evidence)

@@ -30,15 +30,14 @@ def era_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def era_baseline_moments(spark: SparkSession, folder: str) -> DataFrame:
     """The population that seasons from outside the covered years are judged against."""
-    build = Build.from_folder(spark, folder)
-    return scoring.baseline_moments(build.enriched_seasons, build.settings.baseline_games)
+    return scoring.baseline_moments(Build.from_folder(spark, folder).era_baseline)
 
 
 def score_early_seasons(spark: SparkSession, folder: str) -> DataFrame:
     """Era scores for seasons before the covered years, as a stress test of the baseline."""
     build = Build.from_folder(spark, folder)
     early = scoring.early_seasons(build.inputs.read(ADVANCED_FEED), build.settings.calendar)
-    return scoring.score_against_baseline(early, era_baseline_moments(spark, folder))
+    return scoring.score_against_baseline(early, build.era_baseline)
 
 
 def exposure_floor_sweep(spark: SparkSession, folder: str) -> DataFrame:

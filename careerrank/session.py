@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join whose measured partitions are this small builds hash tables instead of sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One build compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site costs several JVM calls for every column expression.

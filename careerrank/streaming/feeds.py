@@ -42,8 +42,8 @@ def maintain_peak_scores(
     lines: DataFrame, totals: DataFrame, warehouse: Warehouse, settings: Settings
 ) -> DataStreamWriter:
     """Keep peak scores current for static unified ``totals``. One line moves its whole season's mean."""
-    state = StreamState(warehouse, schemas.PEAK_SCORES)
-    players = totals.where(scoring.played_enough(settings.minutes_floor)).selectExpr(
+    state, floor = StreamState(warehouse, schemas.PEAK_SCORES), settings.minutes_floor
+    players = totals.where(scoring.played_enough(floor)).selectExpr(
         *scoring.SEASON_IDENTITY, "player_name_key", "games_played", "min_per_game"
     )
     players = materialize(players.sortWithinPartitions("season"))
@@ -54,7 +54,8 @@ def maintain_peak_scores(
             touched = in_seasons(seasons)
             advanced = staging.stage_advanced(conform.advanced_stats(history.where(touched)))
             rates = enrichment.attach_advanced(players.where(touched), advanced, settings.calendar, ["ws_per_48"])
-            scores = scoring.peak_scores(materialize(rates.drop("player_name_key")), settings.minutes_floor)
+            rates = materialize(rates.drop("player_name_key"))
+            scores = scoring.peak_scores(rates, scoring.peak_scale(rates, floor), floor)
             warehouse.replace_partitions(schemas.PEAK_SCORES, scores, seasons)
 
     return state.for_each_batch(conform.expected_rows(lines, schemas.ADVANCED_FEED, settings.calendar), rescore)

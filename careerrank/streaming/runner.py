@@ -13,6 +13,7 @@ from careerrank.sources.schemas import Table
 from careerrank.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
+ROWS_PER_FILE = 150_000
 
 
 def file_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
@@ -28,8 +29,9 @@ def replay(inputs: Inputs, table: Table, time: str, batches: int = REPLAY_BATCHE
     rows, folder = inputs.read(table), inputs.path(table)
     file_count = len(rows.inputFiles())
     if file_count < batches:
-        folder, file_count = scratch.new_path(inputs.spark, "replay"), batches
-        rows.repartitionByRange(batches, time, *table.key).write.parquet(folder)
+        folder = scratch.new_path(inputs.spark, "replay")
+        file_count = batches * (1 + rows.count() // (batches * ROWS_PER_FILE))
+        rows.repartitionByRange(file_count, time, *table.key).write.parquet(folder)
     return file_stream(inputs.spark, folder, table, math.ceil(file_count / batches))
 
 

@@ -6,9 +6,11 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from careerrank.queries.statements import definitions, requirements
+from careerrank.sources.schemas import Table
+from tests.leagues import as_arrow
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -50,6 +52,16 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected), f"{len(actual)} rows, {len(expected)} expected"
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    table = Table("rows", schema)
+    return spark.createDataFrame(as_arrow(table, [dict(zip(table.columns, row)) for row in rows]))
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan; after an action, as adaptive execution left it."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def data_files(folder: str) -> dict[str, int]:
     """Every Parquet file below a folder with its modification time, to tell what a job rewrote."""
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
