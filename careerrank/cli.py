@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careerrank.config import DEFAULTS, Calendar, Settings, Weights
 from careerrank.jobs import ingest, publish, score
+from careerrank.jobs.describe import DescriptionStore
 from careerrank.jobs.refresh import JOBS, Refresh
 from careerrank.jobs.writers import ChatWriter, template_writer
 from careerrank.models import mixes, ranking
@@ -17,10 +18,14 @@ from careerrank.queries.catalogue import all_queries
 from careerrank.session import create_session
 from careerrank.sources import schemas
 from careerrank.sources.csv_files import read_lines
+from careerrank.sources.in_memory import small_frame
 from careerrank.sources.inputs import Inputs
-from careerrank.sources.parameters import small_frame
+from careerrank.sources.landing import Landing
 from careerrank.sources.site import Site
 from careerrank.sources.warehouse import Warehouse
+from careerrank.streaming import feeds
+from careerrank.streaming.requests import answer_details
+from careerrank.streaming.runner import catch_up, file_stream
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -29,6 +34,13 @@ FOLDERS = {
     "warehouse": "folder for the tables that jobs keep",
     "site": "folder for the published JSON",
 }
+STREAM_SOURCES = {
+    "modern-totals": schemas.MODERN_PLAYER_FEED,
+    "legacy-totals": schemas.LEGACY_STINT_FEED,
+    "peak-scores": schemas.ADVANCED_FEED,
+    "feed-arrivals": schemas.ADVANCED_FEED,
+    "detail-answers": schemas.SITE_REQUESTS,
+}
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -40,6 +52,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         _settings(args),
         ChatWriter(*args.chat) if args.chat else template_writer,
         args.description_batches,
+        Landing(spark, args.landing) if args.landing else None,
     )
     if args.only:
         getattr(run, args.only)()
@@ -75,6 +88,29 @@ def export_seasons(spark: SparkSession, args: argparse.Namespace) -> None:
     publish.export_season_scores(Warehouse(spark, args.warehouse).read(schemas.SEASON_FACT), Site(spark, args.site))
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table current from the Parquet files that arrive in a folder, going on from the last run."""
+    settings, warehouse = _settings(args), Warehouse(spark, args.warehouse)
+    build = StoredBuild(Inputs(spark, args.inputs), warehouse, settings)
+    rows = file_stream(spark, args.arrivals, STREAM_SOURCES[args.table], args.files_per_batch)
+    match args.table:
+        case "modern-totals":
+            job = feeds.maintain_modern_totals(rows, warehouse, settings.calendar)
+        case "legacy-totals":
+            job = feeds.maintain_legacy_totals(rows, warehouse, settings.calendar)
+        case "peak-scores":
+            job = feeds.maintain_peak_scores(rows, build.totals, warehouse, settings)
+        case "feed-arrivals":
+            job = feeds.count_arrivals(rows, warehouse)
+        case _:
+            profiles, texts = warehouse.read(schemas.CAREER_PROFILES), DescriptionStore(warehouse).texts()
+            job = answer_details(rows, profiles, texts, build.weight_mixes, warehouse, settings.weights)
+    if args.every:
+        job.trigger(processingTime=args.every).start().awaitTermination()
+    else:
+        catch_up(job)
+
+
 def leaderboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rank the published careers under a weight mix, without scoring anything again."""
     link = small_frame(spark, mix_id=[0], query_string=[args.mix])
@@ -121,6 +157,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = add(refresh, "inputs", "warehouse", "site", scores=True)
     options.add_argument("--run-id", default=f"{datetime.now(UTC):%Y%m%d-%H%M%S}", help="repeat it to resume a run")
+    options.add_argument("--landing", help="read the feeds from LANDING/<feed>/season=<season> instead")
     options.add_argument("--only", choices=JOBS, help="run this job alone")
     options.add_argument("--chat", nargs=2, metavar=("URL", "MODEL"), help="let a language model write descriptions")
     options.add_argument("--description-batches", type=int, default=Refresh.description_batches)
@@ -129,6 +166,11 @@ def build_parser() -> argparse.ArgumentParser:
     add(restore, "inputs", "warehouse", scores=True, shows=True)
     add(load_csv, "warehouse").add_argument("files", help="a CSV file or a folder of them")
     add(export_seasons, "warehouse", "site")
+    options = add(stream, "inputs", "warehouse", scores=True)
+    options.add_argument("table", choices=STREAM_SOURCES)
+    options.add_argument("arrivals", help="folder that the files arrive in")
+    options.add_argument("--files-per-batch", type=int, default=1000)
+    options.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     options = add(leaderboard, "site", shows=True)
     options.add_argument("--mix", default="", help="weights as in a shared link: peak=35&win=30&era=20&long=15")
     options.add_argument("--search", default="", help="rank only names that contain this")

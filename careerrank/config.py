@@ -1,6 +1,7 @@
 """Every judgement call of the ranking, as one immutable set of parameters."""
 
 from dataclasses import astuple, dataclass
+from datetime import UTC, datetime
 from enum import Enum
 
 SEASON_SCORES = ("peak_z", "winning_z", "era_score")
@@ -89,7 +90,12 @@ class LinkModel:
 
 @dataclass(frozen=True)
 class Settings:
-    """Parameters of a whole build."""
+    """Parameters of a whole build.
+
+    A season needs ``minutes_floor`` minutes for a peak or era score, and a peak score of
+    ``prime_threshold`` to be prime. Seasons from outside the calendar are judged against those with
+    ``baseline_games`` games. Pulls from ``first_load_end`` on count as late.
+    """
 
     calendar: Calendar = Calendar()
     weights: Weights = Weights()
@@ -97,6 +103,7 @@ class Settings:
     minutes_floor: int = 500
     prime_threshold: float = 1.0
     baseline_games: int = 20
+    first_load_end: datetime = datetime(2026, 9, 1, tzinfo=UTC)
 
 
 DEFAULTS = Settings()

@@ -19,6 +19,8 @@ from careerrank.sources.warehouse import Warehouse
 ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
+BATCHES = 3
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -62,7 +64,7 @@ def generate_descriptions(
     store: DescriptionStore,
     writer: Writer,
     prompt_template: str = PROMPT_TEMPLATE,
-    batches: int = 3,
+    batches: int = BATCHES,
 ) -> RunReport:
     """Ask ``writer`` for a text for every career that has none.
 

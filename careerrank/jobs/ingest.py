@@ -11,33 +11,36 @@ from careerrank.models.conform import LEGACY_LOADS, LOADS, MODERN_TOTALS, Load,
 from careerrank.session import concurrently
 from careerrank.sources import schemas
 from careerrank.sources.csv_files import parse_lines
+from careerrank.sources.in_memory import small_frame
 from careerrank.sources.inputs import Inputs
-from careerrank.sources.landing import land_extracts, load_period_extracts
-from careerrank.sources.parameters import small_frame
+from careerrank.sources.landing import Landing
 from careerrank.sources.scratch import materialize
 from careerrank.sources.warehouse import Warehouse, partitions_of
 
 log = logging.getLogger(__name__)
 
 
-def land_feeds(inputs: Inputs, landing: str, loads: Sequence[Load] = LOADS) -> None:
+def land_feeds(inputs: Inputs, landing: Landing, loads: Sequence[Load] = LOADS) -> None:
     """Split the feeds into one folder for each feed and season."""
-    landings = (partial(land_extracts, inputs.read(load.feed), load.feed, landing) for load in loads)
-    concurrently(inputs.spark, *landings)
+    concurrently(inputs.spark, *(partial(landing.land, load.feed, inputs.read(load.feed)) for load in loads))
+
+
+def reload_table(feeds: Inputs | Landing, warehouse: Warehouse, load: Load, calendar: Calendar) -> DataFrame:
+    """Replace one raw table from its feed and return it as stored."""
+    return warehouse.replace(load.table, load.rows(feeds.read(load.feed), calendar))
 
 
 def ingest_raw_tables(
-    landing: str, warehouse: Warehouse, calendar: Calendar, loads: Sequence[Load] = LOADS
+    feeds: Inputs | Landing, warehouse: Warehouse, calendar: Calendar, loads: Sequence[Load] = LOADS
 ) -> DataFrame:
-    """Replace raw tables from landed extracts and report the stored rows of every expected season.
+    """Replace raw tables side by side and report the stored rows of every expected season.
 
     A season without rows is a warning and not a failure: the other seasons are still worth having.
     """
 
     def ingest(load: Load) -> list[tuple[str, str, int]]:
         seasons = calendar.seasons(load.feed.era)
-        extracts = load_period_extracts(warehouse.spark, load.feed, landing, seasons)
-        counts = dict(warehouse.replace(load.table, load.conform(extracts)).groupBy("season").count().collect())
+        counts = dict(reload_table(feeds, warehouse, load, calendar).groupBy("season").count().collect())
         log.info("Loaded %d rows into %s", sum(counts.values()), load.table.name)
         if missing := [season for season in seasons if season not in counts]:
             log.warning("Skipped empty or absent extracts of %s: %s", load.feed.name, ", ".join(missing))
@@ -49,16 +52,6 @@ def ingest_raw_tables(
     return report.selectExpr("*", "row_count = 0 AS missing")
 
 
-def reload_table(inputs: Inputs, warehouse: Warehouse, load: Load, calendar: Calendar) -> DataFrame:
-    """Replace one raw table from its feed and return it as stored."""
-    return warehouse.replace(load.table, load.rows(inputs.read(load.feed), calendar))
-
-
-def reload_tables(inputs: Inputs, warehouse: Warehouse, calendar: Calendar, loads: Sequence[Load] = LOADS) -> None:
-    """Replace several raw tables from their feeds, side by side."""
-    concurrently(inputs.spark, *(partial(reload_table, inputs, warehouse, load, calendar) for load in loads))
-
-
 def restore_tables(
     inputs: Inputs, warehouse: Warehouse, calendar: Calendar, damaged: Sequence[Load] = LEGACY_LOADS
 ) -> DataFrame:

@@ -11,8 +11,9 @@ from careerrank.jobs.writers import Writer, template_writer
 from careerrank.models.ranking import rank_all
 from careerrank.plans.build import StoredBuild
 from careerrank.session import concurrently
-from careerrank.sources import files, schemas, scratch
+from careerrank.sources import files, schemas
 from careerrank.sources.inputs import Inputs
+from careerrank.sources.landing import Landing
 from careerrank.sources.site import Site
 from careerrank.sources.warehouse import Warehouse
 
@@ -30,13 +31,12 @@ class Refresh:
     site: Site
     settings: Settings = DEFAULTS
     writer: Writer = template_writer
-    description_batches: int = 3
+    description_batches: int = describe.BATCHES
+    landing: Landing | None = None
 
     def ingest(self) -> None:
-        """Replace the five raw tables."""
-        landing = scratch.new_path(self.inputs.spark, "landing")
-        ingest.land_feeds(self.inputs, landing)
-        ingest.ingest_raw_tables(landing, self.warehouse, self.settings.calendar)
+        """Replace the five raw tables, from the landing zone if there is one and else from the input tables."""
+        ingest.ingest_raw_tables(self.landing or self.inputs, self.warehouse, self.settings.calendar)
 
     def link(self) -> None:
         """Replace the crosswalk, from the raw tables."""

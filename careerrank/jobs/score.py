@@ -12,7 +12,7 @@ from careerrank.models import careers, scoring
 from careerrank.plans.build import Build
 from careerrank.session import concurrently
 from careerrank.sources.inputs import Inputs
-from careerrank.sources.schemas import CAREER_LINKS, CAREER_PROFILES, OWN_SEASON_SCORES, SEASON_FACT
+from careerrank.sources.schemas import CAREER_PROFILES, OWN_SEASON_SCORES, PRIME_LINKS, SEASON_FACT
 from careerrank.sources.scratch import materialize
 from careerrank.sources.warehouse import Warehouse
 
@@ -59,7 +59,7 @@ def store_careers(build: Build, warehouse: Warehouse) -> DataFrame:
         build.spark,
         lambda: warehouse.replace(CAREER_PROFILES, build.profiles),
         lambda: warehouse.replace(OWN_SEASON_SCORES, build.own_season_scores),
-        lambda: warehouse.replace(CAREER_LINKS, build.links),
+        lambda: warehouse.replace(PRIME_LINKS, careers.links_in_use(build.prime_seasons)),
     )
     return profiles
 
@@ -69,17 +69,19 @@ def add_season(inputs: Inputs, warehouse: Warehouse, season: str, settings: Sett
 
     Peak and winning scores compare players within a season, so the stored ones are left alone. Era
     and longevity scores compare with all of history and are derived again from the stored seasons.
-    Links are redone only for a season close enough to the change of provider to affect them.
+    Links are redone only for a season early enough to affect them.
     """
     if season not in settings.calendar.seasons():
         raise ValueError(f"{season} is not in the calendar, which ends with {settings.calendar.last_season}.")
     newcomer = Build(inputs.where(in_seasons([season])), settings)
     warehouse.replace_partitions(OWN_SEASON_SCORES, newcomer.own_season_scores, [season])
-    if settings.linking.last_seen_since <= season <= settings.linking.first_seen_until:
-        warehouse.replace(CAREER_LINKS, Build(inputs, settings).links)
+    if season <= settings.linking.first_seen_until:
+        warehouse.replace(PRIME_LINKS, careers.links_in_use(Build(inputs, settings).prime_peaks))
 
     seasons = warehouse.read(OWN_SEASON_SCORES)
     scored = scoring.with_era_score(seasons, scoring.era_scale(seasons, settings.minutes_floor))
-    primes = careers.prime_seasons(scored, warehouse.read(CAREER_LINKS), settings.prime_threshold)
+    primes = careers.attach_canonical_id(
+        scored.where(careers.is_prime(settings.prime_threshold)), warehouse.read(PRIME_LINKS)
+    )
     rollup = materialize(careers.career_rollup(primes, careers.canonical_names(seasons)))
     return warehouse.replace(CAREER_PROFILES, careers.career_profiles(careers.with_longevity(rollup)))

@@ -57,6 +57,11 @@ def _predict(
     vector = array_to_vector(F.expr(f"array({', '.join(map(scaled, features))})"))
     prepared = examples.withColumns({"_features": vector, "_label": F.expr(f"double({label})")})
     regression = GeneralizedLinearRegression(
-        family=family, featuresCol="_features", labelCol="_label", predictionCol=name, regParam=1 / training.size, tol=1e-4
+        family=family,
+        featuresCol="_features",
+        labelCol="_label",
+        predictionCol=name,
+        regParam=1 / training.size,
+        tol=1e-4,
     )
     return regression.fit(prepared.where("split = 'train'")).transform(prepared).drop("_features", "_label")

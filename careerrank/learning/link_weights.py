@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from careerrank.config import LinkModel
 from careerrank.models.linkage import by_gap_level
 from careerrank.operators.joins import aggregate
-from careerrank.sources.parameters import small_frame
+from careerrank.sources.in_memory import small_frame
 
 ITERATIONS = 20
 START_WEIGHT_CLOSE = 0.85
@@ -35,7 +35,8 @@ def pattern_counts(records: DataFrame, model: LinkModel) -> DataFrame:
 
     any_spelling = pairs_by_gap("name_key").selectExpr("name_key", "year_gap", "pairs", "0 AS same")
     same_spelling = pairs_by_gap("name_key", "player_name").selectExpr("name_key", "year_gap", "0", "pairs")
-    by_key = aggregate(any_spelling.union(same_spelling), ["name_key", "year_gap"], pairs="sum(pairs)", same="sum(same)")
+    both = any_spelling.union(same_spelling)
+    by_key = aggregate(both, ["name_key", "year_gap"], pairs="sum(pairs)", same="sum(same)")
     patterns = by_key.selectExpr(
         "*", "IF(sum(pairs) OVER (PARTITION BY name_key) = 1, 'unique', 'shared') AS rarity"
     ).selectExpr(

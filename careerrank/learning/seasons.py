@@ -6,9 +6,9 @@ import math
 from pyspark.sql import DataFrame
 
 from careerrank.config import Settings
-from careerrank.functions.literals import literal
 from careerrank.functions.seasons import from_season, start_year
 from careerrank.learning.fitting import held_out_error, with_estimate, with_probability
+from careerrank.models.careers import is_prime
 from careerrank.models.scoring import played_enough
 from careerrank.models.staging import RATES
 from careerrank.sources.scratch import materialize
@@ -59,10 +59,9 @@ def forecast_next_prime(peak_scores: DataFrame, settings: Settings) -> DataFrame
     last_year = settings.calendar.last_year
     seasons = peak_scores.where(f"peak_z IS NOT NULL AND {from_season(settings.calendar.first_modern_season)}")
     next_peak = f"max(peak_z) OVER ({_BY_YEAR} RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING)"
-    is_prime = f"({next_peak} >= {literal(float(settings.prime_threshold))}) IS TRUE"
     examples = seasons.selectExpr("*", f"{start_year('season')} AS year").selectExpr(
         *("player_id", "season"),
-        f"IF(year < {last_year}, {is_prime}, NULL) AS next_prime",
+        f"IF(year < {last_year}, ({is_prime(settings.prime_threshold, next_peak)}) IS TRUE, NULL) AS next_prime",
         f"""CASE WHEN year = {last_year} THEN 'forecast' WHEN year >= {last_year - TEST_SEASONS} THEN 'test'
                  ELSE 'train' END AS split""",
         *(f"{value} AS {name}" for name, value in FORM_FEATURES.items()),

@@ -22,16 +22,20 @@ def attach_canonical_id(rows: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def links_in_use(career_rows: DataFrame) -> DataFrame:
+    """The links that put these rows into their careers."""
+    linked = career_rows.where("player_id != canonical_player_id")
+    return linked.selectExpr("player_id", "canonical_player_id").distinct()
+
+
 def identity_map(totals: DataFrame, links: DataFrame) -> DataFrame:
     """Every source id with the canonical ids under which its seasons are grouped."""
     return attach_canonical_id(totals.selectExpr("player_id").distinct(), links)
 
 
-def prime_seasons(scored: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
-    """Each career's seasons whose peak score reaches ``threshold``. The other scores have no say."""
-    scores = [score for score in SEASON_SCORES if score in scored.columns]
-    primes = attach_canonical_id(scored.where(f"peak_z >= {literal(float(threshold))}"), links)
-    return primes.selectExpr("canonical_player_id", "player_id", "player_name", "season", *scores)
+def is_prime(threshold: float, peak: str = "peak_z") -> str:
+    """The condition for a prime season. Only the peak score has a say."""
+    return f"{peak} >= {literal(float(threshold))}"
 
 
 def canonical_names(seasons: DataFrame) -> DataFrame:
@@ -82,8 +86,7 @@ def profile_changes(profiles: DataFrame, previous: DataFrame) -> DataFrame:
     )
 
 
-def season_fact(scored: DataFrame, links: DataFrame, longevity: DataFrame) -> DataFrame:
-    """Every season of every career with its three scores and the career's longevity, prime or not."""
+def season_fact(career_seasons: DataFrame, longevity: DataFrame) -> DataFrame:
+    """Scored seasons with their career's longevity, which is repeated on all of them, prime or not."""
     by_career = longevity.selectExpr("canonical_player_id", "longevity_z")
-    fact = lookup(attach_canonical_id(scored, links), by_career, ["canonical_player_id"])
-    return fact.selectExpr(*SEASON_FACT.columns)
+    return lookup(career_seasons, by_career, ["canonical_player_id"]).selectExpr(*SEASON_FACT.columns)

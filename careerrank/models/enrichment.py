@@ -3,14 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from careerrank.config import Calendar
 from careerrank.functions.seasons import from_season
 from careerrank.models.staging import RATES
 from careerrank.operators.edit_distance import near_pairs
 from careerrank.operators.joins import key_sizes, lookup, tiled_join
-from careerrank.operators.keep import first_per_key
 from careerrank.session import concurrently
 from careerrank.sources.scratch import materialize
 
@@ -59,7 +57,7 @@ def name_join_collisions(modern: DataFrame, advanced: DataFrame, calendar: Calen
     modern, advanced = _names_of_both_sides(modern, advanced, calendar)
     offered = advanced.selectExpr("*", "advanced_name AS player_name", "advanced_name AS chosen_name")
     decided = attach_advanced(modern, offered, calendar, ["chosen_name"])
-    sizes = key_sizes(modern, advanced, _NAME_JOIN).where("left_rows > 1 OR right_rows > 1")
+    sizes = materialize(key_sizes(modern, advanced, _NAME_JOIN).where("left_rows * right_rows > 1"))
     return tiled_join(decided, advanced, _NAME_JOIN, sizes).selectExpr(
         *(*_NAME_JOIN, "player_id", "player_name", "slug", "advanced_name"),
         "left_rows AS modern_rows",
@@ -73,8 +71,9 @@ def near_name_matches(modern: DataFrame, advanced: DataFrame, calendar: Calendar
     modern, advanced = _names_of_both_sides(modern, advanced, calendar)
     lonely = materialize(key_sizes(modern, advanced, _NAME_JOIN).where("left_rows = 0 OR right_rows = 0"))
     close = near_pairs(lonely.where("left_rows > 0"), lonely.where("right_rows > 0"), "player_name_key", ["season"])
-    proposals = lookup(modern.withColumnRenamed("player_name_key", "left_text"), close, ["season", "left_text"], "inner")
+    seekers = modern.withColumnRenamed("player_name_key", "left_text")
     partners = advanced.withColumnRenamed("player_name_key", "right_text")
+    proposals = lookup(seekers, close, ["season", "left_text"], "inner")
     return lookup(proposals, partners, ["season", "right_text"], "inner").selectExpr(
         "season", "player_id", "player_name", "slug", "advanced_name", "distance"
     )

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from careerrank.config import SEASON_SCORES, Weights
 from careerrank.functions.scores import z_score
 from careerrank.functions.seasons import start_year
-from careerrank.models.careers import attach_canonical_id
 from careerrank.models.ranking import best_first, composite, descending
 from careerrank.operators.joins import aggregate, lookup
 from careerrank.operators.keep import top_per_key
@@ -70,10 +69,10 @@ def season_leaders(scored: DataFrame, weights: Weights, size: int = 10) -> DataF
     )
 
 
-def team_leaders(impacts: DataFrame, links: DataFrame, size: int = 5) -> DataFrame:
+def team_leaders(career_impacts: DataFrame, size: int = 5) -> DataFrame:
     """The careers with the largest summed winning impact for each team."""
     totals = aggregate(
-        attach_canonical_id(impacts.where("winning_impact_raw IS NOT NULL"), links),
+        career_impacts,
         ["team_key", "canonical_player_id"],
         total_impact="sum(winning_impact_raw)",
         seasons="count(*)",

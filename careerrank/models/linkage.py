@@ -14,13 +14,16 @@ from careerrank.functions.numbers import comparable
 from careerrank.functions.seasons import before_season, end_year, start_year
 from careerrank.functions.text import name_key
 from careerrank.operators.components import with_component
-from careerrank.operators.joins import aggregate, key_sizes, lookup, tiled_join
+from careerrank.operators.joins import aggregate, lookup, shared_keys, tiled_join
 from careerrank.operators.matching import greedy_matching
 from careerrank.operators.numbering import number_rows
 from careerrank.sources.schemas import CROSSWALK
 from careerrank.sources.scratch import materialize
 
 ID_PAIR = ("old_player_id", "modern_player_id")
+CROWDED_PAIRS_PER_RECORD = 20
+
+_BOTH_ENDS = "stack(2, 'old', old_player_id, 'modern', string(modern_player_id)) AS (side, player_id)"
 
 
 def in_link_window(model: LinkModel) -> str:
@@ -47,6 +50,28 @@ def boundary_records(totals: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def term_frequencies(records: DataFrame) -> DataFrame:
+    """For each name key, its records on both sides, their share of all records and the ``pairs`` they form."""
+    keys = aggregate(records, ["name_key"], old_records="count_if(side = 'old')", key_records="count(*)")
+    return keys.withColumn("all_records", records.selectExpr("count(*)").scalar()).selectExpr(
+        *("name_key", "key_records"),
+        "key_records / all_records AS term_frequency",
+        "old_records * (key_records - old_records) AS pairs",
+    )
+
+
+def names_are_crowded(records: DataFrame) -> bool:
+    """Whether common names, such as a placeholder for unknown players, make far more pairs than records."""
+    crowded = f"sum(double(pairs)) > {CROWDED_PAIRS_PER_RECORD} * sum(key_records)"
+    return bool(term_frequencies(records).selectExpr(crowded).first()[0])
+
+
+def with_old_ids(records: DataFrame, rows: DataFrame) -> DataFrame:
+    """All modern records, but only the old ones whose ``player_id`` occurs in ``rows``."""
+    old = records.where("side = 'old'").join(rows.selectExpr("player_id").distinct(), "player_id", "left_semi")
+    return records.where("side = 'modern'").unionByName(old)
+
+
 def candidate_pairs(records: DataFrame) -> DataFrame:
     """Old and modern records with the same name key, and how common that key is among all records."""
     old = records.where("side = 'old'").selectExpr(
@@ -58,7 +83,7 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
         "player_name AS name_modern",
         "end_year AS year_modern",
     )
-    pairs = tiled_join(old, modern, ["name_key"], key_sizes(old, modern, ["name_key"]))
+    pairs = tiled_join(old, modern, ["name_key"], shared_keys(old, modern, ["name_key"]))
     return pairs.withColumn("all_records", records.selectExpr("count(*)").scalar()).selectExpr(
         *(*CROSSWALK.key, "year_old", "year_modern", "name_key"),
         "left_rows + right_rows AS key_records",
@@ -87,7 +112,7 @@ def score_pairs(pairs: DataFrame, model: LinkModel) -> DataFrame:
 
 def exclude_pairs(pairs: DataFrame, reviews: DataFrame) -> DataFrame:
     """Remove the pairs of ids that any review found to be different people."""
-    return pairs.join(reviews.where("verdict = 'different'").selectExpr(*ID_PAIR), list(ID_PAIR), "left_anti")
+    return pairs.join(_rejections(reviews), list(ID_PAIR), "left_anti")
 
 
 def flag_reviewed(pairs: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -140,11 +165,31 @@ def id_pairs(links: DataFrame) -> DataFrame:
     return aggregate(links, ID_PAIR, match_probability="max(match_probability)")
 
 
+def spanning_links(records: DataFrame, reviews: DataFrame) -> DataFrame:
+    """A part of the crosswalk that ties the same ids together, and grows only with the number of records.
+
+    An id that no review has rejected is linked to the whole other side of its name key. With one
+    such hub on each side, the hubs' links connect the key. Only keys without them are paired in full.
+    """
+    disputed = _rejections(reviews).selectExpr(_BOTH_ENDS).distinct()
+    hubs = aggregate(
+        records.join(disputed, ["side", "player_id"], "left_anti"),
+        ["name_key"],
+        old_hub="min(player_id) FILTER (WHERE side = 'old')",
+        modern_hub="min(player_id) FILTER (WHERE side = 'modern')",
+    )
+    placed = materialize(lookup(records, hubs.dropna(), ["name_key"]))
+    spokes = placed.where("old_hub IS NOT NULL").selectExpr(
+        "IF(side = 'old', player_id, old_hub) AS old_player_id",
+        "bigint(IF(side = 'old', modern_hub, player_id)) AS modern_player_id",
+    )
+    return spokes.union(exclude_pairs(candidate_pairs(placed.where("old_hub IS NULL")), reviews).selectExpr(*ID_PAIR))
+
+
 def identity_clusters(links: DataFrame) -> DataFrame:
     """Each linked id with the group of ids that links tie it to, directly or through others."""
     edges = with_component(materialize(links.selectExpr(*ID_PAIR).distinct()), *ID_PAIR, "cluster_id")
-    ends = "stack(2, 'old', old_player_id, 'modern', string(modern_player_id)) AS (side, player_id)"
-    members = edges.selectExpr(ends, "cluster_id").distinct()
+    members = edges.selectExpr(_BOTH_ENDS, "cluster_id").distinct()
     sizes = aggregate(members, ["cluster_id"], old_ids="count_if(side = 'old')", modern_ids="count_if(side = 'modern')")
     return lookup(members, sizes, ["cluster_id"]).selectExpr("*", "old_ids > 1 OR modern_ids > 1 AS ambiguous")
 
@@ -154,6 +199,10 @@ def one_to_one_links(links: DataFrame) -> DataFrame:
     return greedy_matching(materialize(id_pairs(links)), *ID_PAIR, [_probability_order().desc(), *ID_PAIR])
 
 
+def _rejections(reviews: DataFrame) -> DataFrame:
+    return reviews.where("verdict = 'different'").selectExpr(*ID_PAIR).distinct()
+
+
 def _is_doubtful(model: LinkModel) -> str:
     return f"match_probability < {literal(model.doubtful_below)}"
 

@@ -1,6 +1,6 @@
 """Ranking career profiles by a weighted blend of their four scores."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from careerrank.functions.scores import weighted_mean
 from careerrank.functions.text import searchable, trim_white_space
 from careerrank.models.mixes import WEIGHT_COLUMNS, row_composite
 from careerrank.operators.dominance import skyband
-from careerrank.operators.joins import aggregate, key_sizes, lookup, spread, tiled_join, under_each_variant
+from careerrank.operators.joins import aggregate, lookup, shared_keys, spread, tiled_join, under_each_variant
 from careerrank.operators.keep import top_overall, top_per_key
 from careerrank.operators.neighbours import nearest_neighbours
 from careerrank.operators.numbering import number_rows
@@ -64,25 +64,29 @@ def rank_all(profiles: DataFrame, weights: Weights) -> DataFrame:
 
 def mix_leaderboards(profiles: DataFrame, mixes: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     """The leaderboard of every mix. Mixes with equal weights are ranked once."""
+    boards = materialize(mixes.selectExpr(*WEIGHT_COLUMNS).distinct())
     strongest = profiles.orderBy(*_all_round_first()).limit(_STRONG_CAREERS)
-    ranked = _many_boards(profiles, strongest, mixes.selectExpr(*WEIGHT_COLUMNS), _on_every_board, size)
+    boards = materialize(_with_floors(boards, under_each_variant(strongest, boards), size))
+    ranked = _top_of_boards(under_each_variant(profiles, boards), WEIGHT_COLUMNS, size)
     return lookup(mixes, ranked, WEIGHT_COLUMNS, "inner").selectExpr("mix_id", *BOARD_COLUMNS)
 
 
 def term_leaderboards(matches: DataFrame, searches: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     """The leaderboard of the ``matches`` of a ``term``, for each distinct term and weights in ``searches``."""
-    boards = searches.selectExpr("term", *WEIGHT_COLUMNS)
-    popular = aggregate(boards, ["term"], searches="count(*)").where(f"searches >= {_POPULAR_FROM}")
+    boards = searches.selectExpr("term", *WEIGHT_COLUMNS).distinct()
+    terms = shared_keys(matches, boards, ["term"])
+    broad_and_popular = terms.where(f"left_rows > {_STRONG_CAREERS} AND right_rows >= {_POPULAR_FROM}")
     strongest = top_per_key(
-        lookup(matches, popular, ["term"], "left_semi"), ["term"], _all_round_first(), _STRONG_CAREERS
+        lookup(matches, broad_and_popular, ["term"], "left_semi"), ["term"], _all_round_first(), _STRONG_CAREERS
     )
-    return _many_boards(matches, strongest.drop("rank"), boards, _on_boards_of_their_term, size)
+    floored = _with_floors(boards, lookup(spread(boards), strongest.drop("rank"), ["term"], "inner"), size)
+    return _top_of_boards(tiled_join(matches, floored, ["term"], terms), boards.columns, size)
 
 
 def rank_stability(profiles: DataFrame, mixes: DataFrame) -> DataFrame:
     """The spread of each career's exact rank over all mixes. Mixes with equal weights are ranked once."""
     boards = aggregate(mixes, WEIGHT_COLUMNS, board="min(mix_id)", mixes="count(*)")
-    entries = _with_row_composite(_on_every_board(profiles, materialize(boards)))
+    entries = _with_row_composite(under_each_variant(profiles, materialize(boards)))
     ranks = number_rows(entries, best_first(), "rank", within=["board"], keep=["board", "mixes", "player_id"])
     spreads = aggregate(
         ranks,
@@ -129,37 +133,20 @@ def similar_careers(profiles: DataFrame, count: int = SIMILAR_CAREERS) -> DataFr
     return nearest.withColumnRenamed("neighbour", "similar_id")
 
 
-def _many_boards(
-    careers: DataFrame,
-    strongest: DataFrame,
-    boards: DataFrame,
-    enter: Callable[[DataFrame, DataFrame], DataFrame],
-    size: int,
-) -> DataFrame:
-    """The top of each distinct board, where ``enter`` puts careers on the boards they compete on.
+def _with_floors(boards: DataFrame, strong_entries: DataFrame, size: int) -> DataFrame:
+    """Give each board a ``floor``: its last place if only some strong careers had entered.
 
-    Ranking everyone everywhere would sort each career once per board. So the ``strongest`` careers
-    are ranked first: their last place is a floor that no career on the true board can be under.
-    Entries below it are dropped as they are produced, before any sort or shuffle.
+    No career on the true board can be under it, so most entries are dropped as they are produced
+    instead of being sorted once for every board.
     """
-    board = boards.columns
-    boards = materialize(boards.distinct())
-    floors = (
-        top_per_key(_with_row_composite(enter(strongest, boards)), board, best_first(), size)
-        .where(f"rank = {size:d}")
-        .selectExpr(*board, f"{comparable('composite')} AS floor")
-    )
-    entries = _with_row_composite(enter(careers, materialize(lookup(boards, floors, board))))
-    in_reach = entries.where(f"floor IS NULL OR {comparable('composite')} >= floor")
-    return top_per_key(in_reach, board, best_first(), size).selectExpr(*board, *BOARD_COLUMNS)
-
+    ranked = top_per_key(_with_row_composite(strong_entries), boards.columns, best_first(), size)
+    floors = ranked.where(f"rank = {size:d}").selectExpr(*boards.columns, f"{comparable('composite')} AS floor")
+    return lookup(boards, floors, boards.columns)
 
-def _on_every_board(careers: DataFrame, boards: DataFrame) -> DataFrame:
-    return under_each_variant(spread(careers, "player_id"), boards)
 
-
-def _on_boards_of_their_term(matches: DataFrame, boards: DataFrame) -> DataFrame:
-    return tiled_join(matches, boards, ["term"], key_sizes(matches, boards, ["term"]))
+def _top_of_boards(entries: DataFrame, board: Sequence[str], size: int) -> DataFrame:
+    in_reach = _with_row_composite(entries).where(f"floor IS NULL OR {comparable('composite')} >= floor")
+    return top_per_key(in_reach, board, best_first(), size).selectExpr(*board, *BOARD_COLUMNS)
 
 
 def _with_row_composite(entries: DataFrame) -> DataFrame:

@@ -56,16 +56,21 @@ def unmatched_rows(enriched: DataFrame, metric: str) -> DataFrame:
     return listed.selectExpr("season", "list_position", "player_id", "player_name")
 
 
-def season_history(fact: DataFrame, watch_names: DataFrame) -> DataFrame:
-    """All seasons under each watched name, in order of time."""
-    listed = number_rows(_watched(fact, watch_names), _FACT_KEY, "list_position", within=["player_name"])
+def watched(seasons: DataFrame, watch_names: DataFrame) -> DataFrame:
+    """The seasons played under exactly one of the watched names."""
+    return lookup(seasons, watch_names.selectExpr("player_name").dropna().distinct(), ["player_name"], "left_semi")
+
+
+def season_history(fact: DataFrame) -> DataFrame:
+    """All seasons under each name, in order of time."""
+    listed = number_rows(materialize(fact), _FACT_KEY, "list_position", within=["player_name"])
     return listed.selectExpr("player_name", "list_position", *_FACT_KEY, *SEASON_SCORES, "longevity_z")
 
 
-def best_seasons(fact: DataFrame, watch_names: DataFrame) -> DataFrame:
-    """The scored seasons under each watched name, highest peak first."""
-    scored = fact.where("peak_z IS NOT NULL").selectExpr("player_name", *_FACT_KEY, "peak_z")
-    ranked = number_rows(_watched(scored, watch_names), [descending("peak_z"), *_FACT_KEY], "rank", ["player_name"])
+def best_seasons(fact: DataFrame) -> DataFrame:
+    """The scored seasons under each name, highest peak first."""
+    scored = materialize(fact.where("peak_z IS NOT NULL").selectExpr("player_name", *_FACT_KEY, "peak_z"))
+    ranked = number_rows(scored, [descending("peak_z"), *_FACT_KEY], "rank", within=["player_name"])
     return ranked.selectExpr("player_name", "int(rank) AS rank", *_FACT_KEY, "peak_z")
 
 
@@ -83,15 +88,11 @@ def score_quantiles(scored: DataFrame) -> DataFrame:
         f"percentile_approx({score}, {shares}, {QUANTILE_ACCURACY}) AS quantiles)"
         for score in SEASON_SCORES
     )
+    named = [f"quantiles[{index}] AS {name}" for index, name in enumerate(QUANTILES)]
     twice = scored.selectExpr("explode(array(season, 'all')) AS season", *SEASON_SCORES)
     return (
         aggregate(twice, ["season"], summaries=f"array({summaries})")
         .selectExpr("season", "inline(summaries)")
         .where("value_count > 0")
-        .selectExpr("score", "season", "value_count", *(f"quantiles[{at}] AS {name}" for at, name in enumerate(QUANTILES)))
+        .selectExpr("score", "season", "value_count", *named)
     )
-
-
-def _watched(fact: DataFrame, watch_names: DataFrame) -> DataFrame:
-    names = watch_names.selectExpr("player_name").dropna().distinct()
-    return materialize(lookup(fact, names, ["player_name"], "left_semi"))

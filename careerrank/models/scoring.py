@@ -47,7 +47,8 @@ def winning_scale(seasons: DataFrame, teams: DataFrame) -> Scale:
 
 def era_scale(seasons: DataFrame, minutes_floor: int) -> Scale:
     """Impact and shooting efficiency against the qualified seasons of all of history."""
-    return Scale(seasons, {f"{metric}_z": f"IF({has_era_score(minutes_floor)}, {metric}, NULL)" for metric in ERA_METRICS})
+    qualified = has_era_score(minutes_floor)
+    return Scale(seasons, {f"{metric}_z": f"IF({qualified}, {metric}, NULL)" for metric in ERA_METRICS})
 
 
 def team_totals(seasons: DataFrame, standings: DataFrame) -> DataFrame:
@@ -62,6 +63,11 @@ def with_winning_impact(seasons: DataFrame, teams: DataFrame) -> DataFrame:
     return lookup(seasons, teams, ["team_key", "season"]).selectExpr("*", f"{_WINNING_IMPACT} AS winning_impact_raw")
 
 
+def winning_impacts(seasons: DataFrame, teams: DataFrame) -> DataFrame:
+    """The seasons that have a winning impact."""
+    return with_winning_impact(seasons.where("win_shares IS NOT NULL"), teams).where("winning_impact_raw IS NOT NULL")
+
+
 def with_era_score(rows: DataFrame, scale: Scale) -> DataFrame:
     """Add ``bpm_z``, ``ts_pct_z`` and their mean, which is not standardised again."""
     return scale.score(rows).selectExpr("*", "(bpm_z + ts_pct_z) / 2 AS era_score")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from careerrank.config import Weights
 from careerrank.functions.literals import literal, literals
 from careerrank.functions.scores import sample_deviation
-from careerrank.models.careers import career_profiles, career_rollup, prime_seasons, with_longevity
+from careerrank.models.careers import career_profiles, career_rollup, with_longevity
 from careerrank.models.ranking import BOARD_SIZE, best_first, composite
 from careerrank.models.scoring import has_peak
 from careerrank.operators.joins import aggregate, lookup
@@ -20,19 +20,12 @@ MINUTES_FLOORS = (0, 250, 500, 1000, 1500)
 
 
 def prime_threshold_sweep(
-    scored: DataFrame,
-    links: DataFrame,
-    names: DataFrame,
-    weights: Weights,
-    thresholds: Sequence[float] = PRIME_THRESHOLDS,
+    career_seasons: DataFrame, names: DataFrame, weights: Weights, thresholds: Sequence[float] = PRIME_THRESHOLDS
 ) -> DataFrame:
     """The leaderboard, and the number of careers, under each threshold for a prime season."""
     variant = ("threshold",)
-    primes = (
-        prime_seasons(scored, links, min(thresholds))
-        .selectExpr("*", f"explode(array({literals(thresholds)})) AS threshold")
-        .where("peak_z >= threshold")
-    )
+    tried = career_seasons.selectExpr("*", f"explode(array({literals(thresholds)})) AS threshold")
+    primes = tried.where("peak_z >= threshold")
     careers = materialize(career_rollup(primes, names, variant))
     profiles = career_profiles(with_longevity(careers, variant), variant)
     blended = profiles.selectExpr("*", f"{composite(weights)} AS composite").where("composite IS NOT NULL")

@@ -64,7 +64,8 @@ def under_each_variant(rows: DataFrame, variants: DataFrame, per_pass: int = VAR
     """
     passes = max(math.ceil(variants.count() / per_pass), 1)
     shares = (variants.where(f"pmod(xxhash64(*), {passes}) = {turn}") for turn in range(passes))
-    return stack(rows.select("*", F.inline(share.selectExpr("collect_list(struct(*))").scalar())) for share in shares)
+    arrays = (share.selectExpr("collect_list(struct(*))").scalar() for share in shares)
+    return stack(spread(rows).select("*", F.inline(array)) for array in arrays)
 
 
 def key_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -73,6 +74,11 @@ def key_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     return aggregate(sides.dropna(subset=list(on)), on, left_rows="count_if(_left)", right_rows="count_if(NOT _left)")
 
 
+def shared_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The stored ``key_sizes`` of the keys that occur on both sides."""
+    return materialize(key_sizes(left, right, on).where("left_rows > 0 AND right_rows > 0"))
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], sizes: DataFrame, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -80,10 +86,8 @@ def tiled_join(
 
     Such a key is small on input and huge on output, which adaptive execution cannot see. So each
     key is salted into tiles of about ``tile_rows`` rows per side, and the tiles are spread over the
-    cluster. A rare key is one tile and is not replicated. ``sizes`` holds the ``key_sizes`` of the
-    keys to join.
+    cluster. A rare key is one tile and is not replicated. ``sizes`` holds the ``shared_keys`` to join.
     """
-    sizes = materialize(sizes.where("left_rows > 0 AND right_rows > 0"))
     tile_key = [*on, "_left_tile", "_right_tile"]
     enough_tiles = 4 * parallelism(left.sparkSession)
     tiles = {side: f"least(ceil({side}_rows / {tile_rows:d}), {enough_tiles})" for side in ("left", "right")}

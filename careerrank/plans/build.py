@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careerrank.config import DEFAULTS, Settings
+from careerrank.config import DEFAULTS, SEASON_SCORES, Settings
 from careerrank.models import careers, conform, enrichment, linkage, mixes, scoring, staging
 from careerrank.operators.standardize import Scale
 from careerrank.session import concurrently
@@ -152,18 +152,13 @@ class Build:
 
     @model
     def prime_seasons(self) -> DataFrame:
-        scored, links = self.while_linking(lambda: self.season_scores)
-        return careers.prime_seasons(scored, links, self.settings.prime_threshold)
-
-    @model
-    def career_peaks(self) -> DataFrame:
-        """Peak scores by career, for questions that need no other score."""
-        return careers.attach_canonical_id(*self.while_linking(lambda: self.peak_scores))
+        primes = self.by_career(lambda: self.season_scores.where(careers.is_prime(self.settings.prime_threshold)))
+        return primes.selectExpr("canonical_player_id", *scoring.SEASON_IDENTITY, *SEASON_SCORES)
 
     @model
     def prime_peaks(self) -> DataFrame:
-        """The prime seasons with their peak score alone."""
-        return careers.prime_seasons(*self.while_linking(lambda: self.peak_scores), self.settings.prime_threshold)
+        """The prime seasons with their peak score alone, for questions that need no other."""
+        return self.by_career(lambda: self.peak_scores.where(careers.is_prime(self.settings.prime_threshold)))
 
     @model
     def career_names(self) -> DataFrame:
@@ -183,16 +178,28 @@ class Build:
 
     @model
     def season_fact(self) -> DataFrame:
-        scored, links = self.while_linking(lambda: self.season_scores)
-        return careers.season_fact(scored, links, self.longevity_scores)
+        longevity, links = concurrently(self.spark, lambda: self.longevity_scores, lambda: self.links)
+        return careers.season_fact(careers.attach_canonical_id(self.season_scores, links), longevity)
 
     @model
     def weight_mixes(self) -> DataFrame:
         return mixes.parse_weight_mixes(self.inputs.read(schemas.WEIGHT_MIXES), self.settings.weights)
 
-    def while_linking(self, derive: Callable[[], DataFrame]) -> list[DataFrame]:
-        """A model that needs no links, and ``links``. The two are computed side by side."""
-        return concurrently(self.spark, derive, lambda: self.links)
+    def by_career(self, derive: Callable[[], DataFrame]) -> DataFrame:
+        """The player rows that ``derive`` returns, once for each ``canonical_player_id`` of theirs.
+
+        Usually all links are made while the rows are being derived. If crowded names would make
+        that quadratic, only the ids in the rows are paired: few nameless players have a prime.
+        """
+        rows, links = concurrently(self.spark, derive, self._links_unless_crowded)
+        if links is None:
+            records = materialize(linkage.with_old_ids(self.boundary_records, rows))
+            pairs = linkage.exclude_pairs(linkage.candidate_pairs(records), self.inputs.read(schemas.LINK_REVIEWS))
+            links = materialize(careers.canonical_links(pairs))
+        return careers.attach_canonical_id(rows, links)
+
+    def _links_unless_crowded(self) -> DataFrame | None:
+        return None if linkage.names_are_crowded(self.boundary_records) else self.links
 
 
 class StoredBuild(Build):
@@ -209,6 +216,10 @@ class StoredBuild(Build):
     def crosswalk(self) -> DataFrame:
         return read_crosswalk(self.warehouse)
 
+    def _links_unless_crowded(self) -> DataFrame:
+        """The published crosswalk decides, whatever its size."""
+        return self.links
+
 
 def read_crosswalk(warehouse: Warehouse) -> DataFrame:
     """The published crosswalk. Linked records always have a name, so an empty field is the empty name."""

@@ -4,20 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careerrank.config import DEFAULTS
 from careerrank.functions.seasons import before_season
-from careerrank.models import conform, feed_audits, score_audits
+from careerrank.models import careers, conform, feed_audits, score_audits
 from careerrank.operators.joins import stack
 from careerrank.plans.build import Build
-from careerrank.queries.ingestion import FIRST_LOAD_END
 from careerrank.sources import schemas
 from careerrank.sources.inputs import Inputs
 
 
 def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed and season: copies, superseded versions, late keys, missing teams and unexpected seasons."""
-    inputs = Inputs(spark, folder)
-    return stack(
-        feed_audits.feed_quality(inputs.read(feed), feed, DEFAULTS.calendar, FIRST_LOAD_END) for feed in schemas.FEEDS
-    )
+    inputs, calendar, cut_off = Inputs(spark, folder), DEFAULTS.calendar, DEFAULTS.first_load_end
+    return stack(feed_audits.feed_quality(inputs.read(feed), feed, calendar, cut_off) for feed in schemas.FEEDS)
 
 
 def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,13 +75,16 @@ def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def watched_season_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every season of the watched players, with scores and ids."""
     build = Build.from_folder(spark, folder)
-    return score_audits.season_history(build.season_fact, build.inputs.read(schemas.WATCH_NAMES))
+    names = build.inputs.read(schemas.WATCH_NAMES)
+    seasons = build.by_career(lambda: score_audits.watched(build.season_scores, names))
+    return score_audits.season_history(careers.season_fact(seasons, build.longevity_scores))
 
 
 def watched_best_seasons(spark: SparkSession, folder: str) -> DataFrame:
     """Each watched player's scored seasons from best to worst."""
     build = Build.from_folder(spark, folder)
-    return score_audits.best_seasons(build.career_peaks, build.inputs.read(schemas.WATCH_NAMES))
+    names = build.inputs.read(schemas.WATCH_NAMES)
+    return score_audits.best_seasons(build.by_career(lambda: score_audits.watched(build.peak_scores, names)))
 
 
 def top_longevity(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,10 +33,12 @@ def longevity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def build_season_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Store the raw tables and the crosswalk, build all models from them and return the stored fact table."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
-    ingest.reload_tables(inputs, warehouse, DEFAULTS.calendar)
+    ingest.ingest_raw_tables(inputs, warehouse, DEFAULTS.calendar)
     build = StoredBuild(inputs, warehouse)
     concurrently(spark, lambda: link.link_careers(build, warehouse), lambda: build.season_scores)
-    fact, _ = concurrently(spark, lambda: score.store_season_fact(build, warehouse), lambda: score.register_views(build))
+    fact, _ = concurrently(
+        spark, lambda: score.store_season_fact(build, warehouse), lambda: score.register_views(build)
+    )
     return fact
 
 
@@ -72,8 +74,7 @@ def prime_streaks(spark: SparkSession, folder: str) -> DataFrame:
 def team_all_time_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """The five careers that contributed most to each team's winning."""
     build = Build.from_folder(spark, folder)
-    impacts, links = build.while_linking(lambda: scoring.with_winning_impact(build.seasons, build.team_totals))
-    return history.team_leaders(impacts, links)
+    return history.team_leaders(build.by_career(lambda: scoring.winning_impacts(build.seasons, build.team_totals)))
 
 
 def career_archetypes(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,9 @@ WITH totals AS (
 )
 SELECT
     team_key,
-    row_number() OVER (PARTITION BY team_key ORDER BY round(total_impact, 9) DESC, canonical_player_id)::INTEGER AS rank,
+    row_number() OVER (
+        PARTITION BY team_key ORDER BY round(total_impact, 9) DESC, canonical_player_id
+    )::INTEGER AS rank,
     * EXCLUDE (team_key)
 FROM totals
 QUALIFY rank <= 5

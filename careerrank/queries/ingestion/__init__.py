@@ -1,7 +1,5 @@
 """Queries that load the raw tables."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from careerrank.config import DEFAULTS
@@ -10,14 +8,13 @@ from careerrank.jobs import ingest
 from careerrank.models import conform
 from careerrank.sources import schemas, scratch
 from careerrank.sources.inputs import Inputs
+from careerrank.sources.landing import Landing
 from careerrank.sources.warehouse import Warehouse
 
-FIRST_LOAD_END = datetime(2026, 9, 1, tzinfo=UTC)
-
 
 def ingest_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Land all five feeds, load the raw tables and report the rows of every expected season."""
-    landing = scratch.new_path(spark, "landing")
+    landing = Landing.temporary(spark)
     ingest.land_feeds(Inputs(spark, folder), landing)
     return ingest.ingest_raw_tables(landing, Warehouse.temporary(spark), DEFAULTS.calendar)
 
@@ -50,7 +47,7 @@ def ingest_advanced_stats(spark: SparkSession, folder: str) -> DataFrame:
 def merge_late_pulls(spark: SparkSession, folder: str) -> DataFrame:
     """Store the first load of modern totals, upsert the later pulls and show what each row went through."""
     inputs, warehouse, load = Inputs(spark, folder), Warehouse.temporary(spark), conform.MODERN_TOTALS
-    on_time = pulled_before(FIRST_LOAD_END)
+    on_time = pulled_before(DEFAULTS.first_load_end)
     first_load = ingest.reload_table(inputs.where(on_time), warehouse, load, DEFAULTS.calendar)
     before = scratch.materialize(first_load.drop("pulled_at"))
     ingest.merge_modern_pulls(inputs.read(load.feed).where(f"NOT {on_time}"), warehouse, DEFAULTS.calendar)

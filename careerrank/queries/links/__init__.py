@@ -15,6 +15,11 @@ def boundary_records(spark: SparkSession, folder: str) -> DataFrame:
     return Build.from_folder(spark, folder).boundary_records
 
 
+def term_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """How common each name key is near the change of provider, and how many candidate pairs it makes."""
+    return linkage.term_frequencies(Build.from_folder(spark, folder).boundary_records)
+
+
 def score_candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Old and modern records with equal name keys, each pair with its match probability."""
     return Build.from_folder(spark, folder).candidate_pairs
@@ -55,7 +60,8 @@ def identity_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of ids that links tie together, which exposes merged or double-counted careers."""
-    return linkage.identity_clusters(Build.from_folder(spark, folder).crosswalk)
+    build = Build.from_folder(spark, folder)
+    return linkage.identity_clusters(linkage.spanning_links(build.boundary_records, build.inputs.read(LINK_REVIEWS)))
 
 
 def one_to_one_links(spark: SparkSession, folder: str) -> DataFrame:

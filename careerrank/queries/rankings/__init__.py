@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from careerrank.config import DEFAULTS
 from careerrank.functions.seasons import pulled_before
 from careerrank.jobs.refresh import Refresh
-from careerrank.models import ranking, requests, sweeps
+from careerrank.models import careers, ranking, requests, sweeps
 from careerrank.plans.build import Build
 from careerrank.queries.careers import export_career_scores
-from careerrank.queries.ingestion import FIRST_LOAD_END
 from careerrank.session import concurrently
 from careerrank.sources.inputs import Inputs
 from careerrank.sources.schemas import SAVED_DESCRIPTIONS, SITE_REQUESTS
@@ -36,15 +35,15 @@ def rank_all_careers(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
     """How the pulls that came after the first load move every career in the ranking."""
     inputs = Inputs(spark, folder)
-    first_load = inputs.where(pulled_before(FIRST_LOAD_END))
+    first_load = inputs.where(pulled_before(DEFAULTS.first_load_end))
     return ranking.rank_changes(*concurrently(spark, lambda: _ranked(first_load), lambda: _ranked(inputs)))
 
 
 def prime_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The leaderboard under six thresholds for what counts as a prime season."""
     build = Build.from_folder(spark, folder)
-    scored, links = build.while_linking(lambda: build.season_scores)
-    return sweeps.prime_threshold_sweep(scored, links, build.career_names, DEFAULTS.weights)
+    candidates = build.by_career(lambda: build.season_scores.where(careers.is_prime(min(sweeps.PRIME_THRESHOLDS))))
+    return sweeps.prime_threshold_sweep(candidates, build.career_names, DEFAULTS.weights)
 
 
 def parse_weight_mixes(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,14 +13,16 @@ from careerrank.streaming.runner import catch_up, replay
 
 def stream_modern_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The raw modern totals, kept current as pulls and corrections arrive."""
-    pulls, warehouse = replay(Inputs(spark, folder), schemas.MODERN_PLAYER_FEED, "pulled_at"), Warehouse.temporary(spark)
+    pulls = replay(Inputs(spark, folder), schemas.MODERN_PLAYER_FEED, "pulled_at")
+    warehouse = Warehouse.temporary(spark)
     catch_up(feeds.maintain_modern_totals(pulls, warehouse, DEFAULTS.calendar))
     return warehouse.read_or_empty(schemas.RAW_MODERN_TOTALS)
 
 
 def stream_legacy_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The legacy season rollups, kept current as stints and their corrections arrive."""
-    stints, warehouse = replay(Inputs(spark, folder), schemas.LEGACY_STINT_FEED, "pulled_at"), Warehouse.temporary(spark)
+    stints = replay(Inputs(spark, folder), schemas.LEGACY_STINT_FEED, "pulled_at")
+    warehouse = Warehouse.temporary(spark)
     catch_up(feeds.maintain_legacy_totals(stints, warehouse, DEFAULTS.calendar))
     return warehouse.read_or_empty(schemas.RAW_LEGACY_TOTALS)
 
@@ -35,7 +37,8 @@ def stream_peak_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_feed_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """How many advanced lines each day's pulls have brought for each season."""
-    lines, warehouse = replay(Inputs(spark, folder), schemas.ADVANCED_FEED, "pulled_at"), Warehouse.temporary(spark)
+    lines = replay(Inputs(spark, folder), schemas.ADVANCED_FEED, "pulled_at")
+    warehouse = Warehouse.temporary(spark)
     catch_up(feeds.count_arrivals(lines, warehouse))
     return warehouse.read_or_empty(schemas.FEED_ARRIVALS).drop("pull_month")
 

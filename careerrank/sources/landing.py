@@ -1,26 +1,38 @@
 """The landing zone: each feed's extracts as files, one folder per feed and season."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careerrank.functions.seasons import in_seasons
-from careerrank.sources import files
+from careerrank.sources import files, scratch
+from careerrank.sources.in_memory import no_rows
 from careerrank.sources.schemas import Feed
-from careerrank.sources.warehouse import no_rows
 
 
-def land_extracts(rows: DataFrame, feed: Feed, landing: str) -> None:
-    """Add deliveries to ``<landing>/<feed>/season=<season>``. Landing them twice only adds copies."""
-    rows.hint("rebalance", "season").write.mode("append").partitionBy("season").parquet(f"{landing}/{feed.name}")
+@dataclass(frozen=True)
+class Landing:
+    """Extracts lie in ``<root>/<feed>/season=<season>``."""
 
+    spark: SparkSession
+    root: str
 
-def load_period_extracts(spark: SparkSession, feed: Feed, landing: str, seasons: Sequence[str]) -> DataFrame:
-    """The extracts of the given seasons in one scan, each row stamped with its folder's season.
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> "Landing":
+        """An empty landing zone on shared storage that lasts as long as the application."""
+        return cls(spark, scratch.new_path(spark, "landing"))
 
-    Other folders are not read, and an empty or absent extract adds no rows.
-    """
-    folder = f"{landing}/{feed.name}"
-    if not files.exists(spark, folder):
-        return no_rows(spark, feed)
-    return spark.read.schema(feed.schema).parquet(folder).where(in_seasons(seasons))
+    def path(self, feed: Feed) -> str:
+        return f"{self.root}/{feed.name}"
+
+    def land(self, feed: Feed, rows: DataFrame) -> None:
+        """Add deliveries. Landing them twice only adds copies, which ingestion drops."""
+        rows.hint("rebalance", "season").write.mode("append").partitionBy("season").parquet(self.path(feed))
+
+    def read(self, feed: Feed) -> DataFrame:
+        """All extracts of a feed in one scan, each row stamped with its folder's season.
+
+        A filter on the season skips the other folders, and an empty or absent extract adds no rows.
+        """
+        if not files.exists(self.spark, self.path(feed)):
+            return no_rows(self.spark, feed)
+        return self.spark.read.schema(feed.schema).parquet(self.path(feed))

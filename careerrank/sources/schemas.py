@@ -7,7 +7,10 @@ from careerrank.config import Era
 
 @dataclass(frozen=True)
 class Table:
-    """A named table. ``schema`` is DDL with ``", "`` between columns; ``key`` identifies a row."""
+    """A named table. ``schema`` is DDL with ``", "`` between columns, and ``key`` identifies a row.
+
+    Partitioning costs a shuffle on every write, so only tables that are updated in parts have it.
+    """
 
     name: str
     schema: str
@@ -113,7 +116,6 @@ RAW_MODERN_STANDINGS = Table(
     "raw_team_season_records",
     "team_id bigint, season string, wins int, losses int, win_pct double",
     key=("team_id", "season"),
-    partition="season",
 )
 RAW_LEGACY_TOTALS = Table(
     "raw_player_basic_totals_old",
@@ -127,13 +129,11 @@ RAW_LEGACY_STANDINGS = Table(
     "raw_team_standings_old",
     "team string, season string, wins int, losses int, win_pct double",
     key=("team", "season"),
-    partition="season",
 )
 RAW_ADVANCED_STATS = Table(
     "raw_player_advanced_stats",
     f"slug string, name string, season string, team string, positions string, {_ADVANCED_MEASURES}",
     key=("name", "season"),
-    partition="season",
 )
 
 FALLBACK_RECORD = Table(
@@ -149,7 +149,7 @@ CROSSWALK = Table(
     key=("old_player_id", "modern_player_id", "name_old", "name_modern"),
 )
 DOUBTFUL_LINKS = Table("doubtful_links", CROSSWALK.schema)
-CAREER_LINKS = Table("career_links", "player_id string, canonical_player_id string")
+PRIME_LINKS = Table("prime_links", "player_id string, canonical_player_id string")
 
 _FOUR_SCORES = "peak_z double, winning_z double, era_score double, longevity_z double"
 SEASON_FACT = Table(

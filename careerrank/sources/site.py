@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careerrank.functions.numbers import finite
 from careerrank.sources import files, scratch
+from careerrank.sources.in_memory import no_rows
 from careerrank.sources.schemas import SAVED_DESCRIPTIONS, Table
-from careerrank.sources.warehouse import no_rows
 
 
 def load_scores_json(spark: SparkSession, path: str, table: Table, whole_files: bool = False) -> DataFrame:

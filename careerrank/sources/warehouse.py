@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from careerrank.operators.keep import first_per_key
 from careerrank.sources import files, scratch
+from careerrank.sources.in_memory import no_rows
 from careerrank.sources.schemas import Table
 
 
@@ -16,11 +17,6 @@ def partitions_of(rows: DataFrame, column: str) -> list[str]:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
-def no_rows(spark: SparkSession, table: Table) -> DataFrame:
-    """An empty DataFrame with the columns of a table."""
-    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items()))
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """Each table lives in the subfolder of ``root`` that bears its name; nothing else is touched."""

@@ -7,8 +7,8 @@ from functools import cache
 import pytest
 from pyspark.sql import SparkSession
 
+from careerrank.config import DEFAULTS
 from careerrank.plans.build import Build
-from careerrank.queries.ingestion import FIRST_LOAD_END
 from careerrank.session import create_session
 from careerrank.sources.inputs import Inputs
 from careerrank.sources.schemas import FEEDS
@@ -53,7 +53,7 @@ def messy_folder(tmp_path_factory) -> str:
 def first_load_folder(tmp_path_factory) -> str:
     """The messy league as it stood before the late pulls."""
     league = leagues.messy_league()
-    on_time = {feed: [row for row in league[feed] if row["pulled_at"] < FIRST_LOAD_END] for feed in FEEDS}
+    on_time = {feed: [row for row in league[feed] if row["pulled_at"] < DEFAULTS.first_load_end] for feed in FEEDS}
     return leagues.write_inputs(tmp_path_factory.mktemp("first_load"), league | on_time)
 
 

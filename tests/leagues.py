@@ -118,6 +118,7 @@ _QUERY_STRINGS = [
     None,
 ]
 _TERMS = [None, "", "  ", "a", "\xa0ANA\t", "ši", "%", "_", ".", "\\", "izel", "ромд", "PLAIN", "ga" * 100, "zq" * 40]
+_TEXTS = ["", "…", 'Two\nlines, "quoted" \\ é 🏀', "DRAFTED by the Red-Foxes; awards.", "Redraft the st blues", "st. blue"]
 _CSV_LINES = [
     "player_id,player_name,season,team_id,gp,mp_pg,pts_pg,reb_pg,ast_pg,stl_pg,blk_pg,tov_pg",
     "",
@@ -201,7 +202,6 @@ def messy_league(seed: int = 7, people: int = 40) -> League:
 def _hand_kept_tables(rng: random.Random, people: int) -> League:
     names = [name for spellings in _SPELLINGS for name in spellings]
     career_ids = [str(person * 7) for person in range(people)] + ["slug1", "slug2", "nobody", "007"]
-    texts = ["", "…", 'Two\nlines, "quoted" \\ é 🏀', "DRAFTED by the Red-Foxes; awards.", "Redraft the st blues", "st. blue"]
     reviews = [
         {
             "review_id": number,
@@ -228,7 +228,7 @@ def _hand_kept_tables(rng: random.Random, people: int) -> League:
         schemas.NAME_FIXES: [{"player_id": fixed, "corrected_name": "Ana Šimić II"} for fixed in (7, 70, 999)],
         schemas.LINK_REVIEWS: reviews,
         schemas.SAVED_DESCRIPTIONS: [
-            {"player_id": career, "description": texts[number % len(texts)]}
+            {"player_id": career, "description": _TEXTS[number % len(_TEXTS)]}
             for number, career in enumerate(career_ids[::2])
         ],
         schemas.WEIGHT_MIXES: [{"mix_id": number, "query_string": link} for number, link in enumerate(_QUERY_STRINGS)],

@@ -41,7 +41,8 @@ def test_failures_stay_pending_and_finished_careers_are_not_asked_again(spark, w
     assert calls.value == 7
     assert_same_rows(store.failures().where("error LIKE '%no answer%'").select("player_id", "run"), [("1", 1)])
     first_run = [(str(n), f"On Name {{{n}}}", 1) for n in (3, 4, 5)]
-    assert_same_rows(store.texts(), [("0", "", 0), ("orphan", " ", 0), *first_run, ("1", "later", 2), ("2", "later", 2)])
+    second_run = [("1", "later", 2), ("2", "later", 2)]
+    assert_same_rows(store.texts(), [("0", "", 0), ("orphan", " ", 0), *first_run, *second_run])
 
 
 def test_a_stop_keeps_the_saved_batches(spark, warehouse, monkeypatch):

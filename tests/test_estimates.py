@@ -39,7 +39,8 @@ def test_link_classifier_scores_every_candidate(spark, sql_tables, request, inpu
     sql_tables(folder).assert_matches(
         result.where("probability BETWEEN 0 AND 1").drop("probability"),
         """SELECT old_player_id, modern_player_id,
-                  CASE WHEN bool_or(verdict = 'different') THEN false WHEN bool_or(verdict = 'same') THEN true END AS label,
+                  CASE WHEN bool_or(verdict = 'different') THEN false WHEN bool_or(verdict = 'same') THEN true END
+                      AS label,
                   CASE WHEN label IS NULL THEN 'unlabelled' WHEN modern_player_id % 5 = 0 THEN 'test' ELSE 'train' END
                       AS split
            FROM score_candidate_pairs LEFT JOIN link_reviews USING (old_player_id, modern_player_id) GROUP BY 1, 2""",
@@ -170,7 +171,8 @@ def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
     )
     assert_same_rows(once, twice)
     for row in once:
-        assert (row.distinct_ids, row.distinct_names) == (pytest.approx(100_000 if row.season else 200_000, rel=0.05), 0)
+        assert row.distinct_ids == pytest.approx(100_000 if row.season else 200_000, rel=0.05)
+        assert row.distinct_names == 0
 
 
 def test_draws_are_uniform_and_repeatable(spark):

@@ -51,7 +51,10 @@ def test_crosswalk_is_replaced_and_sorted_and_doubts_are_listed(spark, messy_fol
 
 
 def test_career_export_is_valid_json_with_explicit_nulls(spark, site):
-    profiles = [("007", None, "a", "b", 1, 1.5, float("nan"), None, float("inf")), ("8", " é ", "a", "b", 2, 2.5, 0, 0, 0)]
+    profiles = [
+        ("007", None, "a", "b", 1, 1.5, float("nan"), None, float("inf")),
+        ("8", " é ", "a", "b", 2, 2.5, 0, 0, 0),
+    ]
     for _ in range(2):
         publish.export_career_scores(frame(spark, schemas.CAREER_PROFILES.schema, profiles), site)
     records = [json.loads(line) for line in lines_of(site.path(schemas.CAREER_EXPORT))]

@@ -8,7 +8,8 @@ import pytest
 from careerrank.config import DEFAULTS
 from careerrank.jobs import ingest
 from careerrank.models.conform import LEGACY_STANDINGS, LEGACY_TOTALS, MODERN_STANDINGS, MODERN_TOTALS
-from careerrank.queries.ingestion import FIRST_LOAD_END, merge_late_pulls
+from careerrank.queries.ingestion import merge_late_pulls
+from careerrank.sources.landing import Landing
 from careerrank.sources.schemas import Table
 from careerrank.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, data_files, frame
@@ -18,8 +19,8 @@ NOTES = Table("notes", "id int, season string, text string", key=("id", "season"
 
 
 def test_ingesting_twice_replaces_and_absent_extracts_only_warn(messy, warehouse, tmp_path, caplog):
-    landing, loads, reports = str(tmp_path / "landing"), [LEGACY_STANDINGS, MODERN_STANDINGS], []
-    Path(landing, LEGACY_STANDINGS.feed.name, "season=1981-82").mkdir(parents=True)
+    landing, loads, reports = Landing(messy.spark, str(tmp_path / "landing")), [LEGACY_STANDINGS, MODERN_STANDINGS], []
+    Path(landing.path(LEGACY_STANDINGS.feed), "season=1981-82").mkdir(parents=True)
     for _ in range(2):
         ingest.land_feeds(messy, landing, [LEGACY_STANDINGS])
         with caplog.at_level(logging.WARNING):
@@ -33,7 +34,8 @@ def test_ingesting_twice_replaces_and_absent_extracts_only_warn(messy, warehouse
 
 def test_restoring_touches_only_the_legacy_tables(messy, warehouse, sql_tables):
     ingest.reload_table(messy, warehouse, MODERN_TOTALS, CALENDAR)
-    warehouse.replace(LEGACY_TOTALS.table, LEGACY_TOTALS.conform(messy.read(LEGACY_TOTALS.feed).where("season < '1973'")))
+    wrong_seasons = messy.read(LEGACY_TOTALS.feed).where("season < '1973'")
+    warehouse.replace(LEGACY_TOTALS.table, LEGACY_TOTALS.conform(wrong_seasons))
     untouched = data_files(warehouse.path(MODERN_TOTALS.table))
     for _ in range(2):
         report = ingest.restore_tables(messy, warehouse, CALENDAR).collect()
@@ -45,10 +47,10 @@ def test_restoring_touches_only_the_legacy_tables(messy, warehouse, sql_tables):
 
 def test_merged_pulls_equal_a_full_load(spark, sql_tables, messy_folder, first_load_folder):
     before = {(row[0], row[2]): row for row in sql_tables(first_load_folder).rows("FROM ingest_modern_totals")}
-    expected = [
-        (*row, "inserted" if (old := before.get((row[0], row[2]))) is None else "unchanged" if old == row else "updated")
-        for row in sql_tables(messy_folder).rows("FROM ingest_modern_totals")
-    ]
+    expected = []
+    for row in sql_tables(messy_folder).rows("FROM ingest_modern_totals"):
+        old = before.get((row[0], row[2]))
+        expected.append((*row, "inserted" if old is None else "unchanged" if old == row else "updated"))
     assert {row[-1] for row in expected} == {"inserted", "updated", "unchanged"}
     assert_same_rows(merge_late_pulls(spark, messy_folder), expected)
 
@@ -57,7 +59,7 @@ def test_stale_pulls_change_no_row_and_no_other_season(messy, warehouse):
     stored = ingest.reload_table(messy, warehouse, MODERN_TOTALS, CALENDAR).collect()
     before = data_files(warehouse.path(MODERN_TOTALS.table))
     pulls = messy.read(MODERN_TOTALS.feed).where("season = '1999-00'")
-    ingest.merge_modern_pulls(pulls.where(pulls.pulled_at < FIRST_LOAD_END), warehouse, CALENDAR)
+    ingest.merge_modern_pulls(pulls.where(pulls.pulled_at < DEFAULTS.first_load_end), warehouse, CALENDAR)
     assert_same_rows(warehouse.read(MODERN_TOTALS.table), stored)
     rewritten = before.items() ^ data_files(warehouse.path(MODERN_TOTALS.table)).items()
     assert {Path(name).parent.name for name, _ in rewritten} == {"season=1999-00"}

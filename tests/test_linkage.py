@@ -6,7 +6,10 @@ import pytest
 
 from careerrank.config import LinkModel
 from careerrank.models.linkage import score_pairs
+from careerrank.plans.build import Build
 from careerrank.queries import links
+from careerrank.sources import schemas
+from tests import leagues
 from tests.support import assert_same_rows, frame
 
 LEVELS = {"gap": ["0-1", "2-3", "4+"], "spelling": ["same", "differs"], "rarity": ["unique", "shared"]}
@@ -57,3 +60,22 @@ def test_link_weights_equal_iterating_over_every_pair(spark, sql_tables, request
         weights = [chance / (1 + chance) for chance in odds]
     expected = [(name, level, m[level], u[level], prior) for name, levels in LEVELS.items() for level in levels]
     assert_same_rows(links.estimate_link_weights(spark, folder), expected)
+
+
+def test_crowded_names_are_paired_only_for_the_ids_in_question(spark, sql_tables, tmp_path, monkeypatch):
+    """Both eras get 150 nameless players, of whom one legacy player has a prime season."""
+    league = leagues.tiny_league()
+    pull = {"pulled_at": leagues.FIRST_PULL, "name": "Unknown Player", "player_name": "Unknown Player"}
+    legacy = pull | {"season": "1995-96", "games_played": 50, "minutes_played": 900}
+    league[schemas.LEGACY_STINT_FEED] += [legacy | {"slug": f"bench{n}"} for n in range(150)]
+    league[schemas.MODERN_PLAYER_FEED] += [pull | {"season": "1996-97", "player_id": 100 + n} for n in range(150)]
+    league[schemas.ADVANCED_FEED] += [
+        legacy | {"slug": "bench0", "is_combined_totals": False, "win_shares_per_48_minutes": 0.9}
+    ]
+    league[schemas.LINK_REVIEWS] += [
+        {"review_id": 1, "old_player_id": "bench0", "modern_player_id": 100, "verdict": "different"}
+    ]
+    folder = leagues.write_inputs(tmp_path, league)
+    monkeypatch.setattr(Build, "crosswalk", property(lambda build: pytest.fail("All pairs were formed.")))
+    sql_tables(folder).assert_matches(Build.from_folder(spark, folder).profiles, "FROM export_career_scores")
+    sql_tables(folder).assert_matches(links.identity_clusters(spark, folder), "FROM identity_clusters")

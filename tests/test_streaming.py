@@ -104,9 +104,9 @@ def test_a_correction_rescores_only_its_season_and_can_empty_it(spark, tiny_fold
 
 def test_a_request_is_answered_once_across_restarts(spark, sql_tables, messy_folder, warehouse, tmp_path):
     inbox, build = Inbox(spark, tmp_path, schemas.SITE_REQUESTS), Build.from_folder(spark, messy_folder)
-    texts = build.inputs.read(schemas.SAVED_DESCRIPTIONS)
+    static = build.profiles, build.inputs.read(schemas.SAVED_DESCRIPTIONS), build.weight_mixes
     first, second = shuffled_halves(schemas.SITE_REQUESTS)
     for rows in (first, second + first):
         inbox.deliver(rows)
-        catch_up(requests.answer_details(inbox.stream, build.profiles, texts, build.weight_mixes, warehouse, DEFAULTS.weights))
+        catch_up(requests.answer_details(inbox.stream, *static, warehouse, DEFAULTS.weights))
     sql_tables(messy_folder).assert_matches(warehouse.read(schemas.DETAIL_ANSWERS), "FROM stream_career_details")
