@@ -46,8 +46,8 @@ def _predict(
 ) -> DataFrame:
     """Features are standardised on the training rows and clipped; a missing one counts as average.
 
-    The penalty amounts to a unit normal prior on each coefficient. It steadies a fit on a few dozen
-    hand labels and vanishes on large data.
+    The ridge penalty shrinks with the number of rows. It steadies a fit on a few dozen hand labels
+    and vanishes on large data.
     """
 
     def scaled(feature: str) -> str:

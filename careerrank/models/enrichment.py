@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from careerrank.config import Calendar
 from careerrank.functions.seasons import from_season
 from careerrank.models.staging import RATES
-from careerrank.operators.edit_distance import near_pairs
-from careerrank.operators.joins import key_sizes, lookup, tiled_join
+from careerrank.operators.edit_distance import near_misses
+from careerrank.operators.joins import aggregate, key_sizes, lookup, tiled_join
 from careerrank.session import concurrently
 from careerrank.sources.scratch import materialize
 
@@ -68,15 +68,23 @@ def name_join_collisions(modern: DataFrame, advanced: DataFrame, calendar: Calen
 
 def near_name_matches(modern: DataFrame, advanced: DataFrame, calendar: Calendar) -> DataFrame:
     """Likely typos: modern and advanced rows of a season that both found no partner but have close keys."""
-    modern, advanced = _names_of_both_sides(modern, advanced, calendar)
-    lonely = materialize(key_sizes(modern, advanced, _NAME_JOIN).where("left_rows = 0 OR right_rows = 0"))
-    close = near_pairs(lonely.where("left_rows > 0"), lonely.where("right_rows > 0"), "player_name_key", ["season"])
-    seekers = modern.withColumnRenamed("player_name_key", "left_text")
-    partners = advanced.withColumnRenamed("player_name_key", "right_text")
-    proposals = lookup(seekers, close, ["season", "left_text"], "inner")
-    return lookup(proposals, partners, ["season", "right_text"], "inner").selectExpr(
-        "season", "player_id", "player_name", "slug", "advanced_name", "distance"
+    pairs = near_misses(*_names_of_both_sides(modern, advanced, calendar), "player_name_key", ["season"])
+    return pairs.selectExpr("season", "player_id", "player_name", "slug", "advanced_name", "distance")
+
+
+def propose_name_fixes(near_matches: DataFrame, name_fixes: DataFrame) -> DataFrame:
+    """New name fixes for the ids whose near matches all point at one slug that nobody else is near."""
+    near_matches = materialize(near_matches)
+    claims = aggregate(near_matches, ["advanced_name", "season"], claimants="count(*)")
+    players = aggregate(
+        lookup(near_matches, claims, ["advanced_name", "season"]),
+        ["player_id"],
+        corrected_name="max_by(advanced_name, struct(season, advanced_name))",
+        slug="min(slug)",
+        unmatched_seasons="count(DISTINCT season)",
+        undisputed="min(slug) = max(slug) AND max(claimants) = 1",
     )
+    return players.where("undisputed").drop("undisputed").join(name_fixes, "player_id", "left_anti")
 
 
 def _names_of_both_sides(modern: DataFrame, advanced: DataFrame, calendar: Calendar) -> list[DataFrame]:

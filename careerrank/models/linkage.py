@@ -72,8 +72,8 @@ def with_old_ids(records: DataFrame, rows: DataFrame) -> DataFrame:
     return records.where("side = 'modern'").unionByName(old)
 
 
-def candidate_pairs(records: DataFrame) -> DataFrame:
-    """Old and modern records with the same name key, and how common that key is among all records."""
+def both_sides(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The old and the modern records, under the column names that they have in a pair."""
     old = records.where("side = 'old'").selectExpr(
         "name_key", "player_id AS old_player_id", "player_name AS name_old", "end_year AS year_old"
     )
@@ -83,6 +83,12 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
         "player_name AS name_modern",
         "end_year AS year_modern",
     )
+    return old, modern
+
+
+def candidate_pairs(records: DataFrame) -> DataFrame:
+    """Old and modern records with the same name key, and how common that key is among all records."""
+    old, modern = both_sides(records)
     pairs = tiled_join(old, modern, ["name_key"], shared_keys(old, modern, ["name_key"]))
     return pairs.withColumn("all_records", records.selectExpr("count(*)").scalar()).selectExpr(
         *(*CROSSWALK.key, "year_old", "year_modern", "name_key"),

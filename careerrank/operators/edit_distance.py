@@ -17,6 +17,17 @@ from careerrank.sources.scratch import materialize
 MAX_EDITS = 2
 
 
+def near_misses(left: DataFrame, right: DataFrame, text: str, within: Sequence[str] = ()) -> DataFrame:
+    """Pair the rows that an equi-join on ``text`` and ``within`` leaves out on both sides, if their texts are near.
+
+    Each distinct text is compared once, however many rows have it. Both inputs are read twice.
+    """
+    lonely = materialize(key_sizes(left, right, [*within, text]).where("left_rows = 0 OR right_rows = 0"))
+    near = near_pairs(lonely.where("left_rows > 0"), lonely.where("right_rows > 0"), text, within)
+    halfway = lookup(left.withColumnRenamed(text, "left_text"), near, ["left_text", *within], "inner")
+    return lookup(halfway, right.withColumnRenamed(text, "right_text"), ["right_text", *within], "inner")
+
+
 def near_pairs(
     left: DataFrame, right: DataFrame, text: str, within: Sequence[str], pairs_per_deletion: float = 1.0
 ) -> DataFrame:

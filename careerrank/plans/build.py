@@ -222,6 +222,8 @@ class StoredBuild(Build):
 
 
 def read_crosswalk(warehouse: Warehouse) -> DataFrame:
-    """The published crosswalk. Linked records always have a name, so an empty field is the empty name."""
+    """The published crosswalk. A line that lacks a value fails the job; an empty name is a name."""
     links = load_seed(warehouse.spark, warehouse.path(schemas.CROSSWALK), schemas.CROSSWALK)
-    return links.fillna("", subset=["name_old", "name_modern"])
+    complete = " AND ".join(f"{column} IS NOT NULL" for column in links.columns)
+    named = links.fillna("", subset=["old_player_id", "name_old", "name_modern"])
+    return named.where(f"assert_true({complete}, 'MALFORMED crosswalk line: a value is missing') IS NULL")

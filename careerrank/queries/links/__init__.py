@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careerrank.jobs import link
 from careerrank.learning import link_classifier, link_weights
-from careerrank.models import linkage, staging
+from careerrank.models import link_audits, linkage, staging
 from careerrank.plans.build import Build
 from careerrank.sources.schemas import LEGACY_STINT_FEED, LINK_REVIEWS, MODERN_PLAYER_FEED
 from careerrank.sources.warehouse import Warehouse
@@ -69,6 +69,18 @@ def one_to_one_links(spark: SparkSession, folder: str) -> DataFrame:
     return linkage.one_to_one_links(Build.from_folder(spark, folder).crosswalk)
 
 
+def near_name_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Unlinked old and modern records with nearly equal names: careers that a typo may have split."""
+    return link_audits.near_name_links(Build.from_folder(spark, folder).boundary_records)
+
+
+def verify_links_by_slug(spark: SparkSession, folder: str) -> DataFrame:
+    """Each link confirmed or contradicted by the archive's slugs in modern seasons, and the links it lacks."""
+    build = Build.from_folder(spark, folder)
+    evidence = link_audits.slug_evidence(build.modern_totals, build.advanced_stats)
+    return link_audits.verify_links(build.crosswalk, evidence, build.legacy_totals)
+
+
 def estimate_link_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Match and non-match probabilities of the comparisons, estimated from the candidates."""
     build = Build.from_folder(spark, folder)

@@ -55,6 +55,12 @@ def name_join_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_name_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """Proposals for name fixes: unmatched rows of the two providers with keys at most two edits apart."""
+    """Likely typos: unmatched rows of the two providers with keys at most two edits apart."""
     build = Build.from_folder(spark, folder)
     return enrichment.near_name_matches(build.modern_totals, build.advanced_stats, build.settings.calendar)
+
+
+def propose_name_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The near matches that leave no doubt, as rows to add to the name fixes."""
+    fixes = Inputs(spark, folder).read(schemas.NAME_FIXES)
+    return enrichment.propose_name_fixes(near_name_matches(spark, folder), fixes)

@@ -1,5 +1,8 @@
 """The few file-system calls that the DataFrame API lacks, for any Hadoop-compatible storage."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -21,8 +24,24 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed again when the application ends."""
+    file_system, location = _create_new_folder(spark, path)
+    file_system.deleteOnExit(location)
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession, path: str) -> Iterator[None]:
+    """Create a new folder and remove it again at the end of the ``with`` block."""
+    file_system, location = _create_new_folder(spark, path)
+    try:
+        yield
+    finally:
+        file_system.delete(location, True)
+
+
+def _create_new_folder(spark: SparkSession, path: str):
+    """Refuses an existing path, so that nothing is ever removed that was there before."""
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    return file_system, location

@@ -2,6 +2,8 @@
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are written as Parquet, so each later reader scans only the columns it needs and joins
     are planned from real sizes instead of estimates.
     """
-    path = new_path(rows.sparkSession, "step")
+    return _store(rows, new_path(rows.sparkSession, "step"))
+
+
+@contextmanager
+def briefly_materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a ``with`` block, so that a stream does not pile up scratch data."""
+    folder = new_path(rows.sparkSession, "step")
+    with files.short_lived_folder(rows.sparkSession, folder):
+        yield _store(rows, f"{folder}/rows")
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,5 +1,6 @@
 """A folder of Parquet tables that jobs replace or update, one writer per table at a time."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -53,9 +54,12 @@ class Warehouse:
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Sequence[str]) -> None:
         """Make ``rows`` the content of the listed partitions, emptying those that get no row."""
-        rows = scratch.materialize(self._clustered(table, rows))
-        self._write(table, rows, "dynamic")
-        for emptied in set(partitions) - set(partitions_of(rows, table.partition)):
+        if odd := [value for value in partitions if not re.fullmatch(r"[\w-]+", value)]:
+            raise ValueError(f"Not usable as names of partition folders: {odd}")
+        with scratch.briefly_materialized(self._clustered(table, rows)) as computed:
+            self._write(table, computed, "dynamic")
+            filled = partitions_of(computed, table.partition)
+        for emptied in set(partitions) - set(filled):
             folder = f"{self.path(table)}/{table.partition}={emptied}"
             if files.exists(self.spark, folder):
                 no_rows(self.spark, table).drop(table.partition).write.mode("overwrite").parquet(folder)

@@ -8,7 +8,7 @@ from careerrank.functions.seasons import in_seasons
 from careerrank.jobs.ingest import merge_modern_pulls
 from careerrank.models import conform, enrichment, feed_audits, scoring, staging
 from careerrank.sources import schemas
-from careerrank.sources.scratch import materialize
+from careerrank.sources.scratch import briefly_materialized, materialize
 from careerrank.sources.warehouse import Warehouse, partitions_of
 from careerrank.streaming.runner import StreamState
 
@@ -54,9 +54,9 @@ def maintain_peak_scores(
             touched = in_seasons(seasons)
             advanced = staging.stage_advanced(conform.advanced_stats(history.where(touched)))
             rates = enrichment.attach_advanced(players.where(touched), advanced, settings.calendar, ["ws_per_48"])
-            rates = materialize(rates.drop("player_name_key"))
-            scores = scoring.peak_scores(rates, scoring.peak_scale(rates, floor), floor)
-            warehouse.replace_partitions(schemas.PEAK_SCORES, scores, seasons)
+            with briefly_materialized(rates.drop("player_name_key")) as rates:
+                scores = scoring.peak_scores(rates, scoring.peak_scale(rates, floor), floor)
+                warehouse.replace_partitions(schemas.PEAK_SCORES, scores, seasons)
 
     return state.for_each_batch(conform.expected_rows(lines, schemas.ADVANCED_FEED, settings.calendar), rescore)
 

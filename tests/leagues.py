@@ -118,7 +118,14 @@ _QUERY_STRINGS = [
     None,
 ]
 _TERMS = [None, "", "  ", "a", "\xa0ANA\t", "ši", "%", "_", ".", "\\", "izel", "ромд", "PLAIN", "ga" * 100, "zq" * 40]
-_TEXTS = ["", "…", 'Two\nlines, "quoted" \\ é 🏀', "DRAFTED by the Red-Foxes; awards.", "Redraft the st blues", "st. blue"]
+_TEXTS = [
+    "",
+    "…",
+    'Two\nlines, "quoted" \\ é 🏀',
+    "DRAFTED by the Red-Foxes; awards.",
+    "Redraft the st blues",
+    "st. blue",
+]
 _CSV_LINES = [
     "player_id,player_name,season,team_id,gp,mp_pg,pts_pg,reb_pg,ast_pg,stl_pg,blk_pg,tov_pg",
     "",
@@ -135,6 +142,8 @@ _CSV_LINES = [
     "9;Semicolons;1990-91;RED;8;1;1;1;1;1;1;1",
     "#10,Comment,1990-91,RED,8,1,1,1,1,1,1,1",
     "   ",
+    "," * 30_000,
+    "11,Tab\tand\rreturn," + "x" * 70_000 + ",RED,8,1,1,1,1,1,1,1",
 ]
 
 

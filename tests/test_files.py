@@ -10,11 +10,14 @@ from careerrank.jobs import ingest, link, publish
 from careerrank.models.staging import stage_crosswalk
 from careerrank.plans.build import Build, read_crosswalk
 from careerrank.sources import schemas
-from careerrank.sources.csv_files import load_seed, read_lines, write_csv
+from careerrank.sources.csv_files import read_lines, write_csv
 from careerrank.sources.site import load_descriptions_json, load_scores_json
 from tests.support import assert_same_rows, frame
 
-AWKWARD_TEXTS = ["", " ", ' a, "b" ', '"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#a", "null", "Šimić 🏀", "é" * 50_000]
+AWKWARD_TEXTS = [
+    *("\x00", "a\x00b", "\t", "\ufeffa", "a\x85\u2028b", '""', 'a""', '","'),
+    *("", " ", ' a, "b" ', '"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#a", "null", "Šimić 🏀", "é" * 50_000),
+]
 
 
 def lines_of(folder: str) -> list[str]:
@@ -28,13 +31,21 @@ def test_crosswalk_keeps_names_exactly(spark, warehouse):
 
 
 @pytest.mark.parametrize(
-    "line", ["a01,1,A,A,1996", "a01,one,A,A,1996,1997,0.5,False", "a01,1,A,A,1996,1997,0.5,False,extra"]
+    "line",
+    [
+        "a01,1,A,A,1996",
+        "a01,one,A,A,1996,1997,0.5,False",
+        "a01,1,A,A,year,1997,0.5,False",
+        "a01,,A,A,1996,1997,0.5,False",
+        "a01,1,A,A,1996,1997,0.5,False,extra",
+    ],
 )
-def test_a_malformed_crosswalk_line_fails(spark, tmp_path, line):
-    path = tmp_path / "crosswalk.csv"
+def test_a_malformed_crosswalk_line_fails(warehouse, line):
+    path = Path(warehouse.path(schemas.CROSSWALK), "by_hand.csv")
+    path.parent.mkdir(parents=True)
     path.write_text(f"{','.join(schemas.CROSSWALK.columns)}\nb01,2,B,B,1996,1997,0.5,True\n{line}\n")
     with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
-        stage_crosswalk(load_seed(spark, str(path), schemas.CROSSWALK)).collect()
+        stage_crosswalk(read_crosswalk(warehouse)).collect()
 
 
 def test_crosswalk_is_replaced_and_sorted_and_doubts_are_listed(spark, messy_folder, warehouse):

@@ -11,11 +11,9 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("inputs", ["messy_folder", "sample_folder"])
-def test_query_returns_what_its_statement_says(spark, sql_tables, request, inputs, name):
-    folder = request.getfixturevalue(inputs)
-    result = all_queries()[name](spark, folder)
-    sql_tables(folder).assert_matches(result, f"FROM {name}")
+def test_query_returns_what_its_statement_says(spark, sql_tables, messy_folder, name):
+    result = all_queries()[name](spark, messy_folder)
+    sql_tables(messy_folder).assert_matches(result, f"FROM {name}")
     plan = executed_plan(result)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
@@ -37,6 +35,11 @@ def test_query_copes_with_empty_inputs(spark, sql_tables, empty_folder, name):
     sql_tables(empty_folder).assert_matches(all_queries()[name](spark, empty_folder), f"FROM {name}")
 
 
+@pytest.mark.parametrize("name", ["leaderboard", "leaderboard_contenders", "near_name_links", "propose_name_fixes"])
+def test_query_on_a_league_large_enough_to_fill_its_limits(spark, sql_tables, sample_folder, name):
+    sql_tables(sample_folder).assert_matches(all_queries()[name](spark, sample_folder), f"FROM {name}")
+
+
 def test_a_statement_brings_along_its_definitions(sql_tables, messy_folder):
     on_inputs_alone = SqlTables(messy_folder).connection.sql(statement("leaderboard")).fetchall()
     assert_same_rows(on_inputs_alone, sql_tables(messy_folder).rows("FROM leaderboard"))
