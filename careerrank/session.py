@@ -34,8 +34,8 @@ def create_session(master: str | None = None, overrides: dict[str, str] | None =
 
 
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks to use for work that is far heavier than the size of its input suggests."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """Tasks for work that is far heavier than its input: one per core, or the shuffle partitions if set higher."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

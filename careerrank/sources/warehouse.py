@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,9 @@ class Warehouse:
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        rows.selectExpr(*table.columns).write.mode("append").parquet(self.path(table), partitionBy=table.partition)
+        """Add rows in a folder of their own. In a shared one, Spark would also commit a killed job's leftovers."""
+        folder = f"{self.path(table)}/append=id{uuid4().hex}"
+        rows.selectExpr(*table.columns).write.parquet(folder, partitionBy=table.partition)
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Sequence[str]) -> None:
         """Make ``rows`` the content of the listed partitions, emptying those that get no row."""

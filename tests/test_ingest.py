@@ -91,6 +91,15 @@ def test_an_interrupted_upsert_does_not_outlive_a_reload(spark, interrupted):
     assert_same_rows(interrupted.read(NOTES), [(7, "a", "reloaded"), (8, "b", "later")])
 
 
+def test_an_append_does_not_commit_what_a_killed_one_left_behind(spark, warehouse):
+    warehouse.append(NOTES, frame(spark, NOTES.schema, [(1, "a", "first")]))
+    leftovers = frame(spark, NOTES.schema, [(2, "a", "never committed")])
+    leftovers.write.parquet(f"{warehouse.path(NOTES)}/_temporary/0/task_1_0001_m_000000", partitionBy="season")
+    for rows in ([], [(2, "a", "second")]):
+        warehouse.append(NOTES, frame(spark, NOTES.schema, rows))
+    assert_same_rows(warehouse.read(NOTES), [(1, "a", "first"), (2, "a", "second")])
+
+
 def test_a_replaced_partition_can_become_empty(spark, warehouse):
     warehouse.replace(NOTES, frame(spark, NOTES.schema, [(1, "a", "x"), (2, "b", "y"), (3, "c", "z")]))
     warehouse.replace_partitions(NOTES, frame(spark, NOTES.schema, [(4, "a", "w")]), ["a", "b", "d"])
