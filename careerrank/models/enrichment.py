@@ -54,7 +54,7 @@ def enrich_seasons(totals: DataFrame, advanced: DataFrame, calendar: Calendar) -
 
 def name_join_collisions(modern: DataFrame, advanced: DataFrame, calendar: Calendar) -> DataFrame:
     """The pairs of every name key that is not one-to-one in a season, and which of them are ``chosen``."""
-    modern, advanced = _names_of_both_sides(modern, advanced, calendar)
+    modern, advanced = _names_of_both_sides(modern, advanced)
     offered = advanced.selectExpr("*", "advanced_name AS player_name", "advanced_name AS chosen_name")
     decided = attach_advanced(modern, offered, calendar, ["chosen_name"])
     sizes = materialize(key_sizes(modern, advanced, _NAME_JOIN).where("left_rows * right_rows > 1"))
@@ -66,9 +66,9 @@ def name_join_collisions(modern: DataFrame, advanced: DataFrame, calendar: Calen
     )
 
 
-def near_name_matches(modern: DataFrame, advanced: DataFrame, calendar: Calendar) -> DataFrame:
+def near_name_matches(modern: DataFrame, advanced: DataFrame) -> DataFrame:
     """Likely typos: modern and advanced rows of a season that both found no partner but have close keys."""
-    pairs = near_misses(*_names_of_both_sides(modern, advanced, calendar), "player_name_key", ["season"])
+    pairs = near_misses(*_names_of_both_sides(modern, advanced), "player_name_key", ["season"])
     return pairs.selectExpr("season", "player_id", "player_name", "slug", "advanced_name", "distance")
 
 
@@ -87,9 +87,9 @@ def propose_name_fixes(near_matches: DataFrame, name_fixes: DataFrame) -> DataFr
     return players.where("undisputed").drop("undisputed").join(name_fixes, "player_id", "left_anti")
 
 
-def _names_of_both_sides(modern: DataFrame, advanced: DataFrame, calendar: Calendar) -> list[DataFrame]:
-    """Ids, names and keys of the named rows of the modern seasons, computed once."""
-    named = f"player_name IS NOT NULL AND {from_season(calendar.first_modern_season)}"
+def _names_of_both_sides(modern: DataFrame, advanced: DataFrame) -> list[DataFrame]:
+    """Ids, names and keys of the rows that have a name, computed once."""
+    named = "player_name IS NOT NULL"
     return concurrently(
         modern.sparkSession,
         lambda: materialize(modern.where(named).selectExpr(*_NAME_JOIN, "player_id", "player_name")),

@@ -26,7 +26,7 @@ def aggregate(rows: DataFrame, key: Sequence[str], **measures: str) -> DataFrame
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Hash rows over all cores before a step that multiplies them.
+    """Deal rows out to all cores, by ``key`` if given, before a step that multiplies them.
 
     Spark sizes tasks by input bytes, and would give a small input with a huge output to one task.
     """

@@ -52,6 +52,7 @@ class Build:
         return Build(Inputs(spark, folder))
 
     def raw(self, load: conform.Load) -> DataFrame:
+        """The rows of a raw table."""
         return load.rows(self.inputs.read(load.feed), self.settings.calendar)
 
     @model
@@ -68,6 +69,7 @@ class Build:
 
     @model
     def totals(self) -> DataFrame:
+        """The box scores of both eras, one row per player and season."""
         return staging.unify_totals(self.modern_totals, self.legacy_totals)
 
     @model
@@ -119,11 +121,13 @@ class Build:
 
     @model
     def own_season_scores(self) -> DataFrame:
+        """All player seasons with ``peak_z`` and ``winning_z``."""
         peak, winning = concurrently(self.spark, lambda: self.peak_scale, lambda: self.winning_scale)
         return scoring.with_own_season_scores(self.seasons, self.team_totals, peak, winning)
 
     @model
     def season_scores(self) -> DataFrame:
+        """All player seasons with all three season scores."""
         return scoring.with_era_score(*concurrently(self.spark, lambda: self.own_season_scores, lambda: self.era_scale))
 
     @model
@@ -140,10 +144,12 @@ class Build:
 
     @model
     def crosswalk(self) -> DataFrame:
+        """The pairs that careers are built from: here the fresh ones, in a stored build the published ones."""
         return self.reviewed_pairs
 
     @model
     def links(self) -> DataFrame:
+        """The crosswalk reduced to distinct pairs of ids."""
         return materialize(careers.canonical_links(self.crosswalk))
 
     @model
@@ -174,6 +180,7 @@ class Build:
 
     @model
     def profiles(self) -> DataFrame:
+        """One row per career with its four scores: all that ranking and describing need."""
         return careers.career_profiles(self.longevity_scores)
 
     @model

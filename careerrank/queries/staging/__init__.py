@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careerrank.config import DEFAULTS
+from careerrank.functions.seasons import from_season
 from careerrank.models import enrichment, staging
 from careerrank.plans.build import Build
 from careerrank.sources import schemas
@@ -50,17 +52,22 @@ def enrich_seasons(spark: SparkSession, folder: str) -> DataFrame:
 
 def name_join_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Where the join on the name key is ambiguous, so that a player may get someone else's metrics."""
-    build = Build.from_folder(spark, folder)
+    build = _modern_era(spark, folder)
     return enrichment.name_join_collisions(build.modern_totals, build.advanced_stats, build.settings.calendar)
 
 
 def near_name_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Likely typos: unmatched rows of the two providers with keys at most two edits apart."""
-    build = Build.from_folder(spark, folder)
-    return enrichment.near_name_matches(build.modern_totals, build.advanced_stats, build.settings.calendar)
+    build = _modern_era(spark, folder)
+    return enrichment.near_name_matches(build.modern_totals, build.advanced_stats)
 
 
 def propose_name_fixes(spark: SparkSession, folder: str) -> DataFrame:
     """The near matches that leave no doubt, as rows to add to the name fixes."""
     fixes = Inputs(spark, folder).read(schemas.NAME_FIXES)
     return enrichment.propose_name_fixes(near_name_matches(spark, folder), fixes)
+
+
+def _modern_era(spark: SparkSession, folder: str) -> Build:
+    """Only modern seasons are joined by name, so the other advanced lines need not be read."""
+    return Build(Inputs(spark, folder).where(from_season(DEFAULTS.calendar.first_modern_season)))

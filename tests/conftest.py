@@ -20,13 +20,12 @@ from tests.support import SqlTables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    small_and_short = {
+    for_small_data = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = create_session("local[*]", small_and_short)
+    session = create_session("local[*]", for_small_data)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
