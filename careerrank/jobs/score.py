@@ -78,10 +78,8 @@ def add_season(inputs: Inputs, warehouse: Warehouse, season: str, settings: Sett
     if season <= settings.linking.first_seen_until:
         warehouse.replace(PRIME_LINKS, careers.links_in_use(Build(inputs, settings).prime_peaks))
 
-    seasons = warehouse.read(OWN_SEASON_SCORES)
+    seasons, identity = warehouse.read(OWN_SEASON_SCORES), careers.Identity(warehouse.read(PRIME_LINKS))
     scored = scoring.with_era_score(seasons, scoring.era_scale(seasons, settings.minutes_floor))
-    primes = careers.attach_canonical_id(
-        scored.where(careers.is_prime(settings.prime_threshold)), warehouse.read(PRIME_LINKS)
-    )
+    primes = identity.attach(scored.where(careers.is_prime(settings.prime_threshold)))
     rollup = materialize(careers.career_rollup(primes, careers.canonical_names(seasons)))
     return warehouse.replace(CAREER_PROFILES, careers.career_profiles(careers.with_longevity(rollup)))

@@ -7,6 +7,9 @@ from careerrank.functions.literals import literal
 from careerrank.operators.joins import aggregate, lookup
 from careerrank.operators.standardize import standardize
 from careerrank.sources.schemas import SEASON_FACT
+from careerrank.sources.scratch import materialize
+
+FEW_PARTNERS = 10_000
 
 
 def canonical_links(crosswalk: DataFrame) -> DataFrame:
@@ -15,11 +18,26 @@ def canonical_links(crosswalk: DataFrame) -> DataFrame:
     return links.distinct()
 
 
-def attach_canonical_id(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Each row once per career of its ``player_id``. Links are followed one hop; an unlinked id is its own career."""
-    return lookup(rows, links, ["player_id"]).selectExpr(
-        "* EXCEPT (canonical_player_id)", "coalesce(canonical_player_id, player_id) AS canonical_player_id"
-    )
+class Identity:
+    """Which careers a player id belongs to. Links are followed one hop; an unlinked id is its own career."""
+
+    def __init__(self, links: DataFrame):
+        self.links = materialize(links)
+        self._partners = aggregate(self.links, ["player_id"], partners="count(*)")
+        self._has_hot_id = not self._partners.where(f"partners > {FEW_PARTNERS}").isEmpty()
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every ``canonical_player_id`` of its ``player_id``.
+
+        An outer join cannot split the many links of one id among tasks. If there is such an id,
+        the linked rows take an inner join, which can, and ``rows`` is read again for the others.
+        """
+        if self._has_hot_id:
+            unlinked = rows.join(self._partners, "player_id", "left_anti")
+            joined = lookup(self.links, rows, ["player_id"], "inner").unionByName(unlinked, allowMissingColumns=True)
+        else:
+            joined = lookup(rows, self.links, ["player_id"])
+        return joined.selectExpr(*rows.columns, "coalesce(canonical_player_id, player_id) AS canonical_player_id")
 
 
 def links_in_use(career_rows: DataFrame) -> DataFrame:
@@ -28,11 +46,6 @@ def links_in_use(career_rows: DataFrame) -> DataFrame:
     return linked.selectExpr("player_id", "canonical_player_id").distinct()
 
 
-def identity_map(totals: DataFrame, links: DataFrame) -> DataFrame:
-    """Every source id with the canonical ids under which its seasons are grouped."""
-    return attach_canonical_id(totals.selectExpr("player_id").distinct(), links)
-
-
 def is_prime(threshold: float, peak: str = "peak_z") -> str:
     """The condition for a prime season. Only the peak score has a say."""
     return f"{peak} >= {literal(float(threshold))}"

@@ -36,7 +36,7 @@ class Build:
 
     Scores nest and each reads its input twice, so one uncut plan would repeat ingestion many times.
     Five narrow results are therefore stored: ``seasons``, ``team_totals``, ``boundary_records``,
-    ``links`` and ``career_scores``. They belong to this object; a new build reads its inputs anew.
+    ``identity`` and ``career_scores``. They belong to this object; a new build reads its inputs anew.
     """
 
     def __init__(self, inputs: Inputs, settings: Settings = DEFAULTS):
@@ -148,13 +148,12 @@ class Build:
         return self.reviewed_pairs
 
     @model
-    def links(self) -> DataFrame:
-        """The crosswalk reduced to distinct pairs of ids."""
-        return materialize(careers.canonical_links(self.crosswalk))
+    def identity(self) -> careers.Identity:
+        return careers.Identity(careers.canonical_links(self.crosswalk))
 
     @model
     def identity_map(self) -> DataFrame:
-        return careers.identity_map(self.totals, self.links)
+        return self.identity.attach(self.totals.selectExpr("player_id").distinct())
 
     @model
     def prime_seasons(self) -> DataFrame:
@@ -185,8 +184,8 @@ class Build:
 
     @model
     def season_fact(self) -> DataFrame:
-        longevity, links = concurrently(self.spark, lambda: self.longevity_scores, lambda: self.links)
-        return careers.season_fact(careers.attach_canonical_id(self.season_scores, links), longevity)
+        longevity, identity = concurrently(self.spark, lambda: self.longevity_scores, lambda: self.identity)
+        return careers.season_fact(identity.attach(self.season_scores), longevity)
 
     @model
     def weight_mixes(self) -> DataFrame:
@@ -198,15 +197,15 @@ class Build:
         Usually all links are made while the rows are being derived. If crowded names would make
         that quadratic, only the ids in the rows are paired: few nameless players have a prime.
         """
-        rows, links = concurrently(self.spark, derive, self._links_unless_crowded)
-        if links is None:
+        rows, identity = concurrently(self.spark, derive, self._identity_unless_crowded)
+        if identity is None:
             records = materialize(linkage.with_old_ids(self.boundary_records, rows))
             pairs = linkage.exclude_pairs(linkage.candidate_pairs(records), self.inputs.read(schemas.LINK_REVIEWS))
-            links = materialize(careers.canonical_links(pairs))
-        return careers.attach_canonical_id(rows, links)
+            identity = careers.Identity(careers.canonical_links(pairs))
+        return identity.attach(rows)
 
-    def _links_unless_crowded(self) -> DataFrame | None:
-        return None if linkage.names_are_crowded(self.boundary_records) else self.links
+    def _identity_unless_crowded(self) -> careers.Identity | None:
+        return None if linkage.names_are_crowded(self.boundary_records) else self.identity
 
 
 class StoredBuild(Build):
@@ -223,9 +222,9 @@ class StoredBuild(Build):
     def crosswalk(self) -> DataFrame:
         return read_crosswalk(self.warehouse)
 
-    def _links_unless_crowded(self) -> DataFrame:
+    def _identity_unless_crowded(self) -> careers.Identity:
         """The published crosswalk decides, whatever its size."""
-        return self.links
+        return self.identity
 
 
 def read_crosswalk(warehouse: Warehouse) -> DataFrame:

@@ -6,13 +6,16 @@ import pytest
 
 from careerrank.config import DEFAULTS
 from careerrank.models import conform, linkage, ranking
+from careerrank.models.careers import Identity
 from careerrank.operators.joins import aggregate, broadcast_if_small, lookup
 from careerrank.plans.build import Build
 from careerrank.sources import scratch
-from tests.support import executed_plan
+from tests.support import executed_plan, frame
 
 
-def test_a_hot_key_in_a_lookup_is_split_among_tasks(spark, configure):
+@pytest.fixture
+def skew_at_small_sizes(configure):
+    """Let kilobytes count as skewed, and allow no broadcast."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -22,12 +25,28 @@ def test_a_hot_key_in_a_lookup_is_split_among_tasks(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
+
+
+@pytest.mark.usefixtures("skew_at_small_sizes")
+def test_a_hot_key_in_a_lookup_is_split_among_tasks(spark):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("nullif(IF(id % 3 = 0, 0, id), 1) AS key", "md5(string(id)) AS text")
     joined = lookup(rows, aggregate(rows, ["key"], size="count(*)"), ["key"])
     assert joined.toArrow().num_rows == 60_000
     assert "skew=true" in executed_plan(joined)
 
 
+@pytest.mark.usefixtures("skew_at_small_sizes")
+def test_the_links_of_a_hot_id_are_split_among_tasks(spark):
+    links = spark.range(30_000).selectExpr(
+        "IF(id < 20000, 'hot', string(id)) AS player_id", "md5(string(id)) AS canonical_player_id"
+    )
+    seasons = frame(spark, "player_id string, season string", [("hot", "a"), ("hot", "b"), ("unlinked", "a")])
+    attached = Identity(links).attach(seasons)
+    rows = attached.collect()
+    assert len(set(rows)) == len(rows) == 40_001 and ("unlinked", "a", "unlinked") in rows
+    assert "skew=true" in executed_plan(attached)
+
+
 def test_copies_are_dropped_before_the_shuffle(spark, messy_folder):
     plan = executed_plan(Build.from_folder(spark, messy_folder).raw(conform.ADVANCED_STATS))
     assert len(re.findall(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)) == plan.count("Exchange") == 2
