@@ -42,7 +42,7 @@ def peak_scale(seasons: DataFrame, minutes_floor: int) -> Scale:
 
 def winning_scale(seasons: DataFrame, teams: DataFrame) -> Scale:
     """Winning impact against the season's other players. Shares grow with minutes, so there is no floor."""
-    return Scale(with_winning_impact(seasons, teams), {"winning_z": "winning_impact_raw"}, by=["season"])
+    return Scale(winning_impacts(seasons, teams), {"winning_z": "winning_impact_raw"}, by=["season"])
 
 
 def era_scale(seasons: DataFrame, minutes_floor: int) -> Scale:

@@ -14,14 +14,14 @@ from careerrank.sources.in_memory import no_rows
 from careerrank.sources.schemas import Table
 
 
-def partitions_of(rows: DataFrame, column: str) -> list[str]:
-    """The values of a partition column: seasons or months, so the calendar bounds their number."""
+def partitions_of(rows: DataFrame, column: str) -> list:
+    """The values of a partition column: seasons or days, so the calendar bounds their number."""
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Each table lives in the subfolder of ``root`` that bears its name; nothing else is touched."""
+    """Each table lives in the subfolder of ``root`` that bears its name. ``root`` itself is never overwritten."""
 
     spark: SparkSession
     root: str
@@ -68,7 +68,7 @@ class Warehouse:
                 no_rows(self.spark, table).drop(table.partition).write.mode("overwrite").parquet(folder)
 
     def upsert(self, table: Table, changes: DataFrame, partitions: Sequence[str], version: str | None = None) -> None:
-        """Merge ``changes`` by key into the listed partitions, which are the only ones rewritten.
+        """Merge ``changes`` by key. ``partitions`` must list all that they fall into; no other is rewritten.
 
         With ``version`` the row with the highest value in that column wins; otherwise the change
         does. The merged partitions are saved aside before the table is touched, and the next

@@ -56,6 +56,24 @@ def test_queries_run_from_the_command_line(spark, tiny_folder, capsys):
     assert "Ana Simic" in capsys.readouterr().out
 
 
+def test_upkeep_runs_from_the_command_line(spark, tiny_folder, warehouse, site, tmp_path):
+    inputs, stored = ["--inputs", tiny_folder], ["--warehouse", warehouse.root]
+    arrivals, lines = str(tmp_path / "arrivals"), tmp_path / "totals.csv"
+    spark.read.parquet(f"{tiny_folder}/advanced_feed.parquet").write.parquet(arrivals)
+    lines.write_text("1,Someone,1990-91,RED,8,,,,,,,\n")
+    score.store_season_fact(Build.from_folder(spark, tiny_folder), warehouse)
+
+    cli.main(["restore", *inputs, *stored])
+    cli.main(["merge-pulls", *stored, f"{tiny_folder}/modern_player_feed.parquet"])
+    cli.main(["stream", "peak-scores", arrivals, *inputs, *stored])
+    cli.main(["load-csv", *stored, str(lines)])
+    cli.main(["export-seasons", *stored, "--site", site.root])
+
+    peaks = ["player_id", "season", "peak_z"]
+    assert_same_rows(warehouse.read(schemas.PEAK_SCORES).select(peaks), site.read(schemas.SEASON_EXPORT).select(peaks))
+    assert [warehouse.read(table).count() for table in (schemas.PEAK_SCORES, schemas.FALLBACK_TOTALS)] == [9, 1]
+
+
 def test_models_are_readable_by_name(spark, sql_tables, messy_folder):
     score.register_views(Build.from_folder(spark, messy_folder))
     sql_tables(messy_folder).assert_matches(spark.table("winning_scores"), "FROM winning_scores")

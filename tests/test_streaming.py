@@ -10,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 from careerrank.config import DEFAULTS
 from careerrank.plans.build import Build
 from careerrank.sources import schemas
+from careerrank.sources.inputs import Inputs
 from careerrank.streaming import feeds, requests
-from careerrank.streaming.runner import StreamState, catch_up, file_stream
+from careerrank.streaming.runner import StreamState, catch_up, file_stream, replay
 from tests import leagues
 from tests.support import data_files
 
@@ -110,3 +111,13 @@ def test_a_request_is_answered_once_across_restarts(spark, sql_tables, messy_fol
         inbox.deliver(rows)
         catch_up(requests.answer_details(inbox.stream, *static, warehouse, DEFAULTS.weights))
     sql_tables(messy_folder).assert_matches(warehouse.read(schemas.DETAIL_ANSWERS), "FROM stream_career_details")
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_table_is_replayed_whole_in_several_batches(spark, messy, tmp_path, files):
+    inputs, rows, sizes = Inputs(spark, str(tmp_path)), messy.read(schemas.SITE_REQUESTS), []
+    rows.repartition(files).write.parquet(inputs.path(schemas.SITE_REQUESTS))
+    writer = replay(inputs, schemas.SITE_REQUESTS, "requested_at").writeStream
+    counting = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    catch_up(counting.option("checkpointLocation", str(tmp_path / "checkpoint")))
+    assert len(sizes) == 3 and all(sizes) and sum(sizes) == rows.count()
