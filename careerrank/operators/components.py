@@ -1,28 +1,36 @@
-"""Connected components of a bipartite graph."""
+"""Connected components."""
 
 from pyspark.sql import DataFrame
 
 from careerrank.operators.joins import aggregate, lookup
-from careerrank.sources.scratch import materialize
+from careerrank.sources.scratch import LoopState
 
 
 def with_component(edges: DataFrame, left: str, right: str, name: str) -> DataFrame:
-    """Label each edge with the smallest ``right`` id that it is connected to by any path.
+    """Label each edge of a bipartite graph with the smallest ``right`` id that it is connected to by any path.
 
     Each left node is first replaced by edges among its partners, which makes isolated pairs vanish.
-    What remains is contracted by alternating large and small stars (Kiveris et al., "Connected
-    Components in MapReduce and Beyond", 2014), in a number of passes that grows with the logarithm
-    of a component's size. ``edges`` is read several times.
+    ``edges`` is read several times.
     """
     anchors = aggregate(edges, [left], low=f"min({right})")
     ties = lookup(edges, anchors, [left]).selectExpr(f"{right} AS high", "low").where("high > low")
-    ties = materialize(ties.distinct())
-    while not _only_stars(ties):
-        ties = materialize(_small_star(_large_star(ties)))
-    centres = ties.selectExpr(f"high AS {right}", "low AS _centre")
+    centres = contract_to_stars(ties).selectExpr(f"high AS {right}", "low AS _centre")
     return lookup(edges, centres, [right]).selectExpr("* EXCEPT (_centre)", f"coalesce(_centre, {right}) AS {name}")
 
 
+def contract_to_stars(ties: DataFrame) -> DataFrame:
+    """Turn edges from a ``high`` to a ``low`` node into one edge from each node to the smallest of its component.
+
+    Large and small stars alternate (Kiveris et al., "Connected Components in MapReduce and Beyond",
+    2014), in a number of passes that grows with the logarithm of a component's size.
+    """
+    passes = LoopState()
+    ties = passes.store(ties.distinct())
+    while not _only_stars(ties):
+        ties = passes.store(_small_star(_large_star(ties)))
+    return ties
+
+
 def _large_star(ties: DataFrame) -> DataFrame:
     """Tie the larger neighbours of each node to its smallest neighbour, or else to itself."""
     smallest = aggregate(ties, ["high"], smallest="min(low)").withColumnRenamed("high", "low")

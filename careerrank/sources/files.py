@@ -1,6 +1,6 @@
 """The few file-system calls that the DataFrame API lacks, for any Hadoop-compatible storage."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The full address of a path, for libraries that do not know the cluster's default file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     file_system, location = _resolve(spark, path)
@@ -28,14 +34,20 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def create_removable_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a new folder and return the function that removes it again."""
+    file_system, location = _create_new_folder(spark, path)
+    return lambda: file_system.delete(location, True)
+
+
 @contextmanager
 def short_lived_folder(spark: SparkSession, path: str) -> Iterator[None]:
     """Create a new folder and remove it again at the end of the ``with`` block."""
-    file_system, location = _create_new_folder(spark, path)
+    remove = create_removable_folder(spark, path)
     try:
         yield
     finally:
-        file_system.delete(location, True)
+        remove()
 
 
 def _create_new_folder(spark: SparkSession, path: str):

@@ -1,9 +1,12 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
+import re
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +22,14 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="careerrank-"))
-    return context.getCheckpointDir()
+    return _folder_of_local_session()
+
+
+@cache
+def _folder_of_local_session() -> str:
+    return Path(tempfile.mkdtemp(prefix="careerrank-")).as_uri()
 
 
 def new_path(spark: SparkSession, purpose: str) -> str:
@@ -53,6 +60,21 @@ def briefly_materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _store(rows, f"{folder}/rows")
 
 
+class LoopState:
+    """``materialize`` for the passes of a loop: once a pass is stored, the folder of the one before is released."""
+
+    def __init__(self) -> None:
+        self._release: Callable[[], None] = lambda: None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = new_path(rows.sparkSession, "pass")
+        release = files.create_removable_folder(rows.sparkSession, folder)
+        stored = _store(rows, f"{folder}/rows")
+        self._release()
+        self._release = release
+        return stored
+
+
 def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
