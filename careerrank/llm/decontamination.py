@@ -34,7 +34,7 @@ SENTENCE_OPENERS = """
 """.split()
 
 # Kana and ideographs, which are written without spaces and count as a word each.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 WORD = rf"(?:[a-z]++|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]])++|\p{{N}}++(?:[.,:/]\p{{N}}++)*+|[{_UNSPACED}]"
 
 WINDOWS_PER_PASS = 4_000_000

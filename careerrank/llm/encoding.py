@@ -1,13 +1,15 @@
 """Encoding batches of texts with a trained tokenizer, piece by piece.
 
-Most tokenizers never let a token reach from a visible character into the white space after it. Texts
-are cut at those safe boundaries, which bounds the memory that a long text needs, and lets a piece that
-recurs be encoded once. The ids are exactly those of the whole text.
+Most tokenizers never let a token reach from a visible character into the white space after it, or from
+a letter into punctuation. Texts are cut at those safe boundaries, which bounds the memory that a long
+text needs, and lets a piece that recurs be encoded once. The ids are exactly those of the whole text.
 """
 
+import codecs
 import os
+import re
 from collections.abc import Callable, Iterator
-from itertools import product
+from itertools import chain, count, product
 from pathlib import Path
 
 import numpy as np
@@ -16,20 +18,35 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
+from tokenizers.pre_tokenizers import ByteLevel
 
 from careerrank.llm.batches import even_runs, offsets_of
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 8 << 20
 MEMORY_BYTES = 48 << 20
 _LIBRARY_BATCH_BYTES = 1 << 16
 
-_ASCII_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
-_WIDE_SPACES = [character for character in map(chr, range(0x80, 0x3001)) if character.isspace()]
-_WIDE_SPACE_ENDINGS = np.isin(np.arange(1 << 16), [int.from_bytes(space.encode()[-2:]) for space in _WIDE_SPACES])
+# Latin and Cyrillic letters, on which all versions of Unicode agree, and the punctuation that may follow them.
+# İ is left out, because in lower case it ends in a mark.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁ]"
+_PUNCTUATION = '!"#$%&()*,.:;?'
 
 # Every kind of word on both sides of every kind of gap, to test whether a tokenizer's boundaries are safe.
 _PROBE_WORDS = ("of", "The", "it's", "12", "?!", "é", "語")
-_PROBE_GAPS = (" ", "  ", "\n", "\n\n", " \n ", "\t", "\r\n")
+_PROBE_GAPS = (" ", "  ", "\n", "\n\n", " \n ", "\t", "\r\n", *_PUNCTUATION)
+
+
+def _boundary_tables() -> tuple[np.ndarray, np.ndarray]:
+    """Bit 0 stands for white space and bit 1 for punctuation: which a byte is, and which may be cut off two bytes."""
+    starts, endings = np.zeros(256, np.uint8), np.zeros((256, 256), np.uint8)
+    starts[list(b"\t\n\v\f\r ")], starts[list(_PUNCTUATION.encode())] = 1, 2
+    endings[:, ord("!") :] = 1
+    for character in re.findall(rf"{_LETTER}|\s", "".join(map(chr, range(0x3001)))):
+        endings[(..., *character.encode()[-2:])] = 0 if character.isspace() else 3
+    return starts, endings.ravel()
+
+
+_STARTS, _ENDINGS = _boundary_tables()
 
 
 def tokenizer_path(name: str) -> str:
@@ -48,8 +65,8 @@ class Vocabulary:
             tokenizer.no_truncation()
             tokenizer.no_padding()
             self.size = max(tokenizer.get_vocab().values()) + 1
-            self._encode = lambda texts: [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+            self._encode = _batch_function(tokenizer, added)
         elif suffix == ".model":
             processor = sentencepiece.SentencePieceProcessor(model_proto=content)
             self.size, added = processor.vocab_size(), []
@@ -60,8 +77,9 @@ class Vocabulary:
 
     def ids(self, texts: pa.Array) -> pa.Array:
         """The ids of each whole text."""
-        decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
-        return pa.array(self._encode(decoded), pa.list_(pa.uint16() if self.size <= 1 << 16 else pa.uint32()))
+        encoded = self._encode([text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)])
+        ids = np.fromiter(chain.from_iterable(encoded), np.min_scalar_type(self.size - 1))
+        return pa.ListArray.from_arrays(offsets_of(list(map(len, encoded))).astype(np.int32), ids)
 
     def lengths(self, texts: pa.Array) -> pa.Array:
         return self.ids(texts).value_lengths()
@@ -114,7 +132,7 @@ class SharedEncoder:
 
 
 def cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut UTF-8 texts before all ASCII white space that follows a visible character, without copying them.
+    """Cut UTF-8 texts at every safe boundary, without copying them.
 
     Returns the pieces, and the number of each text's first piece followed by the number of all pieces.
     """
@@ -123,15 +141,37 @@ def cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
     data, bounds = data.slice(bounds[0], bounds[-1] - bounds[0]), bounds - bounds[0]
     content = np.frombuffer(data, np.uint8)
-    gaps = np.flatnonzero((content[1:] <= ord(" ")) & (content[:-1] > ord(" "))) + 1
-    after_wide_space = _WIDE_SPACE_ENDINGS[content[gaps - 2].astype(np.uint16) << 8 | content[gaps - 1]]
+    places = np.flatnonzero(content[1:] < ord("A")) + 1
+    endings = content[places - 2].astype(np.uint16) << 8 | content[places - 1]
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[gaps[_ASCII_SPACE[content[gaps]] & ~after_wide_space]] = is_cut[bounds] = True
+    is_cut[places] = _STARTS[content[places]] & _ENDINGS[endings]
+    is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
     return pieces, np.searchsorted(cuts, bounds)
 
 
+def _batch_function(tokenizer: tokenizers.Tokenizer, added_tokens: list[str]) -> Callable[[list[str]], list]:
+    """Under plain byte-level BPE, a space with letters after it is one word and can go straight to the model."""
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    splitter, merge = tokenizer.pre_tokenizer, tokenizer.model.tokenize
+    is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex and tokenizer.normalizer is None
+    if not is_plain or any(re.fullmatch(f" ?{_LETTER}*", token) for token in added_tokens):
+        return encode
+    is_word, alphabet, stand_ins = re.compile(f" {_LETTER}+").fullmatch, ByteLevel.alphabet(), count(256)
+    spelling = "".join(chr(byte if chr(byte) in alphabet else next(stand_ins)) for byte in range(256))
+
+    def encode_words_directly(texts: list[str]) -> list[list[int]]:
+        words = [is_word(text) and codecs.charmap_decode(text.encode(), "strict", spelling)[0] for text in texts]
+        others = iter(encode([text for text, word in zip(texts, words) if not word]))
+        return [[token.id for token in merge(word)] if word else next(others) for word in words]
+
+    return encode_words_directly
+
+
 def _in_batches(texts: pa.Array, batch_bytes: int) -> Iterator[pa.Array]:
     """Slices of even bytes; one empty slice if there is no text."""
     return (texts[start:end] for start, end in even_runs(pc.binary_length(texts).to_numpy(), batch_bytes) or [(0, 0)])

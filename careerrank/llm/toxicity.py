@@ -1,8 +1,9 @@
 """Toxicity by multiple-instance learning: documents have labels, sentences get scores.
 
-A sentence offends with a probability that is logistic in its cues, which are words and word stems. A
+A sentence offends with a probability that is logistic in its cues, which are words and word stems. A cue
+has a second weight for when another stands nearby, because many words insult only in bad company. A
 document is toxic if any sentence offends, so its score is their noisy-or. The weights are fitted
-through that noisy-or. None is negative, so harmless words cannot be piled up to hide an insult.
+through that noisy-or. None is negative, so harmless words cannot cancel an insult.
 """
 
 from dataclasses import dataclass
@@ -20,7 +21,8 @@ from careerrank.operators.joins import aggregate, stack
 from careerrank.sources.scratch import briefly_materialized, materialize
 
 THRESHOLD = 0.5
-STEM_LETTERS = 5
+STEM_LETTERS = range(3, 9)
+NEARBY_WORDS = 100
 
 # Full stops, question and exclamation marks of several scripts, and the line break.
 SENTENCE_ENDS = "\n!.?؟।。！？"
@@ -39,15 +41,15 @@ class Training:
 
     rows_per_label: int = 5000
     max_cues: int = 20_000
-    min_evidence: float = 8.0
-    sparsity: float = 0.05
+    min_evidence: float = 12.0
+    sparsity: float = 0.4
     steps: int = 600
     learning_rate: float = 0.3
 
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """The sorted hashes of the ``cues``, their ``weights``, and the log odds of a sentence without any."""
+    """The hashes of the ``cues``, all their first and then all their second ``weights``, and the log odds without any."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -75,8 +77,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
         bags = _bags(sample, cues).toArrow().sort_by([(column, "ascending") for column in corpus.KEY])
     toxic = bags["toxic"].to_numpy()
     stands_for = [population.get(label, 0) / max(sampled[label], 1) for label in (False, True)]
-    weights, bias = _fit(bags, toxic, np.take(stands_for, toxic) / stands_for[True], len(cues), training)
-    return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
+    weights, bias = _fit(bags, toxic, np.take(stands_for, toxic) / stands_for[True], 2 * len(cues), training)
+    return ToxicityModel(cues, weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -105,13 +107,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 class _Sentences:
-    """The sentences of a batch of texts, and by word its two ``features``: the hashes of the word and of its stem."""
+    """The sentences of a batch of texts, and their ``features``: the hashes of each word and of its first letters."""
 
     def __init__(self, texts: pa.Array, table: np.ndarray):
         self.words = words = Words(texts, table)
         stops = np.flatnonzero(np.isin(words.points, list(map(ord, SENTENCE_ENDS)), kind="sort"))
         opens = np.diff(np.searchsorted(stops, words.starts), prepend=0) > 0
-        self.of_word = np.cumsum(opens) - 1
         self.first_words = np.flatnonzero(opens)
         self.last_words = np.append(self.first_words, len(opens))[1:] - 1
         self.owners = words.owners[self.first_words]
@@ -121,15 +122,22 @@ class _Sentences:
         powers, inverses = (np.cumprod(np.full(len(words.letters), base, np.uint64)) for base in bases)
         sums = np.cumsum(words.letters * powers)
         before, scale = sums[words.starts - 1], inverses[words.starts - 1]
-        stem_ends = np.minimum(words.ends, words.starts + STEM_LETTERS)
-        whole, stem = ((sums[ends - 1] - before) * scale for ends in (words.ends, stem_ends))
-        self.features = np.stack([whole, ~stem], axis=1).view(np.int64)
+        having, hashes = [np.arange(len(opens))], [~((sums[words.ends - 1] - before) * scale)]
+        for size in STEM_LETTERS:
+            having.append(long := np.flatnonzero(words.ends - words.starts > size))
+            hashes.append((sums[words.starts[long] + size - 1] - before[long]) * scale[long])
+        self.features, self.word_of_feature = np.concatenate(hashes).view(np.int64), np.concatenate(having)
+        self._of_word = np.cumsum(opens) - 1
 
     def find(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of a sentence and of a cue, once for each cue in each sentence."""
-        found = pc.index_in(self.features.ravel(), value_set=pa.array(cues))
-        sentence = self.of_word[np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False)) // 2]
-        return np.divmod(np.unique(sentence * len(cues) + found.drop_null().to_numpy()), max(len(cues), 1))
+        """Numbers of a sentence and of a weight, once for each weight that applies to a sentence."""
+        found = pc.index_in(self.features, value_set=pa.array(cues))
+        word, cue = self.word_of_feature[found.is_valid().to_numpy(zero_copy_only=False)], found.drop_null().to_numpy()
+        places, of_cue = np.unique(word + self.words.owners[word] * NEARBY_WORDS, return_inverse=True)
+        close = np.diff(places, prepend=-np.inf, append=np.inf) <= NEARBY_WORDS
+        first_weights = self._of_word[word] * 2 * len(cues) + cue
+        second_weights = first_weights[(close[:-1] | close[1:])[of_cue]] + len(cues)
+        return np.divmod(np.union1d(first_weights, second_weights), max(2 * len(cues), 1))
 
 
 def _select_cues(sample: DataFrame, sampled: dict[bool, int], training: Training) -> np.ndarray:
@@ -138,7 +146,9 @@ def _select_cues(sample: DataFrame, sampled: dict[bool, int], training: Training
 
     def features(texts: pa.Array) -> list:
         sentences = _Sentences(texts, table.value)
-        return [lists_by_owner(np.repeat(sentences.words.owners, 2), len(texts), pa.array(sentences.features.ravel()))]
+        owners = sentences.words.owners[sentences.word_of_feature]
+        order = np.argsort(owners, kind="stable")
+        return [lists_by_owner(owners[order], len(texts), pa.array(sentences.features[order]))]
 
     listed = map_texts(sample.select("toxic", "text"), features, "features array<bigint>")
     seen = listed.selectExpr("toxic", "explode(array_distinct(features)) AS feature")
@@ -167,7 +177,7 @@ def _bags(sample: DataFrame, cues: np.ndarray) -> DataFrame:
 
 
 def _fit(
-    bags: pa.Table, toxic: np.ndarray, importance: np.ndarray, cue_count: int, training: Training
+    bags: pa.Table, toxic: np.ndarray, importance: np.ndarray, weight_count: int, training: Training
 ) -> tuple[np.ndarray, float]:
     """Maximise the likelihood of the labels by projected Adam. Sentences without a cue are only counted."""
     hits = bags["hits"].combine_chunks()
@@ -182,9 +192,9 @@ def _fit(
         by_total = importance * np.where(toxic, -1 / np.expm1(np.clip(totals, 1e-9, 50)), 1)
         by_logit = by_total[owners] * -np.expm1(-hazards)
         by_bias = by_logit.sum() + by_total @ plain * -np.expm1(-plain_hazard)
-        return np.append(np.bincount(cue, by_logit[sentence], cue_count) + training.sparsity, by_bias)
+        return np.append(np.bincount(cue, by_logit[sentence], weight_count) + training.sparsity, by_bias)
 
-    values = np.append(np.zeros(cue_count), -5.0)
+    values = np.append(np.zeros(weight_count), -5.0)
     drift, energy = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, training.steps + 1):
         slope = gradient(values[:-1], values[-1])
