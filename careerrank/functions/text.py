@@ -1,27 +1,27 @@
 """Normalising names, search terms and free text."""
 
 import string
+import unicodedata
+from functools import cache
 
 from careerrank.functions.literals import literal
 
 # Generational suffixes, which the providers append inconsistently.
 NAME_SUFFIXES = ("jr", "sr", "ii", "iii", "iv", "v")
 
+_IGNORED_IN_NAMES = r"[\p{Mn}.'-]"
 _PLAIN_NAME = rf"\A[A-Za-z]++ [A-Za-z]{{{max(map(len, NAME_SUFFIXES)) + 1},}}+\z"
 
+# Hangul syllables are numbered by their leading consonant, vowel and trailing consonant, whose letters are these.
+_SYLLABLES = range(0xAC00, 0xD7A4)
+_JAMO = (range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A8, 0x11C3))
+_PLANES_WITH_DECOMPOSITIONS = 3
+
 
 def replace_pattern(text: str, pattern: str, replacement: str = "") -> str:
     return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
 
 
-def lowercase(text: str) -> str:
-    """Full Unicode lower case, independent of the locale. ``text`` must not be NULL.
-
-    Same result as ``lower``, whose first call stalls each JVM for seconds to build case tables.
-    """
-    return f"java_method('org.apache.commons.lang3.StringUtils', 'toRootLowerCase', {text})"
-
-
 def trim_white_space(text: str) -> str:
     """Trim all Unicode white space; ``trim`` removes plain spaces only."""
     space = r"\p{IsWhite_Space}"
@@ -32,20 +32,18 @@ def name_key(name: str) -> str:
     """The key under which two spellings of a name meet.
 
     It ignores accents in any script, periods, apostrophes, hyphens, case, one generational suffix
-    and middle initials. Spark SQL has no Unicode decomposition, so that step calls the ICU library
-    that ships with Spark. Most names are two plain words, which only need their case folded.
+    and middle initials. Most names are two plain words, which only need their case folded.
     """
-    decomposed = f"java_method('com.ibm.icu.text.Normalizer', 'decompose', {name}, false)"
-    letters = lowercase(replace_pattern(decomposed, r"[\p{Mn}.'-]"))
+    bare = f"IF(octet_length({name}) = length({name}), {name}, {_base_letters(name)})"
+    letters = f"lower({replace_pattern(bare, _IGNORED_IN_NAMES)})"
     unsuffixed = replace_pattern(letters, rf"(?<!\s)\s++(?:{'|'.join(NAME_SUFFIXES)})\z")
     without_initials = replace_pattern(unsuffixed, r"\s[a-z]\s", " ")
-    is_plain = f"{name} RLIKE {literal(_PLAIN_NAME)}"
-    return f"CASE WHEN {is_plain} THEN {lowercase(name)} WHEN {name} IS NOT NULL THEN {without_initials} END"
+    return f"IF({name} RLIKE {literal(_PLAIN_NAME)}, lower({name}), {without_initials})"
 
 
 def searchable(text: str) -> str:
     """Text as a search sees it: in lower case with its accents, NULL being empty."""
-    return lowercase(f"coalesce({text}, '')")
+    return f"lower(coalesce({text}, ''))"
 
 
 def plain_words(text: str) -> str:
@@ -67,3 +65,36 @@ def decimal_number(text: str) -> str:
     """
     pattern = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
     return f"IF({text} RLIKE {literal(pattern)}, try_cast({text} AS double), NULL)"
+
+
+def _base_letters(text: str) -> str:
+    """Replace each character by its canonical decomposition without nonspacing marks.
+
+    Spark SQL has no Unicode decomposition, and a call into Java would keep filters from being pushed
+    past it. Nearly all characters leave one letter, which ``translate`` can do; the rest are spelled out first.
+    """
+    single, several = _decompositions()
+    leading, vowels, trailing = (literal("".join(map(chr, letters))) for letters in _JAMO)
+    number, endings = f"(ascii(c) - {_SYLLABLES.start})", len(_JAMO[2]) + 1
+    syllable = (
+        f"concat(substr({leading}, {number} DIV {len(_JAMO[1]) * endings} + 1, 1), "
+        f"substr({vowels}, {number} DIV {endings} % {len(_JAMO[1])} + 1, 1), "
+        f"substr({trailing}, {number} % {endings}, least({number} % {endings}, 1)))"
+    )
+    pairs = ",".join(f"{character}:{letters}" for character, letters in several.items())
+    parts = f"IF({number} BETWEEN 0 AND {len(_SYLLABLES) - 1}, {syllable}, coalesce(str_to_map({literal(pairs)})[c], c))"
+    rare = literal(f"[{chr(_SYLLABLES[0])}-{chr(_SYLLABLES[-1])}{''.join(several)}]")
+    spelled = f"IF({text} RLIKE {rare}, array_join(transform(split({text}, ''), c -> {parts}), ''), {text})"
+    return f"translate({spelled}, {literal(''.join(single))}, {literal(''.join(single.values()))})"
+
+
+@cache
+def _decompositions() -> tuple[dict[str, str], dict[str, str]]:
+    """The characters that decompose to a single letter beside their nonspacing marks, and those with several."""
+    single, several = {}, {}
+    for character in filter(unicodedata.decomposition, map(chr, range(_PLANES_WITH_DECOMPOSITIONS << 16))):
+        parts = unicodedata.normalize("NFD", character)
+        letters = "".join(part for part in parts if unicodedata.category(part) != "Mn")
+        if letters not in ("", character):
+            (single if len(letters) == 1 else several)[character] = letters
+    return single, several

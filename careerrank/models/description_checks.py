@@ -2,38 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from careerrank.config import CAREER_SCORES
-from careerrank.functions.literals import literal, literals
-from careerrank.functions.seasons import start_year
-from careerrank.functions.text import lowercase, plain_words
-from careerrank.models.descriptions import LONGEVITY_TIERS, TIERS
+from careerrank.functions.literals import literals
+from careerrank.functions.text import plain_words
+from careerrank.models.claims import Vocabulary, false_claims, outside_facts
 from careerrank.operators.containment import phrase_join
-from careerrank.operators.joins import aggregate
+from careerrank.operators.joins import aggregate, lookup
 from careerrank.sources.scratch import materialize
 
 # Words that bring in facts which the scores do not hold, in alphabetical order.
 BANNED_WORDS = ("award", "awards", "draft", "drafted")
 
-# What descriptions call each score.
-SCORE_WORDINGS = {
-    "peak dominance": "peak_z",
-    "per-minute output": "peak_z",
-    "winning impact": "winning_z",
-    "share of team success": "winning_z",
-    "shooting efficiency": "era_score",
-    "all-round impact": "era_score",
-    "efficiency": "era_score",
-    "staying power": "longevity_z",
-    "longevity": "longevity_z",
-}
-AHEAD_WORDINGS = ("outruns", "exceeds", "says more than", "makes up for")
-BEHIND_WORDINGS = ("trails", "lags behind")
-LEVEL_WORDINGS = ("keeps pace with", "matches")
-
-# How far apart two scores may be, in deviations, and still be called level or ordered either way.
-LEVEL_MARGIN = 1.0
-ORDER_MARGIN = 0.25
-PRINTED_MARGIN = 0.0051
+# The typographic minus, apostrophe and non-breaking space, and their plain forms.
+_TYPOGRAPHY = ("−’\xa0", "-' ")
 
 _WORDS = f"array_remove(split({plain_words('description')}, ' '), '')"
 
@@ -49,77 +29,44 @@ def audit_descriptions(store: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def rule_check(store: DataFrame, teams: DataFrame) -> DataFrame:
+def rule_check(store: DataFrame, teams: DataFrame, key: str = "player_id") -> DataFrame:
     """For each text, the banned words and the values of ``teams.team`` that it mentions as whole words."""
-    texts = store.selectExpr("player_id", f"{_WORDS} AS words")
+    texts = store.selectExpr(key, f"{_WORDS} AS words")
     names = teams.selectExpr("team").distinct().selectExpr("team", f"{plain_words('team')} AS phrase")
-    mentions = phrase_join(texts, "player_id", materialize(names).where("phrase != ''"))
-    named = aggregate(mentions, ["player_id"], teams_named="sort_array(collect_set(team))")
+    mentions = phrase_join(texts, key, materialize(names).where("phrase != ''"))
+    named = aggregate(mentions, [key], teams_named="sort_array(collect_set(team))")
     counted = texts.selectExpr(
-        "player_id",
+        key,
         "size(words) AS word_count",
         f"array_intersect(array({literals(BANNED_WORDS)}), words) AS banned_words",
     )
-    return counted.join(named, "player_id", "left").selectExpr(
+    return counted.join(named, key, "left").selectExpr(
         *counted.columns,
         "coalesce(teams_named, array()) AS teams_named",
         "word_count > 0 AND size(banned_words) = 0 AND teams_named IS NULL AS passes",
     )
 
 
-def fact_check(store: DataFrame, profiles: DataFrame, teams: DataFrame) -> DataFrame:
-    """For each career's text, the claims that its current scores contradict and the outside facts it brings in.
+def fact_check(
+    store: DataFrame, profiles: DataFrame, teams: DataFrame, key: str = "player_id", vocabulary: Vocabulary = Vocabulary()
+) -> DataFrame:
+    """For each text on a career, the claims that its current scores contradict and the outside facts it brings in.
 
-    Claims are recognised by their wording: printed scores, counts and spans, tier words, comparisons
-    of two scores and statements on the length of the prime. Each is reported as it stands in the
-    text. ``rewrite`` is true for a text with any finding, or without a word.
+    ``key`` tells the texts apart. The career's own name is not read as a claim. ``rewrite`` is true
+    for a text with any finding, or without a word.
     """
-    scores = ", ".join(f"{literal(wording)}, {score}" for wording, score in SCORE_WORDINGS.items())
-    tier_of = dict(zip(CAREER_SCORES, TIERS.values()))
-    tiers = ", ".join(f"{literal(wording)}, {tier_of[score]}" for wording, score in SCORE_WORDINGS.items())
-    false_claims = [_false_claims(pattern, is_true) for pattern, is_true in _claims().items()]
+    nameless = "replace(lower(description), IF(contains(player_name, ' '), lower(player_name), ''), 'they')"
     checked = (
-        store.join(profiles, "player_id")
-        .selectExpr("*", f"{lowercase('description')} AS text", f"map({scores}) AS score", f"map({tiers}) AS tier")
-        .selectExpr("player_id", "player_name", f"array_distinct(concat({', '.join(false_claims)})) AS false_claims")
+        lookup(store, profiles, ["player_id"], "inner")
+        .selectExpr("*", f"translate({nameless}, {literals(_TYPOGRAPHY)}) AS text")
+        .selectExpr(
+            *dict.fromkeys([key, "player_id", "player_name"]),
+            f"{false_claims('text', vocabulary)} AS false_claims",
+            f"{outside_facts('text', vocabulary)} AS topics",
+        )
     )
-    return checked.join(rule_check(store, teams), "player_id").selectExpr(
-        *checked.columns,
-        "concat(banned_words, teams_named) AS outside_facts",
-        "size(false_claims) > 0 OR NOT passes AS rewrite",
+    return checked.join(rule_check(store, teams, key), key).selectExpr(
+        *checked.columns[:-1],
+        "array_distinct(concat(banned_words, topics, teams_named)) AS outside_facts",
+        "size(false_claims) + size(topics) > 0 OR NOT passes AS rewrite",
     )
-
-
-def _claims() -> dict[str, str]:
-    """Patterns of claims and the SQL that makes each true, in which ``{0}`` is the first group, and so on."""
-    score = f"({'|'.join(SCORE_WORDINGS)})"
-    tier_word = "(elite|strong|solid)"
-    season = r"(\d{4}-\d{2})"
-    lead = "score[{0}] - score[{1}]"
-    span_years = f"{start_year('prime_span_end')} - {start_year('prime_span_start')} + 1"
-
-    def comparison(wordings: tuple[str, ...]) -> str:
-        return f"{score} (?:{'|'.join(wordings)}) (?:the )?{score}"
-
-    return {
-        rf"{score}(?: was \w+)? \(z=(-?\d+\.\d\d)\)": f"abs(score[{{0}}] - double({{1}})) <= {PRINTED_MARGIN}",
-        r"\b(\d{1,3})(?:-season prime| elite seasons?)\b": "int({0}) = prime_season_count",
-        rf"\b{season} to {season}\b": "{0} = prime_span_start AND {1} = prime_span_end",
-        rf"\b{tier_word} {score}": "tier[{1}] = {0}",
-        rf"{score} was {tier_word}\b": "tier[{0}] = {1}",
-        r"\ba (long|durable|short) run\b": "tier['longevity'] = {0}",
-        comparison(AHEAD_WORDINGS): f"{lead} >= -{ORDER_MARGIN}",
-        comparison(BEHIND_WORDINGS): f"{lead} <= {ORDER_MARGIN}",
-        comparison(LEVEL_WORDINGS): f"abs({lead}) <= {LEVEL_MARGIN}",
-        r"\blong(?: and \w+|, \w+)? (?:prime|peak)\b": "longevity_z > 0",
-        r"\b(?:short|brief)(?: and \w+|, \w+)? (?:prime|peak)\b|\bburst of \w+ form\b": (
-            f"coalesce(longevity_z, 0) < {LONGEVITY_TIERS['durable']}"
-        ),
-        r"\btwo separate (?:high points|primes|peaks)\b": f"{span_years} > prime_season_count",
-    }
-
-
-def _false_claims(pattern: str, is_true: str) -> str:
-    """SQL for the matches of ``pattern`` that do not hold. A claim about a missing score does not hold."""
-    groups = (f"regexp_extract(claim, {literal(pattern)}, {group})" for group in (1, 2))
-    return f"filter(regexp_extract_all(text, {literal(pattern)}, 0), claim -> ({is_true.format(*groups)}) IS NOT TRUE)"

@@ -22,24 +22,22 @@ def attach_advanced(
     """Add ``metrics`` from one advanced row of the same season to each row of ``totals``.
 
     Legacy rows share the archive's slug. Modern rows share no id and match on the name key. If
-    several spellings match, the identical one wins, otherwise the first. That takes two lookups
-    with one row per key, so a common name never multiplies rows: one in the first spellings, and
-    one in the few others.
+    several spellings match, the identical one wins, otherwise the first. ``advanced`` has each
+    spelling once per season, so those of a key fit one row however many people bear the name.
     """
     modern = from_season(calendar.first_modern_season)
-    spellings = (
-        advanced.selectExpr(f"IF({modern}, player_name_key, slug) AS _match", "season", "player_name", *metrics)
-        .where("_match IS NOT NULL")
-        .selectExpr("*", "lag(season) OVER (PARTITION BY _match, season ORDER BY player_name NULLS LAST) AS _follows")
-    )
-    first = spellings.where("_follows IS NULL").drop("player_name", "_follows")
-    others = spellings.where("_follows IS NOT NULL AND player_name IS NOT NULL").withColumnsRenamed(
-        {metric: f"_other_{metric}" for metric in metrics}
+    lines = advanced.where(f"IF({modern}, player_name, slug) IS NOT NULL").selectExpr(
+        f"IF({modern}, player_name_key, slug) AS _match",
+        "season",
+        f"struct(player_name IS NULL AS nameless, player_name, {', '.join(metrics)}) AS line",
     )
+    spellings = aggregate(lines, ["_match", "season"], _lines="sort_array(collect_list(line))")
     rows = totals.selectExpr("*", f"IF({modern}, player_name_key, string(player_id)) AS _match")
-    rows = lookup(lookup(rows, first, ["_match", "season"]), others, ["_match", "season", "player_name"])
-    return rows.selectExpr(
-        *totals.columns, *(f"nvl2(_follows, _other_{metric}, {metric}) AS {metric}" for metric in metrics)
+    chosen = "_lines[int(greatest(array_position(_lines.player_name, player_name), 1)) - 1]"
+    return (
+        lookup(rows, spellings, ["_match"], within=["season"])
+        .selectExpr(*totals.columns, f"{chosen} AS _line")
+        .selectExpr(*totals.columns, *(f"_line.{metric}" for metric in metrics))
     )
 
 
@@ -52,6 +50,23 @@ def enrich_seasons(totals: DataFrame, advanced: DataFrame, calendar: Calendar) -
     )
 
 
+def provider_disagreements(totals: DataFrame, advanced: DataFrame, calendar: Calendar) -> DataFrame:
+    """The seasons whose games or minutes differ from those of the advanced line that they were given.
+
+    Minutes per game are rounded to a tenth, so each game explains a twentieth of a minute.
+    """
+    counts = {"games_played": "advanced_games", "minutes_played": "advanced_minutes"}
+    matched = attach_advanced(totals, advanced.withColumnsRenamed(counts), calendar, ["slug", *counts.values()])
+    minutes = "games_played * min_per_game"
+    return matched.selectExpr(
+        *("player_id", "player_name", "season", "slug", "games_played", "advanced_games"),
+        f"{minutes} AS minutes",
+        "advanced_minutes",
+        "(games_played != advanced_games) IS TRUE AS games_differ",
+        f"(abs({minutes} - advanced_minutes) > abs(0.05 * games_played)) IS TRUE AS minutes_differ",
+    ).where("games_differ OR minutes_differ")
+
+
 def name_join_collisions(modern: DataFrame, advanced: DataFrame, calendar: Calendar) -> DataFrame:
     """The pairs of every name key that is not one-to-one in a season, and which of them are ``chosen``."""
     modern, advanced = _names_of_both_sides(modern, advanced)

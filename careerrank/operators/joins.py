@@ -33,16 +33,20 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), *key)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", within: Sequence[str] = ()
+) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key. NULL equals NULL.
 
     Adaptive execution broadcasts a table that turns out small, and otherwise splits the hot
     partitions of ``rows``. It can split them only if both sides come straight from a shuffle of
     their own, which fails for a plain join to a table that was just grouped by the same key. A
     null-safe join hashes differently from a grouping, so it always has the shape that can be split.
+
+    ``within`` names more key columns that are never NULL. A later filter on them reaches both sides.
     """
-    aliases = {column: f"_lookup_{column}" for column in on}
-    condition = " AND ".join(f"{column} <=> {alias}" for column, alias in aliases.items())
+    aliases = {column: f"_lookup_{column}" for column in (*on, *within)}
+    condition = " AND ".join(f"{column} {'<=>' if column in on else '='} {alias}" for column, alias in aliases.items())
     return rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 

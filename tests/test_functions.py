@@ -43,6 +43,13 @@ def test_name_keys(spark):
     assert evaluate(spark, name_key("x"), "string", decomposed) == list(keys.values())
 
 
+def test_every_character_loses_its_marks(spark):
+    """Each stands between two digits, so that it is neither an initial nor a final sigma."""
+    names = [f"0{letter}0" for letter in map(chr, range(0x30000)) if not unicodedata.is_normalized("NFD", letter)]
+    bare = ((part for part in unicodedata.normalize("NFD", name) if unicodedata.category(part) != "Mn") for name in names)
+    assert evaluate(spark, name_key("x"), "string", names) == ["".join(parts).lower() for parts in bare]
+
+
 @pytest.mark.parametrize("scale", [1, 2, 3])
 def test_every_half_is_rounded_away_from_zero(spark, scale):
     halves = [Decimal(units * 10 + 5).scaleb(-scale - 1) for units in range(-20_000, 20_000)]
