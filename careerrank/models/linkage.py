@@ -21,8 +21,8 @@ from careerrank.sources.schemas import CROSSWALK
 from careerrank.sources.scratch import materialize
 
 ID_PAIR = ("old_player_id", "modern_player_id")
-CROWDED_PAIRS_PER_RECORD = 20
 
+_YEAR_GAP = "abs(year_modern - year_old) AS year_gap"
 _BOTH_ENDS = "stack(2, 'old', old_player_id, 'modern', string(modern_player_id)) AS (side, player_id)"
 
 
@@ -60,18 +60,6 @@ def term_frequencies(records: DataFrame) -> DataFrame:
     )
 
 
-def names_are_crowded(records: DataFrame) -> bool:
-    """Whether common names, such as a placeholder for unknown players, make far more pairs than records."""
-    crowded = f"sum(double(pairs)) > {CROWDED_PAIRS_PER_RECORD} * sum(key_records)"
-    return bool(term_frequencies(records).selectExpr(crowded).first()[0])
-
-
-def with_old_ids(records: DataFrame, rows: DataFrame) -> DataFrame:
-    """All modern records, but only the old ones whose ``player_id`` occurs in ``rows``."""
-    old = records.where("side = 'old'").join(rows.selectExpr("player_id").distinct(), "player_id", "left_semi")
-    return records.where("side = 'modern'").unionByName(old)
-
-
 def both_sides(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The old and the modern records, under the column names that they have in a pair."""
     old = records.where("side = 'old'").selectExpr(
@@ -94,10 +82,34 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
         *(*CROSSWALK.key, "year_old", "year_modern", "name_key"),
         "left_rows + right_rows AS key_records",
         "(left_rows + right_rows) / all_records AS term_frequency",
-        "abs(year_modern - year_old) AS year_gap",
+        _YEAR_GAP,
     )
 
 
+def links_of(rows: DataFrame, records: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The crosswalk's pairs of ids for just the old ids that are a ``player_id`` in ``rows``.
+
+    A crowded name makes the whole crosswalk quadratic, but few of its bearers have a prime season.
+    """
+    old, modern = (side.select("name_key", column) for side, column in zip(both_sides(records), ID_PAIR))
+    old = old.join(rows.selectExpr("player_id AS old_player_id").distinct(), "old_player_id", "left_semi")
+    pairs = tiled_join(old, modern, ["name_key"], shared_keys(old, modern, ["name_key"]))
+    return exclude_pairs(pairs.select(*ID_PAIR), reviews)
+
+
+def partner_values(values: DataFrame, column: str, records: DataFrame, reviews: DataFrame) -> DataFrame:
+    """For each old ``player_id``, the distinct values of ``column`` that its linked modern ids have in ``values``.
+
+    No pair is formed. An id has a value if more of its namesakes hold it than reviews have rejected.
+    """
+    old, modern = (side.select("name_key", own).distinct() for side, own in zip(both_sides(records), ID_PAIR))
+    holders = modern.join(values.select("player_id", column), F.expr("player_id = string(modern_player_id)"))
+    offered = lookup(old, aggregate(holders, ["name_key", column], partners="count(*)"), ["name_key"], "inner")
+    refused = _rejected_pairs(old, holders, reviews).selectExpr("name_key", "old_player_id", column, "-1 AS partners")
+    left = aggregate(offered.unionByName(refused), ["old_player_id", column], partners="sum(partners)")
+    return left.where("partners > 0").selectExpr("old_player_id AS player_id", column)
+
+
 def by_gap_level(model: LinkModel, value: Callable[[GapLevel], str | float]) -> str:
     """SQL for a value that depends on the level that ``year_gap`` falls into."""
     *bounded, widest = model.gap_levels
@@ -133,15 +145,26 @@ def apply_reviews(scored_pairs: DataFrame, reviews: DataFrame) -> DataFrame:
     return flag_reviewed(exclude_pairs(scored_pairs, reviews), reviews).selectExpr(*CROSSWALK.columns)
 
 
-def confidence_bands(links: DataFrame, model: LinkModel) -> DataFrame:
-    """One row: how many links are confident, middling and doubtful."""
+def link_counts(records: DataFrame, reviews: DataFrame, model: LinkModel) -> DataFrame:
+    """Probabilities with numbers of ``pairs`` that add up to the crosswalk, from counts per name key and year."""
+    old, modern = both_sides(records)
+    old_years = aggregate(old, ["name_key", "year_old"], old="count(*)")
+    modern_years = aggregate(modern, ["name_key", "year_modern"], modern="count(*)")
+    formed = old_years.join(modern_years, "name_key").selectExpr("name_key", _YEAR_GAP, "old * modern AS pairs")
+    counts = formed.union(_rejected_pairs(old, modern, reviews).selectExpr("name_key", _YEAR_GAP, "-1"))
+    return score_pairs(lookup(counts, term_frequencies(records).drop("pairs"), ["name_key"]), model)
+
+
+def confidence_bands(counts: DataFrame, model: LinkModel) -> DataFrame:
+    """One row: how many of the ``pairs`` are confident, middling and doubtful."""
     confident = f"match_probability >= {literal(model.confident_from)}"
-    return links.selectExpr(
-        "count(*) AS total_pairs",
-        f"count_if({confident}) AS high",
-        f"count_if(NOT ({confident} OR {_is_doubtful(model)})) AS medium",
-        f"count_if({_is_doubtful(model)}) AS low",
-    )
+    bands = {
+        "total_pairs": "true",
+        "high": confident,
+        "medium": f"NOT ({confident} OR {_is_doubtful(model)})",
+        "low": _is_doubtful(model),
+    }
+    return counts.selectExpr(*(f"coalesce(sum(IF({band}, pairs, 0)), 0) AS {name}" for name, band in bands.items()))
 
 
 def doubtful_links(links: DataFrame, model: LinkModel) -> DataFrame:
@@ -200,9 +223,27 @@ def identity_clusters(links: DataFrame) -> DataFrame:
     return lookup(members, sizes, ["cluster_id"]).selectExpr("*", "old_ids > 1 OR modern_ids > 1 AS ambiguous")
 
 
-def one_to_one_links(links: DataFrame) -> DataFrame:
-    """At most one partner per id, best links first, so that no season counts for two careers."""
-    return greedy_matching(materialize(id_pairs(links)), *ID_PAIR, [_probability_order().desc(), *ID_PAIR])
+def one_to_one_links(records: DataFrame, reviews: DataFrame, model: LinkModel) -> DataFrame:
+    """At most one partner per id, best links first, so that no season counts for two careers.
+
+    The modern records of one name key and year are all equally likely for an old record. So they
+    form a pool, old records bid for pools, and no pair is formed but the accepted ones.
+    """
+    old, modern = both_sides(records)
+    pool = "concat_ws(' ', year_modern, name_key) AS pool"
+    years = modern.select("name_key", "year_modern").distinct().join(term_frequencies(records), "name_key")
+    scored = score_pairs(lookup(old, years, ["name_key"], "inner").selectExpr("*", _YEAR_GAP), model)
+    bids = scored.withColumn("tier", _probability_order()).selectExpr(
+        "old_player_id AS bidder", pool, "tier", "match_probability AS weight"
+    )
+    members = modern.selectExpr(pool, "modern_player_id AS member")
+    matched = greedy_matching(bids, members, _rejections(reviews).toDF("bidder", "member"))
+    return matched.toDF(*ID_PAIR, "match_probability")
+
+
+def _rejected_pairs(old: DataFrame, modern: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The pairs of rows with one name key whose ids a review has rejected."""
+    return _rejections(reviews).join(old, "old_player_id").join(modern, ["modern_player_id", "name_key"])
 
 
 def _rejections(reviews: DataFrame) -> DataFrame:

@@ -79,8 +79,12 @@ def term_leaderboards(matches: DataFrame, searches: DataFrame, size: int = BOARD
     strongest = top_per_key(
         lookup(matches, broad_and_popular, ["term"], "left_semi"), ["term"], _all_round_first(), _STRONG_CAREERS
     )
-    floored = _with_floors(boards, lookup(spread(boards), strongest.drop("rank"), ["term"], "inner"), size)
-    return _top_of_boards(tiled_join(matches, floored, ["term"], terms), boards.columns, size)
+    floored = materialize(_with_floors(boards, lookup(spread(boards), strongest.drop("rank"), ["term"], "inner"), size))
+    lowest = aggregate(floored, ["term"], lowest_floor="min(coalesce(floor, double('-inf')))")
+    # No weighted mean is above a career's best score, but for a last digit of rounding.
+    best_score = comparable(f"greatest({', '.join(CAREER_SCORES)})")
+    hopeful = lookup(matches, lowest, ["term"], "inner").where(f"{best_score} + 1 >= lowest_floor").drop("lowest_floor")
+    return _top_of_boards(tiled_join(hopeful, floored, ["term"], terms), boards.columns, size)
 
 
 def rank_stability(profiles: DataFrame, mixes: DataFrame) -> DataFrame:

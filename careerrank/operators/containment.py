@@ -23,7 +23,7 @@ def substring_join(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame:
         .selectExpr("_text", "md5(_text) AS _text_id")
         .selectExpr("*", f"explode(array({literals(lengths)})) AS _size")
         .where("_size <= length(_text)")
-        .selectExpr("*", "explode(sequence(1, length(_text) - _size + 1)) AS _start")
+        .selectExpr("*", "explode(sequence(1, IF(_size = 0, 1, length(_text) - _size + 1))) AS _start")
         .selectExpr("_text_id", "substr(_text, _start, _size) AS _piece")
     )
     found = lookup(pieces, broadcast_if_small(keyed_terms), ["_piece"], "inner").select("_text_id", "term").distinct()

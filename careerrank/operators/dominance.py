@@ -1,86 +1,66 @@
 """The k-skyband: points that fewer than k others dominate, with their exact counts.
 
 Whatever dominates a member of the band is a member too, and anything outside it is dominated by at
-least k members. So a point that already has k dominators in some subset can be discarded for good,
-and counting among the survivors gives the same verdicts and counts as counting among all points.
+least k members. So a point that already has k dominators can be discarded for good, and counting
+among the survivors gives the same verdicts and counts as counting among all points.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from careerrank.operators.joins import aggregate, lookup, spread
-from careerrank.session import parallelism, ship_with_tasks
-from careerrank.sources.scratch import materialize
+from careerrank.operators.joins import aggregate, lookup
+from careerrank.session import ship_with_tasks
+from careerrank.sources.scratch import LoopState
 
 ship_with_tasks(__name__)
 
-SUBSET_POINTS = 100_000
-TILE_POINTS = 2048
+LEADERS_PER_PASS = 20_000
 _RIVALS_AT_ONCE = 256
 
 
-def skyband(rows: DataFrame, axes: Sequence[str], limit: int, tile_points: int = TILE_POINTS) -> DataFrame:
+def skyband(rows: DataFrame, axes: Sequence[str], limit: int, leaders_per_pass: int = LEADERS_PER_PASS) -> DataFrame:
     """The rows that fewer than ``limit`` rows dominate, with that number as ``dominated_by``.
 
     A row dominates another if it is at least as high on all non-null ``axes`` and higher on one.
-    ``rows`` is read twice.
-    """
-    axes = list(axes)
-    points = materialize(aggregate(rows, axes, copies="count(*)"))
-    size, size_before = points.count(), math.inf
-    while tile_points < size <= size_before / 2:
-        busy_cores = min(parallelism(rows.sparkSession), math.ceil(size / tile_points))
-        points = materialize(_thin_out(points, axes, limit, max(math.ceil(size / SUBSET_POINTS), busy_cores)))
-        size, size_before = points.count(), size
-    counts = _count_by_tiles(points, axes, max(math.ceil(size / tile_points), 1))
-    return lookup(rows, counts.where(f"dominated_by < {limit:d}"), axes, "inner")
-
-
-def _thin_out(points: DataFrame, axes: list[str], limit: int, subsets: int) -> DataFrame:
-    """Keep the band of each of ``subsets`` random subsets."""
-
-    def band(subset: pd.DataFrame) -> pd.DataFrame:
-        strongest_first = subset.iloc[np.argsort(-subset[axes].to_numpy().sum(axis=1))]
-        values, copies = strongest_first[axes].to_numpy(), strongest_first["copies"].to_numpy()
-        alive, dominators, next_rival = np.arange(len(values)), -copies, 0
-        while len(rivals := alive[alive >= next_rival][:_RIVALS_AT_ONCE]):
-            dominators[alive] += _at_least_as_high(values[alive], values[rivals], copies[rivals])
-            alive, next_rival = alive[dominators[alive] < limit], rivals[-1] + 1
-        return strongest_first.iloc[alive].drop(columns="subset")
-
-    assigned = points.selectExpr("*", f"pmod(xxhash64({', '.join(axes)}), {subsets}) AS subset")
-    return spread(assigned, "subset").groupBy("subset").applyInPandas(band, points.schema)
 
-
-def _count_by_tiles(points: DataFrame, axes: list[str], tiles: int) -> DataFrame:
-    """Count dominators tile against tile. A task holds two tiles and emits counts, not pairs."""
-
-    def count(subjects: pd.DataFrame, rivals: pd.DataFrame) -> pd.DataFrame:
-        found = _at_least_as_high(subjects[axes].to_numpy(), rivals[axes].to_numpy(), rivals["copies"].to_numpy())
-        return subjects[[*axes, "copies"]].assign(found=found)
-
-    def grouped(own: str, other: str):
-        placed = points.selectExpr(
-            *(f"{column} AS {column}" for column in points.columns),
-            f"int(pmod(xxhash64({', '.join(axes)}), {tiles})) AS {own}",
-            f"explode(sequence(0, {tiles - 1})) AS {other}",
-        )
-        return spread(placed, "subject_tile", "rival_tile").groupBy("subject_tile", "rival_tile")
-
-    partial_counts = (
-        grouped("subject_tile", "rival_tile")
-        .cogroup(grouped("rival_tile", "subject_tile"))
-        .applyInPandas(count, f"{points.schema.toDDL()}, found bigint")
-    )
-    return aggregate(partial_counts, axes, dominated_by="sum(found) - max(copies)")
+    Only a point with a higher sum can dominate another. Each pass broadcasts the strongest points that
+    are still open, which settles them, and all open points count their dominators among these where
+    they lie. Nearly all fall to the first few hundred. So the passes depend on the size of the band,
+    and not on the input's size or partitions. ``rows`` is read twice.
+    """
+    axes, passes = list(axes), LoopState()
+    strongest_first = [F.desc(F.expr(" + ".join(axes))), *map(F.desc, axes)]
+    points = aggregate(rows, axes, copies="count(*)").selectExpr("*", "0L AS dominated_by", "false AS settled")
+    points, more = passes.store(points), True
+    while more:
+        still_open = points.where("NOT settled")
+        leaders = still_open.orderBy(*strongest_first).limit(leaders_per_pass).toArrow().to_pandas()
+        survivors = still_open.mapInPandas(partial(_face, leaders, axes, limit), points.schema)
+        points, more = passes.store(points.where("settled").union(survivors)), len(leaders) == leaders_per_pass
+    return lookup(rows, points.select(*axes, "dominated_by"), axes, "inner")
+
+
+def _face(leaders: pd.DataFrame, axes: list[str], limit: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add the dominators among ``leaders`` to each point's count, and drop a point as soon as that reaches ``limit``."""
+    rivals, copies, places = leaders[axes].to_numpy(), leaders["copies"].to_numpy(), leaders.set_index(axes).index
+    for points in batches:
+        values, leads = points[axes].to_numpy(), points.set_index(axes).index.isin(places)
+        # A leader will find its own copies to be nowhere lower.
+        dominators, alive = np.array(points["dominated_by"] - leads * points["copies"]), np.arange(len(points))
+        for start in range(0, len(rivals), _RIVALS_AT_ONCE):
+            some = slice(start, start + _RIVALS_AT_ONCE)
+            dominators[alive] += _at_least_as_high(values[alive], rivals[some], copies[some])
+            alive = alive[dominators[alive] < limit]
+        yield points.assign(dominated_by=dominators, settled=leads).iloc[alive]
 
 
 def _at_least_as_high(subjects: np.ndarray, rivals: np.ndarray, copies: np.ndarray) -> np.ndarray:
-    """For each subject, the copies of all rivals that are nowhere lower, its own included."""
+    """For each subject, the copies of all rivals that are nowhere lower."""
     covers = np.ones((len(subjects), len(rivals)), dtype=bool)
     for axis in range(subjects.shape[1]):
         covers &= rivals[:, axis] >= subjects[:, axis, None]

@@ -1,66 +1,119 @@
-"""Greedy one-to-one matching in a bipartite graph."""
+"""Greedy one-to-one matching in a bipartite graph whose edges are never listed.
 
-from collections.abc import Iterator
-from functools import partial
+A bid joins a bidder to every member of a pool, so the work grows with the bids and the members and
+not with their product.
+"""
+
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from careerrank.operators.components import with_component
 from careerrank.operators.joins import aggregate, lookup, stack
-from careerrank.operators.keep import Order
 from careerrank.operators.numbering import number_rows
 from careerrank.session import ship_with_tasks
-from careerrank.sources.scratch import materialize
+from careerrank.sources.scratch import LoopState, materialize
 
 ship_with_tasks(__name__)
 
-EDGES_PER_PASS = 2_000_000
+ROWS_PER_PASS = 1_000_000
+_RESULT = ("bidder", "member", "weight")
+_MATCHES_AT_ONCE = 10_000
 
 
 def greedy_matching(
-    edges: DataFrame, left: str, right: str, order: Order, edges_per_pass: int = EDGES_PER_PASS
+    bids: DataFrame, members: DataFrame, barred: DataFrame, rows_per_pass: int = ROWS_PER_PASS
 ) -> DataFrame:
-    """The edges accepted by going through all of them in ``order`` and skipping any with a taken end.
+    """The edges accepted by going through all by descending tier, bidder and member, skipping any with a taken end.
+
+    ``bids`` has ``bidder``, ``pool``, ``tier`` and ``weight``, ``members`` has ``pool`` and ``member``,
+    and ``barred`` lists pairs of ``bidder`` and ``member`` that are no edge. Returns ``bidder``,
+    ``member`` and the highest ``weight`` of the bids that join them in that tier.
 
     Decisions only depend on each other within a connected component, so components are scanned in
-    parallel. A component with more than ``edges_per_pass`` edges is not given to one task: its
-    first edges are decided, every edge they rule out is removed by a join, and the rest goes into
-    the next pass. The result is exact either way. ``edges`` is read several times.
+    parallel. One with more than ``rows_per_pass`` rows is not given to a task whole: its first turns
+    are decided, and what is still open goes into the next pass. The result is exact either way.
+    """
+    passes, accepted = LoopState(), []
+    rows = passes.store(bids.unionByName(members.distinct(), allowMissingColumns=True))
+    ends = rows.selectExpr("*", "struct(bidder, member) AS end")
+    rows = passes.store(_contested(with_component(ends, "end", "pool", "component").drop("end")))
+    while not aggregate(rows, ["component"], size="count(*)").where(f"size > {rows_per_pass:d}").isEmpty():
+        first, later = _split_turns(rows, barred, rows_per_pass)
+        accepted.append(materialize(_decide(first, barred)))
+        free = (later.dropna(subset=end).join(accepted[-1].select(end), end, "left_anti") for end in _RESULT[:2])
+        rows = passes.store(_contested(stack(free)))
+    return stack([*accepted, _decide(rows, barred)])
+
+
+def _contested(rows: DataFrame) -> DataFrame:
+    """The rows of the pools that have both bids and members."""
+    pools = aggregate(rows, ["pool"], contested="count(bidder) > 0 AND count(member) > 0").where("contested")
+    return lookup(rows, pools, ["pool"], "left_semi")
+
+
+def _split_turns(rows: DataFrame, barred: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """Each component's first ``count`` turns with the members that they can reach, and all other bids and all members.
+
+    A turn is the bids of one bidder in one tier. It gets no further into a pool than past the members
+    that earlier turns took and those that are barred to it.
     """
-    remaining = materialize(with_component(edges, left, right, "_component"))
-    accepted = []
-    while _has_component_above(remaining, edges_per_pass):
-        numbered = number_rows(remaining, order, "_turn", within=["_component"])
-        head = numbered.where(f"_turn <= {edges_per_pass:d}").drop("_turn")
-        accepted.append(materialize(_decide(head, left, right, order)))
-        for end in (left, right):
-            remaining = lookup(remaining, accepted[-1].select(end), [end], "left_anti")
-        remaining = materialize(remaining)
-    return stack([*accepted, _decide(remaining, left, right, order)]).drop("_component")
-
-
-def _has_component_above(edges: DataFrame, size: int) -> bool:
-    return not aggregate(edges, ["_component"], size="count(*)").where(f"size > {size:d}").isEmpty()
-
-
-def _decide(edges: DataFrame, left: str, right: str, order: Order) -> DataFrame:
-    ordered = edges.repartition("_component").sortWithinPartitions("_component", *order)
-    return ordered.mapInArrow(partial(_accept_in_order, left, right), edges.schema)
-
-
-def _accept_in_order(left: str, right: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream through sorted edges, remembering only the ends taken in the current component."""
-    current, taken_left, taken_right = None, set(), set()
-    for batch in batches:
-        verdicts = []
-        columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("_component", left, right))
-        for component, one, other in zip(*columns):
-            if component != current:
-                current, taken_left, taken_right = component, set(), set()
-            free = one not in taken_left and other not in taken_right
-            if free:
-                taken_left.add(one)
-                taken_right.add(other)
-            verdicts.append(free)
-        yield batch.filter(pa.array(verdicts, pa.bool_()))
+    turn = ["component", "tier", "bidder"]
+    bids, members = rows.where("bidder IS NOT NULL"), rows.where("member IS NOT NULL")
+    turns = number_rows(bids.select(*turn).distinct(), [F.desc("tier"), "bidder"], "place", within=["component"])
+    first_turns = turns.where(f"place <= {count:d}").select(*turn)
+    first = bids.join(first_turns, turn, "left_semi")
+    most_barred = aggregate(barred, ["bidder"], size="count(*)").selectExpr("max(size)").first()[0] or 0
+    wanted = lookup(members, first.select("pool").distinct(), ["pool"], "left_semi")
+    in_reach = number_rows(wanted, ["member"], "place", within=["pool"]).where(f"place <= {count + most_barred:d}")
+    return stack([first, in_reach.drop("place")]), stack([bids.join(first_turns, turn, "left_anti"), members])
+
+
+def _decide(rows: DataFrame, barred: DataFrame) -> DataFrame:
+    result = rows.select(*_RESULT).schema
+    arrow_schema = to_arrow_schema(result)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ordered = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        matches = (match for _, component in groupby(ordered, itemgetter(0)) for match in _match(component))
+        while some := list(islice(matches, _MATCHES_AT_ONCE)):
+            yield pa.record_batch(list(map(list, zip(*some))), schema=arrow_schema)
+
+    exceptions = barred.join(rows.select("bidder", "component").distinct(), "bidder")
+    return (
+        rows.unionByName(exceptions, allowMissingColumns=True)
+        .select("component", "tier", "bidder", "pool", "member", "weight")
+        .repartition("component")
+        .sortWithinPartitions("component", F.desc_nulls_first("tier"), "bidder", "member")
+        .mapInArrow(scan, result)
+    )
+
+
+def _match(component: Iterable[tuple]) -> Iterator[tuple]:
+    """Members and barred pairs have no tier and come first. Then each turn takes the smallest member that it can."""
+    queues, barred, taken, served = defaultdict(deque), set(), set(), set()
+
+    def first_free(queue: deque, bidder) -> Iterator:
+        while queue and queue[0] in taken:
+            queue.popleft()
+        return islice((member for member in queue if member not in taken and (bidder, member) not in barred), 1)
+
+    for (tier, bidder), rows in groupby(component, itemgetter(1, 2)):
+        if bidder is None:
+            for *_, pool, member, _ in rows:
+                queues[pool].append(member)
+        elif tier is None:
+            barred.update((bidder, member) for *_, member, _ in rows)
+        elif bidder not in served:
+            offers = [(member, -weight) for *_, pool, _, weight in rows for member in first_free(queues[pool], bidder)]
+            if offers:
+                member, cost = min(offers)
+                taken.add(member)
+                served.add(bidder)
+                yield bidder, member, -cost

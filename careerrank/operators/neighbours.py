@@ -15,11 +15,12 @@ from careerrank.functions.literals import literals
 from careerrank.operators.joins import aggregate, lookup, spread
 from careerrank.operators.keep import top_per_key
 from careerrank.session import ship_with_tasks
-from careerrank.sources.scratch import materialize
+from careerrank.sources.scratch import LoopState, materialize
 
 ship_with_tasks(__name__)
 
 CELL_POINTS = 2048
+_VISITORS_PER_CELL_POINT = 16
 _CUTS_PER_SPLIT = 7
 _VISITORS_AT_ONCE = 256
 _RADIUS_MARGIN = 1 + 1e-9
@@ -37,8 +38,9 @@ def nearest_neighbours(
     points = rows.selectExpr(f"{key} AS id", f"array({', '.join(f'double({axis})' for axis in axes)}) AS point")
     stand_ins = top_per_key(points, ["point"], ["id"], wanted, "copy")
     cells, levels = _cut_into_cells(stand_ins, len(axes), max(cell_points, wanted))
-    visitors = _route(_search_radii(cells, wanted), levels)
-    best = top_per_key(_search_cells(visitors, cells, wanted), ["visitor"], ["distance", "neighbour"], wanted)
+    visitors = materialize(_route(_search_radii(cells, wanted), levels))
+    found = _search_cells(visitors, cells, wanted, _VISITORS_PER_CELL_POINT * cell_points)
+    best = top_per_key(found, ["visitor"], ["distance", "neighbour"], wanted)
     lists = aggregate(best, ["visitor"], nearest="sort_array(collect_list(struct(distance, neighbour)))")
     lists_by_point = lists.join(cells.selectExpr("id AS visitor", "point"), "visitor").drop("visitor")
     return (
@@ -54,8 +56,8 @@ def _cut_into_cells(points: DataFrame, dimensions: int, cell_points: int) -> tup
     ``reach`` is the diagonal of the crowded cell that a point was last in. It bounds the search of
     a point whose own cell has too few others.
     """
-    cells = materialize(points.selectExpr("*", "'' AS cell", "double('inf') AS reach"))
-    levels = []
+    passes, levels = LoopState(), []
+    cells = passes.store(points.selectExpr("*", "'' AS cell", "double('inf') AS reach"))
     while not (splits := materialize(_plan_splits(cells, dimensions, cell_points))).isEmpty():
         levels.append(splits)
         moved = lookup(cells, splits, ["cell"]).selectExpr(
@@ -65,7 +67,7 @@ def _cut_into_cells(points: DataFrame, dimensions: int, cell_points: int) -> tup
             f"concat_ws('/', cell, {_cuts_below('point[axis]')}) AS cell",
             "coalesce(diagonal, reach) AS reach",
         )
-        cells = materialize(moved)
+        cells = passes.store(moved)
     return cells, levels
 
 
@@ -127,8 +129,8 @@ def _route(visitors: DataFrame, levels: list[DataFrame]) -> DataFrame:
     return visitors
 
 
-def _search_cells(visitors: DataFrame, cells: DataFrame, wanted: int) -> DataFrame:
-    """Each visitor's closest points in each cell that it visits."""
+def _search_cells(visitors: DataFrame, cells: DataFrame, wanted: int, party_size: int) -> DataFrame:
+    """Each visitor's closest points in each cell that it visits. A popular cell is visited in several parties."""
 
     def search(guests: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
         if guests.empty or cell.empty:
@@ -143,7 +145,12 @@ def _search_cells(visitors: DataFrame, cells: DataFrame, wanted: int) -> DataFra
             }
         )
 
-    pairing = spread(visitors, "cell").groupBy("cell").cogroup(spread(cells, "cell").groupBy("cell"))
+    parties, visit = aggregate(visitors, ["cell"], parties=f"ceil(count(*) / {party_size:d})"), ("cell", "party")
+    guests = lookup(visitors, parties, ["cell"]).selectExpr("*", "pmod(xxhash64(visitor), parties) AS party")
+    hosts = lookup(cells, parties, ["cell"], "inner").selectExpr(
+        "cell", "id", "point", "explode(sequence(0, parties - 1)) AS party"
+    )
+    pairing = spread(guests, *visit).groupBy(*visit).cogroup(spread(hosts, *visit).groupBy(*visit))
     return pairing.applyInPandas(search, "visitor string, neighbour string, distance double")
 
 

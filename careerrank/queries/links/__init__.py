@@ -6,7 +6,7 @@ from careerrank.jobs import link
 from careerrank.learning import link_classifier, link_weights
 from careerrank.models import link_audits, linkage, staging
 from careerrank.plans.build import Build
-from careerrank.sources.schemas import LEGACY_STINT_FEED, LINK_REVIEWS, MODERN_PLAYER_FEED
+from careerrank.sources.schemas import LEGACY_STINT_FEED, MODERN_PLAYER_FEED
 from careerrank.sources.warehouse import Warehouse
 
 
@@ -38,7 +38,8 @@ def stage_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
 def link_confidence_bands(spark: SparkSession, folder: str) -> DataFrame:
     """How many links have high, medium and low confidence."""
     build = Build.from_folder(spark, folder)
-    return linkage.confidence_bands(build.crosswalk, build.settings.linking)
+    counts = linkage.link_counts(build.boundary_records, build.reviews, build.settings.linking)
+    return linkage.confidence_bands(counts, build.settings.linking)
 
 
 def link_review_queue(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,12 +62,13 @@ def identity_map(spark: SparkSession, folder: str) -> DataFrame:
 def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of ids that links tie together, which exposes merged or double-counted careers."""
     build = Build.from_folder(spark, folder)
-    return linkage.identity_clusters(linkage.spanning_links(build.boundary_records, build.inputs.read(LINK_REVIEWS)))
+    return linkage.identity_clusters(linkage.spanning_links(build.boundary_records, build.reviews))
 
 
 def one_to_one_links(spark: SparkSession, folder: str) -> DataFrame:
     """The crosswalk reduced to one partner per id, best links first."""
-    return linkage.one_to_one_links(Build.from_folder(spark, folder).crosswalk)
+    build = Build.from_folder(spark, folder)
+    return linkage.one_to_one_links(build.boundary_records, build.reviews, build.settings.linking)
 
 
 def near_name_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,6 +92,5 @@ def estimate_link_weights(spark: SparkSession, folder: str) -> DataFrame:
 def learn_link_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each candidate pair is one person, learned from the hand reviews."""
     build = Build.from_folder(spark, folder)
-    around_the_change = build.inputs.where(linkage.in_link_window(build.settings.linking))
-    evidence = map(around_the_change.read, (LEGACY_STINT_FEED, MODERN_PLAYER_FEED, LINK_REVIEWS))
-    return link_classifier.learn_link_classifier(build.candidate_pairs, *evidence)
+    feeds = map(build.inputs.read, (LEGACY_STINT_FEED, MODERN_PLAYER_FEED))
+    return link_classifier.learn_link_classifier(build.candidate_pairs, *feeds, build.reviews)

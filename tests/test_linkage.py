@@ -8,9 +8,10 @@ from careerrank.config import LinkModel
 from careerrank.models.linkage import score_pairs
 from careerrank.plans.build import Build
 from careerrank.queries import links
+from careerrank.queries.catalogue import all_queries
 from careerrank.sources import schemas
 from tests import leagues
-from tests.support import assert_same_rows, frame
+from tests.support import SqlTables, assert_same_rows, frame
 
 LEVELS = {"gap": ["0-1", "2-3", "4+"], "spelling": ["same", "differs"], "rarity": ["unique", "shared"]}
 
@@ -24,17 +25,21 @@ def test_match_probability_among_1378_records(spark, key_records, year_gap, prob
     assert score_pairs(pair, LinkModel()).first().match_probability == pytest.approx(probability, abs=1e-10)
 
 
-def test_one_to_one_links_take_the_best_first(spark, sql_tables, messy_folder):
-    pairs = sql_tables(messy_folder).rows(
-        "SELECT old_player_id, modern_player_id, max(match_probability) FROM link_careers GROUP BY ALL"
-    )
-    taken, expected = set(), []
+def best_first(tables: SqlTables) -> list[tuple]:
+    pairs = tables.rows("SELECT old_player_id, modern_player_id, max(match_probability) FROM link_careers GROUP BY ALL")
+    taken, accepted = set(), []
     for pair in sorted(pairs, key=lambda pair: (-round(pair[2], 12), *pair)):
         if taken.isdisjoint(pair[:2]):
             taken.update(pair[:2])
-            expected.append(pair)
-    assert len(expected) < len(pairs)
-    assert_same_rows(links.one_to_one_links(spark, messy_folder), expected)
+            accepted.append(pair)
+    assert len(accepted) < len(pairs)
+    return accepted
+
+
+@pytest.mark.parametrize("inputs", ["messy_folder", "sample_folder"])
+def test_one_to_one_links_take_the_best_first(spark, sql_tables, request, inputs):
+    folder = request.getfixturevalue(inputs)
+    assert_same_rows(links.one_to_one_links(spark, folder), best_first(sql_tables(folder)))
 
 
 @pytest.mark.parametrize("inputs", ["messy_folder", "sample_folder", "empty_folder"])
@@ -76,6 +81,7 @@ def test_crowded_names_are_paired_only_for_the_ids_in_question(spark, sql_tables
         {"review_id": 1, "old_player_id": "bench0", "modern_player_id": 100, "verdict": "different"}
     ]
     folder = leagues.write_inputs(tmp_path, league)
-    monkeypatch.setattr(Build, "crosswalk", property(lambda build: pytest.fail("All pairs were formed.")))
-    sql_tables(folder).assert_matches(Build.from_folder(spark, folder).profiles, "FROM export_career_scores")
-    sql_tables(folder).assert_matches(links.identity_clusters(spark, folder), "FROM identity_clusters")
+    monkeypatch.setattr(Build, "candidate_pairs", property(lambda build: pytest.fail("All pairs were formed.")))
+    for name in ("export_career_scores", "identity_clusters", "link_confidence_bands", "top_longevity"):
+        sql_tables(folder).assert_matches(all_queries()[name](spark, folder), f"FROM {name}")
+    assert_same_rows(links.one_to_one_links(spark, folder), best_first(sql_tables(folder)))

@@ -101,18 +101,36 @@ def test_components_follow_a_long_chain(spark, rng):
     assert_same_rows(labelled, expected)
 
 
-@pytest.mark.parametrize("edges_per_pass", [10_000, 60])
-def test_greedy_matching_equals_one_pass_in_order(spark, rng, edges_per_pass):
-    block = [(f"b{i:02d}", j, 1) for i in range(14) for j in range(12)]
-    sparse = {(f"s{rng.randrange(40)}", rng.randrange(100, 140)) for _ in range(45)}
-    edges = block + [(*ends, rng.randrange(3)) for ends in sorted(sparse)]
+@pytest.mark.parametrize("rows_per_pass", [10_000, 45])
+def test_greedy_matching_equals_one_pass_in_order(spark, rng, rows_per_pass):
+    """A crowd bids for three pools that overlap, and a sparse graph has a pool for each member."""
+    members = [(f"year {rng.randrange(3)}", rng.randrange(90)) for _ in range(170)] + [(str(n), n) for n in range(100, 140)]
+    wishes = [(f"b{rng.randrange(70):02d}", f"year {rng.randrange(3)}") for _ in range(95)]
+    wishes += [(f"s{rng.randrange(40)}", str(rng.randrange(100, 145))) for _ in range(45)]
+    bids = [(*wish, tier, tier + rng.random()) for wish in wishes for tier in [rng.randrange(3)]]
+    barred = {(f"b{rng.randrange(70):02d}", rng.randrange(30)) for _ in range(300)}
+    edges = [(-tier, bidder, member, -weight) for bidder, a, tier, weight in bids for b, member in members if a == b]
     taken, expected = set(), []
-    for edge in sorted(edges, key=lambda edge: (-edge[2], *edge)):
-        if taken.isdisjoint(edge[:2]):
-            taken.update(edge[:2])
-            expected.append(edge)
-    graph = frame(spark, "l string, r bigint, weight int", edges)
-    assert_same_rows(greedy_matching(graph, "l", "r", [F.desc("weight"), "l", "r"], edges_per_pass), expected)
+    for _, *ends, cost in sorted(edges):
+        if taken.isdisjoint(ends) and tuple(ends) not in barred:
+            taken.update(ends)
+            expected.append((*ends, -cost))
+    matched = greedy_matching(
+        frame(spark, "bidder string, pool string, tier int, weight double", bids),
+        frame(spark, "pool string, member bigint", members),
+        frame(spark, "bidder string, member bigint", barred),
+        rows_per_pass,
+    )
+    assert_same_rows(matched, expected)
+
+
+def test_a_crowd_is_matched_in_one_pass_without_its_pairs(spark, written_plans):
+    """The 20,000 bidders and as many members make 400 million edges."""
+    crowd = spark.range(20_000)
+    bids = crowd.selectExpr("id AS bidder", "0 AS pool", "1 AS tier", "1D AS weight")
+    matched = greedy_matching(bids, crowd.selectExpr("0 AS pool", "id AS member"), bids.selectExpr("bidder", "-1L AS member"))
+    assert matched.where("bidder = member").count() == 20_000
+    assert not any("MapInArrow" in plan for plan in written_plans)
 
 
 @pytest.mark.parametrize("pairs_per_deletion", [1e9, 0.3, 0.0], ids=["parts", "mixed", "deletions"])
@@ -141,15 +159,26 @@ def test_phrase_join_matches_whole_consecutive_words(spark):
     assert_same_rows(found, [(1, "red foxes"), (2, "old")])
 
 
-@pytest.mark.parametrize("limit, tile_points", [(1, 40), (12, 40), (12, 5000), (400, 100)])
-def test_skyband_counts_are_exact(spark, rng, limit, tile_points):
+@pytest.mark.parametrize("limit, leaders_per_pass", [(1, 40), (12, 40), (12, 5000), (400, 100)])
+def test_skyband_counts_are_exact(spark, rng, limit, leaders_per_pass):
     points = lumpy_points(rng, 600)
 
     def dominators(point: tuple) -> int:
         return sum(rival[1:] != point[1:] and all(a >= b for a, b in zip(rival[1:], point[1:])) for rival in points)
 
     expected = [(*point, count) for point in points if (count := dominators(point)) < limit]
-    assert_same_rows(skyband(frame(spark, POINTS, points), ["a", "b", "c"], limit, tile_points), expected)
+    assert_same_rows(skyband(frame(spark, POINTS, points), ["a", "b", "c"], limit, leaders_per_pass), expected)
+
+
+def test_skyband_passes_do_not_depend_on_the_partitions(spark, configure, written_plans):
+    axes = ["a", "b", "c", "d"]
+    points = spark.range(40_000).selectExpr(*(f"double(hash(id, '{axis}')) AS {axis}" for axis in axes))
+    sizes = set()
+    for partitions in ("2", "24"):
+        configure({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+        written_plans.clear()
+        sizes.add((skyband(points, axes, 10, leaders_per_pass=2000).count(), len(written_plans)))
+    assert len(sizes) == 1 and len(written_plans) <= 4
 
 
 @pytest.mark.parametrize("count, cell_points", [(450, 30), (3, 2048), (0, 2048)])
