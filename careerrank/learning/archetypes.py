@@ -22,7 +22,7 @@ def career_archetypes(profiles: DataFrame, groups: int = ARCHETYPES, seed: int =
     points = fully_scored(profiles).select(
         "player_id", *CAREER_SCORES, array_to_vector(F.array(*CAREER_SCORES)).alias("features")
     )
-    groups = min(groups, points.select(F.approx_count_distinct(F.struct(*CAREER_SCORES))).first()[0])
+    groups = points.select(*CAREER_SCORES).distinct().limit(groups).count()
     if groups < 2:
         return points.selectExpr("player_id", "0 AS archetype", "double(0) AS distance")
     # Fitting fails if seeding finds fewer centres than groups, and one step may find just one outlier.

@@ -11,7 +11,8 @@ from careerrank.functions.literals import literal
 from careerrank.functions.scores import z_score
 from careerrank.operators.standardize import moments
 
-FEATURE_LIMIT = 6
+# Up to about this many deviations a feature counts in proportion, and beyond that by its logarithm.
+LINEAR_RANGE = 3
 
 
 def with_probability(examples: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -44,7 +45,7 @@ def _training_summary(examples: DataFrame, features: Sequence[str], label: str)
 def _predict(
     examples: DataFrame, features: Sequence[str], label: str, training: Row, family: str, name: str
 ) -> DataFrame:
-    """Features are standardised on the training rows and clipped; a missing one counts as average.
+    """Features are standardised on the training rows and smoothly compressed; a missing one counts as average.
 
     The ridge penalty shrinks with the number of rows. It steadies a fit on a few dozen hand labels
     and vanishes on large data.
@@ -52,7 +53,7 @@ def _predict(
 
     def scaled(feature: str) -> str:
         score = z_score(feature, literal(training[f"{feature}_mean"]), literal(training[f"{feature}_sd"]))
-        return f"greatest(least(coalesce({score}, 0), {FEATURE_LIMIT}), -{FEATURE_LIMIT})"
+        return f"{LINEAR_RANGE} * asinh(coalesce({score}, 0) / {LINEAR_RANGE})"
 
     vector = array_to_vector(F.expr(f"array({', '.join(map(scaled, features))})"))
     prepared = examples.withColumns({"_features": vector, "_label": F.expr(f"double({label})")})

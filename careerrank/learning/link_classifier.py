@@ -5,16 +5,19 @@ Namesakes defeat a comparison of names. The year of birth and the style of play
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 
+from careerrank.functions.literals import literal
 from careerrank.functions.numbers import finite
 from careerrank.functions.seasons import start_year
 from careerrank.learning.fitting import with_probability
 from careerrank.models.conform import STINT_COUNTS, current_rows
 from careerrank.models.linkage import ID_PAIR
 from careerrank.operators.joins import aggregate, lookup
+from careerrank.session import concurrently
 from careerrank.sources.schemas import LEGACY_STINT_FEED, MODERN_PLAYER_FEED
 from careerrank.sources.scratch import materialize
 
@@ -23,21 +26,29 @@ log = logging.getLogger(__name__)
 STYLE = ("pts", "reb", "ast", "stl", "blk", "tov")
 TEST_EVERY = 5
 # No count reaches this rate per minute; a larger one is a placeholder in the feed.
-IMPOSSIBLE_RATE = 5
+PLACEHOLDER_RATE = 5.0
 
 FEATURES = {
-    "years_apart": "least(year_gap, 4)",
+    "years_apart": "log1p(year_gap)",
     "commonness": "ln(key_records)",
     "same_spelling": "int(spelled_alike)",
-    "birth_mismatch": "IF(abs(old_born - modern_born) > 3, 3, abs(old_born - modern_born))",
+    "birth_mismatch": "log1p(abs(old_born - modern_born))",
     **{f"{count}_mismatch": f"abs(sqrt(old_{count}) - sqrt(modern_{count}))" for count in STYLE},
 }
 
 
 def learn_link_classifier(
-    pairs: DataFrame, legacy_pulls: DataFrame, modern_pulls: DataFrame, reviews: DataFrame
+    pairs: DataFrame,
+    legacy_pulls: DataFrame,
+    modern_pulls: DataFrame,
+    reviews: DataFrame,
+    placeholder_rate: float = PLACEHOLDER_RATE,
 ) -> DataFrame:
-    """Every candidate pair of ids with its hand ``label``, its ``split`` and the ``probability`` of one person."""
+    """Every candidate pair of ids with its hand ``label``, its ``split`` and the ``probability`` of one person.
+
+    All seasons of a candidate count as evidence. A count that is negative, not finite or above
+    ``placeholder_rate`` per minute says nothing about style, and how many are left out is logged.
+    """
     candidates = aggregate(
         pairs,
         ID_PAIR,
@@ -45,19 +56,24 @@ def learn_link_classifier(
         key_records="min(key_records)",
         spelled_alike="any(name_old = name_modern)",
     )
+    candidates = materialize(candidates)
     decided = reviews.where("verdict IN ('same', 'different')")
     labels = aggregate(decided, ID_PAIR, label="every(verdict = 'same')")
-    old = _traits(
-        current_rows(legacy_pulls, LEGACY_STINT_FEED).withColumnRenamed("slug", "player_id"),
-        "old",
-        minutes="minutes_played",
-        counts={count: STINT_COUNTS[f"{count}_per_game"] for count in STYLE},
-    )
-    modern = _traits(
-        current_rows(modern_pulls, MODERN_PLAYER_FEED),
-        "modern",
-        minutes=finite("gp * mins"),
-        counts={count: f"gp * {count}" for count in STYLE},
+    traits = partial(_traits, candidates, placeholder_rate)
+    old, modern = concurrently(
+        pairs.sparkSession,
+        lambda: traits(
+            current_rows(legacy_pulls, LEGACY_STINT_FEED).withColumnRenamed("slug", "old_player_id"),
+            "old",
+            minutes="minutes_played",
+            counts={count: STINT_COUNTS[f"{count}_per_game"] for count in STYLE},
+        ),
+        lambda: traits(
+            current_rows(modern_pulls, MODERN_PLAYER_FEED).withColumnRenamed("player_id", "modern_player_id"),
+            "modern",
+            minutes=finite("gp * mins"),
+            counts={count: f"gp * {count}" for count in STYLE},
+        ),
     )
     described = lookup(lookup(candidates.join(labels, list(ID_PAIR), "left"), old, ID_PAIR[:1]), modern, ID_PAIR[1:])
     examples = described.selectExpr(
@@ -71,16 +87,30 @@ def learn_link_classifier(
     return scored
 
 
-def _traits(seasons: DataFrame, side: str, minutes: str, counts: Mapping[str, str]) -> DataFrame:
-    """Per player: the year of birth that the ages imply, and each count per minute."""
+def _traits(
+    candidates: DataFrame, max_rate: float, seasons: DataFrame, side: str, minutes: str, counts: Mapping[str, str]
+) -> DataFrame:
+    """Per candidate of one side: the year of birth that the ages imply, and each count per minute."""
+
+    def plausible(count: str) -> str:
+        return f"{finite(f'double({count})')} BETWEEN 0 AND {literal(max_rate)} * double({minutes})"
 
     def per_minute(count: str) -> str:
-        plausible = f"FILTER (WHERE {count} BETWEEN 0 AND {IMPOSSIBLE_RATE} * double({minutes}))"
-        return f"try_divide(sum({count}) {plausible}, sum({minutes}) {plausible})"
+        counted = f"FILTER (WHERE {plausible(count)})"
+        return f"try_divide(sum({count}) {counted}, sum({minutes}) {counted})"
 
-    rates = {f"{side}_{name}": per_minute(count) for name, count in counts.items()}
-    born = {f"{side}_born": f"avg({start_year('season')} - bigint(age))"}
-    return aggregate(seasons, ["player_id"], **born, **rates).withColumnRenamed("player_id", f"{side}_player_id")
+    player = f"{side}_player_id"
+    unusable = (f"count_if({count} IS NOT NULL AND ({plausible(count)}) IS NOT TRUE)" for count in counts.values())
+    traits = aggregate(
+        seasons.join(candidates.select(player).distinct(), player, "left_semi"),
+        [player],
+        left_out=" + ".join(unusable),
+        **{f"{side}_born": f"avg({start_year('season')} - bigint(age))"},
+        **{f"{side}_{name}": per_minute(count) for name, count in counts.items()},
+    )
+    traits = materialize(traits)
+    log.info("Left %d implausible %s counts out", traits.selectExpr("sum(left_out)").first()[0] or 0, side)
+    return traits.drop("left_out")
 
 
 def _report_quality(scored: DataFrame) -> None:

@@ -1,20 +1,23 @@
 """Fitted models by held-out accuracy, and sketches and draws by their error bounds."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from careerrank.config import CAREER_SCORES, DEFAULTS
 from careerrank.learning.fitting import with_estimate, with_probability
+from careerrank.learning.link_classifier import learn_link_classifier
 from careerrank.learning.seasons import forecast_next_prime
 from careerrank.models.feed_audits import distinct_players
 from careerrank.models.requests import random_careers
 from careerrank.models.score_audits import QUANTILES
 from careerrank.plans.build import Build
 from careerrank.queries import audits, careers, links, rankings, scores
-from careerrank.sources.schemas import ADVANCED_FEED
+from careerrank.sources.schemas import ADVANCED_FEED, LEGACY_STINT_FEED, MODERN_PLAYER_FEED
 from tests.support import assert_same_rows, frame
 
 EXAMPLES = "id int, x double, label boolean, split string"
@@ -32,8 +35,12 @@ def error_ratio(table, label: str, prediction: str) -> float:
     return ((test[prediction] - truth) ** 2).mean() / ((train[label].astype(float).mean() - truth) ** 2).mean()
 
 
+def reported(reports: pytest.LogCaptureFixture, label: str) -> float:
+    return float(re.search(rf"{label}: (\S+)", reports.text)[1])
+
+
 @pytest.mark.parametrize("inputs", ["messy_folder", "sample_folder"])
-def test_link_classifier_scores_every_candidate(spark, sql_tables, request, inputs):
+def test_link_classifier_scores_every_candidate(spark, sql_tables, request, reports, inputs):
     folder = request.getfixturevalue(inputs)
     result = links.learn_link_classifier(spark, folder)
     sql_tables(folder).assert_matches(
@@ -49,9 +56,27 @@ def test_link_classifier_scores_every_candidate(spark, sql_tables, request, inpu
         test = result.where("split = 'test'").toPandas()
         same, different = test.probability[test.label].to_numpy(), test.probability[~test.label].to_numpy()
         assert (same[:, None] > different).mean() >= 0.88
+        assert reported(reports, f"on {len(test)} test pairs") == pytest.approx((same[:, None] > different).mean(), abs=1e-3)
+
+
+def test_a_season_far_from_the_change_of_provider_is_evidence_too(spark, messy, reports):
+    build, modern = Build.from_folder(spark, messy.folder), messy.read(MODERN_PLAYER_FEED)
+    aged = modern.withColumn("age", F.expr("IF(season = '2024-25', age + player_id % 20, age)"))
+    one, other = (
+        learn_link_classifier(build.candidate_pairs, messy.read(LEGACY_STINT_FEED), pulls, build.reviews).collect()
+        for pulls in (modern, aged)
+    )
+    assert max(abs(a.probability - b.probability) for a, b in zip(sorted(one), sorted(other), strict=True)) > 1e-3
+    assert re.search(r"Left [1-9]\d* implausible modern counts out", reports.text)
+
+
+def test_no_feature_is_clipped(spark):
+    rows = [*((n, n, n > 9, "train") for n in range(20)), (98, 1e4, None, "test"), (99, 1e5, None, "test")]
+    far, farther = sorted(with_estimate(frame(spark, EXAMPLES, rows), ["x"], "label").where("id > 90").collect())
+    assert far.estimate < farther.estimate
 
 
-def test_win_rate_estimates_beat_the_mean(spark, sql_tables, sample_folder):
+def test_win_rate_estimates_beat_the_mean(spark, sql_tables, sample_folder, reports):
     result = scores.estimate_missing_win_rates(spark, sample_folder)
     sql_tables(sample_folder).assert_matches(
         result.where("abs(estimate) < 1").drop("estimate"),
@@ -61,9 +86,11 @@ def test_win_rate_estimates_beat_the_mean(spark, sql_tables, sample_folder):
            FROM enrich_seasons WHERE games_played * min_per_game >= 500""",
     )
     assert math.sqrt(error_ratio(result.toPandas(), "ws_per_48", "estimate")) <= 0.65
+    error = result.where("split = 'test'").selectExpr("sqrt(avg(pow(estimate - ws_per_48, 2)))").first()[0]
+    assert reported(reports, "test seasons") == pytest.approx(error)
 
 
-def test_prime_forecasts_beat_the_base_rate(spark, sql_tables, sample_folder):
+def test_prime_forecasts_beat_the_base_rate(spark, sql_tables, sample_folder, reports):
     result = scores.forecast_next_prime(spark, sample_folder)
     sql_tables(sample_folder).assert_matches(
         result.where("probability BETWEEN 0 AND 1").drop("probability"),
@@ -76,6 +103,8 @@ def test_prime_forecasts_beat_the_base_rate(spark, sql_tables, sample_folder):
            WHERE now.peak_z IS NOT NULL AND now.season >= '1996-97'""",
     )
     assert error_ratio(result.toPandas(), "next_prime", "probability") <= 0.9
+    error = result.where("split = 'test'").selectExpr("avg(pow(probability - int(next_prime), 2))").first()[0]
+    assert reported(reports, "test seasons") == pytest.approx(error)
 
 
 def test_forecasts_do_not_look_ahead(spark, sample_folder):
@@ -103,7 +132,7 @@ def test_nothing_to_learn_from(spark):
     assert with_estimate(one_sided.where("split = 'test'"), ["x"], "label").first().estimate is None
 
 
-def test_archetypes_are_tight_clusters(spark, sql_tables, sample_folder):
+def test_archetypes_are_tight_clusters(spark, sql_tables, sample_folder, reports):
     point_of = score_points(sql_tables, sample_folder)
     result = careers.career_archetypes(spark, sample_folder).toPandas()
     assert sorted(result.player_id) == sorted(point_of)
@@ -114,6 +143,8 @@ def test_archetypes_are_tight_clusters(spark, sql_tables, sample_folder):
     assert result.distance.to_numpy() == pytest.approx(distances[np.arange(len(points)), result.archetype])
     assert (distances.argmin(axis=1) == result.archetype).mean() >= 0.9
     assert (result.distance**2).sum() <= 0.35 * ((points - points.mean(axis=0)) ** 2).sum()
+    for group, size in result.archetype.value_counts().items():
+        assert f"archetype {group}, careers {size}, mean_peak_z {means[group][0]:g}" in reports.text
 
 
 def test_similar_careers_are_the_true_nearest(spark, sql_tables, sample_folder):
