@@ -2,16 +2,17 @@
 
 import argparse
 import logging
+import re
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from careerrank.config import DEFAULTS, Calendar, Settings, Weights
-from careerrank.jobs import ingest, publish, score
+from careerrank.jobs import catalog, ingest, publish, score
 from careerrank.jobs.describe import DescriptionStore
 from careerrank.jobs.refresh import JOBS, Refresh
-from careerrank.jobs.writers import ChatWriter, template_writer
+from careerrank.jobs.writers import ChatWriter, TemplateWriter
 from careerrank.models import mixes, ranking
 from careerrank.plans.build import StoredBuild
 from careerrank.queries.catalogue import all_queries
@@ -50,8 +51,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         Warehouse(spark, args.warehouse),
         Site(spark, args.site),
         _settings(args),
-        ChatWriter(*args.chat) if args.chat else template_writer,
-        args.description_batches,
+        ChatWriter(*args.chat) if args.chat else TemplateWriter(),
         Landing(spark, args.landing) if args.landing else None,
     )
     if args.only:
@@ -60,8 +60,13 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         run.run(args.run_id)
 
 
+def adopt_descriptions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take over the texts of a single JSON file, so that no refresh writes them again."""
+    DescriptionStore(Warehouse(spark, args.warehouse)).adopt_file(args.file)
+
+
 def add_season(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add the season that starts in --last-year to the stored scores and update the career profiles."""
+    """Add the season that starts in --last-year to the raw tables, the fact table and the career profiles."""
     settings = _settings(args)
     inputs, warehouse = Inputs(spark, args.inputs), Warehouse(spark, args.warehouse)
     score.add_season(inputs, warehouse, settings.calendar.last_season, settings)
@@ -120,10 +125,9 @@ def leaderboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run Spark SQL over the stored fact table and the models of a warehouse."""
-    warehouse = Warehouse(spark, args.warehouse)
-    warehouse.read(schemas.SEASON_FACT).createOrReplaceTempView(schemas.SEASON_FACT.name)
-    mentioned = [view for view in score.VIEWS if view in args.statement.lower()]
-    score.register_views(StoredBuild(Inputs(spark, args.inputs), warehouse, _settings(args)), mentioned)
+    build = StoredBuild(Inputs(spark, args.inputs), Warehouse(spark, args.warehouse), _settings(args))
+    words = set(re.findall(r"\w+", args.statement.lower()))
+    catalog.publish_models(build, words & {*catalog.MODELS, *catalog.SHORT_NAMES})
     return spark.sql(args.statement)
 
 
@@ -160,7 +164,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--landing", help="read the feeds from LANDING/<feed>/season=<season> instead")
     options.add_argument("--only", choices=JOBS, help="run this job alone")
     options.add_argument("--chat", nargs=2, metavar=("URL", "MODEL"), help="let a language model write descriptions")
-    options.add_argument("--description-batches", type=int, default=Refresh.description_batches)
+    add(adopt_descriptions, "warehouse").add_argument("file", help="one JSON object from player id to text")
     add(add_season, "inputs", "warehouse", scores=True)
     add(merge_pulls, "warehouse", scores=True).add_argument("pulls", help="Parquet files with the new pulls")
     add(restore, "inputs", "warehouse", scores=True, shows=True)

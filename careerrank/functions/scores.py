@@ -18,6 +18,11 @@ def sample_deviation(value: str) -> str:
     return f"stddev_samp(double({value})) * int(min({value}) < max({value}))"
 
 
+def correlation(one: str, other: str) -> str:
+    """Aggregate: the Pearson correlation; NULL unless both have two different values."""
+    return f"try_divide(covar_samp({one}, {other}), {sample_deviation(one)} * {sample_deviation(other)})"
+
+
 def weighted_mean(weights: Mapping[str, str]) -> str:
     """The mean of the non-null scores under non-negative weights; NULL if none has any weight."""
     total = " + ".join(f"coalesce({weight} * {score}, 0)" for score, weight in weights.items())

@@ -1,56 +1,87 @@
 """Writing career descriptions in runs that can be stopped and resumed."""
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from uuid import uuid4
 
-import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from careerrank.jobs.writers import Writer
+from careerrank.functions.text import trim_white_space
+from careerrank.jobs.writers import PromptWriter, TemplateWriter, Writer
 from careerrank.models.descriptions import DESCRIPTION_TEMPLATE, PROMPT_TEMPLATE, fill, pending_descriptions
-from careerrank.operators.joins import spread
-from careerrank.session import ship_with_tasks
-from careerrank.sources.schemas import DESCRIPTION_ATTEMPTS
-from careerrank.sources.scratch import materialize
+from careerrank.operators.keep import first_per_key
+from careerrank.session import parallelism, ship_with_tasks
+from careerrank.sources import files
+from careerrank.sources.journal import Journal
+from careerrank.sources.schemas import DESCRIPTION_ATTEMPTS, SAVED_DESCRIPTIONS
+from careerrank.sources.scratch import briefly_materialized
+from careerrank.sources.site import load_descriptions_json
 from careerrank.sources.warehouse import Warehouse
 
 ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
-BATCHES = 3
+CAREERS_PER_TASK = 10_000
+_ANSWER = ("player_id", "description", "error")
 
 
 @dataclass(frozen=True)
 class RunReport:
+    """A run's number, the texts that it ``found`` at its start, and those that it has ``written`` and ``failed`` on."""
+
     run: int
+    found: int
     written: int
     failed: int
 
 
 @dataclass(frozen=True)
 class DescriptionStore:
-    """One text per career, only ever added to. Failed attempts are kept apart from the texts."""
+    """One text per career, only ever added to. Failed attempts are kept apart from the texts.
+
+    A finished run's texts are in a table. Those of a run that crashed are in the journal it left.
+    """
 
     warehouse: Warehouse
 
+    @property
+    def journals(self) -> str:
+        return f"{self.warehouse.root}/description_journals"
+
     def texts(self) -> DataFrame:
         """The stored texts with the run that added each. A store that does not exist yet is empty."""
-        written = self._attempts().where("outcome = 'written'")
-        return written.selectExpr("player_id", "description", "run AS added_in_run")
+        spark = self.warehouse.spark
+        written = self._attempts().where("outcome = 'written'").select("player_id", "description", "run")
+        if files.exists(spark, self.journals):
+            reader = spark.read.schema(f"{SAVED_DESCRIPTIONS.schema}, run int")
+            saved = reader.json(self.journals, mode="DROPMALFORMED", recursiveFileLookup=True)
+            rescued = first_per_key(pending_descriptions(saved, written), ["player_id"], ["run", "description"])
+            written = written.union(rescued)
+        return written.withColumnRenamed("run", "added_in_run")
 
     def failures(self) -> DataFrame:
         return self._attempts().where("outcome = 'failed'").selectExpr("player_id", "error", "run")
 
-    def last_run(self) -> int:
-        return self._attempts().selectExpr("max(run)").first()[0] or 0
+    def status(self) -> tuple[int, int, int]:
+        """The last run that left anything, and the numbers of texts and of failed attempts."""
+        outcomes = self.texts().selectExpr("added_in_run AS run", "true AS done")
+        outcomes = outcomes.union(self.failures().selectExpr("run", "false"))
+        return tuple(outcomes.selectExpr("coalesce(max(run), 0)", "count_if(done)", "count_if(NOT done)").first())
 
     def adopt(self, texts: DataFrame) -> None:
         """Take over texts from elsewhere as run 0, for the ids that have none yet."""
         new = pending_descriptions(texts, self.texts())
         self.record(new.selectExpr("player_id", "description", "string(NULL) AS error"), run=0)
 
+    def adopt_file(self, path: str) -> None:
+        """Adopt a single JSON object from id to text. A missing file is empty, and a malformed one fails."""
+        self.adopt(load_descriptions_json(self.warehouse.spark, path, whole_files=True))
+
     def record(self, answers: DataFrame, run: int) -> None:
         outcome = "IF(error IS NULL, 'written', 'failed') AS outcome"
         self.warehouse.append(DESCRIPTION_ATTEMPTS, answers.selectExpr("*", f"{run:d} AS run", outcome))
@@ -60,43 +91,56 @@ class DescriptionStore:
 
 
 def generate_descriptions(
-    profiles: DataFrame,
-    store: DescriptionStore,
-    writer: Writer,
-    prompt_template: str = PROMPT_TEMPLATE,
-    batches: int = BATCHES,
+    profiles: DataFrame, store: DescriptionStore, writer: Writer, prompt_template: str = PROMPT_TEMPLATE
 ) -> RunReport:
-    """Ask ``writer`` for a text for every career that has none.
+    """Get a text from ``writer`` for every career that has none.
 
-    The pending careers are cut into ``batches``, each spread over all cores and saved before the
-    next begins, so a stop loses at most one batch. Choose many for a slow writer. A career on which
-    the writer fails stays pending. A retried task asks again, but only one of its answers is stored.
+    A template is filled in by Spark itself. Any other writer is called on all cores, and each text is
+    saved the moment it is finished, so a crash or a lost executor costs only the calls in progress. A
+    career on which the writer fails stays pending.
     """
-    run = store.last_run() + 1
-    pending = pending_descriptions(profiles, store.texts())
-    pending = materialize(
-        pending.selectExpr("*", f"pmod(xxhash64(player_id), {batches:d}) AS batch").sortWithinPartitions("batch")
-    )
-    questions = ["player_id", fill(prompt_template).alias("prompt"), fill(DESCRIPTION_TEMPLATE).alias("draft")]
-    sizes = dict(pending.groupBy("batch").count().collect())
-    for done, batch in enumerate(sorted(sizes), start=1):
-        asked = spread(pending.where(f"batch = {batch}"), "player_id").select(*questions)
-        answers = asked.mapInPandas(partial(_answer, writer), "player_id string, description string, error string")
-        store.record(answers, run)
-        log.info("Run %d saved batch %d of %d", run, done, len(sizes))
-
-    failed = store.failures().where(f"run = {run}").count() if sizes else 0
-    if failed:
-        log.warning("The writer failed on %d careers in run %d; they stay pending", failed, run)
-    return RunReport(run, sum(sizes.values()) - failed, failed)
-
-
-def _answer(writer: Writer, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    def attempt(career: dict[str, str]) -> tuple[str, str | None, str | None]:
+    last_run, found, failed_before = store.status()
+    run, pending = last_run + 1, pending_descriptions(profiles, store.texts())
+    if isinstance(writer, TemplateWriter):
+        drafts = pending.select("player_id", fill(writer.template).alias("draft"))
+        store.record(drafts.selectExpr("player_id", trim_white_space("draft"), "string(NULL)").toDF(*_ANSWER), run)
+    else:
+        questions = ["player_id", fill(prompt_template).alias("prompt"), fill(DESCRIPTION_TEMPLATE).alias("draft")]
+        with briefly_materialized(pending.select(*questions)) as asked:
+            _ask(writer, asked, store, run)
+    _, stored, failed = store.status()
+    log.info("Run %d found %d texts at its start and leaves %d", run, found, stored)
+    if failed > failed_before:
+        log.warning("The writer failed on %d careers in run %d; they stay pending", failed - failed_before, run)
+    return RunReport(run, found, stored - found, failed - failed_before)
+
+
+def _ask(writer: PromptWriter, questions: DataFrame, store: DescriptionStore, run: int) -> None:
+    """The run's journal is removed once all its answers are in the table, and not if the run fails."""
+    spark, journal = questions.sparkSession, f"{store.journals}/run-{run}-{uuid4().hex}"
+    remove_journal = files.create_removable_folder(spark, journal)
+    tasks = max(parallelism(spark), math.ceil(questions.count() / CAREERS_PER_TASK))
+    answer = partial(_answer, writer, files.uri(spark, journal), run)
+    schema = ", ".join(f"{column} string" for column in _ANSWER)
+    store.record(questions.repartition(tasks, "player_id").mapInArrow(answer, schema), run)
+    remove_journal()
+
+
+def _answer(
+    writer: PromptWriter, journal_uri: str, run: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A task that is tried again goes on from what its earlier attempts saved."""
+    journal = Journal(f"{journal_uri}/task-{TaskContext.get().partitionId()}")
+    saved = {record["player_id"]: record for record in journal.records()}
+
+    def attempt(career: dict[str, str]) -> dict:
         try:
-            return career["player_id"], writer(career.pop("prompt"), career).strip(), None
+            text = writer(career.pop("prompt"), career).strip()
         except Exception as error:
-            return career["player_id"], None, repr(error)
+            return {"player_id": career["player_id"], "error": repr(error)}
+        journal.save(record := {"player_id": career["player_id"], "description": text, "run": run})
+        return record
 
     for batch in batches:
-        yield pd.DataFrame(map(attempt, batch.to_dict("records")), columns=["player_id", "description", "error"])
+        answers = [saved.get(career["player_id"]) or attempt(career) for career in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(answers, pa.schema(dict.fromkeys(_ANSWER, pa.string())))

@@ -7,14 +7,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from careerrank.config import Calendar
-from careerrank.models.conform import LEGACY_LOADS, LOADS, MODERN_TOTALS, Load, expected_rows
+from careerrank.functions.seasons import in_seasons
+from careerrank.models.conform import (
+    LEGACY_LOADS,
+    LEGACY_TOTALS,
+    LOADS,
+    MODERN_TOTALS,
+    Load,
+    expected_rows,
+    rollup_stints,
+)
 from careerrank.session import concurrently
 from careerrank.sources import schemas
 from careerrank.sources.csv_files import parse_lines
 from careerrank.sources.in_memory import small_frame
 from careerrank.sources.inputs import Inputs
 from careerrank.sources.landing import Landing
-from careerrank.sources.scratch import materialize
+from careerrank.sources.scratch import briefly_materialized, materialize
 from careerrank.sources.warehouse import Warehouse, partitions_of
 
 log = logging.getLogger(__name__)
@@ -27,7 +36,25 @@ def land_feeds(inputs: Inputs, landing: Landing, loads: Sequence[Load] = LOADS)
 
 def reload_table(feeds: Inputs | Landing, warehouse: Warehouse, load: Load, calendar: Calendar) -> DataFrame:
     """Replace one raw table from its feed and return it as stored."""
-    return warehouse.replace(load.table, load.rows(feeds.read(load.feed), calendar))
+    contents = load.contents(feeds.read(load.feed), calendar)
+    concurrently(warehouse.spark, *(partial(warehouse.replace, *content) for content in contents.items()))
+    return warehouse.read(load.table)
+
+
+def reload_season(inputs: Inputs, warehouse: Warehouse, season: str, calendar: Calendar) -> None:
+    """Replace one season in all raw tables. Only the small ones, which have no partitions, are rewritten whole."""
+    its_rows = in_seasons([season])
+
+    def replace(table: schemas.Table, rows: DataFrame) -> None:
+        if table.partition:
+            warehouse.replace_partitions(table, rows, [season])
+        else:
+            with briefly_materialized(warehouse.read_or_empty(table).where(f"NOT {its_rows}").union(rows)) as merged:
+                warehouse.replace(table, merged)
+
+    loads = (load for load in LOADS if season in calendar.seasons(load.feed.era))
+    contents = (load.contents(inputs.read(load.feed).where(its_rows), calendar) for load in loads)
+    concurrently(inputs.spark, *(partial(replace, *content) for tables in contents for content in tables.items()))
 
 
 def ingest_raw_tables(
@@ -73,6 +100,22 @@ def merge_modern_pulls(pulls: DataFrame, warehouse: Warehouse, calendar: Calenda
     warehouse.upsert(MODERN_TOTALS.table, MODERN_TOTALS.rows(pulls, calendar), seasons, version="pulled_at")
 
 
+def merge_legacy_pulls(pulls: DataFrame, warehouse: Warehouse, calendar: Calendar) -> None:
+    """Upsert stints, and roll up again each player season that they belong to. ``pulls`` is read several times.
+
+    The sums come from all current stints, whether a load or an earlier merge brought them.
+    """
+    feed, totals, stints = LEGACY_TOTALS.feed, LEGACY_TOTALS.table, LEGACY_TOTALS.parts
+    if warehouse.exists(totals) and not warehouse.exists(stints):
+        raise FileNotFoundError(f"{totals.name} was stored without its stints; restore the legacy tables first.")
+    pulls = expected_rows(pulls, feed, calendar)
+    seasons = partitions_of(pulls, "season")
+    warehouse.upsert(stints, pulls, seasons, version="pulled_at")
+    current = warehouse.read_or_empty(stints).where(in_seasons(seasons))
+    touched = current.join(pulls.select(*totals.key).distinct(), list(totals.key), "left_semi")
+    warehouse.upsert(totals, rollup_stints(touched), seasons)
+
+
 def with_change(after: DataFrame, before: DataFrame, key: Sequence[str]) -> DataFrame:
     """Mark each row of a table's new version as inserted, updated or unchanged."""
     values = f"struct({', '.join(column for column in after.columns if column not in key)})"

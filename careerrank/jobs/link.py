@@ -10,6 +10,7 @@ from careerrank.plans.build import Build, read_crosswalk
 from careerrank.session import concurrently
 from careerrank.sources.csv_files import write_csv
 from careerrank.sources.schemas import CROSSWALK, DOUBTFUL_LINKS
+from careerrank.sources.scratch import briefly_materialized
 from careerrank.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -18,14 +19,14 @@ log = logging.getLogger(__name__)
 def link_careers(build: Build, warehouse: Warehouse) -> DataFrame:
     """Replace the crosswalk CSV and the CSV of links to check by hand. Returns the crosswalk read back."""
     model = build.settings.linking
-    write_csv(build.reviewed_pairs.orderBy(F.desc("match_probability"), *CROSSWALK.key), CROSSWALK, warehouse.root)
-    links = read_crosswalk(warehouse)
-    doubtful = linkage.doubtful_links(links, model).orderBy(*linkage.worst_link_first())
-    bands, _ = concurrently(
-        build.spark,
-        linkage.confidence_bands(links, model).first,
-        lambda: write_csv(doubtful, DOUBTFUL_LINKS, warehouse.root),
-    )
+    with briefly_materialized(build.reviewed_pairs) as links:
+        doubtful = linkage.doubtful_links(links, model).orderBy(*linkage.worst_link_first())
+        bands, *_ = concurrently(
+            build.spark,
+            linkage.confidence_bands(links.selectExpr("*", "1 AS pairs"), model).first,
+            lambda: write_csv(links.orderBy(F.desc("match_probability"), *CROSSWALK.key), CROSSWALK, warehouse.root),
+            lambda: write_csv(doubtful, DOUBTFUL_LINKS, warehouse.root),
+        )
     log.info("Linked %d pairs: %d with high, %d with medium and %d with low confidence", *bands)
     log.info("The pairs below %.2f are listed in %s", model.doubtful_below, warehouse.path(DOUBTFUL_LINKS))
-    return links
+    return read_crosswalk(warehouse)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from careerrank.config import DEFAULTS, Settings
 from careerrank.jobs import describe, ingest, link, publish, score
-from careerrank.jobs.writers import Writer, template_writer
+from careerrank.jobs.writers import TemplateWriter, Writer
 from careerrank.models.ranking import rank_all
 from careerrank.plans.build import StoredBuild
 from careerrank.session import concurrently
@@ -30,8 +30,7 @@ class Refresh:
     warehouse: Warehouse
     site: Site
     settings: Settings = DEFAULTS
-    writer: Writer = template_writer
-    description_batches: int = describe.BATCHES
+    writer: Writer = TemplateWriter()
     landing: Landing | None = None
 
     def ingest(self) -> None:
@@ -40,16 +39,11 @@ class Refresh:
 
     def link(self) -> None:
         """Replace the crosswalk, from the raw tables."""
-        link.link_careers(self._stored_build(), self.warehouse)
+        link.link_careers(StoredBuild(self.inputs, self.warehouse, self.settings), self.warehouse)
 
     def score(self) -> None:
         """Replace the season fact and the career profiles, from the raw tables and the crosswalk."""
-        build = self._stored_build()
-        concurrently(
-            build.spark,
-            lambda: score.store_season_fact(build, self.warehouse),
-            lambda: score.store_careers(build, self.warehouse),
-        )
+        score.store_scores(self.inputs, self.warehouse, self.settings)
 
     def describe(self) -> None:
         """Extend the description store to all stored careers."""
@@ -57,7 +51,7 @@ class Refresh:
         if files.exists(self.inputs.spark, self.inputs.path(schemas.SAVED_DESCRIPTIONS)):
             store.adopt(self.inputs.read(schemas.SAVED_DESCRIPTIONS))
         profiles = self.warehouse.read(schemas.CAREER_PROFILES)
-        describe.generate_descriptions(profiles, store, self.writer, batches=self.description_batches)
+        describe.generate_descriptions(profiles, store, self.writer)
 
     def publish(self) -> None:
         """Replace the career export and the descriptions in the site folder."""
@@ -82,6 +76,3 @@ class Refresh:
         """All careers with rank and description, from the site folder alone."""
         ranking = rank_all(self.site.read(schemas.CAREER_EXPORT), self.settings.weights).drop("scores_used")
         return ranking.join(self.site.read_descriptions(), "player_id", "left")
-
-    def _stored_build(self) -> StoredBuild:
-        return StoredBuild(self.inputs, self.warehouse, self.settings)

@@ -1,50 +1,20 @@
 """Storing the scores: all seasons at once, or one more season on top of stored ones."""
 
 import logging
-from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from careerrank.config import Settings
 from careerrank.functions.seasons import in_seasons
-from careerrank.models import careers, scoring
-from careerrank.plans.build import Build
+from careerrank.jobs import ingest, link
+from careerrank.plans.build import Build, ScoredBuild, StoredBuild
 from careerrank.session import concurrently
 from careerrank.sources.inputs import Inputs
-from careerrank.sources.schemas import CAREER_PROFILES, OWN_SEASON_SCORES, PRIME_LINKS, SEASON_FACT
-from careerrank.sources.scratch import materialize
+from careerrank.sources.schemas import CAREER_PROFILES, OWN_SEASON_SCORES, SEASON_FACT
 from careerrank.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-VIEWS = (
-    "modern_totals",
-    "legacy_totals",
-    "advanced_stats",
-    "totals",
-    "standings",
-    "crosswalk",
-    "enriched_seasons",
-    "team_totals",
-    "peak_scores",
-    "winning_scores",
-    "era_scores",
-    "identity_map",
-    "prime_seasons",
-    "career_scores",
-    "longevity_scores",
-)
-
-
-def register_views(build: Build, views: Sequence[str] = VIEWS) -> None:
-    """Make the staging and intermediate models of a build readable by name in this session's SQL."""
-
-    def register(model: str) -> None:
-        getattr(build, model).createOrReplaceTempView(model)
-
-    concurrently(build.spark, *(partial(register, model) for model in views))
-
 
 def store_season_fact(build: Build, warehouse: Warehouse) -> DataFrame:
     """Replace the fact table of all player seasons and return it as stored."""
@@ -53,19 +23,19 @@ def store_season_fact(build: Build, warehouse: Warehouse) -> DataFrame:
     return fact
 
 
-def store_careers(build: Build, warehouse: Warehouse) -> DataFrame:
-    """Replace the career profiles, with the season scores and links that ``add_season`` goes on from."""
-    profiles, *_ = concurrently(
-        build.spark,
-        lambda: warehouse.replace(CAREER_PROFILES, build.profiles),
-        lambda: warehouse.replace(OWN_SEASON_SCORES, build.own_season_scores),
-        lambda: warehouse.replace(PRIME_LINKS, careers.links_in_use(build.prime_seasons)),
+def store_scores(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> DataFrame:
+    """Score all seasons once, from the raw tables, and replace the fact table and the returned profiles."""
+    scored = ScoredBuild(inputs, warehouse, settings)
+    concurrently(
+        inputs.spark,
+        lambda: warehouse.replace(OWN_SEASON_SCORES, StoredBuild(inputs, warehouse, settings).own_season_scores),
+        lambda: scored.links,
     )
-    return profiles
+    return _store_history(scored)
 
 
 def add_season(inputs: Inputs, warehouse: Warehouse, season: str, settings: Settings) -> DataFrame:
-    """Score one season, add it to what ``store_careers`` stored, and return the replaced profiles.
+    """Add one season to a scored warehouse, which then equals a full build. Returns the replaced profiles.
 
     Peak and winning scores compare players within a season, so the stored ones are left alone. Era
     and longevity scores compare with all of history and are derived again from the stored seasons.
@@ -74,12 +44,20 @@ def add_season(inputs: Inputs, warehouse: Warehouse, season: str, settings: Sett
     if season not in settings.calendar.seasons():
         raise ValueError(f"{season} is not in the calendar, which ends with {settings.calendar.last_season}.")
     newcomer = Build(inputs.where(in_seasons([season])), settings)
-    warehouse.replace_partitions(OWN_SEASON_SCORES, newcomer.own_season_scores, [season])
+    concurrently(
+        inputs.spark,
+        lambda: ingest.reload_season(inputs, warehouse, season, settings.calendar),
+        lambda: warehouse.replace_partitions(OWN_SEASON_SCORES, newcomer.own_season_scores, [season]),
+    )
     if season <= settings.linking.first_seen_until:
-        warehouse.replace(PRIME_LINKS, careers.links_in_use(Build(inputs, settings).prime_peaks))
+        link.link_careers(StoredBuild(inputs, warehouse, settings), warehouse)
+    return _store_history(ScoredBuild(inputs, warehouse, settings))
+
 
-    seasons, identity = warehouse.read(OWN_SEASON_SCORES), careers.Identity(warehouse.read(PRIME_LINKS))
-    scored = scoring.with_era_score(seasons, scoring.era_scale(seasons, settings.minutes_floor))
-    primes = identity.attach(scored.where(careers.is_prime(settings.prime_threshold)))
-    rollup = materialize(careers.career_rollup(primes, careers.canonical_names(seasons)))
-    return warehouse.replace(CAREER_PROFILES, careers.career_profiles(careers.with_longevity(rollup)))
+def _store_history(build: ScoredBuild) -> DataFrame:
+    profiles, _ = concurrently(
+        build.spark,
+        lambda: build.warehouse.replace(CAREER_PROFILES, build.profiles),
+        lambda: store_season_fact(build, build.warehouse),
+    )
+    return profiles

@@ -1,21 +1,27 @@
-"""Text writers for the description job. They run on the executors, one call per career."""
+"""Text writers for the description job."""
 
 import json
 import urllib.request
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+from careerrank.models.descriptions import DESCRIPTION_TEMPLATE
 from careerrank.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-Writer = Callable[[str, Mapping[str, str]], str]
-"""Takes a prompt and the career (its ``player_id`` and a template ``draft``); returns a text or raises."""
+PromptWriter = Callable[[str, Mapping[str, str]], str]
+"""Takes a prompt and the career (its ``player_id`` and a template ``draft``) on an executor; returns a text or raises."""
 
 
-def template_writer(prompt: str, career: Mapping[str, str]) -> str:
-    """Answer with the template description, for runs without a language model."""
-    return career["draft"]
+@dataclass(frozen=True)
+class TemplateWriter:
+    """Fill in a template, for runs without a language model. That is a column expression and needs no Python."""
+
+    template: str = DESCRIPTION_TEMPLATE
+
+
+Writer = PromptWriter | TemplateWriter
 
 
 @dataclass(frozen=True)

@@ -7,9 +7,6 @@ from careerrank.functions.literals import literal
 from careerrank.operators.joins import aggregate, lookup
 from careerrank.operators.standardize import standardize
 from careerrank.sources.schemas import SEASON_FACT
-from careerrank.sources.scratch import materialize
-
-FEW_PARTNERS = 10_000
 
 
 def canonical_links(crosswalk: DataFrame) -> DataFrame:
@@ -18,32 +15,19 @@ def canonical_links(crosswalk: DataFrame) -> DataFrame:
     return links.distinct()
 
 
-class Identity:
-    """Which careers a player id belongs to. Links are followed one hop; an unlinked id is its own career."""
-
-    def __init__(self, links: DataFrame):
-        self.links = materialize(links)
-        self._partners = aggregate(self.links, ["player_id"], partners="count(*)")
-        self._has_hot_id = not self._partners.where(f"partners > {FEW_PARTNERS}").isEmpty()
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every ``canonical_player_id`` of its ``player_id``.
+def identity_map(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``player_id`` of ``rows`` with every career it belongs to, as ``canonical_player_id``.
 
-        An outer join cannot split the many links of one id among tasks. If there is such an id,
-        the linked rows take an inner join, which can, and ``rows`` is read again for the others.
-        """
-        if self._has_hot_id:
-            unlinked = rows.join(self._partners, "player_id", "left_anti")
-            joined = lookup(self.links, rows, ["player_id"], "inner").unionByName(unlinked, allowMissingColumns=True)
-        else:
-            joined = lookup(rows, self.links, ["player_id"])
-        return joined.selectExpr(*rows.columns, "coalesce(canonical_player_id, player_id) AS canonical_player_id")
+    Links are followed one hop, and an unlinked id is its own career. Both inputs are read twice.
+    """
+    ids = rows.select("player_id").distinct()
+    unlinked = ids.join(links.select("player_id").distinct(), "player_id", "left_anti")
+    return lookup(links, ids, ["player_id"], "left_semi").union(unlinked.select("player_id", "player_id"))
 
 
-def links_in_use(career_rows: DataFrame) -> DataFrame:
-    """The links that put these rows into their careers."""
-    linked = career_rows.where("player_id != canonical_player_id")
-    return linked.selectExpr("player_id", "canonical_player_id").distinct()
+def attach_careers(rows: DataFrame, identity: DataFrame) -> DataFrame:
+    """Each row once for every career of its id. The join is inner, so the many links of one id can be split."""
+    return lookup(rows, identity, ["player_id"], "inner")
 
 
 def is_prime(threshold: float, peak: str = "peak_z") -> str:

@@ -77,8 +77,8 @@ def legacy_standings(pulls: DataFrame) -> DataFrame:
 
 
 def legacy_totals(pulls: DataFrame) -> DataFrame:
-    """One row of per-game figures per legacy player and season."""
-    return rollup_stints(current_rows(pulls, schemas.LEGACY_STINT_FEED))
+    """One row of per-game figures per legacy player and season. One shuffle serves both steps."""
+    return rollup_stints(current_rows(pulls.repartition(*schemas.RAW_LEGACY_TOTALS.key), schemas.LEGACY_STINT_FEED))
 
 
 def rollup_stints(stints: DataFrame) -> DataFrame:
@@ -123,19 +123,28 @@ def advanced_stats(pulls: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Load:
-    """The way from one feed to its raw table."""
+    """The way from one feed to its raw table.
+
+    A raw row that sums several feed rows cannot be corrected without them, so those are kept in ``parts``.
+    """
 
     feed: Feed
     table: Table
     conform: Callable[[DataFrame], DataFrame]
+    parts: Table | None = None
 
     def rows(self, pulls: DataFrame, calendar: Calendar) -> DataFrame:
         return self.conform(expected_rows(pulls, self.feed, calendar))
 
+    def contents(self, pulls: DataFrame, calendar: Calendar) -> dict[Table, DataFrame]:
+        """The rows of every table that this load fills."""
+        parts = {self.parts: current_rows(expected_rows(pulls, self.feed, calendar), self.feed)} if self.parts else {}
+        return parts | {self.table: self.rows(pulls, calendar)}
+
 
 MODERN_TOTALS = Load(schemas.MODERN_PLAYER_FEED, schemas.RAW_MODERN_TOTALS, modern_totals)
 MODERN_STANDINGS = Load(schemas.MODERN_STANDINGS_FEED, schemas.RAW_MODERN_STANDINGS, modern_standings)
-LEGACY_TOTALS = Load(schemas.LEGACY_STINT_FEED, schemas.RAW_LEGACY_TOTALS, legacy_totals)
+LEGACY_TOTALS = Load(schemas.LEGACY_STINT_FEED, schemas.RAW_LEGACY_TOTALS, legacy_totals, schemas.CURRENT_STINTS)
 LEGACY_STANDINGS = Load(schemas.LEGACY_STANDINGS_FEED, schemas.RAW_LEGACY_STANDINGS, legacy_standings)
 ADVANCED_STATS = Load(schemas.ADVANCED_FEED, schemas.RAW_ADVANCED_STATS, advanced_stats)
 LEGACY_LOADS = (LEGACY_TOTALS, LEGACY_STANDINGS)

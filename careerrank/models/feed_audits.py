@@ -100,13 +100,13 @@ def line_deliveries(pulls: DataFrame, feed: Feed) -> DataFrame:
     return versions.selectExpr("*", f"{utc_date('pulled_at')} AS pull_day")
 
 
-def daily_arrivals(deliveries: DataFrame, feed: Feed) -> DataFrame:
-    """Per pull day and season, what any number of results of ``line_deliveries`` add up to."""
+def daily_arrivals(deliveries: DataFrame) -> DataFrame:
+    """Per pull day and season, what the ``line_deliveries`` add up to."""
     return aggregate(
         deliveries,
         ["pull_day", "season"],
         delivered="sum(delivered)",
-        distinct_lines=f"count(DISTINCT struct({', '.join(feed.key)}, pulled_at))",
+        distinct_lines="count(*)",
         first_pull="min(pulled_at)",
         last_pull="max(pulled_at)",
     )

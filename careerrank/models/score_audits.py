@@ -1,14 +1,18 @@
 """Checks on what was built: join coverage, the spread of the scores, and players to inspect by eye."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careerrank.config import SEASON_SCORES
+from careerrank.config import CAREER_SCORES, SEASON_SCORES
 from careerrank.functions.literals import literals
+from careerrank.functions.scores import correlation, sample_deviation
 from careerrank.models.ranking import descending
 from careerrank.operators.joins import aggregate, lookup
 from careerrank.operators.keep import top_overall
 from careerrank.operators.numbering import number_rows
+from careerrank.sources.in_memory import small_frame
 from careerrank.sources.scratch import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
@@ -74,10 +78,43 @@ def best_seasons(fact: DataFrame) -> DataFrame:
     return ranked.selectExpr("player_name", "int(rank) AS rank", *_FACT_KEY, "peak_z")
 
 
-def top_longevity(fact: DataFrame, size: int = 10) -> DataFrame:
-    """The names with the highest longevity, each spelling on its own."""
-    pairs = fact.where("longevity_z IS NOT NULL").selectExpr("player_name", "longevity_z").distinct()
-    return top_overall(pairs, [F.desc("longevity_z"), F.asc_nulls_last("player_name")], size)
+def top_longevity(seasons: DataFrame, longevity: DataFrame, size: int = 10) -> DataFrame:
+    """The names with the highest longevity, each spelling on its own. ``longevity`` has scores by ``player_id``."""
+    pairs = seasons.join(longevity, "player_id").selectExpr("player_name", "longevity_z").distinct()
+    scored = pairs.where("longevity_z IS NOT NULL")
+    return top_overall(scored, [F.desc("longevity_z"), F.asc_nulls_last("player_name")], size)
+
+
+def score_correlations(profiles: DataFrame) -> DataFrame:
+    """Moments and Pearson and Spearman correlation of each two scores, over the careers that have both.
+
+    Ranks are exact, and equal values share the mean of their positions. They come from a range sort,
+    so a value that most careers share does not gather them in one task.
+    """
+    pairs = list(combinations(CAREER_SCORES, 2))
+    values = ", ".join(f"{number}, round({a}, 9), round({b}, 9)" for number, (a, b) in enumerate(pairs))
+    scored = materialize(profiles.selectExpr(f"stack({len(pairs)}, {values}) AS (pair, a, b)").dropna())
+    sides = scored.selectExpr("pair", "stack(2, 'a', a, 'b', b) AS (side, value)")
+    # Positions run on from one side to the next, which shifts a side's ranks but not their correlation.
+    placed = number_rows(sides, sides.columns, "position")
+    ranks = aggregate(placed, sides.columns, rank="(min(position) + max(position)) / 2")
+    for side in ("a", "b"):
+        own = ranks.where(f"side = '{side}'").selectExpr("pair", f"value AS {side}", f"rank AS rank_{side}")
+        scored = lookup(scored, own, ["pair", side])
+    measured = aggregate(
+        scored,
+        ["pair"],
+        careers="count(*)",
+        mean_a="avg(a)",
+        mean_b="avg(b)",
+        sd_a=sample_deviation("a"),
+        sd_b=sample_deviation("b"),
+        pearson=correlation("a", "b"),
+        spearman=correlation("rank_a", "rank_b"),
+    )
+    firsts, seconds = zip(*pairs)
+    named = small_frame(profiles.sparkSession, pair=range(len(pairs)), score_a=firsts, score_b=seconds)
+    return named.join(measured, "pair", "left").fillna({"careers": 0}).drop("pair")
 
 
 def score_quantiles(scored: DataFrame) -> DataFrame:

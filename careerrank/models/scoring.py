@@ -52,10 +52,11 @@ def era_scale(seasons: DataFrame, minutes_floor: int) -> Scale:
 
 
 def team_totals(seasons: DataFrame, standings: DataFrame) -> DataFrame:
-    """The exact sum of win shares and the winning percentage of each team season that has a record."""
-    credited = seasons.where("win_shares IS NOT NULL")
+    """The exact sum of win shares of each team season, and its winning percentage if it ``has_record``."""
+    credited = seasons.where("win_shares IS NOT NULL AND team_key IS NOT NULL")
     sums = aggregate(credited, ["team_key", "season"], team_win_shares="CAST(sum(win_shares) AS decimal(18, 2))")
-    return sums.join(standings.selectExpr("team_key", "season", "win_pct"), ["team_key", "season"])
+    records = standings.selectExpr("team_key", "season", "win_pct", "true AS has_record")
+    return sums.join(records, ["team_key", "season"], "left").fillna({"has_record": False})
 
 
 def with_winning_impact(seasons: DataFrame, teams: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def peak_scores(seasons: DataFrame, scale: Scale, minutes_floor: int) -> DataFra
 
 def winning_scores(seasons: DataFrame, teams: DataFrame, scale: Scale) -> DataFrame:
     """The winning score of every season that has win shares and a team with a record."""
-    shares = with_winning_impact(seasons.where("win_shares IS NOT NULL"), teams).where("team_win_shares IS NOT NULL")
+    shares = with_winning_impact(seasons.where("win_shares IS NOT NULL"), teams).where("has_record")
     return scale.score(shares.selectExpr(*SEASON_IDENTITY, "team_key", "team_win_shares", "winning_impact_raw"))
 
 

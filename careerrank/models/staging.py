@@ -72,11 +72,10 @@ def stage_advanced(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_standings(raw: DataFrame, team: str) -> DataFrame:
-    """Team records of either era, keyed by the column ``team`` as text."""
-    return raw.selectExpr(
-        f"string({team}) AS team_key", "season", "wins", "losses", f"{fixed('win_pct', 5, 3)} AS win_pct"
-    )
+def stage_standings(raw: DataFrame) -> DataFrame:
+    """Team records of either era with a fixed winning percentage, under a ``team_id`` or a ``team_name``."""
+    records = raw.withColumnRenamed("team", "team_name")
+    return records.selectExpr("* EXCEPT (win_pct)", f"{fixed('win_pct', 5, 3)} AS win_pct")
 
 
 def stage_crosswalk(raw: DataFrame) -> DataFrame:
@@ -105,7 +104,10 @@ def unify_totals(modern: DataFrame, legacy: DataFrame) -> DataFrame:
 
 def unify_standings(raw_modern: DataFrame, raw_legacy: DataFrame) -> DataFrame:
     """The staged team records of both eras."""
-    return stage_standings(raw_modern, "team_id").union(stage_standings(raw_legacy, "team"))
+    return stack(
+        stage_standings(raw).selectExpr(f"string({team}) AS team_key", f"* EXCEPT ({team})")
+        for raw, team in ((raw_modern, "team_id"), (raw_legacy, "team_name"))
+    )
 
 
 def _name_and_key(name: str) -> list[str]:

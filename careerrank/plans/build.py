@@ -35,8 +35,8 @@ class Build:
     """The models, straight from the feeds.
 
     Scores nest and each reads its input twice, so one uncut plan would repeat ingestion many times.
-    Five narrow results are therefore stored: ``seasons``, ``team_totals``, ``boundary_records``,
-    ``identity`` and ``career_scores``. They belong to this object; a new build reads its inputs anew.
+    A few narrow results are therefore stored: ``seasons``, ``team_totals``, ``boundary_records``,
+    links and ``career_scores``. They belong to this object; a new build reads its inputs anew.
     """
 
     def __init__(self, inputs: Inputs, settings: Settings = DEFAULTS):
@@ -138,9 +138,13 @@ class Build:
     def candidate_pairs(self) -> DataFrame:
         return linkage.score_pairs(linkage.candidate_pairs(self.boundary_records), self.settings.linking)
 
+    @model
+    def reviews(self) -> DataFrame:
+        return self.inputs.read(schemas.LINK_REVIEWS)
+
     @model
     def reviewed_pairs(self) -> DataFrame:
-        return linkage.apply_reviews(self.candidate_pairs, self.inputs.read(schemas.LINK_REVIEWS))
+        return linkage.apply_reviews(self.candidate_pairs, self.reviews)
 
     @model
     def crosswalk(self) -> DataFrame:
@@ -148,22 +152,29 @@ class Build:
         return self.reviewed_pairs
 
     @model
-    def identity(self) -> careers.Identity:
-        return careers.Identity(careers.canonical_links(self.crosswalk))
+    def links(self) -> DataFrame:
+        """Every linked pair of ids. Only what is defined row by row on the crosswalk needs them all."""
+        return materialize(careers.canonical_links(self.crosswalk))
 
     @model
     def identity_map(self) -> DataFrame:
-        return self.identity.attach(self.totals.selectExpr("player_id").distinct())
+        return careers.identity_map(self.totals, self.links)
+
+    @model
+    def prime_identity(self) -> DataFrame:
+        """The careers of the ids that have a prime season."""
+        return self._identity_of(lambda: self.peak_scores.where(self._is_prime))
 
     @model
     def prime_seasons(self) -> DataFrame:
-        primes = self.by_career(lambda: self.season_scores.where(careers.is_prime(self.settings.prime_threshold)))
+        scores, identity = concurrently(self.spark, lambda: self.season_scores, lambda: self.prime_identity)
+        primes = careers.attach_careers(scores.where(self._is_prime), identity)
         return primes.selectExpr("canonical_player_id", *scoring.SEASON_IDENTITY, *SEASON_SCORES)
 
     @model
     def prime_peaks(self) -> DataFrame:
         """The prime seasons with their peak score alone, for questions that need no other."""
-        return self.by_career(lambda: self.peak_scores.where(careers.is_prime(self.settings.prime_threshold)))
+        return careers.attach_careers(identity=self.prime_identity, rows=self.peak_scores.where(self._is_prime))
 
     @model
     def career_names(self) -> DataFrame:
@@ -177,6 +188,10 @@ class Build:
     def longevity_scores(self) -> DataFrame:
         return careers.with_longevity(self.career_scores)
 
+    @model
+    def longevity_summary(self) -> DataFrame:
+        return self.longevity_scores.select("canonical_player_id", "player_name", "prime_season_count", "longevity_z")
+
     @model
     def profiles(self) -> DataFrame:
         """One row per career with its four scores: all that ranking and describing need."""
@@ -184,28 +199,33 @@ class Build:
 
     @model
     def season_fact(self) -> DataFrame:
-        longevity, identity = concurrently(self.spark, lambda: self.longevity_scores, lambda: self.identity)
-        return careers.season_fact(identity.attach(self.season_scores), longevity)
+        longevity, links = concurrently(self.spark, lambda: self.longevity_scores, lambda: self.links)
+        identity = careers.identity_map(self.seasons, links)
+        return careers.season_fact(careers.attach_careers(self.season_scores, identity), longevity)
+
+    @model
+    def longevity_by_id(self) -> DataFrame:
+        """The distinct longevity scores of each ``player_id``'s careers, without a row for each of its links."""
+        scores = self.longevity_scores.selectExpr("canonical_player_id AS player_id", "longevity_z")
+        return scores.union(linkage.partner_values(scores, "longevity_z", self.boundary_records, self.reviews))
 
     @model
     def weight_mixes(self) -> DataFrame:
         return mixes.parse_weight_mixes(self.inputs.read(schemas.WEIGHT_MIXES), self.settings.weights)
 
     def by_career(self, derive: Callable[[], DataFrame]) -> DataFrame:
-        """The player rows that ``derive`` returns, once for each ``canonical_player_id`` of theirs.
+        """The player rows that ``derive`` returns, once for each ``canonical_player_id`` of theirs."""
+        return careers.attach_careers(identity=self._identity_of(derive), rows=derive())
 
-        Usually all links are made while the rows are being derived. If crowded names would make
-        that quadratic, only the ids in the rows are paired: few nameless players have a prime.
-        """
-        rows, identity = concurrently(self.spark, derive, self._identity_unless_crowded)
-        if identity is None:
-            records = materialize(linkage.with_old_ids(self.boundary_records, rows))
-            pairs = linkage.exclude_pairs(linkage.candidate_pairs(records), self.inputs.read(schemas.LINK_REVIEWS))
-            identity = careers.Identity(careers.canonical_links(pairs))
-        return identity.attach(rows)
+    @property
+    def _is_prime(self) -> str:
+        return careers.is_prime(self.settings.prime_threshold)
 
-    def _identity_unless_crowded(self) -> careers.Identity | None:
-        return None if linkage.names_are_crowded(self.boundary_records) else self.identity
+    def _identity_of(self, derive: Callable[[], DataFrame]) -> DataFrame:
+        """The identity map of some rows' ids. No other id is paired."""
+        rows, records = concurrently(self.spark, derive, lambda: self.boundary_records)
+        links = materialize(careers.canonical_links(linkage.links_of(rows, records, self.reviews)))
+        return careers.identity_map(rows, links)
 
 
 class StoredBuild(Build):
@@ -222,9 +242,25 @@ class StoredBuild(Build):
     def crosswalk(self) -> DataFrame:
         return read_crosswalk(self.warehouse)
 
-    def _identity_unless_crowded(self) -> careers.Identity:
-        """The published crosswalk decides, whatever its size."""
-        return self.identity
+    def _identity_of(self, derive: Callable[[], DataFrame]) -> DataFrame:
+        """Nothing is paired here. The published crosswalk decides, and may have been edited by hand."""
+        return careers.identity_map(*concurrently(self.spark, derive, lambda: self.links))
+
+
+class ScoredBuild(StoredBuild):
+    """The models that compare seasons with all of history, from the stored peak and winning scores."""
+
+    @model
+    def seasons(self) -> DataFrame:
+        return self.warehouse.read(schemas.OWN_SEASON_SCORES)
+
+    @model
+    def own_season_scores(self) -> DataFrame:
+        return self.seasons
+
+    @model
+    def peak_scores(self) -> DataFrame:
+        return self.seasons.where(scoring.has_peak(self.settings.minutes_floor)).select(*schemas.PEAK_SCORES.columns)
 
 
 def read_crosswalk(warehouse: Warehouse) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careerrank.config import DEFAULTS
 from careerrank.functions.seasons import before_season
-from careerrank.models import careers, conform, feed_audits, score_audits
+from careerrank.models import careers, conform, enrichment, feed_audits, score_audits
 from careerrank.operators.joins import stack
 from careerrank.plans.build import Build
 from careerrank.sources import schemas
@@ -60,7 +60,7 @@ def row_counts(spark: SparkSession, folder: str) -> DataFrame:
         {
             "season_fact": build.season_fact,
             "player_seasons": build.seasons,
-            "links": build.identity.links,
+            "links": build.links,
             "prime_seasons": build.prime_seasons,
             "careers": build.career_scores,
         }
@@ -89,7 +89,19 @@ def watched_best_seasons(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_longevity(spark: SparkSession, folder: str) -> DataFrame:
     """The ten names with the longest sustained primes."""
-    return score_audits.top_longevity(Build.from_folder(spark, folder).season_fact)
+    build = Build.from_folder(spark, folder)
+    return score_audits.top_longevity(longevity=build.longevity_by_id, seasons=build.seasons)
+
+
+def provider_disagreements(spark: SparkSession, folder: str) -> DataFrame:
+    """The seasons whose advanced line has other games or minutes, and so may be someone else's or a partial one."""
+    build = Build.from_folder(spark, folder)
+    return enrichment.provider_disagreements(build.totals, build.advanced_stats, build.settings.calendar)
+
+
+def score_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each two career scores are from being independent and on one scale, as the blend assumes."""
+    return score_audits.score_correlations(Build.from_folder(spark, folder).profiles)
 
 
 def _current_lines(spark: SparkSession, folder: str) -> DataFrame:

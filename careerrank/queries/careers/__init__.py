@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careerrank.config import DEFAULTS
 from careerrank.functions.seasons import before_season
-from careerrank.jobs import ingest, link, publish, score
+from careerrank.jobs import catalog, ingest, link, publish, score
 from careerrank.learning import archetypes
 from careerrank.models import careers, history, scoring
 from careerrank.plans.build import Build, StoredBuild
 from careerrank.session import concurrently
 from careerrank.sources.inputs import Inputs
+from careerrank.sources.scratch import materialize
 from careerrank.sources.site import Site
 from careerrank.sources.warehouse import Warehouse
 
@@ -26,8 +27,7 @@ def career_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def longevity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How many prime seasons each career sustained, against all careers that had one."""
-    scores = Build.from_folder(spark, folder).longevity_scores
-    return scores.selectExpr("canonical_player_id", "player_name", "prime_season_count", "longevity_z")
+    return Build.from_folder(spark, folder).longevity_summary
 
 
 def build_season_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,11 +35,17 @@ def build_season_fact(spark: SparkSession, folder: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
     ingest.ingest_raw_tables(inputs, warehouse, DEFAULTS.calendar)
     build = StoredBuild(inputs, warehouse)
-    concurrently(spark, lambda: link.link_careers(build, warehouse), lambda: build.season_scores)
-    fact, _ = concurrently(
-        spark, lambda: score.store_season_fact(build, warehouse), lambda: score.register_views(build)
-    )
-    return fact
+    concurrently(spark, lambda: (link.link_careers(build, warehouse), build.links), lambda: build.season_scores)
+    views = [name for name in catalog.MODELS if name != catalog.FACT_TABLE]
+    concurrently(spark, lambda: score.store_season_fact(build, warehouse), lambda: catalog.publish_models(build, views))
+    catalog.publish_models(build, [catalog.FACT_TABLE])
+    return spark.table(catalog.FACT_TABLE)
+
+
+def publish_model_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all sixteen models by name, and list their columns with counts of rows and NULLs."""
+    build_season_fact(spark, folder)
+    return catalog.describe_models(spark)
 
 
 def export_season_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,9 +62,14 @@ def export_career_scores(spark: SparkSession, folder: str) -> DataFrame:
 def add_new_season(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly refresh: store all seasons but the last, add that one and show what it did to each career."""
     inputs, warehouse, season = Inputs(spark, folder), Warehouse.temporary(spark), DEFAULTS.calendar.last_season
-    last_year = Build(inputs.where(before_season(season)))
-    score.store_careers(last_year, warehouse)
-    return careers.profile_changes(score.add_season(inputs, warehouse, season, DEFAULTS), last_year.profiles)
+    last_year = inputs.where(before_season(season))
+    concurrently(
+        spark,
+        lambda: ingest.ingest_raw_tables(last_year, warehouse, DEFAULTS.calendar),
+        lambda: link.link_careers(Build(last_year), warehouse),
+    )
+    previous = materialize(score.store_scores(last_year, warehouse, DEFAULTS))
+    return careers.profile_changes(score.add_season(inputs, warehouse, season, DEFAULTS), previous)
 
 
 def longevity_history(spark: SparkSession, folder: str) -> DataFrame:

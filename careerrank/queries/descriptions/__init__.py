@@ -7,7 +7,7 @@ from careerrank.models import description_checks, descriptions
 from careerrank.plans.build import Build
 from careerrank.session import concurrently
 from careerrank.sources.inputs import Inputs
-from careerrank.sources.schemas import ADVANCED_FEED, SAVED_DESCRIPTIONS
+from careerrank.sources.schemas import ADVANCED_FEED, DESCRIPTION_DRAFTS, SAVED_DESCRIPTIONS
 from careerrank.sources.site import Site
 
 
@@ -50,3 +50,10 @@ def description_fact_check(spark: SparkSession, folder: str) -> DataFrame:
     build = Build.from_folder(spark, folder)
     texts, teams = build.inputs.read(SAVED_DESCRIPTIONS), build.inputs.read(ADVANCED_FEED)
     return description_checks.fact_check(texts, build.profiles, teams)
+
+
+def draft_fact_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Which unpublished drafts quote stale or made-up figures or bring in outside facts."""
+    build = Build.from_folder(spark, folder)
+    drafts, teams = build.inputs.read(DESCRIPTION_DRAFTS), build.inputs.read(ADVANCED_FEED)
+    return description_checks.fact_check(drafts, build.profiles, teams, key="draft_id")

@@ -5,7 +5,7 @@ WITH shares AS (
     FROM enrich_seasons AS e
     JOIN unify_totals USING (player_id, season)
     JOIN team_totals USING (team_key, season)
-    WHERE win_shares IS NOT NULL
+    WHERE win_shares IS NOT NULL AND has_record
 )
 SELECT
     *,

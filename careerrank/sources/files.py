@@ -3,8 +3,13 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+from careerrank.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -22,6 +27,11 @@ def uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def open_folder(address: str) -> tuple[FileSystem, str]:
+    """For use in a task: the Arrow file system of a ``uri``, and the path in it. Arrow knows ``s3a`` as ``s3``."""
+    return FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     file_system, location = _resolve(spark, path)

@@ -91,6 +91,7 @@ LINK_REVIEWS = Table(
     "remark string, reviewed_at timestamp",
 )
 SAVED_DESCRIPTIONS = Table("saved_descriptions", "player_id string, description string")
+DESCRIPTION_DRAFTS = Table("description_drafts", "draft_id bigint, player_id string, description string")
 WEIGHT_MIXES = Table("weight_mixes", "mix_id bigint, query_string string")
 SITE_REQUESTS = Table(
     "site_requests",
@@ -134,7 +135,9 @@ RAW_ADVANCED_STATS = Table(
     "raw_player_advanced_stats",
     f"slug string, name string, season string, team string, positions string, {_ADVANCED_MEASURES}",
     key=("name", "season"),
+    partition="season",
 )
+CURRENT_STINTS = Table("current_legacy_stints", LEGACY_STINT_FEED.schema, LEGACY_STINT_FEED.key, partition="season")
 
 FALLBACK_RECORD = Table(
     "fallback_record", f"player_id bigint, player_name string, season string, team_id string, {_MODERN_MEASURES}"
@@ -149,7 +152,6 @@ CROSSWALK = Table(
     key=("old_player_id", "modern_player_id", "name_old", "name_modern"),
 )
 DOUBTFUL_LINKS = Table("doubtful_links", CROSSWALK.schema)
-PRIME_LINKS = Table("prime_links", "player_id string, canonical_player_id string")
 
 _FOUR_SCORES = "peak_z double, winning_z double, era_score double, longevity_z double"
 SEASON_FACT = Table(
@@ -158,7 +160,7 @@ SEASON_FACT = Table(
 OWN_SEASON_SCORES = Table(
     "own_season_scores",
     "player_id string, player_name string, season string, games_played int, min_per_game decimal(5,1), "
-    "bpm decimal(6,2), ts_pct decimal(5,3), peak_z double, winning_z double",
+    "ws_per_48 decimal(6,3), bpm decimal(6,2), ts_pct decimal(5,3), peak_z double, winning_z double",
     partition="season",
 )
 SEASON_EXPORT = Table("season_scores", f"player_id string, player_name string, season string, {_FOUR_SCORES}")
@@ -179,6 +181,14 @@ PEAK_SCORES = Table(
     "player_id string, player_name string, season string, ws_per_48 decimal(6,3), peak_z double",
     partition="season",
 )
+STREAMED_LINES = Table("streamed_advanced_lines", ADVANCED_FEED.schema, ADVANCED_FEED.key, partition="season")
+LINE_DELIVERIES = Table(
+    "advanced_line_deliveries",
+    "slug string, season string, team string, is_combined_totals boolean, pulled_at timestamp, delivered bigint, "
+    "last_batch bigint, pull_day date",
+    key=(*ADVANCED_FEED.key, "pulled_at"),
+    partition="pull_day",
+)
 FEED_ARRIVALS = Table(
     "feed_arrivals",
     "pull_day date, season string, delivered bigint, distinct_lines bigint, first_pull timestamp, "

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from careerrank.functions.numbers import finite
+from careerrank.operators.joins import aggregate
 from careerrank.sources import files, scratch
 from careerrank.sources.in_memory import no_rows
 from careerrank.sources.schemas import SAVED_DESCRIPTIONS, Table
@@ -18,12 +19,20 @@ def load_scores_json(spark: SparkSession, path: str, table: Table, whole_files:
 def load_descriptions_json(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
     """Read JSON objects from player id to text: one per line or, with ``whole_files``, per file.
 
-    Descriptions are optional, so a missing path gives no rows.
+    Descriptions are optional, so a missing path gives no rows. Anything else than such objects fails.
+    Of an id that occurs twice in a whole file, the last text counts.
     """
     if not files.exists(spark, path):
         return no_rows(spark, SAVED_DESCRIPTIONS)
-    entries = "from_json(value, 'map<string, string>', map('mode', 'FAILFAST'))"
-    return spark.read.text(path, wholetext=whole_files).selectExpr(f"explode({entries}) AS (player_id, description)")
+    objects = spark.read.text(path, wholetext=whole_files)
+    parsed = "from_json(value, 'map<string, string>', map('mode', 'FAILFAST'))"
+    entries = f"coalesce({parsed}, raise_error('MALFORMED descriptions: no JSON object'))"
+    texts = objects.selectExpr(f"posexplode({entries}) AS (place, player_id, description)")
+    if not whole_files:
+        return texts.drop("place")
+    if objects.isEmpty():
+        raise ValueError(f"MALFORMED descriptions: {path} is empty")
+    return aggregate(texts, ["player_id"], description="max_by(description, place)").dropna()
 
 
 @dataclass(frozen=True)

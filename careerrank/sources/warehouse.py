@@ -59,6 +59,7 @@ class Warehouse:
         """Make ``rows`` the content of the listed partitions, emptying those that get no row."""
         if odd := [value for value in partitions if not re.fullmatch(r"[\w-]+", value)]:
             raise ValueError(f"Not usable as names of partition folders: {odd}")
+        self.complete_upsert(table)
         with scratch.briefly_materialized(self._clustered(table, rows)) as computed:
             self._write(table, computed, "dynamic")
             filled = partitions_of(computed, table.partition)
@@ -67,15 +68,14 @@ class Warehouse:
             if files.exists(self.spark, folder):
                 no_rows(self.spark, table).drop(table.partition).write.mode("overwrite").parquet(folder)
 
-    def upsert(self, table: Table, changes: DataFrame, partitions: Sequence[str], version: str | None = None) -> None:
+    def upsert(self, table: Table, changes: DataFrame, partitions: Sequence, version: str | None = None) -> None:
         """Merge ``changes`` by key. ``partitions`` must list all that they fall into; no other is rewritten.
 
         With ``version`` the row with the highest value in that column wins; otherwise the change
         does. The merged partitions are saved aside before the table is touched, and the next
         upsert first completes one that stopped halfway, so a stop never loses stored rows.
         """
-        if self._has_pending(table):
-            self._apply_pending(table)
+        self.complete_upsert(table)
         if not partitions:
             return
         stored = self.read_or_empty(table).where(F.col(table.partition).isin(*partitions))
@@ -85,6 +85,11 @@ class Warehouse:
         files.touch(self.spark, f"{self._pending_path(table)}/_READY")
         self._apply_pending(table)
 
+    def complete_upsert(self, table: Table) -> None:
+        """Finish an upsert that stopped halfway, if there is one."""
+        if self._has_pending(table):
+            self._apply_pending(table)
+
     @staticmethod
     def _clustered(table: Table, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and splits a large one among many tasks."""

@@ -1,12 +1,18 @@
-"""Tables that follow the provider feeds. Each batch rewrites only the partitions that it touches."""
+"""Tables that follow the provider feeds.
+
+What a stream remembers is a table with one row per key, partitioned by season or day. A batch reads
+and rewrites only the partitions that it touches, so its cost does not grow with the batches before it.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from careerrank.config import Calendar, Settings
 from careerrank.functions.seasons import in_seasons
-from careerrank.jobs.ingest import merge_modern_pulls
+from careerrank.jobs.ingest import merge_legacy_pulls, merge_modern_pulls
 from careerrank.models import conform, enrichment, feed_audits, scoring, staging
+from careerrank.operators.joins import aggregate
 from careerrank.sources import schemas
 from careerrank.sources.scratch import briefly_materialized, materialize
 from careerrank.sources.warehouse import Warehouse, partitions_of
@@ -20,22 +26,9 @@ def maintain_modern_totals(pulls: DataFrame, warehouse: Warehouse, calendar: Cal
 
 
 def maintain_legacy_totals(stints: DataFrame, warehouse: Warehouse, calendar: Calendar) -> DataStreamWriter:
-    """Keep the legacy rollups current.
-
-    A corrected stint replaces its share of a sum, so each touched player season is rolled up again
-    from all the stints that the stream has brought for it.
-    """
-    table = schemas.RAW_LEGACY_TOTALS
-    state = StreamState(warehouse, table)
-
-    def roll_up(batch: DataFrame, batch_id: int) -> None:
-        arrived, history = state.remember(batch, batch_id, sort_by="season")
-        seasons = partitions_of(arrived, "season")
-        touched = arrived.selectExpr(*table.key).distinct()
-        their_stints = history.where(in_seasons(seasons)).join(touched, list(table.key), "left_semi")
-        warehouse.upsert(table, conform.legacy_totals(their_stints), seasons)
-
-    return state.for_each_batch(conform.expected_rows(stints, schemas.LEGACY_STINT_FEED, calendar), roll_up)
+    """Keep the legacy rollups current, going on from whatever a load has put into the warehouse."""
+    state = StreamState(warehouse, schemas.RAW_LEGACY_TOTALS)
+    return state.for_each_batch(stints, lambda batch, _: merge_legacy_pulls(batch, warehouse, calendar))
 
 
 def maintain_peak_scores(
@@ -49,10 +42,11 @@ def maintain_peak_scores(
     players = materialize(players.sortWithinPartitions("season"))
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
-        arrived, history = state.remember(batch, batch_id, sort_by="season")
-        if seasons := partitions_of(arrived, "season"):
+        if seasons := partitions_of(batch, "season"):
             touched = in_seasons(seasons)
-            advanced = staging.stage_advanced(conform.advanced_stats(history.where(touched)))
+            warehouse.upsert(schemas.STREAMED_LINES, batch, seasons, version="pulled_at")
+            current = warehouse.read(schemas.STREAMED_LINES).where(touched)
+            advanced = staging.stage_advanced(conform.advanced_stats(current))
             rates = enrichment.attach_advanced(players.where(touched), advanced, settings.calendar, ["ws_per_48"])
             with briefly_materialized(rates.drop("player_name_key")) as rates:
                 scores = scoring.peak_scores(rates, scoring.peak_scale(rates, floor), floor)
@@ -63,14 +57,20 @@ def maintain_peak_scores(
 
 def count_arrivals(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep exact counts of advanced lines per pull day and season, recounting the days that a batch touches."""
-    state = StreamState(warehouse, schemas.FEED_ARRIVALS)
+    state, table = StreamState(warehouse, schemas.FEED_ARRIVALS), schemas.LINE_DELIVERIES
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        deliveries = feed_audits.line_deliveries(batch, schemas.ADVANCED_FEED)
-        arrived, history = state.remember(deliveries, batch_id, sort_by="pull_day")
-        if days := partitions_of(arrived, "pull_day"):
-            counts = feed_audits.daily_arrivals(history.where(history.pull_day.isin(days)), schemas.ADVANCED_FEED)
-            by_month = counts.selectExpr("*", "left(string(pull_day), 7) AS pull_month")
-            warehouse.upsert(schemas.FEED_ARRIVALS, by_month, sorted({day.isoformat()[:7] for day in days}))
+        arrived = feed_audits.line_deliveries(batch, schemas.ADVANCED_FEED)
+        days = partitions_of(arrived, "pull_day")
+        touched = F.col("pull_day").isin(days)
+        warehouse.complete_upsert(table)
+        both = warehouse.read_or_empty(table).where(touched).unionByName(arrived, allowMissingColumns=True)
+        # A line that already bears this batch's number was counted before a stop.
+        delivered = f"coalesce(max(delivered) FILTER (WHERE last_batch = {batch_id:d}), sum(delivered))"
+        merged = aggregate(both, [*table.key, "pull_day"], delivered=delivered, last_batch=f"{batch_id:d}L")
+        warehouse.upsert(table, merged, days)
+        counts = feed_audits.daily_arrivals(warehouse.read_or_empty(table).where(touched))
+        by_month = counts.selectExpr("*", "left(string(pull_day), 7) AS pull_month")
+        warehouse.upsert(schemas.FEED_ARRIVALS, by_month, sorted({day.isoformat()[:7] for day in days}))
 
     return state.for_each_batch(lines, recount)

@@ -42,10 +42,7 @@ def catch_up(job: DataStreamWriter) -> None:
 
 @dataclass(frozen=True)
 class StreamState:
-    """What the stream that maintains ``table`` must remember: its checkpoint and the batches it has seen.
-
-    Both are numbered by batch and share one folder, because one is meaningless without the other.
-    """
+    """The checkpoint of the stream that maintains ``table``."""
 
     warehouse: Warehouse
     table: Table
@@ -60,14 +57,3 @@ class StreamState:
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
         """``handle`` sees a batch again after a stop, so it has to be idempotent."""
         return self.writer(stream).foreachBatch(handle)
-
-    def remember(self, rows: DataFrame, batch_id: int, sort_by: str) -> tuple[DataFrame, DataFrame]:
-        """Store a batch, replacing an earlier attempt at it. Returns that batch and all batches so far.
-
-        Files are sorted, so a later filter on ``sort_by`` skips the row groups that it does not need.
-        """
-        history = f"{self.folder}/history"
-        latest = f"{history}/batch-{batch_id}"
-        rows.sortWithinPartitions(sort_by).write.mode("overwrite").parquet(latest)
-        reader = self.warehouse.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
-        return reader.parquet(latest), reader.parquet(history)
