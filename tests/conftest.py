@@ -1,11 +1,12 @@
 """One Spark session and the input folders that the tests share."""
 
+import logging
 import os
 from collections.abc import Iterator
 from functools import cache
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from careerrank.config import DEFAULTS
 from careerrank.plans.build import Build
@@ -15,7 +16,7 @@ from careerrank.sources.schemas import FEEDS
 from careerrank.sources.site import Site
 from careerrank.sources.warehouse import Warehouse
 from tests import leagues
-from tests.support import SqlTables
+from tests.support import SqlTables, executed_plan
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +41,8 @@ def one_build_per_folder() -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.01.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -99,3 +102,27 @@ def configure(spark) -> Iterator:
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of everything that is stored during a test, intermediate results included."""
+    plans = []
+
+    def recording(write):
+        def record_and_write(writer: DataFrameWriter, *args, **options) -> None:
+            plans.append(executed_plan(writer._df))
+            write(writer, *args, **options)
+
+        return record_and_write
+
+    for kind in ("parquet", "json", "csv", "text"):
+        monkeypatch.setattr(DataFrameWriter, kind, recording(getattr(DataFrameWriter, kind)))
+    return plans
+
+
+@pytest.fixture
+def reports(caplog) -> pytest.LogCaptureFixture:
+    """What the library reports during a test."""
+    caplog.set_level(logging.INFO, "careerrank")
+    return caplog

@@ -1,16 +1,18 @@
-"""Writing and checking descriptions. All texts, and the model's answer, are made up for the tests."""
+"""Writing descriptions. All texts, and the model's answer, are made up for the tests."""
 
 import io
 import json
 import urllib.request
+from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
+from careerrank import cli
 from careerrank.jobs.describe import DescriptionStore, RunReport, generate_descriptions
-from careerrank.jobs.writers import ChatWriter, template_writer
-from careerrank.models.description_checks import fact_check
+from careerrank.jobs.writers import ChatWriter, TemplateWriter
 from careerrank.models.descriptions import build_prompts, template_descriptions
-from careerrank.plans.build import Build
+from careerrank.sources.journal import Journal
 from careerrank.sources.schemas import CAREER_PROFILES, SAVED_DESCRIPTIONS
 from tests.support import assert_same_rows, frame
 
@@ -37,7 +39,7 @@ def test_failures_stay_pending_and_finished_careers_are_not_asked_again(spark, w
     for text in ("", "ignored"):
         store.adopt(frame(spark, SAVED_DESCRIPTIONS.schema, [("0", text), ("orphan", f" {text}")]))
     reports = [generate_descriptions(profiles, store, writer, "On {player_name}") for writer in (flaky, steady, steady)]
-    assert reports == [RunReport(1, 3, 2), RunReport(2, 2, 0), RunReport(3, 0, 0)]
+    assert reports == [RunReport(1, 2, 3, 2), RunReport(2, 5, 2, 0), RunReport(3, 7, 0, 0)]
     assert calls.value == 7
     assert_same_rows(store.failures().where("error LIKE '%no answer%'").select("player_id", "run"), [("1", 1)])
     first_run = [(str(n), f"On Name {{{n}}}", 1) for n in (3, 4, 5)]
@@ -45,20 +47,58 @@ def test_failures_stay_pending_and_finished_careers_are_not_asked_again(spark, w
     assert_same_rows(store.texts(), [("0", "", 0), ("orphan", " ", 0), *first_run, *second_run])
 
 
-def test_a_stop_keeps_the_saved_batches(spark, warehouse, monkeypatch):
-    store, profiles, record = DescriptionStore(warehouse), careers(spark, 30), DescriptionStore.record
+def test_a_crash_costs_only_the_calls_in_progress(spark, warehouse, tmp_path):
+    store, profiles, calls = DescriptionStore(warehouse), careers(spark, 200), tmp_path / "calls"
 
-    def record_and_stop(self, answers, run):
-        record(self, answers, run)
-        raise InterruptedError
+    def crashing(prompt, career):
+        if len(calls.read_text()) >= 120:
+            raise SystemExit
+        with calls.open("a") as count:
+            count.write("+")
+        return career["draft"]
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(DescriptionStore, "record", record_and_stop)
-        generate_descriptions(profiles, store, template_writer)
+    calls.touch()
+    with pytest.raises(PythonException):
+        generate_descriptions(profiles, store, crashing)
     saved = store.texts().count()
-    assert 0 < saved < 30
-    assert generate_descriptions(profiles, store, template_writer) == RunReport(2, 30 - saved, 0)
+    assert 120 - spark.sparkContext.defaultParallelism <= saved < 200
+    with next(Path(store.journals).rglob("*.json")).open("a") as journal:
+        journal.write('{"player_id": "cut short", "descri')
+    assert generate_descriptions(profiles, store, lambda _, career: career["draft"]) == RunReport(2, saved, 200 - saved, 0)
     assert_same_rows(store.texts().drop("added_in_run"), template_descriptions(profiles))
+    assert len(list(Path(store.journals).iterdir())) == 1
+
+
+def test_a_retried_task_finds_what_it_saved(tmp_path):
+    records = [{"description": "Two\nlines é\u2028"}, {"description": ""}]
+    first_attempt = Journal((tmp_path / "a task").as_uri())
+    for record in records:
+        first_attempt.save(record)
+    (tmp_path / "a task" / "torn.json").write_text('{"descri')
+    assert Journal((tmp_path / "a task").as_uri()).records() == records
+
+
+def test_templates_are_written_without_python(spark, warehouse, written_plans):
+    store, profiles = DescriptionStore(warehouse), careers(spark, 3)
+    assert generate_descriptions(profiles, store, TemplateWriter()) == RunReport(1, 0, 3, 0)
+    assert written_plans and not any("Python" in plan or "MapIn" in plan for plan in written_plans)
+    assert_same_rows(store.texts().drop("added_in_run"), template_descriptions(profiles))
+
+
+def test_a_single_file_is_adopted_exactly_and_once(spark, warehouse, tmp_path):
+    path, texts = tmp_path / "texts.json", {"0": ' Two\r\n"lines" é🏀 ', "orphan": ""}
+    for content in (None, texts, texts | {"0": "changed"}):
+        if content:
+            path.write_text(json.dumps(content, indent=2))
+        cli.main(["adopt-descriptions", "--warehouse", warehouse.root, str(path)])
+    assert_same_rows(DescriptionStore(warehouse).texts(), [(*text, 0) for text in texts.items()])
+
+
+@pytest.mark.parametrize("content", ["", " ", '{"1": "cut sho', '["1"]'])
+def test_a_malformed_file_is_refused(warehouse, tmp_path, content):
+    (tmp_path / "texts.json").write_text(content)
+    with pytest.raises(Exception, match="MALFORMED"):
+        DescriptionStore(warehouse).adopt_file(str(tmp_path / "texts.json"))
 
 
 def test_chat_writer_sends_the_prompt_and_reads_the_answer(monkeypatch):
@@ -78,30 +118,3 @@ def test_templates_name_only_known_fields(spark):
     assert prompt == "{Name {0}}'s era: not enough data"
     with pytest.raises(ValueError, match="salary"):
         build_prompts(careers(spark, 1), "{salary}")
-
-
-def test_fact_check_names_false_claims_and_outside_facts(spark):
-    findings = {
-        "A short, bright peak. Per-minute output outruns staying power.": ([], []),
-        "Elite peak dominance (z=3.20) from 1990-91 to 1991-92.": ([], []),
-        "A long and level prime of 9 elite seasons.": (["9 elite seasons", "long and level prime"], []),
-        "Strong winning impact (z=1.70).": (["winning impact (z=1.70)", "strong winning impact"], []),
-        "Filler. " * 5000 + "Two separate high points.": (["two separate high points"], []),
-        "Peak dominance trails the share of team success.": (["peak dominance trails the share of team success"], []),
-        "Longevity keeps pace with peak dominance.": (["longevity keeps pace with peak dominance"], []),
-        "Shooting efficiency exceeds longevity.": (["shooting efficiency exceeds longevity"], []),
-        "Drafted by the Red Foxes.": ([], ["drafted", "RED FOXES"]),
-    }
-    texts = [*((str(n), text) for n, text in enumerate([*findings, ""])), ("orphan", "Drafted.")]
-    teams = frame(spark, "team string", [("RED FOXES",), (None,)])
-    checked = fact_check(frame(spark, SAVED_DESCRIPTIONS.schema, texts), careers(spark, 12), teams)
-    expected = [(str(n), *found, any(found)) for n, found in enumerate(findings.values())] + [("9", [], [], True)]
-    assert_same_rows(checked.drop("player_name"), expected)
-
-
-def test_template_texts_hold_until_the_scores_move(spark, messy_folder):
-    profiles = Build.from_folder(spark, messy_folder).profiles
-    texts, teams = template_descriptions(profiles), frame(spark, "team string", [])
-    moved = profiles.withColumn("peak_z", profiles.peak_z + 0.02)
-    assert {row.rewrite for row in fact_check(texts, profiles, teams).collect()} == {False}
-    assert {row.rewrite for row in fact_check(texts, moved, teams).collect()} == {True}

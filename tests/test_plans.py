@@ -6,10 +6,10 @@ import pytest
 
 from careerrank.config import DEFAULTS
 from careerrank.models import conform, linkage, ranking
-from careerrank.models.careers import Identity
+from careerrank.models.careers import attach_careers, identity_map
 from careerrank.operators.joins import aggregate, broadcast_if_small, lookup
 from careerrank.plans.build import Build
-from careerrank.sources import scratch
+from careerrank.sources import files, scratch
 from tests.support import executed_plan, frame
 
 
@@ -41,7 +41,7 @@ def test_the_links_of_a_hot_id_are_split_among_tasks(spark):
         "IF(id < 20000, 'hot', string(id)) AS player_id", "md5(string(id)) AS canonical_player_id"
     )
     seasons = frame(spark, "player_id string, season string", [("hot", "a"), ("hot", "b"), ("unlinked", "a")])
-    attached = Identity(links).attach(seasons)
+    attached = attach_careers(seasons, identity_map(seasons, scratch.materialize(links)))
     rows = attached.collect()
     assert len(set(rows)) == len(rows) == 40_001 and ("unlinked", "a", "unlinked") in rows
     assert "skew=true" in executed_plan(attached)
@@ -62,6 +62,15 @@ def test_linking_reads_only_the_columns_and_seasons_it_needs(spark, configure, m
         assert not re.search("pts|points", scan.partition("ReadSchema")[2])
 
 
+def test_a_season_filter_reaches_every_feed_and_seasons_are_joined_once(spark, configure, messy):
+    configure({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = executed_plan(Build(messy).enriched_seasons.where("season BETWEEN '1995-96' AND '1996-97'"))
+    feed_scans = [line for line in plan.splitlines() if "FileScan" in line and "_feed" in line]
+    assert len(feed_scans) == 3 and all("GreaterThanOrEqual(season,1995-96)" in scan for scan in feed_scans)
+    assert len(re.findall(r"Join.*_match", plan)) == 1
+    assert plan.count("Exchange") <= 9
+
+
 def test_scoring_seasons_shuffles_nothing(spark, configure, messy):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     build = Build(messy)
@@ -84,3 +93,10 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir", None) or scratch.shared_folder(spark)
     stored = scratch.materialize(spark.range(3)).inputFiles()
     assert stored and all(configured.removeprefix("file:") in path for path in stored)
+
+
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes = scratch.LoopState()
+    first = passes.store(spark.range(3))
+    its_files, second = first.inputFiles(), passes.store(first.where("id > 0"))
+    assert second.count() == 2 and not any(files.exists(spark, path) for path in its_files)

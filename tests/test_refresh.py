@@ -6,15 +6,21 @@ import pytest
 
 from careerrank import cli
 from careerrank.config import DEFAULTS
-from careerrank.jobs import score
+from careerrank.jobs import catalog, score
 from careerrank.jobs.refresh import JOBS, Refresh
+from careerrank.models.conform import LOADS
 from careerrank.plans.build import Build
+from careerrank.queries.careers import publish_model_catalog
 from careerrank.queries.rankings import refresh_rank_changes
 from careerrank.sources import schemas
 from tests.support import assert_same_rows, data_files
 
+COUNTED = ("build_season_fact", "career_scores", "saved_descriptions")
 
-def test_a_refresh_survives_a_stop_before_every_job(spark, messy, warehouse, site, sql_tables, monkeypatch, tmp_path):
+
+def test_a_refresh_survives_a_stop_before_every_job(
+    spark, messy, warehouse, site, sql_tables, monkeypatch, tmp_path, reports
+):
     refresh, tables, completed = Refresh(messy, warehouse, site), sql_tables(messy.folder), []
 
     def stopping_once(name: str):
@@ -37,6 +43,17 @@ def test_a_refresh_survives_a_stop_before_every_job(spark, messy, warehouse, sit
     assert completed == list(JOBS)
     tables.assert_matches(refresh.served_ranking(), "FROM full_refresh")
 
+    seasons, ranked, saved = (len(tables.rows(f"FROM {name}")) for name in COUNTED)
+    for report in (
+        "Linked {} pairs: {} with high, {} with medium and {} with low".format(*tables.rows("FROM link_confidence_bands")[0]),
+        f"The pairs below 0.80 are listed in {warehouse.path(schemas.DOUBTFUL_LINKS)}",
+        f"Stored {seasons} player seasons",
+        f"found {saved} texts at its start and leaves {site.read_descriptions().count()}",
+        f"Exported {ranked} careers",
+        f"Published {site.read_descriptions().count()} descriptions",
+    ):
+        assert report in reports.text
+
     stored = ["--inputs", messy.folder, "--warehouse", warehouse.root]
     cli.main(["refresh", *stored, "--site", site.root])
     assert completed == list(JOBS) * 2
@@ -74,20 +91,38 @@ def test_upkeep_runs_from_the_command_line(spark, tiny_folder, warehouse, site,
     assert [warehouse.read(table).count() for table in (schemas.PEAK_SCORES, schemas.FALLBACK_TOTALS)] == [9, 1]
 
 
-def test_models_are_readable_by_name(spark, sql_tables, messy_folder):
-    score.register_views(Build.from_folder(spark, messy_folder))
-    sql_tables(messy_folder).assert_matches(spark.table("winning_scores"), "FROM winning_scores")
-
-
-def test_adding_a_season_leaves_the_others_alone(messy, warehouse, sql_tables):
+def test_models_are_readable_by_name_and_listed(spark, sql_tables, messy_folder):
+    fixed_share = "REPLACE (TRY_CAST(win_pct::VARCHAR AS DECIMAL(5, 3)) AS win_pct)"
+    statements = [
+        *("FROM stage_modern_totals", "FROM stage_legacy_totals", "FROM stage_advanced_stats"),
+        f"SELECT * {fixed_share} FROM ingest_modern_standings",
+        f"SELECT team AS team_name, * EXCLUDE (team) {fixed_share} FROM ingest_legacy_standings",
+        *("FROM stage_crosswalk", "FROM unify_totals", "FROM enrich_seasons", "FROM unify_standings"),
+        *("FROM identity_map", "FROM peak_scores", "FROM winning_scores", "FROM era_scores"),
+        *("FROM career_scores", "FROM longevity_scores", "FROM build_season_fact"),
+    ]
+    listed, tables, expected = publish_model_catalog(spark, messy_folder), sql_tables(messy_folder), []
+    for name, statement in zip(catalog.MODELS, statements, strict=True):
+        tables.assert_matches(spark.sql(f"SELECT * FROM {name}"), statement)
+        kind, rows = "table" if name.startswith("fct_") else "view", tables.rows(statement)
+        columns = zip(tables.query(statement).columns, zip(*rows))
+        expected += [(name, column, kind, len(rows), values.count(None)) for column, values in columns]
+    assert_same_rows(listed, expected)
+
+
+def test_an_added_season_completes_the_warehouse_and_leaves_the_others_alone(messy, warehouse, site, sql_tables):
     """The season is one that links depend on, so they have to be made again."""
     season, folder = "1996-97", warehouse.path(schemas.OWN_SEASON_SCORES)
-    score.store_careers(Build(messy.where(f"season != '{season}'")), warehouse)
-    before = data_files(folder)
+    for job in JOBS[:3]:
+        getattr(Refresh(messy.where(f"season != '{season}'"), warehouse, site), job)()
+    before, tables = data_files(folder), sql_tables(messy.folder)
     for _ in range(2):
-        profiles = score.add_season(messy, warehouse, season, DEFAULTS)
-        sql_tables(messy.folder).assert_matches(profiles, "FROM export_career_scores")
+        tables.assert_matches(score.add_season(messy, warehouse, season, DEFAULTS), "FROM export_career_scores")
     assert {Path(name).parent.name for name, _ in before.items() ^ data_files(folder).items()} == {f"season={season}"}
+    tables.assert_matches(warehouse.read(schemas.SEASON_FACT), "FROM build_season_fact")
+    for load in LOADS:
+        for table, rows in load.contents(messy.read(load.feed), DEFAULTS.calendar).items():
+            assert_same_rows(warehouse.read(table), rows)
 
 
 def test_a_season_outside_the_calendar_is_refused(messy, warehouse):

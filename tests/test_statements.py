@@ -2,6 +2,7 @@
 
 import pytest
 
+from careerrank.plans.build import Build
 from careerrank.queries.catalogue import all_queries
 from careerrank.queries.statements import definitions, statement
 from tests.support import SqlTables, assert_same_rows, executed_plan
@@ -10,12 +11,20 @@ STATED = [name for name in all_queries() if name in definitions()]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(plans: list[str]) -> None:
+    assert plans and not [operator for operator in UNSCALABLE_OPERATORS for plan in plans if operator in plan]
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_statement_says(spark, sql_tables, messy_folder, name):
+def test_query_returns_what_its_statement_says(spark, sql_tables, messy_folder, written_plans, name):
     result = all_queries()[name](spark, messy_folder)
     sql_tables(messy_folder).assert_matches(result, f"FROM {name}")
-    plan = executed_plan(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert_scalable([*written_plans, executed_plan(result)])
+
+
+def test_the_plans_that_queries_share_are_scalable_too(messy, written_plans):
+    fact = Build(messy).season_fact
+    assert_scalable([*written_plans, executed_plan(fact)])
 
 
 @pytest.mark.parametrize(
@@ -29,6 +38,7 @@ def test_query_returns_what_its_statement_says(spark, sql_tables, messy_folder,
         "rank_stability",
         "leaderboard_contenders",
         "stream_peak_scores",
+        "score_correlations",
     ],
 )
 def test_query_copes_with_empty_inputs(spark, sql_tables, empty_folder, name):

@@ -8,6 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from careerrank.config import DEFAULTS
+from careerrank.jobs import ingest
+from careerrank.models.conform import LEGACY_TOTALS
 from careerrank.plans.build import Build
 from careerrank.sources import schemas
 from careerrank.sources.inputs import Inputs
@@ -89,6 +91,29 @@ def test_a_restarted_stream_ends_like_the_batch_job(spark, sql_tables, messy_fol
     sql_tables(messy_folder).assert_matches(warehouse.read(table).drop("pull_month"), f"FROM {name}")
 
 
+def test_streamed_stints_go_on_from_a_loaded_table(spark, warehouse, tmp_path):
+    def stint(slug: str, team: str, games: int, month: int) -> dict:
+        pulled_at = leagues.FIRST_PULL.replace(month=month)
+        return {"slug": slug, "season": "1990-91", "team": team, "games_played": games, "pulled_at": pulled_at}
+
+    loaded = [stint("traded", "RED", 60, 8), stint("traded", "BLUE", 20, 8), stint("loyal", "RED", 70, 8)]
+    inputs = Inputs(spark, leagues.write_inputs(tmp_path / "inputs", {LEGACY_TOTALS.feed: loaded}))
+    ingest.reload_table(inputs, warehouse, LEGACY_TOTALS, DEFAULTS.calendar)
+    inbox = Inbox(spark, tmp_path, LEGACY_TOTALS.feed)
+    inbox.deliver([stint("traded", "BLUE", 21, 9), stint("loyal", "RED", 5, 7)])
+    catch_up(feeds.maintain_legacy_totals(inbox.stream, warehouse, DEFAULTS.calendar))
+    totals = warehouse.read(LEGACY_TOTALS.table).select("slug", "team", "games_played")
+    assert_same_rows(totals, [("traded", "RED", 81), ("loyal", "RED", 70)])
+    assert warehouse.read(schemas.CURRENT_STINTS).count() == 3
+
+
+def test_totals_without_their_stints_are_not_touched(messy, warehouse):
+    pulls = messy.read(LEGACY_TOTALS.feed)
+    warehouse.replace(LEGACY_TOTALS.table, LEGACY_TOTALS.rows(pulls, DEFAULTS.calendar))
+    with pytest.raises(FileNotFoundError, match="restore"):
+        ingest.merge_legacy_pulls(pulls, warehouse, DEFAULTS.calendar)
+
+
 def test_a_correction_rescores_only_its_season_and_can_empty_it(spark, tiny_folder, warehouse, tmp_path):
     inbox, lines = Inbox(spark, tmp_path, schemas.ADVANCED_FEED), leagues.tiny_league()[schemas.ADVANCED_FEED]
     job = feeds.maintain_peak_scores(inbox.stream, Build.from_folder(spark, tiny_folder).totals, warehouse, DEFAULTS)
