@@ -12,7 +12,6 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from careerrank.llm.encoding import BATCH_BYTES, Encoder, SharedEncoder
 from careerrank.llm.planes import DOCUMENT, ID, Layout, PlaneReader, PlaneWriter
 from careerrank.operators.joins import spread
 from careerrank.sources import files
+from careerrank.sources.files import open_folder
 from careerrank.sources.scratch import materialize
 
 BLOCK_IDS = 1 << 17
@@ -55,7 +55,7 @@ def write_token_files(
     layout = Layout(block_ids, math.ceil(max(encoder.size - 1, end_id).bit_length() / 8), plane_bits)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (store, root), part = _open_folder(address), TaskContext.get().partitionId()
+        (store, root), part = open_folder(address), TaskContext.get().partitionId()
         encoded, numbers = (_encode(batch, encoder.get(), end_id) for batch in by_bytes(batches, BATCH_BYTES)), count()
         for first in encoded:
             name = f"{part:07d}-{next(numbers):05d}-{uuid4().hex}.planes"
@@ -83,7 +83,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     address = files.uri(spark, f"{folder}/ids")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open_folder(address)
+        store, root = open_folder(address)
         for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
             with store.open_input_file(f"{root}/{listed['file']}") as source:
                 yield from _documents(PlaneReader(source), listed["start"])
@@ -92,11 +92,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
-def _open_folder(address: str) -> tuple[FileSystem, str]:
-    """Arrow knows Hadoop's ``s3a`` scheme as ``s3``."""
-    return FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
-
-
 def _encode(batch: pa.RecordBatch, encoder: Encoder, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     ids, lengths = encoder.encode(batch["text"])
     documents = np.zeros(len(batch), DOCUMENT)

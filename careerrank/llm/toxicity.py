@@ -3,10 +3,11 @@
 A sentence offends with a probability that is logistic in its cues, which are words and word stems. A cue
 has a second weight for when another stands nearby, because many words insult only in bad company. A
 document is toxic if any sentence offends, so its score is their noisy-or. The weights are fitted
-through that noisy-or. None is negative, so harmless words cannot cancel an insult.
+through that noisy-or. None is negative, so harmless words cannot cancel an insult. What no cue explains
+is a leak that counts once per document, so length alone never makes a text toxic.
 """
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from careerrank.sources.scratch import briefly_materialized, materialize
 THRESHOLD = 0.5
 STEM_LETTERS = range(3, 9)
 NEARBY_WORDS = 100
+# The log odds that a sentence starts from. Were they fitted too, they would lend weight to every cue for free.
+BASE_LOGIT = -7.0
 
 # Full stops, question and exclamation marks of several scripts, and the line break.
 SENTENCE_ENDS = "\n!.?؟।。！？"
@@ -49,11 +52,11 @@ class Training:
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """The hashes of the ``cues``, all their first and then all their second ``weights``, and the log odds without any."""
+    """The hashes of the ``cues``, all their first and then all their second ``weights``, and the log odds of the leak."""
 
     cues: np.ndarray
     weights: np.ndarray
-    bias: float
+    leak: float
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -77,8 +80,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
         bags = _bags(sample, cues).toArrow().sort_by([(column, "ascending") for column in corpus.KEY])
     toxic = bags["toxic"].to_numpy()
     stands_for = [population.get(label, 0) / max(sampled[label], 1) for label in (False, True)]
-    weights, bias = _fit(bags, toxic, np.take(stands_for, toxic) / stands_for[True], 2 * len(cues), training)
-    return ToxicityModel(cues, weights, bias)
+    importance = np.take(stands_for, toxic) / stands_for[True]
+    return ToxicityModel(cues, *_fit(bags["hits"].combine_chunks(), toxic, importance, 2 * len(cues), training))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -88,19 +91,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     to their last. A text without letters, NULL among them, has no sentence and scores 0. Repeated rows
     each get their row. Nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((letter_table(), model.cues, model.weights, model.bias))
+    shared = docs.sparkSession.sparkContext.broadcast((letter_table(), *astuple(model)))
 
     def score(texts: pa.Array) -> tuple:
-        table, cues, weights, bias = shared.value
+        table, cues, weights, leak = shared.value
         sentences = _Sentences(texts, table)
-        sentence, cue = sentences.find(cues)
-        hazards = np.logaddexp(0, bias + np.bincount(sentence, weights[cue], len(sentences.owners)))
-        own, scores = -np.expm1(-hazards), 1 - np.exp(-np.bincount(sentences.owners, hazards, len(texts)))
+        sentence, weight = sentences.find(cues)
+        cued, sentence = np.unique(sentence, return_inverse=True)
+        owners = sentences.owners[cued]
+        hazards, totals = _hazards(np.bincount(sentence, weights[weight]), owners, leak, len(texts))
+        own, scores = -np.expm1(-hazards), -np.expm1(-totals) * (sentences.words.counts > 0)
         worst = np.zeros(len(texts))
-        np.maximum.at(worst, sentences.owners, own)
-        offends = (scores >= THRESHOLD)[sentences.owners] & (own >= worst[sentences.owners] / 2)
-        spans = sentences.words.spans(sentences.first_words[offends], sentences.last_words[offends], score=own[offends])
-        return scores, lists_by_owner(sentences.owners[offends], len(texts), spans)
+        np.maximum.at(worst, owners, own)
+        offends = (scores >= THRESHOLD)[owners] & (own >= worst[owners] / 2)
+        firsts, lasts = sentences.first_words[cued[offends]], sentences.last_words[cued[offends]]
+        spans = sentences.words.spans(firsts, lasts, score=own[offends])
+        return scores, lists_by_owner(owners[offends], len(texts), spans)
 
     columns = "score double, offending array<struct<start: bigint, end: bigint, score: double>>"
     return map_texts(corpus.texts(docs), score, columns)
@@ -161,40 +167,43 @@ def _select_cues(sample: DataFrame, sampled: dict[bool, int], training: Training
 
 
 def _bags(sample: DataFrame, cues: np.ndarray) -> DataFrame:
-    """Each document as its number of ``sentences`` and the ``hits`` of cues in them."""
+    """Each document as the ``hits`` of weights in its sentences."""
     shared = sample.sparkSession.sparkContext.broadcast((letter_table(), cues))
 
-    def bag(texts: pa.Array) -> tuple:
+    def bag(texts: pa.Array) -> list:
         table, cues = shared.value
         sentences = _Sentences(texts, table)
-        sentence, cue = sentences.find(cues)
+        sentence, weight = sentences.find(cues)
         owners = sentences.owners[sentence]
-        numbers = [sentence - np.searchsorted(sentences.owners, owners), cue]
-        hits = pa.StructArray.from_arrays([values.astype(np.int32) for values in numbers], ["sentence", "cue"])
-        return np.bincount(sentences.owners, minlength=len(texts)), lists_by_owner(owners, len(texts), hits)
+        numbers = [sentence - np.searchsorted(sentences.owners, owners), weight]
+        hits = pa.StructArray.from_arrays([values.astype(np.int32) for values in numbers], ["sentence", "weight"])
+        return [lists_by_owner(owners, len(texts), hits)]
 
-    return map_texts(sample, bag, "sentences bigint, hits array<struct<sentence: int, cue: int>>")
+    return map_texts(sample, bag, "hits array<struct<sentence: int, weight: int>>")
+
+
+def _hazards(evidence: np.ndarray, owners: np.ndarray, leak: float, documents: int) -> tuple[np.ndarray, np.ndarray]:
+    """Minus the log probability of being harmless, by sentence and by document. A noisy-or is a sum of these."""
+    hazards = np.logaddexp(0, BASE_LOGIT + evidence)
+    return hazards, np.bincount(owners, hazards, documents) + np.logaddexp(0, leak)
 
 
 def _fit(
-    bags: pa.Table, toxic: np.ndarray, importance: np.ndarray, weight_count: int, training: Training
+    hits: pa.ListArray, toxic: np.ndarray, importance: np.ndarray, weight_count: int, training: Training
 ) -> tuple[np.ndarray, float]:
-    """Maximise the likelihood of the labels by projected Adam. Sentences without a cue are only counted."""
-    hits = bags["hits"].combine_chunks()
-    sentence, cue = (hits.flatten().field(name).to_numpy() for name in ("sentence", "cue"))
+    """The weights and the leak that make the labels likeliest, by projected Adam."""
+    sentence, weight = (hits.flatten().field(name).to_numpy() for name in ("sentence", "weight"))
     cued, sentence = np.unique(pc.list_parent_indices(hits).to_numpy() << 32 | sentence, return_inverse=True)
     owners = cued >> 32
-    plain = bags["sentences"].to_numpy() - np.bincount(owners, minlength=len(toxic))
 
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        hazards, plain_hazard = np.logaddexp(0, bias + np.bincount(sentence, weights[cue])), np.logaddexp(0, bias)
-        totals = np.bincount(owners, hazards, len(toxic)) + plain * plain_hazard
+    def gradient(weights: np.ndarray, leak: float) -> np.ndarray:
+        hazards, totals = _hazards(np.bincount(sentence, weights[weight]), owners, leak, len(toxic))
         by_total = importance * np.where(toxic, -1 / np.expm1(np.clip(totals, 1e-9, 50)), 1)
         by_logit = by_total[owners] * -np.expm1(-hazards)
-        by_bias = by_logit.sum() + by_total @ plain * -np.expm1(-plain_hazard)
-        return np.append(np.bincount(cue, by_logit[sentence], weight_count) + training.sparsity, by_bias)
+        by_weight = np.bincount(weight, by_logit[sentence], weight_count) + training.sparsity
+        return np.append(by_weight, by_total.sum() / (1 + np.exp(-leak)))
 
-    values = np.append(np.zeros(weight_count), -5.0)
+    values = np.append(np.zeros(weight_count), BASE_LOGIT)
     drift, energy = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, training.steps + 1):
         slope = gradient(values[:-1], values[-1])
