@@ -3,7 +3,7 @@
 Operators take a DataFrame with ``doc_id`` and ``text``. These rules hold for all of them:
 
 - A NULL text is an empty text, and a text of any length is processed whole.
-- A NULL or repeated ``doc_id`` is carried along; every input row is judged by its own text.
+- A NULL or repeated ``doc_id`` is carried along; every input row is rated by its own text.
 - An empty table gives an empty result with the usual columns.
 - Other columns, whatever their names, have no effect on a result.
 """

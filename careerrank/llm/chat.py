@@ -39,7 +39,8 @@ def expand_examples(turns: DataFrame, trained_role: str = "assistant", keep_unan
             f"int(sum(length(head) + length(body) + {len(TURN_END)}) {running}) AS stop",
         )
     )
-    gathered = aggregate(placed, ["conv_id"], turns="sort_array(collect_list(struct(n_turns, stop, loss_length, written)))")
+    in_order = "sort_array(collect_list(struct(n_turns, stop, loss_length, written)))"
+    gathered = aggregate(placed, ["conv_id"], turns=in_order)
     ends = f"t -> t.loss_length IS NOT NULL OR {keep_unanswered} AND t.n_turns = size(turns)"
     return (
         gathered.selectExpr("conv_id", "array_join(turns.written, '') AS transcript", f"filter(turns, {ends}) AS ends")

@@ -107,7 +107,7 @@ def find_passages(
         [*corpus.KEY, "item", "shift"],
         shared="sort_array(collect_set(struct(item_position + step AS place, lower(word) AS word)))",
     )
-    return _judge(lookup(passages, items, ["item"], "inner"), rules)
+    return _check_slots(lookup(passages, items, ["item"], "inner"), rules)
 
 
 def with_template(rows: DataFrame) -> DataFrame:
@@ -141,17 +141,17 @@ def _windows(rows: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _judge(passages: DataFrame, rules: LeakRules) -> DataFrame:
+def _check_slots(passages: DataFrame, rules: LeakRules) -> DataFrame:
     """Compare each passage with its item. All arrays are bounded by the item's length.
 
     Slots are consistent if each value of the item always gives way to the same value, and different
     names to different names.
     """
-    pairs = "transform(shared, s -> struct(s.place, template[s.place] AS kind, lower(words[s.place]) AS old, s.word AS new))"
+    pair = "struct(s.place, template[s.place] AS kind, lower(words[s.place]) AS old, s.word AS new)"
     swaps = "array_distinct(transform(filter(pairs, p -> startswith(p.kind, '<')), p -> struct(p.kind, p.old, p.new)))"
     run = f"least({rules.evidence_words:d}, item_words) - 1"
     compared = (
-        passages.selectExpr(*corpus.KEY, "item_id", "wording", "shift", "size(words) AS item_words", f"{pairs} AS pairs")
+        passages.selectExpr("*", "size(words) AS item_words", f"transform(shared, s -> {pair}) AS pairs")
         .selectExpr("*", f"{swaps} AS swaps", "filter(pairs, p -> p.old = p.new).place AS agreed")
         .selectExpr("*", "filter(swaps, s -> s.kind = '<name>').new AS new_names")
         .selectExpr(

@@ -44,7 +44,9 @@ def cycling_weights(cycle: Sequence[float]) -> Weighting:
     return weigh
 
 
-def plan_mix(docs: DataFrame, weighting: Weighting, share: float = 1.0, max_copies: int = 3, seed: int = 0) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, weighting: Weighting, share: float = 1.0, max_copies: int = 3, seed: int = 0
+) -> DataFrame:
     """For each row its ``size`` in words, its ``rate``, its whole ``copies`` and the words ``taken`` by them.
 
     The mix holds ``share`` times the words of the corpus. Each source comes within half of one
@@ -80,7 +82,10 @@ def with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame
     while True:
         is_full = f"weight * {literal(words_per_weight)} >= {most}"
         total, full, full_words, open_weight = sources.selectExpr(
-            "sum(source_size)", f"count_if({is_full})", f"sum(IF({is_full}, {most}, 0))", f"sum(IF({is_full}, 0, weight))"
+            "sum(source_size)",
+            f"count_if({is_full})",
+            f"sum(IF({is_full}, {most}, 0))",
+            f"sum(IF({is_full}, 0, weight))",
         ).first()
         if full == full_before or not open_weight:
             return sources.selectExpr("*", f"least(weight * {literal(words_per_weight)}, {most}) AS target")
@@ -119,7 +124,7 @@ def solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> Da
             "IF(words < target, tilt, low) AS low",
             "IF(words > target, tilt, high) AS high",
         )
-        tilt = "CASE WHEN solved THEN tilt WHEN proposal > low AND proposal < high THEN proposal ELSE (low + high) / 2 END"
+        tilt = "IF(solved, tilt, IF(proposal > low AND proposal < high, proposal, (low + high) / 2))"
         state = steps.store(stepped.selectExpr(*sources.columns, f"{tilt} AS tilt", "low", "high", "solved"))
         if state.where("NOT solved").isEmpty():
             return state.select(*sources.columns, "tilt")

@@ -1,4 +1,4 @@
-"""Quality rules that judge a document by its host as well as by its own text."""
+"""Quality rules that rate a document by its host as well as by its own text."""
 
 from collections import Counter
 from dataclasses import dataclass
@@ -34,10 +34,10 @@ class QualityRules:
     max_host_failure_rate: float = 0.5
 
 
-def judge_documents(docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
+def rate_documents(docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
     """For each row its ``MEASURES``, the rules it fails, its host's verdict, and whether it is ``kept``.
 
-    A document is kept unless it fails a base rule or its host is rejected; see ``judge_hosts``. Words
+    A document is kept unless it fails a base rule or its host is rejected; see ``rate_hosts``. Words
     are runs of anything but ASCII white space. A NULL or empty text has no words and so fails. Rows
     with a NULL host do not form a host and answer only for themselves. Repeated rows each count.
     """
@@ -45,9 +45,9 @@ def judge_documents(docs: DataFrame, host: Column | str = "source", rules: Quali
     counted = map_texts(rows, _measure_texts, ", ".join(f"{name} bigint" for name in (*MEASURES, "n_lines")))
     base = f"n_words < {rules.min_words:d} OR 100 * n_repeat_words > {rules.max_repeat_percent:d} * n_words"
     others = f"n_symbols > {rules.max_symbols_per_word} * n_words OR n_dup_lines > {rules.max_dup_line_share} * n_lines"
-    judged = materialize(counted.selectExpr("*", f"{base} AS base_failed", f"{base} OR {others} AS rule_failed"))
-    hosts = judge_hosts(judged, rules.max_host_failure_rate).select("host", "host_failure_rate", "host_rejected")
-    return lookup(judged, broadcast_if_small(hosts), ["host"]).selectExpr(
+    rated = materialize(counted.selectExpr("*", f"{base} AS base_failed", f"{base} OR {others} AS rule_failed"))
+    hosts = rate_hosts(rated, rules.max_host_failure_rate).select("host", "host_failure_rate", "host_rejected")
+    return lookup(rated, broadcast_if_small(hosts), ["host"]).selectExpr(
         "doc_id",
         *MEASURES,
         "base_failed",
@@ -60,17 +60,17 @@ def judge_documents(docs: DataFrame, host: Column | str = "source", rules: Quali
 
 
 def drop_low_quality(docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with all their columns."""
-    return corpus.without(docs, judge_documents(docs, host, rules).where("NOT kept"))
+    """The rows that ``rate_documents`` keeps, with all their columns."""
+    return corpus.without(docs, rate_documents(docs, host, rules).where("NOT kept"))
 
 
-def judge_hosts(judged: DataFrame, max_failure_rate: float) -> DataFrame:
+def rate_hosts(rated: DataFrame, max_failure_rate: float) -> DataFrame:
     """Each ``host`` with the share of its rows that have ``rule_failed``, shrunk towards the usual share.
 
     The shrunk share is the posterior mean under a beta prior that is fitted to all hosts, so a small
-    host is not condemned by a few bad pages while a large one is judged by its own record.
+    host is not condemned by a few bad pages while a large one is rated by its own record.
     """
-    known = judged.where("host IS NOT NULL")
+    known = rated.where("host IS NOT NULL")
     hosts = materialize(aggregate(known, ["host"], n_docs="count(*)", n_failed="count_if(rule_failed)"))
     alpha, beta = fit_beta_prior(hosts)
     rate = f"(n_failed + {literal(alpha)}) / (n_docs + {literal(alpha + beta)})"

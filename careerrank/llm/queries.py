@@ -23,9 +23,9 @@ END_ID = 2
 
 TEXT_MEASURES_SQL = r"""
 WITH split AS (
-    SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(coalesce(text, ''), chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
-    FROM documents
+    SELECT doc_id, text, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
+           list_filter(string_split(text, chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
+    FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), windows AS (
@@ -98,7 +98,7 @@ def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measures, and whether it is kept by the base rules and by the record of its source."""
-    return quality.judge_documents(read_table(spark, sf_dir, "documents")).drop("row_hash")
+    return quality.rate_documents(read_table(spark, sf_dir, "documents")).drop("row_hash")
 
 
 def token_file_digests(docs: DataFrame, folder: str) -> DataFrame:

@@ -18,7 +18,8 @@ from careerrank.operators.joins import aggregate
 from careerrank.session import parallelism
 from careerrank.sources.scratch import materialize
 
-# A round cuts each open range into at most 2 ** PROBE_BITS + 1 cells.
+TOLERANCE = 0.001
+# A pass cuts each open range into at most 2 ** PROBE_BITS + 1 cells.
 PROBE_BITS = 6
 SLICE_BYTES = 256 << 20
 _LARGEST_KEY = 2**63 - 1
@@ -35,7 +36,7 @@ class Boundary(NamedTuple):
 Range = tuple[Boundary, Boundary]
 
 
-def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001, key: Column | None = None) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, tolerance: float = TOLERANCE, key: Column | None = None) -> DataFrame:
     """All rows and columns with their ``size``, their ``shard`` and their ``slot`` in it, both counted from 0.
 
     The size is the text's UTF-8 bytes plus one; a NULL text has size 1. Shards are ranges of a bigint
@@ -76,7 +77,9 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001, key: C
     )
 
 
-def write_shards(docs: DataFrame, folder: str, shards: int, tolerance: float = 0.001, key: Column | None = None) -> None:
+def write_shards(
+    docs: DataFrame, folder: str, shards: int, tolerance: float = TOLERANCE, key: Column | None = None
+) -> None:
     """Write ``assign_shards`` as Parquet into a new folder, with a subfolder per shard."""
     assign_shards(docs, shards, tolerance, key).sortWithinPartitions("shard", "slot").write.parquet(
         folder, partitionBy="shard"

@@ -72,7 +72,8 @@ def write_token_files(
     order = [F.asc_nulls_last("doc_id"), "row_hash"]
     ordered = as_bytes(corpus.keyed_texts(docs)).repartitionByRange(*order).sortWithinPartitions(*order)
     written = materialize(ordered.mapInArrow(write, "file string, n_docs bigint, n_tokens bigint"))
-    written.selectExpr("*", "sum(n_tokens) OVER (ORDER BY file) - n_tokens AS start").write.parquet(f"{folder}/manifest")
+    manifest = written.selectExpr("*", "sum(n_tokens) OVER (ORDER BY file) - n_tokens AS start")
+    manifest.write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from careerrank.llm import corpus
 from careerrank.llm.batches import lists_by_owner, map_texts
 from careerrank.llm.letters import Words, letter_table
 from careerrank.operators.joins import aggregate, stack
+from careerrank.operators.keep import first_per_key
 from careerrank.sources.scratch import briefly_materialized, materialize
 
 THRESHOLD = 0.5
@@ -52,7 +53,7 @@ class Training:
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """The hashes of the ``cues``, all their first and then all their second ``weights``, and the log odds of the leak."""
+    """The hashes of the ``cues``, their first and then their second ``weights``, and the log odds of the ``leak``."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -62,11 +63,11 @@ class ToxicityModel:
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit the model to the ``labels``, which have ``doc_id`` and ``toxic`` as 0 or 1.
 
-    NULL labels and ids, and labels without a document, are left out. An id with both labels is toxic.
-    Without a toxic example the model finds nothing toxic.
+    NULL labels and ids, and labels without a document, are left out. A repeated id counts once, and is
+    toxic if any of its labels says so. Without a toxic example the model finds nothing toxic.
     """
-    known = labels.where("toxic IS NOT NULL").select("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
-    known = materialize(aggregate(known, ["doc_id"], toxic="max(int(toxic)) > 0"))
+    known = aggregate(labels.where("toxic IS NOT NULL"), ["doc_id"], toxic="max(int(toxic)) > 0")
+    known = materialize(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
     population = dict(aggregate(known, ["toxic"], docs="count(*)").collect())
     if True not in population:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), _NEVER)
@@ -75,9 +76,10 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
         for label in population
     )
     sampled = {label: min(population.get(label, 0), training.rows_per_label) for label in (False, True)}
-    with briefly_materialized(corpus.keyed_texts(docs).join(F.broadcast(chosen), "doc_id").distinct()) as sample:
+    labelled = corpus.keyed_texts(docs).join(F.broadcast(chosen), "doc_id")
+    with briefly_materialized(first_per_key(labelled, ["doc_id"], ["row_hash"])) as sample:
         cues = _select_cues(sample, sampled, training)
-        bags = _bags(sample, cues).toArrow().sort_by([(column, "ascending") for column in corpus.KEY])
+        bags = _bags(sample, cues).toArrow().sort_by("doc_id")
     toxic = bags["toxic"].to_numpy()
     stands_for = [population.get(label, 0) / max(sampled[label], 1) for label in (False, True)]
     importance = np.take(stands_for, toxic) / stands_for[True]

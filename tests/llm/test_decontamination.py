@@ -52,10 +52,11 @@ def test_sample_leaks_equal_a_plain_search(spark, sql_tables, sample_folder, sam
 
 def test_slots_must_be_filled_consistently(spark, benchmark):
     cases = LEAKS | CLEAN
-    rows = [(100 + n, f"{prose(n, 18)} {text} {prose(-n, 9)}") for n, text in enumerate(cases.values())]
+    rows = [(100 + n, f"{prose(n, 18)} {text} {prose(500 + n, 9)}") for n, text in enumerate(cases.values())]
     flagged = decontamination.flag_contaminated(documents(spark, ODD_ROWS + rows + rows[:1]), benchmark).collect()
     assert len(flagged) == len(ODD_ROWS) + len(cases) + 1
-    assert sorted(list(cases)[row.doc_id - 100] for row in flagged if row.contaminated) == sorted([*LEAKS, "as written"])
+    caught = [list(cases)[row.doc_id - 100] for row in flagged if row.contaminated]
+    assert sorted(caught) == sorted([*LEAKS, "as written"])
 
 
 @pytest.mark.parametrize("windows_per_pass", [10**6, 30])

@@ -9,15 +9,15 @@ from tests.support import assert_same_rows, frame
 
 
 def test_measures_match_their_statement(spark, sql_tables, sample_folder):
-    judged = queries.quality_verdicts(spark, sample_folder)
-    measured = judged.select("doc_id", *quality.MEASURES, "base_failed")
+    rated = queries.quality_verdicts(spark, sample_folder)
+    measured = rated.select("doc_id", *quality.MEASURES, "base_failed")
     sql_tables(sample_folder).assert_matches(measured, queries.TEXT_MEASURES_SQL)
-    assert judged.where("kept = base_failed").isEmpty()
+    assert rated.where("kept = base_failed").isEmpty()
 
 
 def test_odd_rows_by_hand(spark):
-    judged = quality.judge_documents(documents(spark, ODD_ROWS), rules=quality.QualityRules(max_host_failure_rate=1))
-    rows = judged.select("doc_id", *quality.MEASURES, "kept").collect()
+    rated = quality.rate_documents(documents(spark, ODD_ROWS), rules=quality.QualityRules(max_host_failure_rate=1))
+    rows = rated.select("doc_id", *quality.MEASURES, "kept").collect()
     assert_same_rows(
         (row for row in rows if row.doc_id in range(1, 8)),
         [
@@ -38,8 +38,8 @@ def test_base_rules_at_their_bounds(spark):
         return " ".join(["again"] * repeated + [f"w{number}" for number in range(unique)])
 
     texts = [text(0, 49), text(0, 50), text(30, 30), text(31, 30)]
-    judged = quality.judge_documents(documents(spark, enumerate(texts)))
-    assert_same_rows(judged.select("doc_id", "base_failed"), enumerate([True, False, False, True]))
+    rated = quality.rate_documents(documents(spark, enumerate(texts)))
+    assert_same_rows(rated.select("doc_id", "base_failed"), enumerate([True, False, False, True]))
 
 
 def test_a_large_bad_host_goes_and_a_small_unlucky_one_stays(spark):

@@ -55,7 +55,7 @@ def test_slots_follow_the_key_however_many_tasks_share_a_shard(spark, configure)
 def test_every_row_is_written_once(spark, tmp_path, rows):
     docs, folder = documents(spark, rows), str(tmp_path / "shards")
     sharding.write_shards(docs, folder, 4)
-    stored = spark.read.schema("doc_id bigint, text string, key string, size bigint, slot bigint, shard int").parquet(folder)
-    found = stored.collect()
+    reader = spark.read.schema("doc_id bigint, text string, key string, size bigint, slot bigint, shard int")
+    found = reader.parquet(folder).collect()
     assert_same_rows((row[:4] for row in found), [(*row[:2], "key", len((row[1] or "").encode()) + 1) for row in rows])
     assert_sharded(found, 4, max((row.size for row in found), default=0) / 2)

@@ -97,7 +97,8 @@ def test_odd_rows_survive_many_small_files_and_a_stray_one(spark, configure, tmp
     write_token_files(docs, folder, tokenizer_path(BYTES), queries.END_ID, plane_bits=1, block_ids=1001, file_ids=10)
     Path(folder, "ids", "0000000-00000-lost.planes").write_bytes(b"what a lost task left behind")
     found = sorted(read_token_files(spark, folder).collect(), key=lambda row: row.start)
-    assert_same_rows(((row.doc_id, bytes(row.ids)) for row in found), [(row[0], stored_ids(row[1])) for row in ODD_ROWS])
+    expected = [(row[0], stored_ids(row[1])) for row in ODD_ROWS]
+    assert_same_rows(((row.doc_id, bytes(row.ids)) for row in found), expected)
     assert [row.doc_id for row in found] == [*sorted(row[0] for row in ODD_ROWS if row[0] is not None), None, None]
     assert [row.start for row in found] == list(accumulate((row.n_tokens for row in found[:-1]), initial=0))
     with pytest.raises(FileExistsError):

@@ -14,7 +14,8 @@ LABELS = "doc_id bigint, toxic int"
 @pytest.fixture(scope="module")
 def model(spark) -> toxicity.ToxicityModel:
     """Every fourth document has one sentence with an insult, whose ending varies."""
-    rows = [(n, f"{prose(n, 45)} you {'zorgl' + prose(-n, 1) if n % 4 == 0 else 'friend'}. {prose(-n)}") for n in range(240)]
+    names = ["zorgl" + prose(n, 1) if n % 4 == 0 else "friend" for n in range(240)]
+    rows = [(n, f"{prose(n, 45)} you {name}. {prose(500 + n)}") for n, name in enumerate(names)]
     labels = [(n, int(n % 4 == 0)) for n in range(240)] + [(0, 0), (1, None), (None, 1), (999, 1)]
     docs = documents(spark, [*rows, rows[0], (None, "zorgl")])
     return toxicity.train_toxicity_model(docs, frame(spark, LABELS, labels), toxicity.Training(rows_per_label=100))
@@ -40,7 +41,7 @@ def test_the_offending_sentence_is_found_at_the_end_of_a_long_text(spark, model)
 
 def test_a_score_is_the_noisy_or_of_its_sentences(spark, model):
     texts = ["You zorglax.", "Good day.", "You zorglax. Good day."]
-    first, second, both = (row.score for row in toxicity.score_toxicity(documents(spark, enumerate(texts)), model).collect())
+    first, second, both = toxicity.score_toxicity(documents(spark, enumerate(texts)), model).toPandas().score
     assert both == pytest.approx(1 - (1 - first) * (1 - second), abs=1e-12)
 
 
