@@ -82,7 +82,8 @@ def _base_letters(text: str) -> str:
         f"substr({trailing}, {number} % {endings}, least({number} % {endings}, 1)))"
     )
     pairs = ",".join(f"{character}:{letters}" for character, letters in several.items())
-    parts = f"IF({number} BETWEEN 0 AND {len(_SYLLABLES) - 1}, {syllable}, coalesce(str_to_map({literal(pairs)})[c], c))"
+    listed = f"coalesce(str_to_map({literal(pairs)})[c], c)"
+    parts = f"IF({number} BETWEEN 0 AND {len(_SYLLABLES) - 1}, {syllable}, {listed})"
     rare = literal(f"[{chr(_SYLLABLES[0])}-{chr(_SYLLABLES[-1])}{''.join(several)}]")
     spelled = f"IF({text} RLIKE {rare}, array_join(transform(split({text}, ''), c -> {parts}), ''), {text})"
     return f"translate({spelled}, {literal(''.join(single))}, {literal(''.join(single.values()))})"

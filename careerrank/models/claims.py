@@ -69,7 +69,7 @@ class Vocabulary:
     measures: str = "adjusted|form|impact|level|mark|output|play|production|rating|scores?|value|z"
     primes: str = "prime|peak|reign|run|stretch"
     ahead: str = (
-        r"above|ahead of|beats?|dwarf\w*|exceed\w*|makes up for|out(?:pac|r[au]n|sh[io]n|strip|weigh)\w*|surpass\w*|tops"
+        r"above|ahead of|beats?|dwarf\w*|exceed\w*|makes up for|outpace\w*|outr[au]ns?|outweigh\w*|surpass\w*|tops"
         r"|(?:better|bigger|greater|higher|more|stronger) than"
     )
     behind: str = r"behind|below|lag\w*|trail\w*|(?:fewer|less|lower|smaller|weaker|worse) than"
@@ -126,11 +126,12 @@ def _count(words: Vocabulary) -> _Form:
     number, seasons = rf"(?<![\w.-])(?:\d{{1,3}}|{'|'.join(NUMBER_WORDS)})\b", r"(?:season|year)s?\b"
     bounded = rf"(?:\b(?:{words.ahead}|{words.behind}|under|at least|at most) )?{number}"
     pattern = (
-        rf"{bounded}(?: [a-z]++)? (?:prime|elite|peak) {seasons}|{bounded} (?:prime|elite|peak) {seasons}"
+        rf"{bounded}(?: [a-z]++)? (?:prime|elite|peak) {seasons}"
         rf"|{bounded}[ -]{seasons}(?: [a-z]++){{0,2}}? (?:{words.primes}|top)\b"
         rf"|\b(?:prime|elite) {seasons}: ?{number}|\b(?:{words.primes})(?: [a-z]++){{0,3}}? {bounded} {seasons}"
     )
-    said = f"coalesce(try_cast({_part(number)} AS int), array_position(array({literals(NUMBER_WORDS)}), {_part(number)}))"
+    spelled = f"array_position(array({literals(NUMBER_WORDS)}), {_part(number)})"
+    said = f"coalesce(try_cast({_part(number)} AS int), {spelled})"
     counts = f"array(prime_season_count, IF({_says('years?|spann?(?:ed|ing|s)')}, {_SPAN_YEARS}, prime_season_count))"
     holds = f"exists({counts}, known -> {_meets('known', said, '0', words, over=False)})"
     return _Form(pattern, holds, holds)
@@ -151,8 +152,8 @@ def _period(words: Vocabulary) -> _Form:
 
 
 def _grade(words: Vocabulary) -> _Form:
-    grade = _word("|".join(words.grades))
-    pattern = rf"{grade}(?: career| for| in| overall)? {_mention(words)}|{_mention(words)}(?: \([^()]{{1,20}}\))?{_IS}{grade}"
+    grade, score = _word("|".join(words.grades)), _mention(words)
+    pattern = rf"{grade}(?: career| for| in| overall)? {score}|{score}(?: \([^()]{{1,20}}\))?{_IS}{grade}"
     return _graded(pattern, _score(words), words.grades)
 
 
@@ -179,7 +180,7 @@ def _comparison(words: Vocabulary) -> _Form:
 def _continuity(words: Vocabulary) -> _Form:
     """Whether the prime seasons followed each other without a gap."""
     whole = "consecutive|straight|unbroken|uninterrupted"
-    parts = r"\b(?:broken|distinct|interrupted|second|separate|split) (?:primes?|peaks?|high points?)\b(?! season| year)"
+    parts = r"\b(?:broken|distinct|interrupted|second|separate|split) (?:prime|peak|high point)s?\b(?! season| year)"
     holds = f"{_says(whole)} = ({_SPAN_YEARS} <= prime_season_count)"
     return _Form(rf"{parts}|\b(?:{whole}) (?:{words.primes}|elite)\b", holds, holds)
 

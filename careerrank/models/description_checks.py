@@ -48,7 +48,11 @@ def rule_check(store: DataFrame, teams: DataFrame, key: str = "player_id") -> Da
 
 
 def fact_check(
-    store: DataFrame, profiles: DataFrame, teams: DataFrame, key: str = "player_id", vocabulary: Vocabulary = Vocabulary()
+    store: DataFrame,
+    profiles: DataFrame,
+    teams: DataFrame,
+    key: str = "player_id",
+    vocabulary: Vocabulary = Vocabulary(),
 ) -> DataFrame:
     """For each text on a career, the claims that its current scores contradict and the outside facts it brings in.
 

@@ -45,8 +45,10 @@ def skyband(rows: DataFrame, axes: Sequence[str], limit: int, leaders_per_pass:
     return lookup(rows, points.select(*axes, "dominated_by"), axes, "inner")
 
 
-def _face(leaders: pd.DataFrame, axes: list[str], limit: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Add the dominators among ``leaders`` to each point's count, and drop a point as soon as that reaches ``limit``."""
+def _face(
+    leaders: pd.DataFrame, axes: list[str], limit: int, batches: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
+    """Add the dominators among ``leaders`` to each point's count, and drop a point once that reaches ``limit``."""
     rivals, copies, places = leaders[axes].to_numpy(), leaders["copies"].to_numpy(), leaders.set_index(axes).index
     for points in batches:
         values, leads = points[axes].to_numpy(), points.set_index(axes).index.isin(places)

@@ -7,7 +7,8 @@ WITH compared AS (
     FROM unify_totals AS t
     JOIN stage_advanced_stats AS a
         ON a.season = t.season
-        AND if(t.season >= '1996-97', t.player_name_key, t.player_id) = if(a.season >= '1996-97', a.player_name_key, slug)
+        AND if(t.season >= '1996-97', t.player_name_key, t.player_id)
+            = if(a.season >= '1996-97', a.player_name_key, slug)
     QUALIFY row_number() OVER (
         PARTITION BY t.player_id, t.season
         ORDER BY coalesce(a.player_name = t.player_name, false) DESC, a.player_name NULLS LAST

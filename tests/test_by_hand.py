@@ -41,7 +41,10 @@ ASKED = {
         "player_id, label, known",
         [(*ANA, True), (*OAK, True), ("9", "(unknown id: 9)", False)],
     ),
-    "description_rule_check": ("*", [("1", 2, ["drafted"], [], False), ("2", 0, [], [], False), ("9", 1, [], [], True)]),
+    "description_rule_check": (
+        "*",
+        [("1", 2, ["drafted"], [], False), ("2", 0, [], [], False), ("9", 1, [], [], True)],
+    ),
     "prime_streaks": ("*", [("1", "1995-96", "1996-97", 2, True), ("2", "1997-98", "1997-98", 1, True)]),
     "prime_threshold_sweep": (
         "string(threshold), rank, player_id, careers",
@@ -63,7 +66,10 @@ ASKED = {
         [(1, "1", 14 / 18 * 0.7 + 6 / 21 * 0.65, 2), (2, "2", 4 / 18 * 0.7 + 15 / 21 * 0.65, 2)],
     ),
     "top_longevity": ("*", [(1, "Ana Simic", 0.707107), (2, "Ana Šimić", 0.707107), (3, "CJ Oak", -0.707107)]),
-    "watched_season_history": ("list_position, season, longevity_z", [(1, "1996-97", -0.707107), (2, "1997-98", -0.707107)]),
+    "watched_season_history": (
+        "list_position, season, longevity_z",
+        [(1, "1996-97", -0.707107), (2, "1997-98", -0.707107)],
+    ),
     "watched_best_seasons": ("rank, season, peak_z", [(1, "1997-98", 1.152332), (2, "1996-97", -0.414781)]),
     "score_correlations": (
         "score_b, careers, mean_b, pearson, spearman WHERE score_a = 'winning_z'",

@@ -65,7 +65,8 @@ TRUE = [
 
 def check(spark, texts: list[str], vocabulary: Vocabulary = Vocabulary()) -> dict:
     drafts = [*((number, "1", text) for number, text in enumerate(texts)), (-1, "orphan", "Drafted.")]
-    teams, profiles = frame(spark, "team string", [("RED FOXES",), (None,)]), frame(spark, CAREER_PROFILES.schema, [CAREER])
+    teams = frame(spark, "team string", [("RED FOXES",), (None,)])
+    profiles = frame(spark, CAREER_PROFILES.schema, [CAREER])
     checked = fact_check(frame(spark, DESCRIPTION_DRAFTS.schema, drafts), profiles, teams, "draft_id", vocabulary)
     return dict(zip(texts, sorted(checked.collect()), strict=True))
 
@@ -86,12 +87,14 @@ def test_findings_are_named_as_they_stand(spark):
         "Shooting efficiency exceeds longevity.": (["shooting efficiency exceeds longevity"], []),
         "Drafted by the Red Foxes for the playoffs.": ([], ["drafted", "playoffs", "RED FOXES"]),
     }
-    assert [(row.false_claims, row.outside_facts) for row in check(spark, list(findings)).values()] == [*findings.values()]
+    rows = check(spark, list(findings)).values()
+    assert [(row.false_claims, row.outside_facts) for row in rows] == list(findings.values())
 
 
 def test_the_vocabulary_is_a_parameter(spark):
     ceiling = replace(Vocabulary(), scores=SCORE_NAMES | {"peak_z": "ceiling"})
-    assert [row.rewrite for row in check(spark, ["A ceiling of 3.2.", "A ceiling of 4.0."], ceiling).values()] == [False, True]
+    rows = check(spark, ["A ceiling of 3.2.", "A ceiling of 4.0."], ceiling).values()
+    assert [row.rewrite for row in rows] == [False, True]
 
 
 @pytest.mark.parametrize("write", [template_descriptions, build_prompts])

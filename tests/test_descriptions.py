@@ -64,7 +64,8 @@ def test_a_crash_costs_only_the_calls_in_progress(spark, warehouse, tmp_path):
     assert 120 - spark.sparkContext.defaultParallelism <= saved < 200
     with next(Path(store.journals).rglob("*.json")).open("a") as journal:
         journal.write('{"player_id": "cut short", "descri')
-    assert generate_descriptions(profiles, store, lambda _, career: career["draft"]) == RunReport(2, saved, 200 - saved, 0)
+    report = generate_descriptions(profiles, store, lambda _, career: career["draft"])
+    assert report == RunReport(2, saved, 200 - saved, 0)
     assert_same_rows(store.texts().drop("added_in_run"), template_descriptions(profiles))
     assert len(list(Path(store.journals).iterdir())) == 1
 

@@ -55,8 +55,9 @@ def test_link_classifier_scores_every_candidate(spark, sql_tables, request, repo
     if inputs == "sample_folder":
         test = result.where("split = 'test'").toPandas()
         same, different = test.probability[test.label].to_numpy(), test.probability[~test.label].to_numpy()
-        assert (same[:, None] > different).mean() >= 0.88
-        assert reported(reports, f"on {len(test)} test pairs") == pytest.approx((same[:, None] > different).mean(), abs=1e-3)
+        area = (same[:, None] > different).mean()
+        assert area >= 0.88
+        assert reported(reports, f"on {len(test)} test pairs") == pytest.approx(area, abs=1e-3)
 
 
 def test_a_season_far_from_the_change_of_provider_is_evidence_too(spark, messy, reports):

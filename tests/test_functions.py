@@ -46,7 +46,8 @@ def test_name_keys(spark):
 def test_every_character_loses_its_marks(spark):
     """Each stands between two digits, so that it is neither an initial nor a final sigma."""
     names = [f"0{letter}0" for letter in map(chr, range(0x30000)) if not unicodedata.is_normalized("NFD", letter)]
-    bare = ((part for part in unicodedata.normalize("NFD", name) if unicodedata.category(part) != "Mn") for name in names)
+    decomposed = (unicodedata.normalize("NFD", name) for name in names)
+    bare = ([part for part in parts if unicodedata.category(part) != "Mn"] for parts in decomposed)
     assert evaluate(spark, name_key("x"), "string", names) == ["".join(parts).lower() for parts in bare]
 
 

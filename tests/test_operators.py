@@ -104,7 +104,8 @@ def test_components_follow_a_long_chain(spark, rng):
 @pytest.mark.parametrize("rows_per_pass", [10_000, 45])
 def test_greedy_matching_equals_one_pass_in_order(spark, rng, rows_per_pass):
     """A crowd bids for three pools that overlap, and a sparse graph has a pool for each member."""
-    members = [(f"year {rng.randrange(3)}", rng.randrange(90)) for _ in range(170)] + [(str(n), n) for n in range(100, 140)]
+    members = [(f"year {rng.randrange(3)}", rng.randrange(90)) for _ in range(170)]
+    members += [(str(n), n) for n in range(100, 140)]
     wishes = [(f"b{rng.randrange(70):02d}", f"year {rng.randrange(3)}") for _ in range(95)]
     wishes += [(f"s{rng.randrange(40)}", str(rng.randrange(100, 145))) for _ in range(45)]
     bids = [(*wish, tier, tier + rng.random()) for wish in wishes for tier in [rng.randrange(3)]]
@@ -128,7 +129,8 @@ def test_a_crowd_is_matched_in_one_pass_without_its_pairs(spark, written_plans):
     """The 20,000 bidders and as many members make 400 million edges."""
     crowd = spark.range(20_000)
     bids = crowd.selectExpr("id AS bidder", "0 AS pool", "1 AS tier", "1D AS weight")
-    matched = greedy_matching(bids, crowd.selectExpr("0 AS pool", "id AS member"), bids.selectExpr("bidder", "-1L AS member"))
+    members, barred = crowd.selectExpr("0 AS pool", "id AS member"), bids.selectExpr("bidder", "-1L AS member")
+    matched = greedy_matching(bids, members, barred)
     assert matched.where("bidder = member").count() == 20_000
     assert not any("MapInArrow" in plan for plan in written_plans)
 
@@ -173,9 +175,10 @@ def test_skyband_counts_are_exact(spark, rng, limit, leaders_per_pass):
 def test_skyband_passes_do_not_depend_on_the_partitions(spark, configure, written_plans):
     axes = ["a", "b", "c", "d"]
     points = spark.range(40_000).selectExpr(*(f"double(hash(id, '{axis}')) AS {axis}" for axis in axes))
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     sizes = set()
     for partitions in ("2", "24"):
-        configure({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+        configure({"spark.sql.shuffle.partitions": partitions})
         written_plans.clear()
         sizes.add((skyband(points, axes, 10, leaders_per_pass=2000).count(), len(written_plans)))
     assert len(sizes) == 1 and len(written_plans) <= 4

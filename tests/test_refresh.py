@@ -44,8 +44,9 @@ def test_a_refresh_survives_a_stop_before_every_job(
     tables.assert_matches(refresh.served_ranking(), "FROM full_refresh")
 
     seasons, ranked, saved = (len(tables.rows(f"FROM {name}")) for name in COUNTED)
+    (bands,) = tables.rows("FROM link_confidence_bands")
     for report in (
-        "Linked {} pairs: {} with high, {} with medium and {} with low".format(*tables.rows("FROM link_confidence_bands")[0]),
+        "Linked {} pairs: {} with high, {} with medium and {} with low".format(*bands),
         f"The pairs below 0.80 are listed in {warehouse.path(schemas.DOUBTFUL_LINKS)}",
         f"Stored {seasons} player seasons",
         f"found {saved} texts at its start and leaves {site.read_descriptions().count()}",
