@@ -29,7 +29,7 @@ def store_scores(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> Da
     concurrently(
         inputs.spark,
         lambda: warehouse.replace(OWN_SEASON_SCORES, StoredBuild(inputs, warehouse, settings).own_season_scores),
-        lambda: scored.links,
+        lambda: scored.identity,
     )
     return _store_history(scored)
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from careerrank.config import SEASON_SCORES
 from careerrank.functions.literals import literal
-from careerrank.operators.joins import aggregate, lookup
+from careerrank.operators.joins import TILE_ROWS, aggregate, lookup
 from careerrank.operators.standardize import standardize
 from careerrank.sources.schemas import SEASON_FACT
+from careerrank.sources.scratch import materialize
 
 
 def canonical_links(crosswalk: DataFrame) -> DataFrame:
@@ -15,19 +16,38 @@ def canonical_links(crosswalk: DataFrame) -> DataFrame:
     return links.distinct()
 
 
-def identity_map(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``player_id`` of ``rows`` with every career it belongs to, as ``canonical_player_id``.
+class Identity:
+    """Which careers a player id belongs to. Links are followed one hop; an unlinked id is its own career.
 
-    Links are followed one hop, and an unlinked id is its own career. Both inputs are read twice.
+    Pairs are not listed. ``entries`` link a ``player_id`` to a whole ``pool``, but for its ``rejected``
+    ids and those that it meets in its ``earlier_pools``. ``members`` put each ``canonical_player_id``
+    into a ``pool`` and name all its ``pools``. So only the rows that are attached are ever paired.
     """
-    ids = rows.select("player_id").distinct()
-    unlinked = ids.join(links.select("player_id").distinct(), "player_id", "left_anti")
-    return lookup(links, ids, ["player_id"], "left_semi").union(unlinked.select("player_id", "player_id"))
 
-
-def attach_careers(rows: DataFrame, identity: DataFrame) -> DataFrame:
-    """Each row once for every career of its id. The join is inner, so the many links of one id can be split."""
-    return lookup(rows, identity, ["player_id"], "inner")
+    def __init__(self, entries: DataFrame, members: DataFrame):
+        sizes = aggregate(members, ["pool"], size="count(*)", tiles=f"ceil(count(*) / {TILE_ROWS})")
+        ends = lookup(entries.unionByName(members, allowMissingColumns=True), sizes, ["pool"], "inner")
+        ends = materialize(ends.where("size > coalesce(array_size(rejected), 0)"))
+        self._entries = ends.where("player_id IS NOT NULL").select(*entries.columns, "tiles")
+        self._members = ends.where("player_id IS NULL").selectExpr(
+            *members.columns, "pmod(xxhash64(canonical_player_id), tiles) AS tile"
+        )
+
+    @classmethod
+    def of_links(cls, links: DataFrame) -> "Identity":
+        """From ``canonical_links``: the partners of each id are a pool of its own."""
+        none = "CAST(NULL AS array<string>)"
+        ids = links.select("player_id").distinct()
+        entries = ids.selectExpr("*", "player_id AS pool", f"{none} AS earlier_pools", f"{none} AS rejected")
+        return cls(entries, links.selectExpr("player_id AS pool", "canonical_player_id", f"{none} AS pools"))
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every ``canonical_player_id`` of its ``player_id``. A large pool is met tile by tile."""
+        tiles = "explode(IF(pool IS NULL, array(xxhash64(player_id)), sequence(0, tiles - 1))) AS tile"
+        visits = lookup(rows, self._entries, ["player_id"]).selectExpr("*", tiles)
+        left_out = "array_contains(rejected, canonical_player_id) OR arrays_overlap(earlier_pools, pools)"
+        met = lookup(visits, self._members, ["pool", "tile"]).where(f"({left_out}) IS NOT TRUE")
+        return met.selectExpr(*rows.columns, "coalesce(canonical_player_id, player_id) AS canonical_player_id")
 
 
 def is_prime(threshold: float, peak: str = "peak_z") -> str:

@@ -86,15 +86,18 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     )
 
 
-def links_of(rows: DataFrame, records: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The crosswalk's pairs of ids for just the old ids that are a ``player_id`` in ``rows``.
+def name_pools(records: DataFrame, reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The crosswalk as the entries and members of an ``Identity``, with a pool for each name key.
 
-    A crowded name makes the whole crosswalk quadratic, but few of its bearers have a prime season.
+    A crowded name makes the crosswalk quadratic, while these grow only with the records.
     """
-    old, modern = (side.select("name_key", column) for side, column in zip(both_sides(records), ID_PAIR))
-    old = old.join(rows.selectExpr("player_id AS old_player_id").distinct(), "old_player_id", "left_semi")
-    pairs = tiled_join(old, modern, ["name_key"], shared_keys(old, modern, ["name_key"]))
-    return exclude_pairs(pairs.select(*ID_PAIR), reviews)
+    ids = aggregate(records, ["side", "player_id"], pools="sort_array(collect_set(name_key))")
+    placed = ids.selectExpr("*", "posexplode(pools) AS (place, pool)")
+    members = placed.where("side = 'modern'").selectExpr("pool", "player_id AS canonical_player_id", "pools")
+    entries = placed.where("side = 'old'").selectExpr("player_id", "pool", "slice(pools, 1, place) AS earlier_pools")
+    refused = _rejections(reviews).join(both_sides(records)[1], "modern_player_id")
+    refused = aggregate(refused, ["old_player_id", "name_key"], rejected="collect_set(string(modern_player_id))")
+    return entries.join(refused.toDF("player_id", "pool", "rejected"), ["player_id", "pool"], "left"), members
 
 
 def partner_values(values: DataFrame, column: str, records: DataFrame, reviews: DataFrame) -> DataFrame:

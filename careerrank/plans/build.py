@@ -36,7 +36,7 @@ class Build:
 
     Scores nest and each reads its input twice, so one uncut plan would repeat ingestion many times.
     A few narrow results are therefore stored: ``seasons``, ``team_totals``, ``boundary_records``,
-    links and ``career_scores``. They belong to this object; a new build reads its inputs anew.
+    ``identity`` and ``career_scores``. They belong to this object; a new build reads its inputs anew.
     """
 
     def __init__(self, inputs: Inputs, settings: Settings = DEFAULTS):
@@ -152,29 +152,22 @@ class Build:
         return self.reviewed_pairs
 
     @model
-    def links(self) -> DataFrame:
-        """Every linked pair of ids. Only what is defined row by row on the crosswalk needs them all."""
-        return materialize(careers.canonical_links(self.crosswalk))
+    def identity(self) -> careers.Identity:
+        return careers.Identity(*linkage.name_pools(self.boundary_records, self.reviews))
 
     @model
     def identity_map(self) -> DataFrame:
-        return careers.identity_map(self.totals, self.links)
-
-    @model
-    def prime_identity(self) -> DataFrame:
-        """The careers of the ids that have a prime season."""
-        return self._identity_of(lambda: self.peak_scores.where(self._is_prime))
+        return self.identity.attach(self.totals.selectExpr("player_id").distinct())
 
     @model
     def prime_seasons(self) -> DataFrame:
-        scores, identity = concurrently(self.spark, lambda: self.season_scores, lambda: self.prime_identity)
-        primes = careers.attach_careers(scores.where(self._is_prime), identity)
+        primes = self.by_career(lambda: self.season_scores.where(careers.is_prime(self.settings.prime_threshold)))
         return primes.selectExpr("canonical_player_id", *scoring.SEASON_IDENTITY, *SEASON_SCORES)
 
     @model
     def prime_peaks(self) -> DataFrame:
         """The prime seasons with their peak score alone, for questions that need no other."""
-        return careers.attach_careers(identity=self.prime_identity, rows=self.peak_scores.where(self._is_prime))
+        return self.by_career(lambda: self.peak_scores.where(careers.is_prime(self.settings.prime_threshold)))
 
     @model
     def career_names(self) -> DataFrame:
@@ -199,9 +192,7 @@ class Build:
 
     @model
     def season_fact(self) -> DataFrame:
-        longevity, links = concurrently(self.spark, lambda: self.longevity_scores, lambda: self.links)
-        identity = careers.identity_map(self.seasons, links)
-        return careers.season_fact(careers.attach_careers(self.season_scores, identity), longevity)
+        return careers.season_fact(self.by_career(lambda: self.season_scores), self.longevity_scores)
 
     @model
     def longevity_by_id(self) -> DataFrame:
@@ -215,17 +206,8 @@ class Build:
 
     def by_career(self, derive: Callable[[], DataFrame]) -> DataFrame:
         """The player rows that ``derive`` returns, once for each ``canonical_player_id`` of theirs."""
-        return careers.attach_careers(identity=self._identity_of(derive), rows=derive())
-
-    @property
-    def _is_prime(self) -> str:
-        return careers.is_prime(self.settings.prime_threshold)
-
-    def _identity_of(self, derive: Callable[[], DataFrame]) -> DataFrame:
-        """The identity map of some rows' ids. No other id is paired."""
-        rows, records = concurrently(self.spark, derive, lambda: self.boundary_records)
-        links = materialize(careers.canonical_links(linkage.links_of(rows, records, self.reviews)))
-        return careers.identity_map(rows, links)
+        rows, identity = concurrently(self.spark, derive, lambda: self.identity)
+        return identity.attach(rows)
 
 
 class StoredBuild(Build):
@@ -242,9 +224,10 @@ class StoredBuild(Build):
     def crosswalk(self) -> DataFrame:
         return read_crosswalk(self.warehouse)
 
-    def _identity_of(self, derive: Callable[[], DataFrame]) -> DataFrame:
-        """Nothing is paired here. The published crosswalk decides, and may have been edited by hand."""
-        return careers.identity_map(*concurrently(self.spark, derive, lambda: self.links))
+    @model
+    def identity(self) -> careers.Identity:
+        """The published crosswalk decides, and may have been edited by hand."""
+        return careers.Identity.of_links(careers.canonical_links(self.crosswalk))
 
 
 class ScoredBuild(StoredBuild):
@@ -258,10 +241,6 @@ class ScoredBuild(StoredBuild):
     def own_season_scores(self) -> DataFrame:
         return self.seasons
 
-    @model
-    def peak_scores(self) -> DataFrame:
-        return self.seasons.where(scoring.has_peak(self.settings.minutes_floor)).select(*schemas.PEAK_SCORES.columns)
-
 
 def read_crosswalk(warehouse: Warehouse) -> DataFrame:
     """The published crosswalk. A line that lacks a value fails the job; an empty name is a name."""

@@ -60,7 +60,7 @@ def row_counts(spark: SparkSession, folder: str) -> DataFrame:
         {
             "season_fact": build.season_fact,
             "player_seasons": build.seasons,
-            "links": build.links,
+            "links": careers.canonical_links(build.crosswalk),
             "prime_seasons": build.prime_seasons,
             "careers": build.career_scores,
         }

@@ -35,7 +35,7 @@ def build_season_fact(spark: SparkSession, folder: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
     ingest.ingest_raw_tables(inputs, warehouse, DEFAULTS.calendar)
     build = StoredBuild(inputs, warehouse)
-    concurrently(spark, lambda: (link.link_careers(build, warehouse), build.links), lambda: build.season_scores)
+    concurrently(spark, lambda: (link.link_careers(build, warehouse), build.identity), lambda: build.season_scores)
     views = [name for name in catalog.MODELS if name != catalog.FACT_TABLE]
     concurrently(spark, lambda: score.store_season_fact(build, warehouse), lambda: catalog.publish_models(build, views))
     catalog.publish_models(build, [catalog.FACT_TABLE])

@@ -17,6 +17,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One build compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The ICU case tables take each JVM many seconds to build, and Java's own give the same lower case.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # A table has a folder per season, and listing that many is quicker than starting a job to do so.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Answered request ids are remembered for good, so streaming state has to live on disk.

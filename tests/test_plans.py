@@ -1,12 +1,13 @@
 """Properties of the physical plans that decide whether a job survives a large, skewed input."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from careerrank.config import DEFAULTS
 from careerrank.models import conform, linkage, ranking
-from careerrank.models.careers import attach_careers, identity_map
+from careerrank.models.careers import Identity
 from careerrank.operators.joins import aggregate, broadcast_if_small, lookup
 from careerrank.plans.build import Build
 from careerrank.sources import files, scratch
@@ -23,6 +24,7 @@ def skew_at_small_sizes(configure):
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         }
     )
 
@@ -41,10 +43,10 @@ def test_the_links_of_a_hot_id_are_split_among_tasks(spark):
         "IF(id < 20000, 'hot', string(id)) AS player_id", "md5(string(id)) AS canonical_player_id"
     )
     seasons = frame(spark, "player_id string, season string", [("hot", "a"), ("hot", "b"), ("unlinked", "a")])
-    attached = attach_careers(seasons, identity_map(seasons, scratch.materialize(links)))
-    rows = attached.collect()
-    assert len(set(rows)) == len(rows) == 40_001 and ("unlinked", "a", "unlinked") in rows
-    assert "skew=true" in executed_plan(attached)
+    rows = Identity.of_links(links).attach(seasons).selectExpr("struct(*) AS pair", "spark_partition_id()").collect()
+    pairs, tasks = zip(*rows)
+    assert len(set(pairs)) == len(pairs) == 40_001 and ("unlinked", "a", "unlinked") in pairs
+    assert max(Counter(tasks).values()) < len(pairs) / 3
 
 
 def test_copies_are_dropped_before_the_shuffle(spark, messy_folder):
