@@ -39,12 +39,13 @@ _NEVER = -30.0
 class Training:
     """The model is fitted on at most ``rows_per_label`` whole documents of each label, chosen by a hash of the id.
 
-    Its cues are the ``max_cues`` features that lean most towards the toxic ones, by a G statistic of at
-    least ``min_evidence``. ``sparsity`` is the L1 penalty, in documents' log likelihood per unit of weight.
+    A cue is at least ``min_lift`` times as common in the toxic ones, with a G statistic of at least
+    ``min_evidence``, and among the ``max_cues`` clearest. ``sparsity`` is the L1 penalty on the weights.
     """
 
     rows_per_label: int = 5000
     max_cues: int = 20_000
+    min_lift: float = 3.0
     min_evidence: float = 12.0
     sparsity: float = 0.4
     steps: int = 600
@@ -163,7 +164,8 @@ def _select_cues(sample: DataFrame, sampled: dict[bool, int], training: Training
     counts = aggregate(seen, ["feature"], bad="count_if(toxic)", good="count_if(NOT toxic)", docs="count(*)")
     share = sampled[True] / (sum(sampled.values()) + 1)
     evidence = f"2 * (bad * ln(bad / docs / {share}) + IF(good = 0, 0, good * ln(good / docs / {1 - share})))"
-    leaning = counts.where(f"bad > docs * {share}").selectExpr("feature", f"{evidence} AS evidence")
+    lifted = f"bad * {1 - share} >= {training.min_lift} * good * {share}"
+    leaning = counts.where(lifted).selectExpr("feature", f"{evidence} AS evidence")
     best = leaning.where(f"evidence >= {training.min_evidence}").orderBy(F.desc("evidence"), "feature")
     return np.sort(best.limit(training.max_cues).toArrow()["feature"].to_numpy())
 
