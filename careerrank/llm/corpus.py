@@ -30,26 +30,20 @@ def keyed_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, unchanged, whose ``KEY`` is not in ``rejected``."""
-    return _join(docs, materialize(rejected.select(*KEY)), "left_anti")
+    return _join(docs, rejected, "left_anti")
 
 
 def among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents, unchanged, whose ``KEY`` is in ``chosen``."""
-    return _join(docs, materialize(chosen.select(*KEY)), "left_semi")
-
-
-def repeated(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each document as often as the ``copies`` of its ``KEY`` say. ``plan`` has a key at most once."""
-    plan = materialize(plan.where("copies > 0").select(*KEY, "copies"))
-    copies = F.array_repeat(F.struct(docs["*"]), plan["copies"].cast("int"))
-    return _join(docs, plan, "inner").select(F.inline(copies))
+    return _join(docs, chosen, "left_semi")
 
 
 def _row_hash(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"].cast("bigint"), text_of(docs))
 
 
-def _join(docs: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+def _join(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
     """The texts stay where they are if the decisions are measured to be few, and are shuffled once otherwise."""
+    stored = materialize(decisions.select(*KEY))
     same_row = docs["doc_id"].eqNullSafe(stored["doc_id"]) & (_row_hash(docs) == stored["row_hash"])
     return docs.join(broadcast_if_small(stored), same_row, how)

@@ -9,12 +9,13 @@ that has to grow thus repeats its long documents first, and one that has to shri
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careerrank.functions.literals import literal, literals
 from careerrank.llm import corpus
 from careerrank.operators.joins import aggregate, broadcast_if_small, lookup
+from careerrank.operators.keep import first_per_key
 from careerrank.operators.numbering import number_rows
 from careerrank.sources.scratch import LoopState, materialize
 
@@ -51,16 +52,13 @@ def plan_mix(
 
     The mix holds ``share`` times the words of the corpus. Each source comes within half of one
     document of its ``target``, and the same rows and ``seed`` give the same plan. A NULL source is a
-    source. A text without words, NULL among them, gets no copy. Repeated rows are planned one by one.
+    source. A text without words, NULL among them, gets no copy. Rows that repeat id, text and source
+    all get the same number of copies, and are rounded as one document.
     """
-    rows = corpus.keyed_texts(docs, F.col("source").cast("string"))
-    sizes = materialize(rows.selectExpr(*corpus.KEY, "source", f"bigint(regexp_count(text, {literal(WORD)})) AS size"))
-    histogram = materialize(aggregate(sizes, ["source", "size"], docs="count(*)"))
-    sources = weighting(aggregate(histogram, ["source"], source_size="sum(size * docs)", source_docs="sum(docs)"))
-    sources = solve_tilts(histogram, with_targets(materialize(sources), share, max_copies), max_copies)
-    rated = lookup(sizes, broadcast_if_small(sources), ["source"]).selectExpr("*", f"{_rate(max_copies)} AS rate")
-    return _round_rates(rated, seed).selectExpr(
-        "doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "rate", "copies", "row_hash"
+    sizes = materialize(_sized(docs))
+    planned = _with_copies(sizes, balance_sources(sizes, weighting, share, max_copies, seed), max_copies, seed)
+    return planned.selectExpr(
+        "doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "rate", "copies"
     )
 
 
@@ -69,10 +67,19 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself: every row as often as ``plan_mix`` says, with all its columns and its own id.
 
-    Rows that repeat both id and text cannot be told apart, and each gets the rounded mean of their copies.
+    A row's copies follow from the row and a few numbers of its source, so no text has to meet a plan.
     """
-    plan = plan_mix(docs, weighting, share, max_copies, seed)
-    return corpus.repeated(docs, aggregate(plan, corpus.KEY, copies="round(avg(copies))"))
+    sources = balance_sources(materialize(_sized(docs)), weighting, share, max_copies, seed)
+    planned = _with_copies(_sized(docs, F.struct(docs["*"]).alias("row")), sources, max_copies, seed)
+    return planned.selectExpr("inline(array_repeat(row, int(copies)))")
+
+
+def balance_sources(sizes: DataFrame, weighting: Weighting, share: float, max_copies: int, seed: int) -> DataFrame:
+    """One row per source, with its target, its tilt and the point at which its rates are rounded up."""
+    histogram = materialize(aggregate(sizes, ["source", "size"], docs="count(*)"))
+    sources = weighting(aggregate(histogram, ["source"], source_size="sum(size * docs)", source_docs="sum(docs)"))
+    sources = solve_tilts(histogram, with_targets(materialize(sources), share, max_copies), max_copies)
+    return materialize(lookup(sources, _cutoffs(_with_rates(sizes, sources, max_copies, seed)), ["source"]))
 
 
 def with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
@@ -135,30 +142,47 @@ def _rate(max_copies: int) -> str:
     return f"IF(size = 0, 0, least(exp(tilt * size), {max_copies:d}))"
 
 
-def _round_rates(rated: DataFrame, seed: int) -> DataFrame:
-    """Round every rate down, then give one more copy in order of priority until the target is met.
+def _sized(docs: DataFrame, *more: Column) -> DataFrame:
+    rows = corpus.keyed_texts(docs, F.col("source").cast("string"), *more)
+    return rows.selectExpr("* EXCEPT (text)", f"bigint(regexp_count(text, {literal(WORD)})) AS size")
 
-    Priorities are those of Pareto sampling (Rosén, 1997), under which the chance of that copy is
-    close to the fraction that was cut off. A source is not sorted for this. It is cut into as many
-    bands as the square root of its documents, and only the band in which the target falls is sorted.
+
+def _with_rates(sizes: DataFrame, sources: DataFrame, max_copies: int, seed: int) -> DataFrame:
+    """Add each row's ``rate``, and its ``priority`` for being rounded up, with the ``band`` of priorities it is in.
+
+    Priorities are those of Pareto sampling (Rosén, 1997), under which the chance of that is close to
+    the rate's fraction. A source has as many bands as the square root of its documents.
     """
     draw = f"(shiftrightunsigned(xxhash64(row_hash, {seed:d}), 12) + 0.5D) / {literal(2.0**52)}"
-    banded = (
-        rated.selectExpr("*", "floor(rate) AS whole", "rate - floor(rate) AS fraction", f"{draw} AS draw")
+    return (
+        lookup(sizes, broadcast_if_small(sources), ["source"])
+        .selectExpr("*", f"{_rate(max_copies)} AS rate", f"{draw} AS draw")
+        .selectExpr("*", "floor(rate) AS whole", "rate - floor(rate) AS fraction")
         .selectExpr("*", "draw * (1 - fraction) / (draw * (1 - fraction) + fraction * (1 - draw)) AS priority")
         .selectExpr("*", "IF(fraction > 0, floor(priority * sqrt(source_docs)), NULL) AS band")
     )
-    bands = aggregate(banded, ["source", "target", "band"], given="sum(whole * size)", offered="sum(size)").selectExpr(
+
+
+def _cutoffs(rated: DataFrame) -> DataFrame:
+    """By source, how far rows are rounded up in order of priority to come closest to the target.
+
+    A source is not sorted for this. Its bands are summed, and only the one in which the target falls is sorted.
+    """
+    bands = aggregate(rated, ["source", "target", "band"], given="sum(whole * size)", offered="sum(size)").selectExpr(
         "source",
         "band",
         "target - sum(given) OVER (PARTITION BY source)"
         " - (sum(offered) OVER (PARTITION BY source ORDER BY band NULLS LAST) - offered) AS room",
     )
-    last_bands = aggregate(
-        bands.where("band IS NOT NULL AND room > 0"), ["source"], last_band="max(band)", room="max_by(room, band)"
+    reached = bands.where("band IS NOT NULL AND room > 0")
+    last_bands = materialize(first_per_key(reached, ["source"], [F.desc("band")]))
+    contenders = lookup(rated, broadcast_if_small(last_bands), ["source", "band"], "inner")
+    steps = aggregate(contenders, ["source", "band", "room", "priority"], size="sum(size)").selectExpr(
+        "*", "sum(size) OVER (PARTITION BY source ORDER BY priority) - size / 2 < room AS fits"
     )
-    placed = lookup(banded, broadcast_if_small(materialize(last_bands)), ["source"])
-    fits = "sum(size) OVER (PARTITION BY source ORDER BY priority, row_hash ROWS UNBOUNDED PRECEDING) - size / 2 < room"
-    in_last_band = "(band = last_band) IS TRUE"
-    clear = placed.where(f"NOT {in_last_band}").selectExpr("*", "whole + IF(band < last_band, 1, 0) AS copies")
-    return clear.union(placed.where(in_last_band).selectExpr("*", f"whole + IF({fits}, 1, 0) AS copies"))
+    return aggregate(steps, ["source"], last_band="max(band)", last_priority="max(priority) FILTER (WHERE fits)")
+
+
+def _with_copies(sizes: DataFrame, sources: DataFrame, max_copies: int, seed: int) -> DataFrame:
+    rounded_up = "band < last_band OR band = last_band AND priority <= last_priority"
+    return _with_rates(sizes, sources, max_copies, seed).selectExpr("*", f"whole + IF({rounded_up}, 1, 0) AS copies")

@@ -45,7 +45,7 @@ FROM split LEFT JOIN repeats USING (doc_id)
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each document goes into a mix of the corpus's own size, with sources weighted 1, 2, 3 in turn."""
-    return mixing.plan_mix(read_table(spark, sf_dir, "documents"), SOURCE_WEIGHTS).drop("row_hash")
+    return mixing.plan_mix(read_table(spark, sf_dir, "documents"), SOURCE_WEIGHTS)
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

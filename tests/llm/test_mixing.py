@@ -1,5 +1,6 @@
 """Targets against a direct computation, and rates and copies against the laws that they obey."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from careerrank.llm import mixing, queries
 from tests.llm.corpora import ODD_ROWS, documents, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plan
 
 
 def targets(sizes: dict, weights: dict, total: float) -> dict:
@@ -33,7 +34,8 @@ def assert_balanced(plan: pd.DataFrame, rows: list[tuple]) -> None:
         assert set(own.source_size) == {sizes[source]}
         assert own.target.to_numpy() == pytest.approx(target)
         assert (own.rate * own["size"]).sum() == pytest.approx(target, rel=1e-5)
-        assert abs(own.taken.sum() - target) <= own["size"].max() / 2
+        with_their_repeats = own.groupby(["doc_id", "rate"], dropna=False)["size"].sum()
+        assert abs(own.taken.sum() - target) <= with_their_repeats.max() / 2
         tilts = (np.log(own.rate) / own["size"])[own.rate.between(1e-300, 3, "neither")]
         assert tilts.to_numpy() == pytest.approx(tilts.mean(), abs=1e-12)
 
@@ -65,6 +67,13 @@ def test_equal_documents_split_fairly_and_reruns_agree(spark):
     assert sum(row.doc_id in range(300) for row in mix) == pytest.approx(120, abs=25)
 
 
+def test_the_mix_is_the_plan_and_moves_no_text(spark):
+    docs = documents(spark, ODD_ROWS)
+    plan, mix = (apply(docs, queries.SOURCE_WEIGHTS) for apply in (mixing.plan_mix, mixing.mix_sources))
+    assert_same_rows(mix.select("doc_id"), [row[:1] for row in plan.collect() for _ in range(row.copies)])
+    assert not re.search("(?<!Broadcast)Exchange", executed_plan(mix))
+
+
 def test_weights_must_make_sense():
     with pytest.raises(ValueError, match="negative"):
         mixing.named_weights({"a": -1})
