@@ -2,13 +2,15 @@
 
 import random
 from collections.abc import Iterable
+from functools import partial
 from itertools import combinations
 
 import pytest
 import xxhash
 
-from careerrank.llm import queries, simhash
+from careerrank.llm import corpus, queries, simhash
 from careerrank.llm.simhash import SimHash
+from careerrank.operators.joins import broadcast_if_small
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
 from tests.support import assert_same_rows, frame
 
@@ -81,7 +83,9 @@ def test_links_connect_what_all_near_pairs_connect(spark, settings):
     assert groups(values, links) == groups(values, near)
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
+def test_one_row_of_each_group_stays(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(corpus, "broadcast_if_small", partial(broadcast_if_small, max_bytes=broadcast_bytes))
     kept = simhash.drop_near_duplicates(documents(spark, ODD_ROWS))
     expected = {row for row in ODD_ROWS if row[0] not in (2, 3, 11)}
     assert_same_rows(kept.select("doc_id", "text", "lang", "source"), expected)

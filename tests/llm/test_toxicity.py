@@ -39,10 +39,12 @@ def test_the_offending_sentence_is_found_at_the_end_of_a_long_text(spark, model)
     assert [texts[1][span.start : span.end] for span in insulting.offending] == ["What a “ZORGLING” you are"]
 
 
-def test_a_score_is_the_noisy_or_of_its_sentences(spark, model):
-    texts = ["You zorglax.", "Good day.", "You zorglax. Good day."]
-    first, second, both = toxicity.score_toxicity(documents(spark, enumerate(texts)), model).toPandas().score
-    assert both == pytest.approx(1 - (1 - first) * (1 - second), abs=1e-12)
+def test_a_score_is_the_noisy_or_of_its_sentences_and_one_leak(spark, model):
+    filler = "Good day. " * toxicity.NEARBY_WORDS
+    texts = ["You zorglax.", "Such a zorglum!", filler, f"You zorglax. {filler}Such a zorglum!"]
+    first, second, leak, both = toxicity.score_toxicity(documents(spark, enumerate(texts)), model).toPandas().score
+    assert leak < 0.5 < first < both
+    assert (1 - both) * (1 - leak) == pytest.approx((1 - first) * (1 - second), rel=1e-9, abs=0)
 
 
 def test_odd_rows_are_harmless(spark, model):
