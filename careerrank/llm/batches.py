@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 1 << 20
+TRANSFER_BYTES = 2 << 20
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def even_runs(sizes: np.ndarray, run_bytes: int) -> list[tuple[int, int]]:
@@ -32,7 +34,13 @@ def by_bytes(batches: Iterable[pa.RecordBatch], batch_bytes: int = BATCH_BYTES)
 
 
 def as_bytes(rows: DataFrame) -> DataFrame:
-    """Texts reach Python as their UTF-8 bytes, so that a malformed one cannot fail a task."""
+    """Texts reach Python as their UTF-8 bytes, so that a malformed one cannot fail a task.
+
+    Spark's default batches of texts would fill an executor's memory outside its heap. So the session's
+    limit on a batch is lowered, unless it was set on purpose.
+    """
+    if rows.sparkSession.conf.get(_TRANSFER_SETTING, None) is None:
+        rows.sparkSession.conf.set(_TRANSFER_SETTING, TRANSFER_BYTES)
     return rows.withColumn("text", F.col("text").cast("binary"))
 
 

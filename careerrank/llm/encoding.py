@@ -22,8 +22,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from careerrank.llm.batches import even_runs, offsets_of
 
-BATCH_BYTES = 8 << 20
-MEMORY_BYTES = 48 << 20
+BATCH_BYTES = 2 << 20
+MEMORY_BYTES = 16 << 20
 _LIBRARY_BATCH_BYTES = 1 << 16
 
 # Latin and Cyrillic letters, on which all versions of Unicode agree, and the punctuation that may follow them.
@@ -199,4 +199,6 @@ class _Memory:
         if self._pieces.nbytes + self._results.nbytes > self._max_bytes:
             half = len(self._pieces) // 2
             self._pieces, self._results = self._pieces[:half], self._results[:half]
+        # Arrow would keep the buffers that were just outgrown for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         return results
