@@ -122,8 +122,9 @@ def with_template(rows: DataFrame) -> DataFrame:
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
-    """Each text as written and in lower case, since a copy without its capitals shows no names."""
-    spellings = benchmark.selectExpr("item_id", "explode(array(text, lower(text))) AS text").where("text IS NOT NULL")
+    """Each text as written, in lower case and in title case, since capitals decide which words count as names."""
+    cases = "explode(array(text, lower(text), initcap(text))) AS text"
+    spellings = benchmark.where("text IS NOT NULL").selectExpr("item_id", cases)
     distinct = aggregate(spellings, ["text"], item_id="min(item_id)")
     return with_template(distinct.selectExpr("*", "xxhash64(text) AS item", "xxhash64(lower(text)) AS wording"))
 
@@ -131,9 +132,10 @@ def _items(benchmark: DataFrame) -> DataFrame:
 def _windows(rows: DataFrame, width: int) -> DataFrame:
     """Each ``position`` with its ``window_hash``.
 
-    A window of almost nothing but slots would match every table of figures, so it is hashed as written.
+    A window of almost nothing but slots would match every table of figures, so its own words are hashed.
     """
-    template, words = ([f"{name}[position + {step}]" for step in range(width)] for name in ("template", "words"))
+    template = [f"template[position + {step}]" for step in range(width)]
+    words = [f"lower(words[position + {step}])" for step in range(width)]
     slots = " + ".join(f"int(startswith({entry}, '<'))" for entry in template)
     starts = f"IF(size(template) >= {width}, sequence(0, size(words) - {width}), NULL)"
     return rows.selectExpr("*", f"explode({starts}) AS position").selectExpr(

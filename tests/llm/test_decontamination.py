@@ -19,6 +19,8 @@ LEAKS = {
     "other values": QUESTION.format("Zoë", "1,200.5 km", "Ravi", "7km", "Zoë", "Ravi"),
     "names swapped": QUESTION.format("Bob", "3 miles", "Alice", "2 miles", "Bob", "Alice"),
     "lower case": ASKED.lower(),
+    "title case": ASKED.title(),
+    "a part in title case": " ".join(STORY.title().split()[5:18]),
     "shouted": ASKED.upper().replace(" ", "!!\n"),
     "a part": " ".join(STORY.split()[5:18]),
     "figures": FIGURES,
@@ -29,6 +31,7 @@ CLEAN = {
     "two people made one": QUESTION.format("Zoë", "9 km", "Zoë", "7 km", "Zoë", "Zoë"),
     "a unit that changes": QUESTION.format("Zoë", "9 km", "Ravi", "7 hours", "Zoë", "Ravi"),
     "too small a part": " ".join(STORY.split()[5:17]),
+    "another title": prose(78, 40).title(),
     "other figures": " ".join(map(str, range(500, 600))),
     "a short item": "Too short",
 }
