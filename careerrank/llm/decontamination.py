@@ -3,6 +3,9 @@
 Items and documents are reduced to templates: lower-case words, with a typed placeholder for every
 number, name and unit. Windows of the templates are joined by hash. The hits that lay an item on the
 same place of a document form a passage, which is then checked slot by slot.
+
+A name of two or three words and a number like "twenty-five" count as one word, so that they can take
+the place of a shorter one. Pronouns change along with names, and are all alike in a template.
 """
 
 import math
@@ -33,9 +36,32 @@ SENTENCE_OPENERS = """
     On She So Suppose That The Their Then There These They This To We What When Where Which Who Why With You
 """.split()
 
+# The numbers below a hundred in English, and the pronouns that depend on who is named.
+ONES = "one two three four five six seven eight nine".split()
+TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+PRONOUNS = "he him his himself she her hers herself".split()
+
 # Kana and ideographs, which are written without spaces and count as a word each.
 _UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
-WORD = rf"(?:[a-z]++|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]])++|\p{{N}}++(?:[.,:/]\p{{N}}++)*+|[{_UNSPACED}]"
+_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
+
+_NAME_START = rf"(?=\p{{Lu}}\p{{M}}*+\p{{Ll}})(?!(?:{'|'.join(SENTENCE_OPENERS)})(?!{_LETTER}))"
+# A longer run of capitalised words is a title, and stays apart.
+_FULL_NAME = (
+    rf"(?=\p{{Lu}}{_LETTER}++\s++\p{{Lu}})(?<!{_NAME_START}{_LETTER}{{2,30}}\s)"
+    rf"{_NAME_START}{_LETTER}++(?:\s++{_NAME_START}{_LETTER}++){{1,2}}+(?!\s++{_NAME_START})"
+)
+_COMPOUND_NUMBER = rf"(?i:(?=[a-z]{{5,7}}+(?<=ty))(?:{'|'.join(TENS)})[-\s]++(?:{'|'.join(ONES)}))(?!{_LETTER})"
+WORD = rf"{_FULL_NAME}|{_COMPOUND_NUMBER}|(?:[a-z]++|{_LETTER})++|\p{{N}}++(?:[.,:/]\p{{N}}++)*+|[{_UNSPACED}]"
+
+# What is replaced by what, in this order, in words that each follow a semicolon.
+_PLACEHOLDERS = (
+    (rf";(?:\p{{N}}[^;]*+|(?i:{'|'.join(ONES + TEENS + TENS)})|{_COMPOUND_NUMBER})(?![^;])", ";<number>"),
+    (rf"<number>;(?i:(?:{'|'.join(UNITS)})(?:e?s)?)(?![^;])", "<number>;<unit>"),
+    (rf";(?i:{'|'.join(PRONOUNS)})(?![^;])", ";they"),
+    (rf";{_NAME_START}[^;]++", ";<name>"),
+)
 
 WINDOWS_PER_PASS = 4_000_000
 
@@ -105,28 +131,30 @@ def find_passages(
     passages = aggregate(
         shared_words,
         [*corpus.KEY, "item", "shift"],
-        shared="sort_array(collect_set(struct(item_position + step AS place, lower(word) AS word)))",
+        shared="sort_array(collect_set(struct(item_position + step AS place, word)))",
     )
-    return _check_slots(lookup(passages, items, ["item"], "inner"), rules)
+    return _outermost(_check_slots(lookup(passages, items, ["item"], "inner"), rules))
 
 
 def with_template(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by its ``words`` and by a ``template`` that has one entry for each of them."""
-    spaced = "concat(' ', array_join(words, ' '))"
-    numbers = replace_pattern(spaced, r" \p{N}[^ ]*+", " <number>")
-    units = replace_pattern(numbers, rf"<number> (?i:(?:{'|'.join(UNITS)})(?:e?s)?)(?![^ ])", "<number> <unit>")
-    name = rf" (?=\p{{Lu}}\p{{M}}*+\p{{Ll}})(?!(?:{'|'.join(SENTENCE_OPENERS)})(?![^ ]))[^ ]++"
-    template = f"split(ltrim(lower({replace_pattern(units, name, ' <name>')})), ' ')"
+    joined = "concat(';', array_join(words, ';'))"
+    for pattern, placeholder in _PLACEHOLDERS:
+        joined = replace_pattern(joined, pattern, placeholder)
     worded = rows.selectExpr("* EXCEPT (text)", f"regexp_extract_all(text, {literal(WORD)}, 0) AS words")
-    return worded.selectExpr("*", f"{template} AS template")
+    return worded.selectExpr("*", f"split(trim(LEADING ';' FROM lower({joined})), ';') AS template")
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
-    """Each text as written, in lower case and in title case, since capitals decide which words count as names."""
-    cases = "explode(array(text, lower(text), initcap(text))) AS text"
-    spellings = benchmark.where("text IS NOT NULL").selectExpr("item_id", cases)
-    distinct = aggregate(spellings, ["text"], item_id="min(item_id)")
-    return with_template(distinct.selectExpr("*", "xxhash64(text) AS item", "xxhash64(lower(text)) AS wording"))
+    """Each ``wording`` in the spellings that give other words, since capitals and punctuation delimit the names."""
+    all_apart, run_on = replace_pattern("text", r"\s++", ", "), replace_pattern("text", r"\p{P}(?=\s)")
+    spellings = benchmark.where("text IS NOT NULL").selectExpr(
+        "item_id",
+        "xxhash64(lower(text)) AS wording",
+        f"explode(array(text, lower(text), initcap(text), {all_apart}, {run_on})) AS text",
+    )
+    distinct = aggregate(with_template(spellings), ["wording", "words", "template"], item_id="min(item_id)")
+    return distinct.selectExpr("*", "xxhash64(wording, words) AS item")
 
 
 def _windows(rows: DataFrame, width: int) -> DataFrame:
@@ -149,7 +177,8 @@ def _check_slots(passages: DataFrame, rules: LeakRules) -> DataFrame:
     Slots are consistent if each value of the item always gives way to the same value, and different
     names to different names.
     """
-    pair = "struct(s.place, template[s.place] AS kind, lower(words[s.place]) AS old, s.word AS new)"
+    old, new = (replace_pattern(f"lower({word})", r"[-\s]++", " ") for word in ("words[s.place]", "s.word"))
+    pair = f"struct(s.place, template[s.place] AS kind, {old} AS old, {new} AS new)"
     swaps = "array_distinct(transform(filter(pairs, p -> startswith(p.kind, '<')), p -> struct(p.kind, p.old, p.new)))"
     run = f"least({rules.evidence_words:d}, item_words) - 1"
     compared = (
@@ -170,4 +199,14 @@ def _check_slots(passages: DataFrame, rules: LeakRules) -> DataFrame:
         size(pairs) - size(agreed) AS changed_slots,
         shift + pairs[0].place AS first_word, shift + element_at(pairs, -1).place AS last_word)"""
     best = aggregate(compared, [*corpus.KEY, "wording", "shift"], item_id="min(item_id)", verdict=f"max({verdict})")
-    return best.select(*corpus.KEY, "item_id", "verdict.*")
+    return best.select(*corpus.KEY, "wording", "item_id", "verdict.*")
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Drop what lies inside another passage of the same wording, though never a leak for one that is none."""
+    earlier = f"""OVER (
+        PARTITION BY {', '.join(corpus.KEY)}, wording
+        ORDER BY first_word, last_word DESC, leaked DESC, changed_slots, covered_words DESC
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    reached = f"IF(leaked, max(IF(leaked, last_word, NULL)) {earlier}, max(last_word) {earlier}) AS reached"
+    return passages.selectExpr("*", reached).where("(last_word <= reached) IS NOT TRUE").drop("wording", "reached")

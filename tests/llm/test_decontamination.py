@@ -12,7 +12,11 @@ QUESTION = "{} walks {} each day and {} walks {}. How much farther does {} walk
 ASKED = QUESTION.format("Alice", "3 miles", "Bob", "2 miles", "Alice", "Bob")
 STORY = prose(77, 40)
 FIGURES = " ".join(map(str, range(100, 116)))
+ERRAND = "If {} gives {} of {} plums to {}, {} keeps the rest. How many plums has {} left in the basket after that?"
+RUN = ERRAND.format("Mary Ann", "twenty-five", "her", "Tom", "she", "Mary Ann")
+LETTER = f"{prose(79, 14)} Ada Byron. Tom {prose(80, 14)}"
 ITEMS = [(1, ASKED), (2, STORY), (3, STORY), (4, FIGURES), (5, "Too short"), (6, None), (None, "")]
+ITEMS += [(7, RUN), (8, LETTER)]
 
 LEAKS = {
     "as written": ASKED,
@@ -24,12 +28,20 @@ LEAKS = {
     "shouted": ASKED.upper().replace(" ", "!!\n"),
     "a part": " ".join(STORY.split()[5:18]),
     "figures": FIGURES,
+    "full names": QUESTION.format("Zoë Li", "9 km", "Ravi Das Gupta", "7 km", "Zoë\nLi", "Ravi Das Gupta"),
+    "after a heading": "Question: " + QUESTION.format("Zoë", "9 km", "Ravi", "7 km", "Zoë", "Ravi"),
+    "numbers in words": QUESTION.format("Zoë", "Forty-two km", "Ravi", "seventeen km", "Zoë", "Ravi"),
+    "shorter values and other pronouns": ERRAND.format("Ravi", "4", "his", "Mia", "he", "Ravi"),
+    "a full name in lower case": RUN.lower(),
+    "a full name torn apart": RUN.replace(" ", " / "),
     "at the end of a long text": f"{prose(5, 60_000)} {STORY}",
 }
 CLEAN = {
     "a name that changes": QUESTION.format("Zoë", "9 km", "Ravi", "7 km", "Mia", "Ravi"),
     "two people made one": QUESTION.format("Zoë", "9 km", "Zoë", "7 km", "Zoë", "Zoë"),
     "a unit that changes": QUESTION.format("Zoë", "9 km", "Ravi", "7 hours", "Zoë", "Ravi"),
+    "a surname that changes": QUESTION.format("Zoë Li", "9 km", "Ravi", "7 km", "Zoë Wu", "Ravi"),
+    "words that only start like numbers": QUESTION.format("Zoë", "tense km", "Ravi", "often km", "Zoë", "Ravi"),
     "too small a part": " ".join(STORY.split()[5:17]),
     "another title": prose(78, 40).title(),
     "other figures": " ".join(map(str, range(500, 600))),
@@ -70,6 +82,12 @@ def test_passages_name_their_item_and_place(spark, benchmark, windows_per_pass):
     assert_same_rows(found.select(columns), [(1, 1, False, 8, 1, 19), (None, 2, True, 0, 2, 41)])
 
 
+def test_a_leak_counts_once_however_its_names_are_delimited(spark, benchmark):
+    docs = documents(spark, enumerate([LETTER, LETTER.replace(".", ""), LETTER.lower(), f"{LETTER} {LETTER}"]))
+    flagged = decontamination.flag_contaminated(docs, benchmark).select("doc_id", "leaks", "covered_words")
+    assert_same_rows(flagged, [(0, 1, 30), (1, 1, 29), (2, 1, 31), (3, 2, 60)])
+
+
 def test_an_empty_side_finds_nothing(spark, benchmark):
     docs = documents(spark, [(1, ASKED)])
     assert decontamination.flag_contaminated(docs.limit(0), benchmark).isEmpty()
