@@ -42,6 +42,13 @@ TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen
 TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
 PRONOUNS = "he him his himself she her hers herself".split()
 
+
+def _any_of(words: list[str]) -> str:
+    """A pattern for one of ``words`` in any case. Their first letters rule out most text before each word is tried."""
+    start = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*words))
+    return f"(?i:(?={start})(?:{'|'.join(words)}))"
+
+
 # Kana and ideographs, which are written without spaces and count as a word each.
 _UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
@@ -52,14 +59,14 @@ _FULL_NAME = (
     rf"(?=\p{{Lu}}{_LETTER}++\s++\p{{Lu}})(?<!{_NAME_START}{_LETTER}{{2,30}}\s)"
     rf"{_NAME_START}{_LETTER}++(?:\s++{_NAME_START}{_LETTER}++){{1,2}}+(?!\s++{_NAME_START})"
 )
-_COMPOUND_NUMBER = rf"(?i:(?=[a-z]{{5,7}}+(?<=ty))(?:{'|'.join(TENS)})[-\s]++(?:{'|'.join(ONES)}))(?!{_LETTER})"
+_COMPOUND_NUMBER = rf"{_any_of(TENS)}[-\s]++{_any_of(ONES)}(?!{_LETTER})"
 WORD = rf"{_FULL_NAME}|{_COMPOUND_NUMBER}|(?:[a-z]++|{_LETTER})++|\p{{N}}++(?:[.,:/]\p{{N}}++)*+|[{_UNSPACED}]"
 
 # What is replaced by what, in this order, in words that each follow a semicolon.
 _PLACEHOLDERS = (
-    (rf";(?:\p{{N}}[^;]*+|(?i:{'|'.join(ONES + TEENS + TENS)})|{_COMPOUND_NUMBER})(?![^;])", ";<number>"),
+    (rf";(?:\p{{N}}[^;]*+|{_any_of(ONES + TEENS + TENS)}|{_COMPOUND_NUMBER})(?![^;])", ";<number>"),
     (rf"<number>;(?i:(?:{'|'.join(UNITS)})(?:e?s)?)(?![^;])", "<number>;<unit>"),
-    (rf";(?i:{'|'.join(PRONOUNS)})(?![^;])", ";they"),
+    (rf";{_any_of(PRONOUNS)}(?![^;])", ";they"),
     (rf";{_NAME_START}[^;]++", ";<name>"),
 )
 
