@@ -53,7 +53,7 @@ def plan_mix(
     The mix holds ``share`` times the words of the corpus. Each source comes within half of one
     document of its ``target``, and the same rows and ``seed`` give the same plan. A NULL source is a
     source. A text without words, NULL among them, gets no copy. Rows that repeat id, text and source
-    all get the same number of copies, and are rounded as one document.
+    are rounded one by one, so their copies may differ by one.
     """
     sizes = materialize(_sized(docs))
     planned = _with_copies(sizes, balance_sources(sizes, weighting, share, max_copies, seed), max_copies, seed)
@@ -68,9 +68,11 @@ def mix_sources(
     """The mix itself: every row as often as ``plan_mix`` says, with all its columns and its own id.
 
     A row's copies follow from the row and a few numbers of its source, so no text has to meet a plan.
+    Only repeated rows of which just some are rounded up are stored on the way, without a shuffle.
     """
     sources = balance_sources(materialize(_sized(docs)), weighting, share, max_copies, seed)
-    planned = _with_copies(_sized(docs, F.struct(docs["*"]).alias("row")), sources, max_copies, seed)
+    rows = _sized(docs, F.struct(docs["*"]).alias("row"))
+    planned = _with_copies(rows, sources, max_copies, seed, tiebreak="xxhash64(to_json(row))")
     return planned.selectExpr("inline(array_repeat(row, int(copies)))")
 
 
@@ -167,6 +169,7 @@ def _cutoffs(rated: DataFrame) -> DataFrame:
     """By source, how far rows are rounded up in order of priority to come closest to the target.
 
     A source is not sorted for this. Its bands are summed, and only the one in which the target falls is sorted.
+    Repeated rows share a priority. Where only some of the last ones fit, ``split_rows`` says how many.
     """
     bands = aggregate(rated, ["source", "target", "band"], given="sum(whole * size)", offered="sum(size)").selectExpr(
         "source",
@@ -177,12 +180,33 @@ def _cutoffs(rated: DataFrame) -> DataFrame:
     reached = bands.where("band IS NOT NULL AND room > 0")
     last_bands = materialize(first_per_key(reached, ["source"], [F.desc("band")]))
     contenders = lookup(rated, broadcast_if_small(last_bands), ["source", "band"], "inner")
-    steps = aggregate(contenders, ["source", "band", "room", "priority"], size="sum(size)").selectExpr(
-        "*", "sum(size) OVER (PARTITION BY source ORDER BY priority) - size / 2 < room AS fits"
+    earlier = "sum(size * docs) OVER (PARTITION BY source ORDER BY priority, size) - size * docs"
+    steps = aggregate(contenders, ["source", "band", "room", "priority", "size"], docs="count(*)").selectExpr(
+        "*", f"ceil((room - ({earlier})) / size - 0.5D) AS fitting"
+    )
+    step = "struct(priority AS last_priority, size AS last_size, IF(fitting < docs, fitting, NULL) AS split_rows)"
+    cutoffs = aggregate(steps, ["source"], last_band="max(band)", step=f"max({step}) FILTER (WHERE fitting > 0)")
+    return cutoffs.select("source", "last_band", "step.*")
+
+
+def _with_copies(sizes: DataFrame, sources: DataFrame, max_copies: int, seed: int, tiebreak: str = "0") -> DataFrame:
+    """Add ``copies``. ``tiebreak`` orders repeated rows that differ in other columns, so that reruns agree."""
+    reached = "priority < last_priority OR priority = last_priority AND size <= last_size"
+    rounded_up = f"band < last_band OR band = last_band AND ({reached})"
+    rated = _with_rates(sizes, sources, max_copies, seed)
+    planned = rated.selectExpr("*", f"whole + IF({rounded_up}, 1, 0) AS copies")
+    if sources.where("split_rows IS NOT NULL").isEmpty():
+        return planned
+    is_split = "split_rows IS NOT NULL AND priority = last_priority AND size = last_size"
+    return planned.where(f"NOT ({is_split})").unionByName(_round_one_by_one(rated.where(is_split), tiebreak))
+
+
+def _round_one_by_one(tied: DataFrame, tiebreak: str) -> DataFrame:
+    """Round up the first ``split_rows`` rows of each source. Only their tickets are sorted, over many tasks."""
+    ticket = f"struct(row_hash, {tiebreak} AS tiebreak, monotonically_increasing_id() AS serial) AS ticket"
+    stored = materialize(tied.selectExpr("*", ticket))
+    numbered = number_rows(stored.select("source", "split_rows", "ticket"), ["ticket"], "place", within=["source"])
+    last = materialize(numbered.where("place = split_rows").selectExpr("source", "ticket AS last_ticket"))
+    return lookup(stored, broadcast_if_small(last), ["source"]).selectExpr(
+        "* EXCEPT (ticket, last_ticket)", "whole + IF(ticket <= last_ticket, 1, 0) AS copies"
     )
-    return aggregate(steps, ["source"], last_band="max(band)", last_priority="max(priority) FILTER (WHERE fits)")
-
-
-def _with_copies(sizes: DataFrame, sources: DataFrame, max_copies: int, seed: int) -> DataFrame:
-    rounded_up = "band < last_band OR band = last_band AND priority <= last_priority"
-    return _with_rates(sizes, sources, max_copies, seed).selectExpr("*", f"whole + IF({rounded_up}, 1, 0) AS copies")

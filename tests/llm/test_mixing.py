@@ -34,8 +34,7 @@ def assert_balanced(plan: pd.DataFrame, rows: list[tuple]) -> None:
         assert set(own.source_size) == {sizes[source]}
         assert own.target.to_numpy() == pytest.approx(target)
         assert (own.rate * own["size"]).sum() == pytest.approx(target, rel=1e-5)
-        with_their_repeats = own.groupby(["doc_id", "rate"], dropna=False)["size"].sum()
-        assert abs(own.taken.sum() - target) <= with_their_repeats.max() / 2
+        assert abs(own.taken.sum() - target) <= own["size"].max() / 2
         tilts = (np.log(own.rate) / own["size"])[own.rate.between(1e-300, 3, "neither")]
         assert tilts.to_numpy() == pytest.approx(tilts.mean(), abs=1e-12)
 
@@ -67,6 +66,19 @@ def test_equal_documents_split_fairly_and_reruns_agree(spark):
     assert sum(row.doc_id in range(300) for row in mix) == pytest.approx(120, abs=25)
 
 
+@pytest.mark.parametrize("doc_id, source", [(7, "a"), (None, None)])
+def test_a_row_that_is_a_third_of_the_table_is_rounded_one_by_one(spark, doc_id, source):
+    rows = [(doc_id, "same five words each time", f"l{n % 7}", source) for n in range(300)]
+    rows += [(10 + n, "word " * (1 + n % 7), "en", "bc"[n % 2]) for n in range(600)]
+    docs = documents(spark, rows)
+    plan = mixing.plan_mix(docs, queries.SOURCE_WEIGHTS)
+    assert_balanced(plan.toPandas(), rows)
+    mix, again = (mixing.mix_sources(corpus, queries.SOURCE_WEIGHTS) for corpus in (docs, docs.repartition(5)))
+    assert_same_rows(mix.select("doc_id"), [row[:1] for row in plan.collect() for _ in range(row.copies)])
+    assert_same_rows(mix, again)
+    assert not re.search("(?<!Broadcast)Exchange", executed_plan(mix))
+
+
 def test_the_mix_is_the_plan_and_moves_no_text(spark):
     docs = documents(spark, ODD_ROWS)
     plan, mix = (apply(docs, queries.SOURCE_WEIGHTS) for apply in (mixing.plan_mix, mixing.mix_sources))
