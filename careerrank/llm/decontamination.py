@@ -2,7 +2,8 @@
 
 Items and documents are reduced to templates: lower-case words, with a typed placeholder for every
 number, name and unit. Windows of the templates are joined by hash. The hits that lay an item on the
-same place of a document form a passage, which is then checked slot by slot.
+same place of a document form a passage, which is then checked slot by slot. Passages that a few added
+or missing words have moved against each other are also checked as one.
 
 A name of two or three words and a number like "twenty-five" count as one word, so that they can take
 the place of a shorter one. Pronouns change along with names, and are all alike in a template.
@@ -80,11 +81,13 @@ class LeakRules:
     A passage is *copied* if it shares a run of ``evidence_words`` words with an item, or all of a
     shorter one. It is *re-parameterised* if its slots are filled consistently, and it either agrees with
     the item in that many words or covers ``coverage`` of the item and agrees in half of those.
+    Parts that are out of step by up to ``drift`` words from one to the next are judged together as well.
     """
 
     window: int = 8
     evidence_words: int = 13
     coverage: float = 0.8
+    drift: int = 8
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -135,11 +138,10 @@ def find_passages(
         )
         for share in shares
     )
-    passages = aggregate(
-        shared_words,
-        [*corpus.KEY, "item", "shift"],
-        shared="sort_array(collect_set(struct(item_position + step AS place, word)))",
+    parts = aggregate(
+        shared_words, [*corpus.KEY, "item", "shift"], shared="collect_set(struct(item_position + step AS place, word))"
     )
+    passages = _with_chains(parts, rules.drift)
     return _outermost(_check_slots(lookup(passages, items, ["item"], "inner"), rules))
 
 
@@ -178,6 +180,26 @@ def _windows(rows: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _with_chains(parts: DataFrame, drift: int) -> DataFrame:
+    """Each part alone, and the union of each chain of parts whose shifts lie within ``drift`` of the next.
+
+    A place of the item that several parts claim goes to the longest, so no union is longer than the item.
+    """
+    match = [*corpus.KEY, "item"]
+    by_shift = f"OVER (PARTITION BY {', '.join(match)} ORDER BY shift)"
+    follows, leads = f"shift - lag(shift) {by_shift} <= {drift:d}", f"lead(shift) {by_shift} - shift <= {drift:d}"
+    claims = (
+        parts.selectExpr("*", f"{follows} AS follows", f"{leads} AS leads", "size(shared) AS part_size")
+        .selectExpr("*", f"IF(follows OR leads, max(IF(follows, NULL, shift)) {by_shift}, NULL) AS chain")
+        .selectExpr("*", "stack(2, false, shift, true, chain) AS (chained, passage)")
+        .where("passage IS NOT NULL")
+        .selectExpr("* EXCEPT (shared)", "inline(shared)")
+    )
+    claim = "max(struct(part_size, struct(place, place + shift AS position, word) AS entry))"
+    places = aggregate(claims, [*match, "chained", "passage", "place"], claim=claim)
+    return aggregate(places, [*match, "chained", "passage"], shared="sort_array(collect_list(claim.entry))")
+
+
 def _check_slots(passages: DataFrame, rules: LeakRules) -> DataFrame:
     """Compare each passage with its item. All arrays are bounded by the item's length.
 
@@ -185,16 +207,17 @@ def _check_slots(passages: DataFrame, rules: LeakRules) -> DataFrame:
     names to different names.
     """
     old, new = (replace_pattern(f"lower({word})", r"[-\s]++", " ") for word in ("words[s.place]", "s.word"))
-    pair = f"struct(s.place, template[s.place] AS kind, {old} AS old, {new} AS new)"
+    pair = f"struct(s.place, s.position, template[s.place] AS kind, {old} AS old, {new} AS new)"
     swaps = "array_distinct(transform(filter(pairs, p -> startswith(p.kind, '<')), p -> struct(p.kind, p.old, p.new)))"
     run = f"least({rules.evidence_words:d}, item_words) - 1"
+    unbroken = " AND ".join(f"get(agreed, i + {run}).{side} = p.{side} + {run}" for side in ("place", "position"))
     compared = (
         passages.selectExpr("*", "size(words) AS item_words", f"transform(shared, s -> {pair}) AS pairs")
-        .selectExpr("*", f"{swaps} AS swaps", "filter(pairs, p -> p.old = p.new).place AS agreed")
+        .selectExpr("*", f"{swaps} AS swaps", "filter(pairs, p -> p.old = p.new) AS agreed")
         .selectExpr("*", "filter(swaps, s -> s.kind = '<name>').new AS new_names")
         .selectExpr(
             "*",
-            f"size(filter(agreed, (place, i) -> get(agreed, i + {run}) = place + {run})) > 0 AS copied",
+            f"size(filter(agreed, (p, i) -> {unbroken})) > 0 AS copied",
             "size(array_distinct(transform(swaps, s -> struct(s.kind, s.old)))) = size(swaps)"
             " AND size(array_distinct(new_names)) = size(new_names) AS consistent",
             f"size(agreed) >= {rules.evidence_words:d}"
@@ -204,8 +227,9 @@ def _check_slots(passages: DataFrame, rules: LeakRules) -> DataFrame:
     verdict = """struct(
         copied OR consistent AND substantial AS leaked, size(pairs) AS covered_words, copied, consistent,
         size(pairs) - size(agreed) AS changed_slots,
-        shift + pairs[0].place AS first_word, shift + element_at(pairs, -1).place AS last_word)"""
-    best = aggregate(compared, [*corpus.KEY, "wording", "shift"], item_id="min(item_id)", verdict=f"max({verdict})")
+        array_min(pairs.position) AS first_word, array_max(pairs.position) AS last_word)"""
+    same_passage = [*corpus.KEY, "wording", "chained", "passage"]
+    best = aggregate(compared, same_passage, item_id="min(item_id)", verdict=f"max({verdict})")
     return best.select(*corpus.KEY, "wording", "item_id", "verdict.*")
 
 

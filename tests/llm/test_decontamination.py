@@ -88,6 +88,21 @@ def test_a_leak_counts_once_however_its_names_are_delimited(spark, benchmark):
     assert_same_rows(flagged, [(0, 1, 30), (1, 1, 29), (2, 1, 31), (3, 2, 60)])
 
 
+def test_parts_that_are_a_few_words_out_of_step_are_judged_together(spark, benchmark):
+    story = STORY.split()
+    texts = [
+        ASKED.replace("2 miles", "two hundred meters"),
+        " ".join(story[:10] + story[11:21]),
+        " ".join([*story[:9], "so", *story[9:18], "and so on", *story[18:27]]),
+        QUESTION.format("Zoë", "9 km", "Ravi", "two hundred meters", "Mia", "Ravi"),
+        " ".join([*story[:10], prose(3, 50), *story[10:20]]),
+        " ".join(story[:8] * 3),
+    ]
+    flagged = decontamination.flag_contaminated(documents(spark, enumerate(texts)), benchmark)
+    expected = [(0, 1, 18), (1, 1, 20), (2, 1, 27), (3, 0, 0), (4, 0, 0), (5, 0, 0)]
+    assert_same_rows(flagged.select("doc_id", "leaks", "covered_words"), expected)
+
+
 def test_an_empty_side_finds_nothing(spark, benchmark):
     docs = documents(spark, [(1, ASKED)])
     assert decontamination.flag_contaminated(docs.limit(0), benchmark).isEmpty()
