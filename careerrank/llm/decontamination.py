@@ -5,17 +5,19 @@ number, name and unit. Windows of the templates are joined by hash. The hits tha
 same place of a document form a passage, which is then checked slot by slot. Passages that a few added
 or missing words have moved against each other are also checked as one.
 
-A name of two or three words and a number like "twenty-five" count as one word, so that they can take
-the place of a shorter one. Pronouns change along with names, and are all alike in a template.
+A name of two or three words and a number like "twenty-five" are one entry of a template, so that they can
+take the place of a shorter one. As evidence, each of their words counts. Pronouns change along with
+names, and are all alike in a template.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careerrank.functions.literals import literal
+from careerrank.functions.literals import literal, literals
 from careerrank.functions.text import replace_pattern
 from careerrank.llm import corpus
 from careerrank.operators.joins import aggregate, lookup, stack
@@ -118,23 +120,24 @@ def find_passages(
     """Every place where a document shares template windows with an item, and whether the item ``leaked`` there.
 
     ``benchmark`` has ``item_id`` and ``text``; of items with equal texts the smallest id is named.
-    ``first_word`` and ``last_word`` count the document's words from 0.
+    ``first_word`` and ``last_word`` count the entries of the document's template from 0.
 
     The corpus is never shuffled. The benchmark's windows are counted and then broadcast, in shares of
     about ``windows_per_pass``; a larger benchmark takes more passes over the corpus.
     """
     items = materialize(_items(benchmark))
-    index = materialize(_windows(items, rules.window).selectExpr("window_hash", "item", "position AS item_position"))
+    index = materialize(_index(items, rules))
+    widths = sorted({rules.window, *(row.width for row in index.select("width").distinct().collect())})
     passes = max(math.ceil(index.count() / windows_per_pass), 1)
     shares = (index.where(f"pmod(xxhash64(item, item_position), {passes}) = {turn}") for turn in range(passes))
-    windows = _windows(with_template(corpus.keyed_texts(docs)), rules.window)
+    windows = _windows(with_template(corpus.keyed_texts(docs)), widths)
     shared_words = stack(
-        windows.join(F.broadcast(share), "window_hash").selectExpr(
+        windows.join(F.broadcast(share.drop("width")), "window_hash").selectExpr(
             *corpus.KEY,
             "item",
             "item_position",
             "position - item_position AS shift",
-            f"posexplode(slice(words, position + 1, {rules.window:d})) AS (step, word)",
+            "posexplode(slice(words, position + 1, width)) AS (step, word)",
         )
         for share in shares
     )
@@ -163,20 +166,41 @@ def _items(benchmark: DataFrame) -> DataFrame:
         f"explode(array(text, lower(text), initcap(text), {all_apart}, {run_on})) AS text",
     )
     distinct = aggregate(with_template(spellings), ["wording", "words", "template"], item_id="min(item_id)")
-    return distinct.selectExpr("*", "xxhash64(wording, words) AS item")
+    return distinct.selectExpr("*", "xxhash64(wording, words) AS item", f"{_word_count('words')} AS item_words")
 
 
-def _windows(rows: DataFrame, width: int) -> DataFrame:
-    """Each ``position`` with its ``window_hash``.
+def _plain(text: str) -> str:
+    """SQL for a text in lower case, with one space between the words of a name or a number."""
+    return replace_pattern(f"lower({text})", r"[-\s]++", " ")
+
+
+def _word_count(entries: str) -> str:
+    """SQL for the words in an array of entries, those of a name or a number counted singly."""
+    joined = _plain(f"array_join({entries}, ' ')")
+    return f"size(split({joined}, ' '))"
+
+
+def _index(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The windows to seek: all full ones, and narrower ones that hold a whole item or enough words for a copy."""
+    windows = _windows(items.where(f"item_words >= {rules.window:d}"), range(1, rules.window + 1))
+    enough = f"{_word_count('slice(words, position + 1, width)')} >= least({rules.evidence_words:d}, item_words)"
+    sought = windows.where(f"width = {rules.window:d} OR item_words > size(words) AND {enough}")
+    return sought.selectExpr("window_hash", "width", "item", "position AS item_position")
+
+
+def _windows(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Each ``position`` with its ``window_hash``, for each ``width``.
 
     A window of almost nothing but slots would match every table of figures, so its own words are hashed.
     """
-    template = [f"template[position + {step}]" for step in range(width)]
-    words = [f"lower(words[position + {step}])" for step in range(width)]
+    template = [f"IF(width > {step}, template[position + {step}], '')" for step in range(max(widths))]
+    words = _plain("array_join(slice(words, position + 1, width), ';')")
     slots = " + ".join(f"int(startswith({entry}, '<'))" for entry in template)
-    starts = f"IF(size(template) >= {width}, sequence(0, size(words) - {width}), NULL)"
-    return rows.selectExpr("*", f"explode({starts}) AS position").selectExpr(
-        "*", f"IF({slots} < {width - 1}, xxhash64({', '.join(template)}), xxhash64({', '.join(words)})) AS window_hash"
+    starts = "IF(size(template) >= width AND size(words) > 0, sequence(0, size(words) - width), NULL)"
+    return (
+        rows.selectExpr("*", f"explode(IF(size(template) > 0, array({literals(widths)}), NULL)) AS width")
+        .selectExpr("*", f"explode({starts}) AS position")
+        .selectExpr("*", f"IF({slots} < width - 1, xxhash64({', '.join(template)}), xxhash64({words})) AS window_hash")
     )
 
 
@@ -204,24 +228,24 @@ def _check_slots(passages: DataFrame, rules: LeakRules) -> DataFrame:
     """Compare each passage with its item. All arrays are bounded by the item's length.
 
     Slots are consistent if each value of the item always gives way to the same value, and different
-    names to different names.
+    names to different names. An item with fewer entries than a window has to agree in half of its words.
     """
-    old, new = (replace_pattern(f"lower({word})", r"[-\s]++", " ") for word in ("words[s.place]", "s.word"))
+    old, new = _plain("words[s.place]"), _plain("s.word")
     pair = f"struct(s.place, s.position, template[s.place] AS kind, {old} AS old, {new} AS new)"
     swaps = "array_distinct(transform(filter(pairs, p -> startswith(p.kind, '<')), p -> struct(p.kind, p.old, p.new)))"
-    run = f"least({rules.evidence_words:d}, item_words) - 1"
-    unbroken = " AND ".join(f"get(agreed, i + {run}).{side} = p.{side} + {run}" for side in ("place", "position"))
+    half = f"IF(size(words) < {rules.window:d}, 2 * agreed_words >= item_words, 2 * size(agreed) >= size(pairs))"
     compared = (
-        passages.selectExpr("*", "size(words) AS item_words", f"transform(shared, s -> {pair}) AS pairs")
+        passages.selectExpr("*", f"transform(shared, s -> {pair}) AS pairs")
         .selectExpr("*", f"{swaps} AS swaps", "filter(pairs, p -> p.old = p.new) AS agreed")
         .selectExpr("*", "filter(swaps, s -> s.kind = '<name>').new AS new_names")
+        .selectExpr("*", f"{_word_count('agreed.old')} AS agreed_words")
         .selectExpr(
             "*",
-            f"size(filter(agreed, (p, i) -> {unbroken})) > 0 AS copied",
+            f"{_longest_run('pairs')} >= least({rules.evidence_words:d}, item_words) AS copied",
             "size(array_distinct(transform(swaps, s -> struct(s.kind, s.old)))) = size(swaps)"
             " AND size(array_distinct(new_names)) = size(new_names) AS consistent",
-            f"size(agreed) >= {rules.evidence_words:d}"
-            f" OR size(pairs) >= {rules.coverage} * item_words AND 2 * size(agreed) >= size(pairs) AS substantial",
+            f"agreed_words >= {rules.evidence_words:d}"
+            f" OR size(pairs) >= {rules.coverage} * size(words) AND {half} AS substantial",
         )
     )
     verdict = """struct(
@@ -233,6 +257,21 @@ def _check_slots(passages: DataFrame, rules: LeakRules) -> DataFrame:
     return best.select(*corpus.KEY, "wording", "item_id", "verdict.*")
 
 
+def _longest_run(pairs: str) -> str:
+    """SQL for the most words in a row that both sides share. A run may begin or end inside a full name."""
+
+    def common_start(old: str, new: str) -> str:
+        return f"size(filter({old}, (w, i) -> slice({old}, 1, i + 1) = slice({new}, 1, i + 1)))"
+
+    old, new = "split(p.old, ' ')", "split(p.new, ' ')"
+    before = "IF(p.place = seen.place + 1 AND p.position = seen.position + 1, seen.run, 0)"
+    run = f"IF(p.old = p.new, {before} + size({old}), {common_start(f'reverse({old})', f'reverse({new})')})"
+    longest = f"greatest(seen.longest, {before} + IF(p.old = p.new, size({old}), {common_start(old, new)}))"
+    return f"""aggregate(
+        {pairs}, struct(0 AS place, 0 AS position, 0 AS run, 0 AS longest),
+        (seen, p) -> struct(p.place, p.position, {run} AS run, {longest} AS longest)).longest"""
+
+
 def _outermost(passages: DataFrame) -> DataFrame:
     """Drop what lies inside another passage of the same wording, though never a leak for one that is none."""
     earlier = f"""OVER (

@@ -103,6 +103,17 @@ def test_parts_that_are_a_few_words_out_of_step_are_judged_together(spark, bench
     assert_same_rows(flagged.select("doc_id", "leaks", "covered_words"), expected)
 
 
+def test_every_word_of_a_full_name_counts_as_evidence(spark):
+    short, too_short = "When did Martin Luther King meet Rosa Parks in Alabama?", "Did Mary Ann Lee meet Tom Wu?"
+    part = "Mary Ann Lee met Ravi Das Gupta and Zoë Li Wu at noon"
+    items = [short, too_short, f"{prose(81, 20)} {part} {prose(82, 20)}", "the big red dog and small blue cat"]
+    leaks = [short, short.replace("Rosa Parks", "Tom"), part, f"{part.removeprefix('Mary ')} {prose(82, 1)}"]
+    clean = [too_short, part.removesuffix(" noon"), part.removeprefix("Mary "), "the Smiths and Joneses"]
+    docs = documents(spark, enumerate(f"{prose(1, 5)} {text} {prose(2, 5)}" for text in leaks + clean))
+    flagged = decontamination.flag_contaminated(docs, frame(spark, "item_id bigint, text string", enumerate(items)))
+    assert_same_rows(flagged.select("doc_id", "leaks"), enumerate([1] * len(leaks) + [0] * len(clean)))
+
+
 def test_an_empty_side_finds_nothing(spark, benchmark):
     docs = documents(spark, [(1, ASKED)])
     assert decontamination.flag_contaminated(docs.limit(0), benchmark).isEmpty()
