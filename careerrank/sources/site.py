@@ -4,12 +4,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careerrank.functions.literals import literal
 from careerrank.functions.numbers import finite
 from careerrank.operators.joins import aggregate
 from careerrank.sources import files, scratch
 from careerrank.sources.in_memory import no_rows
 from careerrank.sources.schemas import SAVED_DESCRIPTIONS, Table
 
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_ENTRY_LINE = rf"\A{_JSON_STRING}[ \t]*+:[ \t]*+(?:{_JSON_STRING}|null)[ \t]*+,?\z"
+
 
 def load_scores_json(spark: SparkSession, path: str, table: Table, whole_files: bool = False) -> DataFrame:
     """Read JSON records: one per line or, with ``whole_files``, one array per file."""
@@ -20,21 +24,54 @@ def load_descriptions_json(spark: SparkSession, path: str, whole_files: bool = F
     """Read JSON objects from player id to text: one per line or, with ``whole_files``, per file.
 
     Descriptions are optional, so a missing path gives no rows. Anything else than such objects fails.
-    Of an id that occurs twice in a whole file, the last text counts.
+    Of an id that occurs twice in a whole file, the last text counts. Indented files, with one entry
+    per line, are read by many tasks. A whole file of any other layout has to fit into one task.
     """
     if not files.exists(spark, path):
         return no_rows(spark, SAVED_DESCRIPTIONS)
-    objects = spark.read.text(path, wholetext=whole_files)
-    parsed = "from_json(value, 'map<string, string>', map('mode', 'FAILFAST'))"
-    entries = f"coalesce({parsed}, raise_error('MALFORMED descriptions: no JSON object'))"
-    texts = objects.selectExpr(f"posexplode({entries}) AS (place, player_id, description)")
     if not whole_files:
-        return texts.drop("place")
-    if objects.isEmpty():
-        raise ValueError(f"MALFORMED descriptions: {path} is empty")
+        return spark.read.text(path).selectExpr(f"explode({_entries('value')}) AS (player_id, description)")
+    lines = _placed_lines(spark, path)
+    if _one_entry_per_line(lines):
+        entry = _entries("concat('{', trim(TRAILING ',' FROM line), '}')")
+        texts = lines.where("line NOT IN ('{', '}')").selectExpr(
+            "place", f"explode({entry}) AS (player_id, description)"
+        )
+    else:
+        objects = spark.read.text(path, wholetext=True)
+        if objects.isEmpty():
+            raise ValueError(f"MALFORMED descriptions: {path} is empty")
+        texts = objects.selectExpr(f"posexplode({_entries('value')}) AS (place, player_id, description)")
     return aggregate(texts, ["player_id"], description="max_by(description, place)").dropna()
 
 
+def _entries(json: str) -> str:
+    parsed = f"from_json({json}, 'map<string, string>', map('mode', 'FAILFAST'))"
+    return f"coalesce({parsed}, raise_error('MALFORMED descriptions: no JSON object'))"
+
+
+def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` that is not blank, trimmed, with its ``file`` and a ``place`` that grows along that file."""
+    lines = spark.read.text(path).selectExpr(
+        r"trim(BOTH ' \t' FROM value) AS line",
+        "_metadata.file_path AS file",
+        "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS serial) AS place",
+    )
+    return lines.where("line != ''")
+
+
+def _one_entry_per_line(lines: DataFrame) -> bool:
+    """Whether each file is a line with a brace, entry lines with commas between them, and a closing brace."""
+    kind = f"""CASE WHEN line = '{{' THEN 'open' WHEN line = '}}' THEN 'close'
+        WHEN line RLIKE {literal(_ENTRY_LINE)} THEN IF(endswith(line, ','), 'entry', 'last entry') END AS kind"""
+    indented = """count(kind) = count(*)
+        AND count_if(kind = 'open') = 1 AND min_by(kind, place) = 'open'
+        AND count_if(kind = 'close') = 1 AND max_by(kind, place) = 'close'
+        AND count_if(kind = 'last entry') <= 1 AND max_by(kind, place) FILTER (WHERE kind != 'close') != 'entry'"""
+    layouts = aggregate(lines.selectExpr("file", "place", kind), ["file"], indented=indented)
+    return bool(layouts.selectExpr("every(indented)").first()[0])
+
+
 @dataclass(frozen=True)
 class Site:
     """Each export is a subfolder of ``root`` with JSON Lines files, so that all tasks write at once."""

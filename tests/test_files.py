@@ -5,6 +5,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from careerrank.jobs import ingest, link, publish
 from careerrank.models.staging import stage_crosswalk
@@ -90,6 +91,38 @@ def test_single_file_exports_can_be_read(spark, tmp_path):
     assert_same_rows(load_descriptions_json(spark, str(texts), whole_files=True), [("1", "One."), ("a", "")])
 
 
+def test_an_indented_file_is_read_by_many_tasks(spark, tmp_path, configure, monkeypatch):
+    def counting_tasks(reader, *args, **options):
+        rows = read_text(reader, *args, **options)
+        tasks.append(rows.rdd.getNumPartitions())
+        return rows
+
+    tasks, read_text, path = [], DataFrameReader.text, tmp_path / "texts.json"
+    monkeypatch.setattr(DataFrameReader, "text", counting_tasks)
+    configure({"spark.sql.files.maxPartitionBytes": "64k"})
+    texts = {"twice": "first", "gone": "first"} | {text[:20]: text for text in AWKWARD_TEXTS}
+    path.write_text(json.dumps(texts, indent=2)[:-2] + ',\r\n\n\t"twice": "last",\n  "gone": null\n}\n')
+    expected = [entry for entry in json.loads(path.read_text()).items() if entry[1] is not None]
+    assert_same_rows(load_descriptions_json(spark, str(path), whole_files=True), expected)
+    assert min(tasks) > 1
+
+
+@pytest.mark.parametrize("content", ['{"1": "a", "2": "b"}', '{\n"1":\n"a",\n"2": "b"\n}'])
+def test_a_file_of_another_layout_is_read_whole(spark, tmp_path, content):
+    path = tmp_path / "texts.json"
+    path.write_text(content)
+    assert_same_rows(load_descriptions_json(spark, str(path), whole_files=True), [("1", "a"), ("2", "b")])
+
+
+# Files that were broken on purpose, made up for the test.
+@pytest.mark.parametrize("content", ['{\n"1": "a"\n', '{\n"1": "a",\n}', '{\n"1": "a"\n"2": "b"\n}', '"1": "a"\n}'])
+def test_an_indented_file_with_a_wrong_brace_or_comma_is_refused(spark, tmp_path, content):
+    path = tmp_path / "texts.json"
+    path.write_text(content)
+    with pytest.raises(Exception, match="MALFORMED"):
+        load_descriptions_json(spark, str(path), whole_files=True).collect()
+
+
 def test_bad_fallback_lines_are_quarantined_with_a_reason(spark, tmp_path, warehouse):
     problems = {
         "2,Short,1990-91": "wrong number of fields",
