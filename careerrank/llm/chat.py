@@ -3,17 +3,24 @@
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from careerrank.functions.literals import literal
 from careerrank.functions.text import replace_pattern
-from careerrank.operators.joins import aggregate
+from careerrank.operators.joins import aggregate, broadcast_if_small, lookup, spread, stack
+from careerrank.operators.numbering import number_rows
+from careerrank.sources.scratch import materialize
 
 # A turn is written as TURN_START, its role, a line break, its text and TURN_END.
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
+BLOCK_TURNS = 256
 
-def expand_examples(turns: DataFrame, trained_role: str = "assistant", keep_unanswered: bool = True) -> DataFrame:
+
+def expand_examples(
+    turns: DataFrame, trained_role: str = "assistant", keep_unanswered: bool = True, block_turns: int = BLOCK_TURNS
+) -> DataFrame:
     """One row per turn of ``trained_role``: ``conv_id``, ``n_turns``, the ``text`` up to that turn, and its loss mask.
 
     The mask covers ``loss_length`` code points from ``loss_start``, counted from 0: the text of that
@@ -23,35 +30,87 @@ def expand_examples(turns: DataFrame, trained_role: str = "assistant", keep_unan
     Rows are ordered by ``turn``, NULL last, and ties by role and text. A NULL role or text is empty,
     repeated rows are turns of their own, NULL is a ``conv_id`` like any other, and other columns are ignored.
 
-    Turns are shuffled once, before they are multiplied. What a task gathers of a conversation is no
-    more than the last example that it has to return.
+    A conversation of up to ``block_turns`` turns is shuffled once, before its turns are multiplied. A
+    longer one is cut into blocks of that many, whose examples are spread over tasks. What a task
+    gathers for a conversation or a block is no more than the text up to its last turn.
+    """
+    return stack(expand_in_parts(turns, trained_role, keep_unanswered, block_turns))
+
+
+def expand_in_parts(
+    turns: DataFrame, trained_role: str = "assistant", keep_unanswered: bool = True, block_turns: int = BLOCK_TURNS
+) -> list[DataFrame]:
+    """The rows of ``expand_examples`` for the short conversations and, if there are any, for the long ones.
+
+    The first part lies by ``conv_id`` and can be grouped by it without a shuffle, which their union cannot.
     """
-    running = "OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text ROWS UNBOUNDED PRECEDING)"
-    placed = (
-        turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
-        .repartition("conv_id")
-        .selectExpr("*", f"concat({literal(TURN_START)}, url_encode(role), '\\n') AS head", f"{escape('text')} AS body")
-        .selectExpr(
-            "conv_id",
-            f"concat(head, body, {literal(TURN_END)}) AS written",
-            f"IF(role = {literal(trained_role)}, length(body), NULL) AS loss_length",
-            f"count(*) {running} AS n_turns",
-            f"int(sum(length(head) + length(body) + {len(TURN_END)}) {running}) AS stop",
-        )
+    said = turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
+    long = materialize(aggregate(said, ["conv_id"], all_turns="count(*)").where(f"all_turns > {block_turns:d}"))
+    if long.isEmpty():
+        return [_expand_whole(said, trained_role, keep_unanswered)]
+    sized = lookup(said, broadcast_if_small(long), ["conv_id"])
+    return [
+        _expand_whole(sized.where("all_turns IS NULL"), trained_role, keep_unanswered),
+        _expand_by_block(sized.where("all_turns IS NOT NULL"), trained_role, keep_unanswered, block_turns),
+    ]
+
+
+def _expand_whole(said: DataFrame, trained_role: str, keep_unanswered: bool) -> DataFrame:
+    place = "count(*) OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text ROWS UNBOUNDED PRECEDING)"
+    numbered = said.repartition("conv_id").selectExpr("*", f"{place} AS n_turns")
+    return _cut(_transcripts(numbered, ["conv_id"], "size(turns)", trained_role, keep_unanswered))
+
+
+def _expand_by_block(said: DataFrame, trained_role: str, keep_unanswered: bool, block_turns: int) -> DataFrame:
+    # The serial lets the sort split a run of equal turns, and the struct makes a NULL id equal itself in a join.
+    stored = materialize(said.selectExpr("*", "monotonically_increasing_id() AS serial"))
+    order = [F.asc_nulls_last("turn"), "role", "text", "serial"]
+    numbered = number_rows(stored, order, "n_turns", within=["conv_id"]).selectExpr(
+        "*", "struct(conv_id) AS conversation", f"(n_turns - 1) DIV {block_turns:d} AS block"
+    )
+    key = ["conversation", "block"]
+    blocks = materialize(_transcripts(numbered, [*key, "all_turns"], "all_turns", trained_role, keep_unanswered))
+    needs = spread(blocks.where("size(ends) > 0").select(*key), *key).selectExpr(
+        "conversation", "block AS target", "explode(sequence(0, block)) AS block"
     )
-    in_order = "sort_array(collect_list(struct(n_turns, stop, loss_length, written)))"
-    gathered = aggregate(placed, ["conv_id"], turns=in_order)
-    ends = f"t -> t.loss_length IS NOT NULL OR {keep_unanswered} AND t.n_turns = size(turns)"
-    return (
-        gathered.selectExpr("conv_id", "array_join(turns.written, '') AS transcript", f"filter(turns, {ends}) AS ends")
-        .selectExpr("conv_id", "transcript", "inline(ends)")
-        .selectExpr(
-            "conv_id",
-            "n_turns",
-            "substr(transcript, 1, stop) AS text",
-            f"stop - {len(TURN_END)} - loss_length AS loss_start",
-            "loss_length",
-        )
+    pieces = spread(needs, *key).join(spread(blocks, *key).hint("merge"), key)
+    pieces = pieces.selectExpr(*key, "target", "transcript", "IF(block = target, ends, NULL) AS ends")
+    gathered = aggregate(
+        spread(pieces, "conversation", "target"),
+        ["conversation", "target"],
+        transcript="array_join(sort_array(collect_list(struct(block, transcript))).transcript, '')",
+        ends="first(ends, true)",
+        context_chars="int(sum(IF(block < target, length(transcript), 0)))",
+    )
+    return _cut(gathered.selectExpr("*", "conversation.conv_id"), "context_chars")
+
+
+def _transcripts(
+    numbered: DataFrame, key: list[str], last_turn: str, trained_role: str, keep_unanswered: bool
+) -> DataFrame:
+    """By ``key``, the ``transcript`` of its turns and the ``ends`` of the examples in it."""
+    running = f"OVER (PARTITION BY {', '.join(key)} ORDER BY n_turns ROWS UNBOUNDED PRECEDING)"
+    head = f"concat({literal(TURN_START)}, url_encode(role), '\\n') AS head"
+    placed = numbered.selectExpr("*", head, f"{escape('text')} AS body").selectExpr(
+        *key,
+        "n_turns",
+        f"concat(head, body, {literal(TURN_END)}) AS written",
+        f"IF(role = {literal(trained_role)}, length(body), NULL) AS loss_length",
+        f"int(sum(length(head) + length(body) + {len(TURN_END)}) {running}) AS stop",
+    )
+    gathered = aggregate(placed, key, turns="sort_array(collect_list(struct(n_turns, stop, loss_length, written)))")
+    ends = f"t -> t.loss_length IS NOT NULL OR {keep_unanswered} AND t.n_turns = {last_turn}"
+    return gathered.selectExpr(*key, "array_join(turns.written, '') AS transcript", f"filter(turns, {ends}) AS ends")
+
+
+def _cut(transcripts: DataFrame, context_chars: str = "0") -> DataFrame:
+    """One example for each of the ``ends``, which are counted from ``context_chars`` into the transcript."""
+    return transcripts.selectExpr("* EXCEPT (ends)", "inline(ends)").selectExpr(
+        "conv_id",
+        "n_turns",
+        f"substr(transcript, 1, {context_chars} + stop) AS text",
+        f"{context_chars} + stop - {len(TURN_END)} - loss_length AS loss_start",
+        "loss_length",
     )
 
 

@@ -11,6 +11,7 @@ from careerrank.llm import chat, decontamination, language, mixing, quality, sha
 from careerrank.llm.corpus import read_table, texts
 from careerrank.llm.encoding import tokenizer_path
 from careerrank.llm.token_counts import count_tokens
+from careerrank.operators.joins import stack
 from careerrank.sources import scratch
 
 SOURCE_WEIGHTS = mixing.cycling_weights((1, 2, 3))
@@ -110,7 +111,7 @@ def token_file_digests(docs: DataFrame, folder: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Expand conversations into examples, and read back checksums of their turns and of their trainable text."""
-    return chat.read_back(chat.expand_examples(turns)).selectExpr(
+    return stack(map(chat.read_back, chat.expand_in_parts(turns))).selectExpr(
         "conv_id",
         "bigint(size(turns)) AS n_turns",
         r"sha2(array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), ''), 256) AS turns_sha256",

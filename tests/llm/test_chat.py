@@ -1,6 +1,7 @@
 """Examples by hand, and exact round trips. All turns are made up for the tests."""
 
 import hashlib
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -56,6 +57,25 @@ def test_odd_turns_come_back_exactly(spark, turns):
     assert_same_rows((row[:5] for row in queries.chat_digests(clashing).collect()), digests(turns))
 
 
+def test_a_long_conversation_is_expanded_by_many_tasks(spark):
+    long = [(None, n, ("user", "assistant")[n % 2], f"é{n}") for n in range(1501)]
+    turns = long + [(n // 2, n, ("user", "assistant")[n % 2], "ok") for n in range(3000)]
+    examples = chat.expand_examples(frame(spark, TURNS, turns))
+    placed = examples.selectExpr("conv_id", "spark_partition_id() AS task").collect()
+    tasks = Counter(row.task for row in placed if row.conv_id is None)
+    assert tasks.total() == 751 and len(tasks) > 2
+    assert_same_rows((row[:5] for row in queries.chat_digests(frame(spark, TURNS, turns)).collect()), digests(turns))
+
+
+@pytest.mark.parametrize("keep_unanswered", [True, False])
+def test_blocks_give_the_same_examples(spark, keep_unanswered):
+    turns = frame(spark, TURNS, ODD_TURNS + [(None, 1, "assistant", "again")] * 4)
+    in_blocks = chat.expand_examples(turns, keep_unanswered=keep_unanswered, block_turns=2)
+    whole = chat.expand_examples(turns, keep_unanswered=keep_unanswered)
+    assert in_blocks.dtypes == whole.dtypes
+    assert_same_rows(in_blocks, whole)
+
+
 def test_sample_conversations_come_back_exactly(spark, sql_tables, sample_folder):
     found = queries.chat_digests(spark.read.parquet(f"{sample_folder}/conversations.parquet")).collect()
     turns = sql_tables(sample_folder).rows("SELECT conv_id, turn, role, text FROM conversations")
