@@ -39,14 +39,19 @@ def greedy_matching(
     Decisions only depend on each other within a connected component, so components are scanned in
     parallel. One with more than ``rows_per_pass`` rows is not given to a task whole: its first turns
     are decided, and what is still open goes into the next pass. The result is exact either way.
+    A tier with more bidders than that, who simply queue for the same pools, is decided by a join instead.
     """
     passes, accepted = LoopState(), []
     rows = passes.store(bids.unionByName(members.distinct(), allowMissingColumns=True))
     ends = rows.selectExpr("*", "struct(bidder, member) AS end")
     rows = passes.store(_contested(with_component(ends, "end", "pool", "component").drop("end")))
     while not aggregate(rows, ["component"], size="count(*)").where(f"size > {rows_per_pass:d}").isEmpty():
-        first, later = _split_turns(rows, barred, rows_per_pass)
-        accepted.append(materialize(_decide(first, barred)))
+        if (queued := _serve_queues(rows, barred, rows_per_pass)) is not None:
+            matches, later = queued
+        else:
+            first, later = _split_turns(rows, barred, rows_per_pass)
+            matches = _decide(first, barred)
+        accepted.append(materialize(matches))
         free = (later.dropna(subset=end).join(accepted[-1].select(end), end, "left_anti") for end in _RESULT[:2])
         rows = passes.store(_contested(stack(free)))
     return stack([*accepted, _decide(rows, barred)])
@@ -58,6 +63,46 @@ def _contested(rows: DataFrame) -> DataFrame:
     return lookup(rows, pools, ["pool"], "left_semi")
 
 
+def _serve_queues(rows: DataFrame, barred: DataFrame, count: int) -> tuple[DataFrame, DataFrame] | None:
+    """The matches of the top tiers that are plain queues of over ``count`` bidders, and all other bids and all members.
+
+    Bidders with the same pools form a queue. If no member is open to two queues or barred to one of its
+    bidders, the n-th bidder of a queue takes its n-th member. Without such a tier the result is ``None``.
+    """
+    tier, queue = ["component", "tier"], ["component", "pools"]
+    bids, members = rows.where("bidder IS NOT NULL"), rows.where("member IS NOT NULL")
+    top = lookup(bids, aggregate(bids, ["component"], tier="max(tier)"), tier, "left_semi")
+    offers = aggregate(top, [*tier, "bidder", "pool"], weight="max(weight)")
+    turns = aggregate(offers, [*tier, "bidder"], offers="sort_array(collect_list(struct(pool, weight)))")
+    crowded = materialize(aggregate(turns, tier, size="count(*)").where(f"size > {count:d}").select(*tier))
+    if crowded.isEmpty():
+        return None
+    turns = materialize(lookup(turns, crowded, tier, "left_semi").selectExpr("*", "offers.pool AS pools"))
+    pools = turns.select("pools").distinct().selectExpr("pools", "explode(pools) AS pool")
+    pools = aggregate(pools, ["pool"], pools="min(pools)", queues="count(*)")
+    seats = materialize(
+        aggregate(
+            lookup(members, pools, ["pool"], "inner"),
+            ["component", "member"],
+            pools="min(pools)",
+            own_pools="collect_list(pool)",
+            shared="max(queues) > 1 OR min(pools) != max(pools)",
+        )
+    )
+    refused = barred.join(turns, "bidder").join(seats, [*queue, "member"])
+    tangled = stack(part.select("component") for part in (seats.where("shared"), refused)).distinct()
+    plain = materialize(crowded.join(tangled, "component", "left_anti"))
+    if plain.isEmpty():
+        return None
+    waiting, free = (
+        number_rows(lookup(side, plain.select("component"), ["component"], "left_semi"), [end], "place", within=queue)
+        for side, end in ((turns, "bidder"), (seats, "member"))
+    )
+    weight = "array_max(filter(offers, offer -> array_contains(own_pools, offer.pool)).weight) AS weight"
+    matches = waiting.join(free, [*queue, "place"]).selectExpr("bidder", "member", weight)
+    return matches, stack([lookup(bids, plain, tier, "left_anti"), members])
+
+
 def _split_turns(rows: DataFrame, barred: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
     """Each component's first ``count`` turns with the members that they can reach, and all other bids and all members.
 

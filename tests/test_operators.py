@@ -135,6 +135,29 @@ def test_a_crowd_is_matched_in_one_pass_without_its_pairs(spark, written_plans):
     assert not any("MapInArrow" in plan for plan in written_plans)
 
 
+@pytest.mark.parametrize("obstacle", [None, "barred pair", "shared member"])
+def test_plain_queues_are_matched_without_a_scan(spark, written_plans, obstacle):
+    """Forty bidders queue for two pools that overlap, ten for a third, and all for a fourth in a lower tier."""
+    pools = {"a": range(20), "b": range(15, 30), "c": range(30 - (obstacle == "shared member"), 45), "d": [44, 50]}
+    members = [(pool, member) for pool, own in pools.items() for member in own]
+    bids = [(n, pool, 2, float(ord(pool) + n)) for n in range(50) for pool in ("ab" if n % 5 else "c")]
+    bids += [(n, "d", 1, 0.5) for n in range(50)]
+    barred = [(1, 0 if obstacle == "barred pair" else 40)]
+    edges = [(-tier, bidder, member, -weight) for bidder, pool, tier, weight in bids for member in pools[pool]]
+    expected = []
+    for _, bidder, member, cost in sorted(edges):
+        if (bidder, member) not in barred and all(bidder != b and member != m for b, m, _ in expected):
+            expected.append((bidder, member, -cost))
+    matched = greedy_matching(
+        frame(spark, "bidder bigint, pool string, tier int, weight double", bids),
+        frame(spark, "pool string, member bigint", members),
+        frame(spark, "bidder bigint, member bigint", barred),
+        rows_per_pass=45,
+    )
+    assert_same_rows(matched, expected)
+    assert any("MapInArrow" in plan for plan in written_plans) == bool(obstacle)
+
+
 @pytest.mark.parametrize("pairs_per_deletion", [1e9, 0.3, 0.0], ids=["parts", "mixed", "deletions"])
 def test_near_pairs_miss_nothing(spark, rng, pairs_per_deletion):
     long = "".join(rng.choices("abcdef", k=50))
