@@ -1,13 +1,29 @@
 """Each operator with its production settings, as a query on a folder of tables.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic) and ``benchmark``
-(item_id, text). The SQL constants state results for DuckDB, and the tests compare the queries with them.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic) and
+``benchmark`` (item_id, text). The SQL files beside this module state results for DuckDB, and the tests
+compare the queries with them.
 """
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careerrank.llm import chat, decontamination, language, mixing, quality, sharding, simhash, token_files, toxicity
+from careerrank.llm import (
+    chat,
+    decontamination,
+    divergence,
+    language,
+    licenses,
+    merkle,
+    mixing,
+    quality,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+)
 from careerrank.llm.corpus import read_table, texts
 from careerrank.llm.encoding import tokenizer_path
 from careerrank.llm.token_counts import count_tokens
@@ -22,26 +38,10 @@ CONTEXT_TOKENS = 2048
 TRAINING_VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 
-TEXT_MEASURES_SQL = r"""
-WITH split AS (
-    SELECT doc_id, text, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(text, chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
-    FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
-), placed AS (
-    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
-), windows AS (
-    SELECT doc_id, place, word || ' ' || lead(word) OVER later || ' ' || lead(word, 2) OVER later AS phrase
-    FROM placed WINDOW later AS (PARTITION BY doc_id ORDER BY place)
-), recurring AS (
-    SELECT doc_id, place FROM windows WHERE phrase IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
-), repeats AS (
-    SELECT doc_id, count(DISTINCT place + step) AS covered FROM recurring, range(3) AS steps (step) GROUP BY doc_id
-)
-SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
-       len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-       coalesce(covered, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
-FROM split LEFT JOIN repeats USING (doc_id)
-"""
+
+def statement(name: str) -> str:
+    """The SQL in ``<name>.sql`` beside this module."""
+    return files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -102,6 +102,23 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.rate_documents(read_table(spark, sf_dir, "documents")).drop("row_hash")
 
 
+def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's Merkle proof, and whether it still holds once half of the ids have lost their line feeds."""
+    docs = read_table(spark, sf_dir, "documents")
+    tampered = merkle.leaf_hash(docs, text=F.replace(docs["text"], F.lit("\n")))
+    return merkle.prove(merkle.build_manifest(docs, claimed=F.when(_in_fold(0, folds=2), tampered)))
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, and where the three base phrases stand."""
+    return licenses.scan_licenses(read_table(spark, sf_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Within each language, how far every two sources differ in their words, and each one's ten telling terms."""
+    return divergence.audit_sources(read_table(spark, sf_dir, "documents"))
+
+
 def token_file_digests(docs: DataFrame, folder: str) -> DataFrame:
     """Write token files to a new folder, and read back each document's place and a checksum of its ids."""
     token_files.write_token_files(docs, folder, tokenizer_path(TRAINING_VOCABULARY), END_ID)

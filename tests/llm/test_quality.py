@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, frame
 def test_measures_match_their_statement(spark, sql_tables, sample_folder):
     rated = queries.quality_verdicts(spark, sample_folder)
     measured = rated.select("doc_id", *quality.MEASURES, "base_failed")
-    sql_tables(sample_folder).assert_matches(measured, queries.TEXT_MEASURES_SQL)
+    sql_tables(sample_folder).assert_matches(measured, queries.statement("text_measures"))
     assert rated.where("kept = base_failed").isEmpty()
 
 
