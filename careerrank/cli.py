@@ -83,6 +83,20 @@ def restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingest.restore_tables(Inputs(spark, args.inputs), Warehouse(spark, args.warehouse), _settings(args).calendar)
 
 
+def reload(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Replace the five raw tables one after the other, and show their control totals. After a failure, run it again."""
+    warehouse = Warehouse(spark, args.warehouse)
+    ingest.reload_in_order(Inputs(spark, args.inputs), warehouse, _settings(args).calendar)
+    return ingest.control_totals(warehouse).orderBy("table_name", "season")
+
+
+def unused_folders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that earlier runs left and that nothing reads any more. None is deleted."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for folder in warehouse.unused_folders():
+        print(folder)
+
+
 def load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load hand-kept CSV files of season totals and quarantine their malformed lines."""
     ingest.load_fallback_csv(read_lines(spark, args.files), Warehouse(spark, args.warehouse))
@@ -168,6 +182,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(add_season, "inputs", "warehouse", scores=True)
     add(merge_pulls, "warehouse", scores=True).add_argument("pulls", help="Parquet files with the new pulls")
     add(restore, "inputs", "warehouse", scores=True, shows=True)
+    add(reload, "inputs", "warehouse", scores=True, shows=True)
+    add(unused_folders, "warehouse")
     add(load_csv, "warehouse").add_argument("files", help="a CSV file or a folder of them")
     add(export_seasons, "warehouse", "site")
     options = add(stream, "inputs", "warehouse", scores=True)

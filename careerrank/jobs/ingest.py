@@ -7,27 +7,41 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from careerrank.config import Calendar
+from careerrank.functions.literals import literal
 from careerrank.functions.seasons import in_seasons
 from careerrank.models.conform import (
+    ADVANCED_STATS,
     LEGACY_LOADS,
     LEGACY_TOTALS,
     LOADS,
+    MODERN_STANDINGS,
     MODERN_TOTALS,
     Load,
     expected_rows,
     rollup_stints,
 )
+from careerrank.operators.joins import aggregate, stack
 from careerrank.session import concurrently
 from careerrank.sources import schemas
 from careerrank.sources.csv_files import parse_lines
 from careerrank.sources.in_memory import small_frame
 from careerrank.sources.inputs import Inputs
 from careerrank.sources.landing import Landing
-from careerrank.sources.scratch import briefly_materialized, materialize
+from careerrank.sources.scratch import materialize
 from careerrank.sources.warehouse import Warehouse, partitions_of
 
 log = logging.getLogger(__name__)
 
+RELOAD_ORDER = (MODERN_TOTALS, MODERN_STANDINGS, ADVANCED_STATS, *LEGACY_LOADS)
+
+
+class ReloadFailed(RuntimeError):
+    """A reload stopped at one table. Those that were ``replaced`` before are wholly new, the others wholly old."""
+
+    def __init__(self, table: str, replaced: Sequence[str]):
+        super().__init__(f"The reload failed at {table}, after replacing {', '.join(replaced) or 'no table'}.")
+        self.table, self.replaced = table, list(replaced)
+
 
 def land_feeds(inputs: Inputs, landing: Landing, loads: Sequence[Load] = LOADS) -> None:
     """Split the feeds into one folder for each feed and season."""
@@ -41,6 +55,32 @@ def reload_table(feeds: Inputs | Landing, warehouse: Warehouse, load: Load, cale
     return warehouse.read(load.table)
 
 
+def reload_in_order(
+    feeds: Inputs | Landing, warehouse: Warehouse, calendar: Calendar, loads: Sequence[Load] = RELOAD_ORDER
+) -> None:
+    """Replace raw tables one after the other, and stop at the first failure. Running it again is all the repair."""
+    replaced = []
+    for load in loads:
+        try:
+            reload_table(feeds, warehouse, load, calendar)
+        except Exception as error:
+            raise ReloadFailed(load.table.name, replaced) from error
+        replaced.append(load.table.name)
+        log.info("Replaced %s", load.table.name)
+
+
+def control_totals(warehouse: Warehouse) -> DataFrame:
+    """The rows of each raw table and season, and their games or wins, to tell which load a reader is seeing."""
+
+    def counted(table: schemas.Table) -> DataFrame:
+        measure = next(column for column in ("gp", "games_played", "wins") if column in table.columns)
+        rows = warehouse.read_or_empty(table)
+        return rows.selectExpr(f"{literal(table.name)} AS table_name", "season", f"bigint({measure}) AS measure")
+
+    rows = stack(counted(load.table) for load in LOADS)
+    return aggregate(rows, ["table_name", "season"], row_count="count(*)", control_total="coalesce(sum(measure), 0)")
+
+
 def reload_season(inputs: Inputs, warehouse: Warehouse, season: str, calendar: Calendar) -> None:
     """Replace one season in all raw tables. Only the small ones, which have no partitions, are rewritten whole."""
     its_rows = in_seasons([season])
@@ -49,8 +89,7 @@ def reload_season(inputs: Inputs, warehouse: Warehouse, season: str, calendar: C
         if table.partition:
             warehouse.replace_partitions(table, rows, [season])
         else:
-            with briefly_materialized(warehouse.read_or_empty(table).where(f"NOT {its_rows}").union(rows)) as merged:
-                warehouse.replace(table, merged)
+            warehouse.replace(table, warehouse.read_or_empty(table).where(f"NOT {its_rows}").union(rows))
 
     loads = (load for load in LOADS if season in calendar.seasons(load.feed.era))
     contents = (load.contents(inputs.read(load.feed).where(its_rows), calendar) for load in loads)

@@ -8,6 +8,8 @@ import re
 from functools import cache
 from importlib.resources import files
 
+from careerrank.config import DEFAULTS
+
 
 @cache
 def definitions() -> dict[str, str]:
@@ -38,6 +40,12 @@ def statement(name: str) -> str:
     return with_definitions(definitions()[name])
 
 
+def on_first_load(sql: str) -> str:
+    """``with_definitions``, over only the feed rows that the first load brought."""
+    on_time = f"pulled_at < TIMESTAMPTZ '{DEFAULTS.first_load_end.isoformat()}'"
+    return re.sub(r"\bFROM (\w+_feed)\b", rf"FROM (FROM \1 WHERE {on_time})", with_definitions(sql))
+
+
 @cache
 def _requirements_of(name: str) -> list[str]:
     return requirements(definitions()[name])

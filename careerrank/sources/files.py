@@ -1,7 +1,9 @@
 """The few file-system calls that the DataFrame API lacks, for any Hadoop-compatible storage."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
@@ -11,6 +13,14 @@ from careerrank.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 
+class Entry(NamedTuple):
+    """A file or folder in a listing."""
+
+    name: str
+    size: int
+    modified: int
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -21,6 +31,42 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def listing(spark: SparkSession, folder: str, pattern: str = "[!_.]*") -> list[Entry]:
+    """What matches a glob in a folder, by name. The default leaves out what Spark's readers take for hidden."""
+    return sorted(
+        Entry(status.getPath().getName(), status.getLen(), status.getModificationTime())
+        for status in _matching(spark, folder, pattern)
+    )
+
+
+def names(spark: SparkSession, folder: str, pattern: str = "[!_.]*") -> list[str]:
+    """Just the names of a ``listing``, which take fewer calls."""
+    return sorted(status.getPath().getName() for status in _matching(spark, folder, pattern))
+
+
+def _matching(spark: SparkSession, folder: str, pattern: str):
+    file_system, glob = _resolve(spark, f"{folder}/{pattern}")
+    return file_system.globStatus(glob) or []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as source:
+        return source.readAllBytes().decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. An existing one is never replaced."""
+    file_system, location = _resolve(spark, path)
+    draft = location.suffix(f".{uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as sink:
+        sink.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        file_system.delete(draft, False)
+        raise FileExistsError(path)
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """The full address of a path, for libraries that do not know the cluster's default file system."""
     file_system, location = _resolve(spark, path)

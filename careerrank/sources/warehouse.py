@@ -1,9 +1,8 @@
-"""A folder of Parquet tables that jobs replace or update, one writer per table at a time."""
+"""A folder of Parquet tables. Every change to a table takes effect wholly or not at all."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from uuid import uuid4
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,11 @@ from careerrank.operators.keep import first_per_key
 from careerrank.sources import files, scratch
 from careerrank.sources.in_memory import no_rows
 from careerrank.sources.schemas import Table
+from careerrank.sources.versions import Version, Versions
+
+WRITES_BEFORE_COMPACTION = 16
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def partitions_of(rows: DataFrame, column: str) -> list:
@@ -21,7 +25,11 @@ def partitions_of(rows: DataFrame, column: str) -> list:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Each table lives in the subfolder of ``root`` that bears its name. ``root`` itself is never overwritten."""
+    """Each table lives in the subfolder of ``root`` that bears its name, as a series of ``Versions``.
+
+    A subfolder of plain Parquet files, such as a stream's file sink writes, is read as it is. Its first
+    change copies it into a version.
+    """
 
     spark: SparkSession
     root: str
@@ -34,82 +42,88 @@ class Warehouse:
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
+    def versions(self, table: Table) -> Versions:
+        return Versions(self.spark, self.path(table))
+
     def exists(self, table: Table) -> bool:
-        return files.exists(self.spark, self.path(table))
-
-    def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self.path(table)).selectExpr(*table.columns)
-
-    def read_or_empty(self, table: Table) -> DataFrame:
-        return self.read(table) if self.exists(table) else no_rows(self.spark, table)
-
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Create or wholly replace a table and return it as stored."""
-        if self._has_pending(table):
-            self._close_pending(table)
-        self._write(table, self._clustered(table, rows), "static")
-        return self.read(table)
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows in a folder of their own. In a shared one, Spark would also commit a killed job's leftovers."""
-        folder = f"{self.path(table)}/append=id{uuid4().hex}"
-        rows.selectExpr(*table.columns).write.parquet(folder, partitionBy=table.partition)
-
-    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Sequence[str]) -> None:
-        """Make ``rows`` the content of the listed partitions, emptying those that get no row."""
-        if odd := [value for value in partitions if not re.fullmatch(r"[\w-]+", value)]:
-            raise ValueError(f"Not usable as names of partition folders: {odd}")
-        self.complete_upsert(table)
-        with scratch.briefly_materialized(self._clustered(table, rows)) as computed:
-            self._write(table, computed, "dynamic")
-            filled = partitions_of(computed, table.partition)
-        for emptied in set(partitions) - set(filled):
-            folder = f"{self.path(table)}/{table.partition}={emptied}"
-            if files.exists(self.spark, folder):
-                no_rows(self.spark, table).drop(table.partition).write.mode("overwrite").parquet(folder)
+        return self._is_stored(table, self.versions(table).latest())
+
+    def read(self, table: Table, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the latest. Later changes to the table do not show in them."""
+        version = version or self.versions(table).latest()
+        if not self._is_stored(table, version):
+            raise FileNotFoundError(f"No table is stored in {self.path(table)}.")
+        return self.read_or_empty(table, version)
+
+    def read_or_empty(self, table: Table, version: Version | None = None) -> DataFrame:
+        versions, reader = self.versions(table), self.spark.read.schema(table.schema)
+        version = version or versions.latest()
+        if version.folders:
+            folders = (f"{versions.data}/{folder}" for folder in version.folders)
+            return reader.option("basePath", versions.data).parquet(*folders).selectExpr(*table.columns)
+        if self._is_plain(table, version):
+            return reader.parquet(self.path(table)).selectExpr(*table.columns)
+        return no_rows(self.spark, table)
+
+    def replace(self, table: Table, rows: DataFrame, base: Version | None = None) -> DataFrame:
+        """Create or wholly replace a table and return it as stored. ``rows`` may come from the table itself.
+
+        With a ``base``, the change is refused if that is no longer the latest version.
+        """
+        return self.read(table, self._commit(table, base or self.versions(table).latest(), rows))
+
+    def append(self, table: Table, rows: DataFrame, base: Version | None = None) -> None:
+        """Add rows. Every ``WRITES_BEFORE_COMPACTION`` appends the table is rewritten, so that reads stay cheap."""
+        base = base or self.versions(table).latest()
+        if len(base.writes) >= WRITES_BEFORE_COMPACTION or self._is_plain(table, base):
+            self._commit(table, base, self.read(table, base).union(rows.selectExpr(*table.columns)))
+        else:
+            self._commit(table, base, rows, base.folders)
+
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, partitions: Sequence, base: Version | None = None
+    ) -> None:
+        """Make ``rows`` the content of the listed partitions, which must be all that they fall into.
+
+        Those that get no row are emptied, and the files of all others stay where they are.
+        """
+        base = base or self.versions(table).latest()
+        if self._is_plain(table, base):
+            base = self._commit(table, base, self.read(table, base))
+        replaced = {_NULL_PARTITION if value in (None, "") else str(value) for value in partitions}
+        kept = [folder for folder in base.folders if unquote(folder.rpartition("=")[2]) not in replaced]
+        self._commit(table, base, rows, kept)
 
     def upsert(self, table: Table, changes: DataFrame, partitions: Sequence, version: str | None = None) -> None:
         """Merge ``changes`` by key. ``partitions`` must list all that they fall into; no other is rewritten.
 
-        With ``version`` the row with the highest value in that column wins; otherwise the change
-        does. The merged partitions are saved aside before the table is touched, and the next
-        upsert first completes one that stopped halfway, so a stop never loses stored rows.
+        With ``version`` the row with the highest value in that column wins; otherwise the change does.
         """
-        self.complete_upsert(table)
         if not partitions:
             return
-        stored = self.read_or_empty(table).where(F.col(table.partition).isin(*partitions))
+        base, column = self.versions(table).latest(), F.col(table.partition)
+        touched = column.isin(*partitions) | column.isNull() if None in partitions else column.isin(*partitions)
+        stored = self.read_or_empty(table, base).where(touched)
         both = changes.selectExpr(*table.columns, "0 AS _age").union(stored.selectExpr("*", "1 AS _age"))
         merged = first_per_key(both, table.key, [F.desc(version), "_age"] if version else ["_age"])
-        self._clustered(table, merged).write.mode("overwrite").parquet(self._pending_path(table))
-        files.touch(self.spark, f"{self._pending_path(table)}/_READY")
-        self._apply_pending(table)
+        self.replace_partitions(table, merged, partitions, base)
+
+    def unused_folders(self) -> list[str]:
+        """Superseded and unfinished writes of earlier runs, which the library leaves to the operator to delete."""
+        tables = (Versions(self.spark, f"{self.root}/{name}") for name in files.names(self.spark, self.root))
+        return [folder for table in tables for folder in table.unused()]
 
-    def complete_upsert(self, table: Table) -> None:
-        """Finish an upsert that stopped halfway, if there is one."""
-        if self._has_pending(table):
-            self._apply_pending(table)
+    def _commit(self, table: Table, base: Version, rows: DataFrame, kept: Sequence[str] = ()) -> Version:
+        return self.versions(table).commit(base, lambda folder: self._write(table, rows, folder), kept)
 
-    @staticmethod
-    def _clustered(table: Table, rows: DataFrame) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
         """Rebalancing gives a small partition one file and splits a large one among many tasks."""
         rows = rows.selectExpr(*table.columns)
-        return rows.hint("rebalance", table.partition) if table.partition else rows
-
-    def _write(self, table: Table, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.path(table), partitionBy=table.partition)
-
-    def _pending_path(self, table: Table) -> str:
-        return f"{self.root}/pending/{table.name}"
-
-    def _has_pending(self, table: Table) -> bool:
-        folder = self._pending_path(table)
-        return files.exists(self.spark, f"{folder}/_READY") and not files.exists(self.spark, f"{folder}/_CLOSED")
+        clustered = rows.hint("rebalance", table.partition) if table.partition else rows
+        clustered.write.parquet(folder, mode="append", partitionBy=table.partition)
 
-    def _apply_pending(self, table: Table) -> None:
-        self._write(table, self.spark.read.schema(table.schema).parquet(self._pending_path(table)), "dynamic")
-        self._close_pending(table)
+    def _is_stored(self, table: Table, version: Version) -> bool:
+        return version.number > 0 or self._is_plain(table, version)
 
-    def _close_pending(self, table: Table) -> None:
-        files.touch(self.spark, f"{self._pending_path(table)}/_CLOSED")
+    def _is_plain(self, table: Table, version: Version) -> bool:
+        return version.number == 0 and bool(files.names(self.spark, self.path(table)))

@@ -63,7 +63,6 @@ def count_arrivals(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         arrived = feed_audits.line_deliveries(batch, schemas.ADVANCED_FEED)
         days = partitions_of(arrived, "pull_day")
         touched = F.col("pull_day").isin(days)
-        warehouse.complete_upsert(table)
         both = warehouse.read_or_empty(table).where(touched).unionByName(arrived, allowMissingColumns=True)
         # A line that already bears this batch's number was counted before a stop.
         delivered = f"coalesce(max(delivered) FILTER (WHERE last_batch = {batch_id:d}), sum(delivered))"

@@ -1,21 +1,21 @@
 """Loading, repairing and updating stored tables: what is rewritten, what is left alone, what survives a stop."""
 
 import logging
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
+from careerrank import cli
 from careerrank.config import DEFAULTS
 from careerrank.jobs import ingest
-from careerrank.models.conform import LEGACY_STANDINGS, LEGACY_TOTALS, MODERN_STANDINGS, MODERN_TOTALS
+from careerrank.models.conform import ADVANCED_STATS, LEGACY_STANDINGS, LEGACY_TOTALS, MODERN_STANDINGS, MODERN_TOTALS
 from careerrank.queries.ingestion import merge_late_pulls
+from careerrank.sources.inputs import Inputs
 from careerrank.sources.landing import Landing
-from careerrank.sources.schemas import Table
-from careerrank.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, data_files, frame
+from tests.support import assert_same_rows, data_files
 
 CALENDAR = DEFAULTS.calendar
-NOTES = Table("notes", "id int, season string, text string", key=("id", "season"), partition="season")
 
 
 def test_ingesting_twice_replaces_and_absent_extracts_only_warn(messy, warehouse, tmp_path, caplog):
@@ -57,50 +57,30 @@ def test_merged_pulls_equal_a_full_load(spark, sql_tables, messy_folder, first_l
 
 def test_stale_pulls_change_no_row_and_no_other_season(messy, warehouse):
     stored = ingest.reload_table(messy, warehouse, MODERN_TOTALS, CALENDAR).collect()
-    before = data_files(warehouse.path(MODERN_TOTALS.table))
+    before = set(warehouse.read(MODERN_TOTALS.table).inputFiles())
     pulls = messy.read(MODERN_TOTALS.feed).where("season = '1999-00'")
     ingest.merge_modern_pulls(pulls.where(pulls.pulled_at < DEFAULTS.first_load_end), warehouse, CALENDAR)
     assert_same_rows(warehouse.read(MODERN_TOTALS.table), stored)
-    rewritten = before.items() ^ data_files(warehouse.path(MODERN_TOTALS.table)).items()
-    assert {Path(name).parent.name for name, _ in rewritten} == {"season=1999-00"}
-
-
-@pytest.fixture
-def interrupted(spark, warehouse, monkeypatch) -> Warehouse:
-    """A warehouse whose upsert stopped at the worst moment: the old rows of a season gone, the new not yet there."""
-
-    def stop_halfway(self, table):
-        spark.range(0).write.mode("overwrite").parquet(f"{self.path(table)}/season=a")
-        raise InterruptedError
-
-    warehouse.replace(NOTES, frame(spark, NOTES.schema, [(1, "a", "kept"), (2, "a", "old"), (3, "b", "elsewhere")]))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Warehouse, "_apply_pending", stop_halfway)
-        warehouse.upsert(NOTES, frame(spark, NOTES.schema, [(2, "a", "new")]), ["a"])
-    return warehouse
-
-
-def test_an_interrupted_upsert_can_be_run_again(spark, interrupted):
-    interrupted.upsert(NOTES, frame(spark, NOTES.schema, [(2, "a", "new")]), ["a"])
-    assert_same_rows(interrupted.read(NOTES), [(1, "a", "kept"), (2, "a", "new"), (3, "b", "elsewhere")])
-
-
-def test_an_interrupted_upsert_does_not_outlive_a_reload(spark, interrupted):
-    interrupted.replace(NOTES, frame(spark, NOTES.schema, [(7, "a", "reloaded")]))
-    interrupted.upsert(NOTES, frame(spark, NOTES.schema, [(8, "b", "later")]), ["b"])
-    assert_same_rows(interrupted.read(NOTES), [(7, "a", "reloaded"), (8, "b", "later")])
-
-
-def test_an_append_does_not_commit_what_a_killed_one_left_behind(spark, warehouse):
-    warehouse.append(NOTES, frame(spark, NOTES.schema, [(1, "a", "first")]))
-    leftovers = frame(spark, NOTES.schema, [(2, "a", "never committed")])
-    leftovers.write.parquet(f"{warehouse.path(NOTES)}/_temporary/0/task_1_0001_m_000000", partitionBy="season")
-    for rows in ([], [(2, "a", "second")]):
-        warehouse.append(NOTES, frame(spark, NOTES.schema, rows))
-    assert_same_rows(warehouse.read(NOTES), [(1, "a", "first"), (2, "a", "second")])
-
-
-def test_a_replaced_partition_can_become_empty(spark, warehouse):
-    warehouse.replace(NOTES, frame(spark, NOTES.schema, [(1, "a", "x"), (2, "b", "y"), (3, "c", "z")]))
-    warehouse.replace_partitions(NOTES, frame(spark, NOTES.schema, [(4, "a", "w")]), ["a", "b", "d"])
-    assert_same_rows(warehouse.read(NOTES), [(4, "a", "w"), (3, "c", "z")])
+    rewritten = before ^ set(warehouse.read(MODERN_TOTALS.table).inputFiles())
+    assert {Path(name).parent.name for name in rewritten} == {"season=1999-00"}
+
+
+def test_a_reload_that_fails_leaves_each_table_wholly_old_or_wholly_new(spark, messy, first_load_folder, warehouse):
+    def totals() -> dict[str, set]:
+        rows = ingest.control_totals(warehouse).collect()
+        return {name: {row for row in rows if row.table_name == name} for name in names}
+
+    def failing(pulls):
+        return ADVANCED_STATS.conform(pulls).where("assert_true(season < '1999', 'made-up fault') IS NULL")
+
+    names = [load.table.name for load in ingest.RELOAD_ORDER]
+    faulty = [replace(load, conform=failing) if load is ADVANCED_STATS else load for load in ingest.RELOAD_ORDER]
+    ingest.ingest_raw_tables(Inputs(spark, first_load_folder), warehouse, CALENDAR)
+    old = totals()
+    with pytest.raises(ingest.ReloadFailed, match="failed at raw_player_advanced_stats") as failure:
+        ingest.reload_in_order(messy, warehouse, CALENDAR, faulty)
+    halfway = totals()
+    cli.main(["reload", "--inputs", messy.folder, "--warehouse", warehouse.root])
+    new = totals()
+    assert failure.value.replaced == names[:2] and all(old[name] != new[name] for name in names[0:4:2])
+    assert halfway == old | {name: new[name] for name in names[:2]}

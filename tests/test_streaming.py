@@ -16,7 +16,7 @@ from careerrank.sources.inputs import Inputs
 from careerrank.streaming import feeds, requests
 from careerrank.streaming.runner import StreamState, catch_up, file_stream, replay
 from tests import leagues
-from tests.support import assert_same_rows, data_files
+from tests.support import assert_same_rows
 
 
 class Inbox:
@@ -119,13 +119,13 @@ def test_a_correction_rescores_only_its_season_and_can_empty_it(spark, tiny_fold
     job = feeds.maintain_peak_scores(inbox.stream, Build.from_folder(spark, tiny_folder).totals, warehouse, DEFAULTS)
     inbox.deliver(lines)
     catch_up(job)
-    before = data_files(warehouse.path(schemas.PEAK_SCORES))
+    before = set(warehouse.read(schemas.PEAK_SCORES).inputFiles())
     withdrawn = {"win_shares_per_48_minutes": None, "pulled_at": leagues.FIRST_PULL.replace(month=10)}
     inbox.deliver([line | withdrawn for line in lines if line["season"] == "1996-97"])
     catch_up(job)
     assert dict(warehouse.read(schemas.PEAK_SCORES).groupBy("season").count().collect()) == {"1995-96": 3, "1997-98": 3}
-    rewritten = before.items() ^ data_files(warehouse.path(schemas.PEAK_SCORES)).items()
-    assert {Path(name).parent.name for name, _ in rewritten} == {"season=1996-97"}
+    rewritten = before ^ set(warehouse.read(schemas.PEAK_SCORES).inputFiles())
+    assert {Path(name).parent.name for name in rewritten} == {"season=1996-97"}
 
 
 def test_a_request_is_answered_once_across_restarts(spark, sql_tables, messy_folder, warehouse, tmp_path):
