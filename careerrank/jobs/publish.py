@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careerrank.models.ranking import descending
 from careerrank.sources.schemas import CAREER_EXPORT, SEASON_EXPORT
 from careerrank.sources.site import Site
 
@@ -28,3 +29,10 @@ def export_descriptions(descriptions: DataFrame, site: Site) -> DataFrame:
     exported = site.publish_descriptions(descriptions)
     log.info("Published %d descriptions to %s", descriptions.count(), site.descriptions_path)
     return exported
+
+
+def publish_page_files(profiles: DataFrame, descriptions: DataFrame, site: Site) -> int:
+    """Replace the two single files that the static page loads, highest peak first. Returns the number of careers."""
+    careers, texts = site.publish_page_files(profiles.orderBy(descending("peak_z"), "player_id"), descriptions)
+    log.info("Published %d careers in %s and %d texts in %s", careers, site.career_file, texts, site.description_file)
+    return careers

@@ -10,6 +10,7 @@ from careerrank.models import careers, history, scoring
 from careerrank.plans.build import Build, StoredBuild
 from careerrank.session import concurrently
 from careerrank.sources.inputs import Inputs
+from careerrank.sources.schemas import SAVED_DESCRIPTIONS
 from careerrank.sources.scratch import materialize
 from careerrank.sources.site import Site
 from careerrank.sources.warehouse import Warehouse
@@ -59,6 +60,13 @@ def export_career_scores(spark: SparkSession, folder: str) -> DataFrame:
     return publish.export_career_scores(Build.from_folder(spark, folder).profiles, Site.temporary(spark))
 
 
+def publish_site_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The array of careers and the object of descriptions that the static page loads, published and read back."""
+    build, site = Build.from_folder(spark, folder), Site.temporary(spark)
+    publish.publish_page_files(build.profiles, build.inputs.read(SAVED_DESCRIPTIONS), site)
+    return site.read_page_files()
+
+
 def add_new_season(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly refresh: store all seasons but the last, add that one and show what it did to each career."""
     inputs, warehouse, season = Inputs(spark, folder), Warehouse.temporary(spark), DEFAULTS.calendar.last_season

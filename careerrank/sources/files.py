@@ -1,6 +1,6 @@
 """The few file-system calls that the DataFrame API lacks, for any Hadoop-compatible storage."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 from uuid import uuid4
@@ -67,6 +67,28 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def concatenate(spark: SparkSession, head: bytes, parts: Mapping[str, int], tail: bytes, path: str) -> None:
+    """Stream a head, the first so many bytes of each part, and a tail into a new file, through a small buffer."""
+    file_system, location = _resolve(spark, path)
+    streams = getattr(spark._jvm, "org.apache.commons.io.IOUtils")
+    with closing(file_system.create(location, False)) as sink:
+        sink.write(head)
+        for part, size in parts.items():
+            with closing(file_system.open(_resolve(spark, part)[1])) as source:
+                streams.copyLarge(source, sink, 0, size)
+        sink.write(tail)
+
+
+def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Make a finished draft the new content of a published file, in one step where the storage can."""
+    (file_system, source), (_, target) = _resolve(spark, draft), _resolve(spark, path)
+    choice = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(choice, 1)
+    options[0] = choice.OVERWRITE
+    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    contexts.getFileContext(file_system.getUri(), file_system.getConf()).rename(source, target, options)
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """The full address of a path, for libraries that do not know the cluster's default file system."""
     file_system, location = _resolve(spark, path)

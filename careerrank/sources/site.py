@@ -4,77 +4,37 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careerrank.functions.literals import literal
 from careerrank.functions.numbers import finite
-from careerrank.operators.joins import aggregate
-from careerrank.sources import files, scratch
+from careerrank.session import concurrently
+from careerrank.sources import files, json_files, scratch
 from careerrank.sources.in_memory import no_rows
-from careerrank.sources.schemas import SAVED_DESCRIPTIONS, Table
-
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_ENTRY_LINE = rf"\A{_JSON_STRING}[ \t]*+:[ \t]*+(?:{_JSON_STRING}|null)[ \t]*+,?\z"
+from careerrank.sources.schemas import CAREER_EXPORT, SAVED_DESCRIPTIONS, Table
 
 
 def load_scores_json(spark: SparkSession, path: str, table: Table, whole_files: bool = False) -> DataFrame:
-    """Read JSON records: one per line or, with ``whole_files``, one array per file."""
-    return spark.read.schema(table.schema).json(path, multiLine=whole_files, mode="FAILFAST")
+    """Read JSON records: one per line or, with ``whole_files``, one array per file. Both are split among tasks."""
+    if whole_files:
+        return json_files.read_array(spark, path, table)
+    return spark.read.schema(table.schema).json(path, mode="FAILFAST")
 
 
 def load_descriptions_json(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
     """Read JSON objects from player id to text: one per line or, with ``whole_files``, per file.
 
     Descriptions are optional, so a missing path gives no rows. Anything else than such objects fails.
-    Of an id that occurs twice in a whole file, the last text counts. Indented files, with one entry
-    per line, are read by many tasks. A whole file of any other layout has to fit into one task.
     """
     if not files.exists(spark, path):
         return no_rows(spark, SAVED_DESCRIPTIONS)
-    if not whole_files:
-        return spark.read.text(path).selectExpr(f"explode({_entries('value')}) AS (player_id, description)")
-    lines = _placed_lines(spark, path)
-    if _one_entry_per_line(lines):
-        entry = _entries("concat('{', trim(TRAILING ',' FROM line), '}')")
-        texts = lines.where("line NOT IN ('{', '}')").selectExpr(
-            "place", f"explode({entry}) AS (player_id, description)"
-        )
-    else:
-        objects = spark.read.text(path, wholetext=True)
-        if objects.isEmpty():
-            raise ValueError(f"MALFORMED descriptions: {path} is empty")
-        texts = objects.selectExpr(f"posexplode({_entries('value')}) AS (place, player_id, description)")
-    return aggregate(texts, ["player_id"], description="max_by(description, place)").dropna()
-
-
-def _entries(json: str) -> str:
-    parsed = f"from_json({json}, 'map<string, string>', map('mode', 'FAILFAST'))"
-    return f"coalesce({parsed}, raise_error('MALFORMED descriptions: no JSON object'))"
-
-
-def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` that is not blank, trimmed, with its ``file`` and a ``place`` that grows along that file."""
-    lines = spark.read.text(path).selectExpr(
-        r"trim(BOTH ' \t' FROM value) AS line",
-        "_metadata.file_path AS file",
-        "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS serial) AS place",
-    )
-    return lines.where("line != ''")
-
-
-def _one_entry_per_line(lines: DataFrame) -> bool:
-    """Whether each file is a line with a brace, entry lines with commas between them, and a closing brace."""
-    kind = f"""CASE WHEN line = '{{' THEN 'open' WHEN line = '}}' THEN 'close'
-        WHEN line RLIKE {literal(_ENTRY_LINE)} THEN IF(endswith(line, ','), 'entry', 'last entry') END AS kind"""
-    indented = """count(kind) = count(*)
-        AND count_if(kind = 'open') = 1 AND min_by(kind, place) = 'open'
-        AND count_if(kind = 'close') = 1 AND max_by(kind, place) = 'close'
-        AND count_if(kind = 'last entry') <= 1 AND max_by(kind, place) FILTER (WHERE kind != 'close') != 'entry'"""
-    layouts = aggregate(lines.selectExpr("file", "place", kind), ["file"], indented=indented)
-    return bool(layouts.selectExpr("every(indented)").first()[0])
+    if whole_files:
+        return json_files.read_object(spark, path, SAVED_DESCRIPTIONS)
+    parsed = "from_json(value, 'map<string, string>', map('mode', 'FAILFAST'))"
+    entries = f"coalesce({parsed}, raise_error('MALFORMED descriptions: no JSON object'))"
+    return spark.read.text(path).selectExpr(f"explode({entries}) AS (player_id, description)")
 
 
 @dataclass(frozen=True)
 class Site:
-    """Each export is a subfolder of ``root`` with JSON Lines files, so that all tasks write at once."""
+    """Each export is a subfolder of ``root`` with JSON Lines files. The static page loads two single files instead."""
 
     spark: SparkSession
     root: str
@@ -91,10 +51,17 @@ class Site:
     def descriptions_path(self) -> str:
         return f"{self.root}/player_descriptions"
 
+    @property
+    def career_file(self) -> str:
+        return f"{self.path(CAREER_EXPORT)}.json"
+
+    @property
+    def description_file(self) -> str:
+        return f"{self.descriptions_path}.json"
+
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace an export and return it read back. Missing and non-finite values are explicit nulls."""
-        fields = [f"{finite(name)} AS {name}" if kind == "double" else name for name, kind in table.types.items()]
-        rows.selectExpr(*fields).write.mode("overwrite").json(self.path(table), ignoreNullFields=False)
+        _exportable(table, rows).write.mode("overwrite").json(self.path(table), ignoreNullFields=False)
         return self.read(table)
 
     def read(self, table: Table) -> DataFrame:
@@ -108,3 +75,32 @@ class Site:
 
     def read_descriptions(self) -> DataFrame:
         return load_descriptions_json(self.spark, self.descriptions_path)
+
+    def publish_page_files(self, careers: DataFrame, descriptions: DataFrame) -> tuple[int, int]:
+        """Replace the array of ``careers``, in their order, and the object of texts. Returns the size of each.
+
+        Neither file is touched before both are complete, and each is then swapped in one step.
+        """
+        elements = json_files.array_members(_exportable(CAREER_EXPORT, careers))
+        entries = json_files.object_members(descriptions.select(*SAVED_DESCRIPTIONS.columns))
+        with (
+            json_files.drafted(entries, "{}", self.description_file) as texts,
+            json_files.drafted(elements, "[]", self.career_file) as scores,
+        ):
+            texts.publish()
+            scores.publish()
+        return scores.members, texts.members
+
+    def read_page_files(self) -> DataFrame:
+        """What the page loads: each career with its ``list_position`` in the array, and its description or NULL."""
+        careers, texts = concurrently(
+            self.spark,
+            lambda: json_files.read_array(self.spark, self.career_file, CAREER_EXPORT, "list_position"),
+            lambda: load_descriptions_json(self.spark, self.description_file, whole_files=True),
+        )
+        return careers.join(texts, "player_id", "left").select(*careers.columns, "description")
+
+
+def _exportable(table: Table, rows: DataFrame) -> DataFrame:
+    fields = [f"{finite(name)} AS {name}" if kind == "double" else name for name, kind in table.types.items()]
+    return rows.selectExpr(*fields)

@@ -108,7 +108,7 @@ def test_an_indented_file_is_read_by_many_tasks(spark, tmp_path, configure, monk
 
 
 @pytest.mark.parametrize("content", ['{"1": "a", "2": "b"}', '{\n"1":\n"a",\n"2": "b"\n}'])
-def test_a_file_of_another_layout_is_read_whole(spark, tmp_path, content):
+def test_a_file_of_another_layout_is_read_too(spark, tmp_path, content):
     path = tmp_path / "texts.json"
     path.write_text(content)
     assert_same_rows(load_descriptions_json(spark, str(path), whole_files=True), [("1", "a"), ("2", "b")])
