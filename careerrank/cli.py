@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careerrank.config import DEFAULTS, Calendar, Settings, Weights
 from careerrank.jobs import catalog, ingest, publish, score
-from careerrank.jobs.describe import DescriptionStore
+from careerrank.jobs.pacing import Pacing
 from careerrank.jobs.refresh import JOBS, Refresh
 from careerrank.jobs.writers import ChatWriter, TemplateWriter
 from careerrank.models import mixes, ranking
@@ -19,6 +19,7 @@ from careerrank.queries.catalogue import all_queries
 from careerrank.session import create_session
 from careerrank.sources import schemas
 from careerrank.sources.csv_files import read_lines
+from careerrank.sources.description_store import DescriptionStore
 from careerrank.sources.in_memory import small_frame
 from careerrank.sources.inputs import Inputs
 from careerrank.sources.landing import Landing
@@ -53,6 +54,8 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         _settings(args),
         ChatWriter(*args.chat) if args.chat else TemplateWriter(),
         Landing(spark, args.landing) if args.landing else None,
+        Pacing(calls=args.calls),
+        args.stale_beyond,
     )
     if args.only:
         getattr(run, args.only)()
@@ -93,7 +96,7 @@ def reload(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def unused_folders(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that earlier runs left and that nothing reads any more. None is deleted."""
     warehouse = Warehouse(spark, args.warehouse)
-    for folder in warehouse.unused_folders():
+    for folder in warehouse.unused_folders() + DescriptionStore(warehouse).folded_journals():
         print(folder)
 
 
@@ -107,6 +110,13 @@ def export_seasons(spark: SparkSession, args: argparse.Namespace) -> None:
     publish.export_season_scores(Warehouse(spark, args.warehouse).read(schemas.SEASON_FACT), Site(spark, args.site))
 
 
+def publish_page(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the stored careers and descriptions as the two single JSON files that the static page loads."""
+    warehouse = Warehouse(spark, args.warehouse)
+    profiles, texts = warehouse.read(schemas.CAREER_PROFILES), DescriptionStore(warehouse).texts()
+    publish.publish_page_files(profiles, texts, Site(spark, args.site))
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the Parquet files that arrive in a folder, going on from the last run."""
     settings, warehouse = _settings(args), Warehouse(spark, args.warehouse)
@@ -178,6 +188,8 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--landing", help="read the feeds from LANDING/<feed>/season=<season> instead")
     options.add_argument("--only", choices=JOBS, help="run this job alone")
     options.add_argument("--chat", nargs=2, metavar=("URL", "MODEL"), help="let a language model write descriptions")
+    options.add_argument("--calls", type=int, help="calls to the model at once, in all; by default one per core")
+    options.add_argument("--stale-beyond", type=float, help="rewrite texts whose careers changed or moved this far")
     add(adopt_descriptions, "warehouse").add_argument("file", help="one JSON object from player id to text")
     add(add_season, "inputs", "warehouse", scores=True)
     add(merge_pulls, "warehouse", scores=True).add_argument("pulls", help="Parquet files with the new pulls")
@@ -186,6 +198,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(unused_folders, "warehouse")
     add(load_csv, "warehouse").add_argument("files", help="a CSV file or a folder of them")
     add(export_seasons, "warehouse", "site")
+    add(publish_page, "warehouse", "site")
     options = add(stream, "inputs", "warehouse", scores=True)
     options.add_argument("table", choices=STREAM_SOURCES)
     options.add_argument("arrivals", help="folder that the files arrive in")

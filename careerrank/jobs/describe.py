@@ -3,144 +3,147 @@
 import logging
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
-from uuid import uuid4
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from careerrank.functions.text import trim_white_space
+from careerrank.jobs.pacing import Brake, Pacing, at_most
 from careerrank.jobs.writers import PromptWriter, TemplateWriter, Writer
-from careerrank.models.descriptions import DESCRIPTION_TEMPLATE, PROMPT_TEMPLATE, fill, pending_descriptions
-from careerrank.operators.keep import first_per_key
+from careerrank.models.descriptions import (
+    DESCRIPTION_TEMPLATE,
+    PROMPT_TEMPLATE,
+    due_descriptions,
+    fill,
+    pending_descriptions,
+)
 from careerrank.session import parallelism, ship_with_tasks
 from careerrank.sources import files
+from careerrank.sources.description_store import DescriptionStore
 from careerrank.sources.journal import Journal
-from careerrank.sources.schemas import DESCRIPTION_ATTEMPTS, SAVED_DESCRIPTIONS
+from careerrank.sources.schemas import CAREER_PROFILES
 from careerrank.sources.scratch import briefly_materialized
-from careerrank.sources.site import load_descriptions_json
-from careerrank.sources.warehouse import Warehouse
 
 ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
-CAREERS_PER_TASK = 10_000
-_ANSWER = ("player_id", "description", "error")
+CAREERS_PER_JOURNAL = 10_000
+_ANSWERS_PER_BATCH = 1000
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """A run's number, the texts that it ``found`` at its start, and those that it has ``written`` and ``failed`` on."""
+    """A run's number, the texts that it ``found`` at its start, and those that it has ``written`` and ``failed`` on.
+
+    The ``rewritten`` ones are those of the written that took the place of a stale text.
+    """
 
     run: int
     found: int
     written: int
     failed: int
-
-
-@dataclass(frozen=True)
-class DescriptionStore:
-    """One text per career, only ever added to. Failed attempts are kept apart from the texts.
-
-    A finished run's texts are in a table. Those of a run that crashed are in the journal it left.
-    """
-
-    warehouse: Warehouse
+    rewritten: int = 0
 
     @property
-    def journals(self) -> str:
-        return f"{self.warehouse.root}/description_journals"
-
-    def texts(self) -> DataFrame:
-        """The stored texts with the run that added each. A store that does not exist yet is empty."""
-        spark = self.warehouse.spark
-        written = self._attempts().where("outcome = 'written'").select("player_id", "description", "run")
-        if files.exists(spark, self.journals):
-            reader = spark.read.schema(f"{SAVED_DESCRIPTIONS.schema}, run int")
-            saved = reader.json(self.journals, mode="DROPMALFORMED", recursiveFileLookup=True)
-            rescued = first_per_key(pending_descriptions(saved, written), ["player_id"], ["run", "description"])
-            written = written.union(rescued)
-        return written.withColumnRenamed("run", "added_in_run")
-
-    def failures(self) -> DataFrame:
-        return self._attempts().where("outcome = 'failed'").selectExpr("player_id", "error", "run")
-
-    def status(self) -> tuple[int, int, int]:
-        """The last run that left anything, and the numbers of texts and of failed attempts."""
-        outcomes = self.texts().selectExpr("added_in_run AS run", "true AS done")
-        outcomes = outcomes.union(self.failures().selectExpr("run", "false"))
-        return tuple(outcomes.selectExpr("coalesce(max(run), 0)", "count_if(done)", "count_if(NOT done)").first())
-
-    def adopt(self, texts: DataFrame) -> None:
-        """Take over texts from elsewhere as run 0, for the ids that have none yet."""
-        new = pending_descriptions(texts, self.texts())
-        self.record(new.selectExpr("player_id", "description", "string(NULL) AS error"), run=0)
-
-    def adopt_file(self, path: str) -> None:
-        """Adopt a single JSON object from id to text. A missing file is empty, and a malformed one fails."""
-        self.adopt(load_descriptions_json(self.warehouse.spark, path, whole_files=True))
-
-    def record(self, answers: DataFrame, run: int) -> None:
-        outcome = "IF(error IS NULL, 'written', 'failed') AS outcome"
-        self.warehouse.append(DESCRIPTION_ATTEMPTS, answers.selectExpr("*", f"{run:d} AS run", outcome))
-
-    def _attempts(self) -> DataFrame:
-        return self.warehouse.read_or_empty(DESCRIPTION_ATTEMPTS)
+    def stored(self) -> int:
+        return self.found + self.written - self.rewritten
 
 
 def generate_descriptions(
-    profiles: DataFrame, store: DescriptionStore, writer: Writer, prompt_template: str = PROMPT_TEMPLATE
+    profiles: DataFrame,
+    store: DescriptionStore,
+    writer: Writer,
+    prompt_template: str = PROMPT_TEMPLATE,
+    pacing: Pacing = Pacing(),
+    stale_beyond: float | None = None,
 ) -> RunReport:
-    """Get a text from ``writer`` for every career that has none.
+    """Get a text from ``writer`` for every career that has none, and with ``stale_beyond`` for every stale one.
 
-    A template is filled in by Spark itself. Any other writer is called on all cores, and each text is
-    saved the moment it is finished, so a crash or a lost executor costs only the calls in progress. A
-    career on which the writer fails stays pending.
+    That is the tolerance of ``due_descriptions``. A template is filled in by Spark itself. Any other writer
+    is called at the ``pacing``, and each text is saved the moment it is finished, so a crash or a lost executor
+    costs only the calls in progress. A career on which the writer fails keeps what it had and stays due.
     """
-    last_run, found, failed_before = store.status()
-    run, pending = last_run + 1, pending_descriptions(profiles, store.texts())
+    base, profiles = store.fold_journal(), profiles.select(*CAREER_PROFILES.columns)
+    last_run, found = store.tally(base)
+    if stale_beyond is None:
+        due, commit = pending_descriptions(profiles, store.texts()).withColumn("revision", F.lit(0)), store.add
+    else:
+        due, commit = due_descriptions(profiles, store.entries(), stale_beyond), store.put
+    due = due.withColumn("run", F.lit(last_run + 1))
     if isinstance(writer, TemplateWriter):
-        drafts = pending.select("player_id", fill(writer.template).alias("draft"))
-        store.record(drafts.selectExpr("player_id", trim_white_space("draft"), "string(NULL)").toDF(*_ANSWER), run)
+        answering = nullcontext(_filled_in(due, writer.template))
     else:
-        questions = ["player_id", fill(prompt_template).alias("prompt"), fill(DESCRIPTION_TEMPLATE).alias("draft")]
-        with briefly_materialized(pending.select(*questions)) as asked:
-            _ask(writer, asked, store, run)
-    _, stored, failed = store.status()
-    log.info("Run %d found %d texts at its start and leaves %d", run, found, stored)
-    if failed > failed_before:
-        log.warning("The writer failed on %d careers in run %d; they stay pending", failed - failed_before, run)
-    return RunReport(run, found, stored - found, failed - failed_before)
-
-
-def _ask(writer: PromptWriter, questions: DataFrame, store: DescriptionStore, run: int) -> None:
-    """The run's journal is removed once all its answers are in the table, and not if the run fails."""
-    spark, journal = questions.sparkSession, f"{store.journals}/run-{run}-{uuid4().hex}"
-    remove_journal = files.create_removable_folder(spark, journal)
-    tasks = max(parallelism(spark), math.ceil(questions.count() / CAREERS_PER_TASK))
-    answer = partial(_answer, writer, files.uri(spark, journal), run)
-    schema = ", ".join(f"{column} string" for column in _ANSWER)
-    store.record(questions.repartition(tasks, "player_id").mapInArrow(answer, schema), run)
-    remove_journal()
+        answering = _asked(due.withColumn("prompt", fill(prompt_template)), writer, pacing, store.journal(base))
+    with answering as answers:
+        commit(base, answers)
+    report = RunReport(last_run + 1, found, *store.outcomes(last_run + 1))
+    log.info("Run %d found %d texts at its start and leaves %d", report.run, found, report.stored)
+    if report.rewritten:
+        log.info("Run %d rewrote %d stale texts", report.run, report.rewritten)
+    if report.failed:
+        log.warning("The writer failed on %d careers in run %d; they stay pending", report.failed, report.run)
+    return report
+
+
+def _filled_in(due: DataFrame, template: str) -> DataFrame:
+    drafts = due.withColumn("draft", fill(template))
+    return drafts.selectExpr(*due.columns, f"{trim_white_space('draft')} AS description", "string(NULL) AS error")
+
+
+@contextmanager
+def _asked(questions: DataFrame, writer: PromptWriter, pacing: Pacing, journal: str) -> Iterator[DataFrame]:
+    """The writer's answers, to be committed in the ``with`` block. Only if that succeeds is the journal removed.
+
+    Careers are dealt by id into shares with a journal each, and shares to tasks. There are no more tasks than
+    allowed calls, so that the bound holds whatever number of executors the cluster grows to.
+    """
+    spark = questions.sparkSession
+    with briefly_materialized(questions.withColumn("draft", fill(DESCRIPTION_TEMPLATE))) as stored:
+        shares = math.ceil(stored.count() / CAREERS_PER_JOURNAL)
+        tasks = min(pacing.calls, spark.sparkContext.defaultParallelism) if pacing.calls else parallelism(spark)
+        share = f"int(pmod(xxhash64(player_id), {tasks * (shares // tasks + 1)})) AS share"
+        dealt = stored.selectExpr("*", share).repartitionById(tasks, F.col("share")).sortWithinPartitions("share")
+        answer = stored.selectExpr("* EXCEPT (prompt, draft)", "draft AS description", "string(NULL) AS error").schema
+        remove_journal = files.create_removable_folder(spark, journal)
+        yield dealt.mapInArrow(
+            partial(_answer, writer, pacing, tasks, files.uri(spark, journal), to_arrow_schema(answer)), answer
+        )
+        remove_journal()
 
 
 def _answer(
-    writer: PromptWriter, journal_uri: str, run: int, batches: Iterator[pa.RecordBatch]
+    writer: PromptWriter,
+    pacing: Pacing,
+    tasks: int,
+    journal_uri: str,
+    schema: pa.Schema,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """A task that is tried again goes on from what its earlier attempts saved."""
-    journal = Journal(f"{journal_uri}/task-{TaskContext.get().partitionId()}")
-    saved = {record["player_id"]: record for record in journal.records()}
+    brake, calls = Brake(pacing), pacing.calls_of(TaskContext.get().partitionId(), tasks)
 
-    def attempt(career: dict[str, str]) -> dict:
+    def attempt(journal: Journal, saved: dict[str, dict], career: dict) -> dict:
+        if career["player_id"] in saved:
+            return saved[career["player_id"]]
+        prompt, shown = career.pop("prompt"), {"player_id": career["player_id"], "draft": career.pop("draft")}
         try:
-            text = writer(career.pop("prompt"), career).strip()
+            answer = career | {"description": brake.call(partial(writer, prompt, shown)).strip()}
         except Exception as error:
-            return {"player_id": career["player_id"], "error": repr(error)}
-        journal.save(record := {"player_id": career["player_id"], "description": text, "run": run})
-        return record
-
-    for batch in batches:
-        answers = [saved.get(career["player_id"]) or attempt(career) for career in batch.to_pylist()]
-        yield pa.RecordBatch.from_pylist(answers, pa.schema(dict.fromkeys(_ANSWER, pa.string())))
+            return career | {"error": repr(error)}
+        journal.save(answer)
+        return answer
+
+    careers = (career for batch in batches for career in batch.to_pylist())
+    for share, its_careers in groupby(careers, lambda career: career["share"]):
+        journal = Journal(f"{journal_uri}/share-{share}")
+        saved = {record["player_id"]: record for record in journal.records()}
+        answers = at_most(calls, partial(attempt, journal, saved), its_careers)
+        while finished := list(islice(answers, _ANSWERS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(finished, schema)

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 
 from careerrank.config import DEFAULTS, Settings
 from careerrank.jobs import describe, ingest, link, publish, score
+from careerrank.jobs.pacing import Pacing
 from careerrank.jobs.writers import TemplateWriter, Writer
 from careerrank.models.ranking import rank_all
 from careerrank.plans.build import StoredBuild
 from careerrank.session import concurrently
 from careerrank.sources import files, schemas
+from careerrank.sources.description_store import DescriptionStore
 from careerrank.sources.inputs import Inputs
 from careerrank.sources.landing import Landing
 from careerrank.sources.site import Site
@@ -32,6 +34,8 @@ class Refresh:
     settings: Settings = DEFAULTS
     writer: Writer = TemplateWriter()
     landing: Landing | None = None
+    pacing: Pacing = Pacing()
+    stale_beyond: float | None = None
 
     def ingest(self) -> None:
         """Replace the five raw tables, from the landing zone if there is one and else from the input tables."""
@@ -46,19 +50,19 @@ class Refresh:
         score.store_scores(self.inputs, self.warehouse, self.settings)
 
     def describe(self) -> None:
-        """Extend the description store to all stored careers."""
-        store = describe.DescriptionStore(self.warehouse)
+        """Extend the description store to all stored careers and, with ``stale_beyond``, rewrite stale texts."""
+        store = DescriptionStore(self.warehouse)
         if files.exists(self.inputs.spark, self.inputs.path(schemas.SAVED_DESCRIPTIONS)):
             store.adopt(self.inputs.read(schemas.SAVED_DESCRIPTIONS))
         profiles = self.warehouse.read(schemas.CAREER_PROFILES)
-        describe.generate_descriptions(profiles, store, self.writer)
+        describe.generate_descriptions(profiles, store, self.writer, pacing=self.pacing, stale_beyond=self.stale_beyond)
 
     def publish(self) -> None:
         """Replace the career export and the descriptions in the site folder."""
         concurrently(
             self.inputs.spark,
             lambda: publish.export_career_scores(self.warehouse.read(schemas.CAREER_PROFILES), self.site),
-            lambda: publish.export_descriptions(describe.DescriptionStore(self.warehouse).texts(), self.site),
+            lambda: publish.export_descriptions(DescriptionStore(self.warehouse).texts(), self.site),
         )
 
     def run(self, run_id: str) -> None:

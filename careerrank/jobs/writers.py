@@ -4,14 +4,23 @@ import json
 import urllib.request
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from urllib.error import HTTPError
 
+from careerrank.jobs.pacing import TryAgain
 from careerrank.models.descriptions import DESCRIPTION_TEMPLATE
 from careerrank.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The HTTP statuses of an endpoint that is busy or briefly away.
+_PASSING_STATUSES = (408, 429, 500, 502, 503, 504)
+
 PromptWriter = Callable[[str, Mapping[str, str]], str]
-"""Takes a prompt and the career (its ``player_id`` and a template ``draft``); returns a text or raises."""
+"""Takes a prompt and the career (its ``player_id`` and a template ``draft``); returns a text or raises.
+
+It is asked again if it raises ``TryAgain``. It is called from several threads if a ``Pacing`` allows more
+calls than there are cores.
+"""
 
 
 @dataclass(frozen=True)
@@ -41,5 +50,13 @@ class ChatWriter:
         messages = [{"role": "system", "content": self.instructions}, {"role": "user", "content": prompt}]
         body = json.dumps({"model": self.model, "messages": messages, "max_tokens": self.max_tokens})
         request = urllib.request.Request(self.url, body.encode(), {"Content-Type": "application/json"})
-        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-            return json.load(response)["choices"][0]["message"]["content"]
+        try:
+            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+                return json.load(response)["choices"][0]["message"]["content"]
+        except HTTPError as error:
+            if error.code not in _PASSING_STATUSES:
+                raise
+            asked_for = error.headers.get("Retry-After", "")
+            raise TryAgain(str(error), int(asked_for) if asked_for.isdecimal() else 0) from error
+        except OSError as error:
+            raise TryAgain(repr(error)) from error

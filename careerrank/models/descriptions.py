@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careerrank.config import CAREER_SCORES
+from careerrank.functions.literals import literal
 from careerrank.functions.numbers import two_places
 from careerrank.functions.scores import tier
 
@@ -41,6 +42,10 @@ PROMPT_TEMPLATE = (
     "winning: {winning_z}; era: {era_score}; longevity: {longevity_z}"
 )
 
+# How far a score may move before a text that was written from it is stale.
+SCORE_TOLERANCE = 0.1
+_FACTS = ("player_name", "prime_span_start", "prime_span_end", "prime_season_count")
+
 
 def fill(template: str) -> Column:
     """A template as one concatenation over a career profile. Braces in the values mean nothing."""
@@ -69,6 +74,35 @@ def pending_descriptions(profiles: DataFrame, store: DataFrame) -> DataFrame:
     return profiles.join(store.selectExpr("player_id"), "player_id", "left_anti")
 
 
+def due_descriptions(profiles: DataFrame, entries: DataFrame, tolerance: float) -> DataFrame:
+    """The careers whose text is missing or stale, with the ``revision`` that the next one will be, from 0.
+
+    ``entries`` are texts with the profile that each was written from. One is stale if the name, span or
+    number of primes is another now, or if a score has come, gone or moved by more than ``tolerance``. So
+    small moves add up until they count. An adopted text has no profile, and is never stale.
+    """
+    written_from = entries.selectExpr("player_id", f"struct(revision, {', '.join((*_FACTS, *CAREER_SCORES))}) AS old")
+    changes = [f"NOT {fact} <=> old.{fact}" for fact in _FACTS] + [
+        f"coalesce(abs({score} - old.{score}) > {literal(float(tolerance))}, NOT {score} <=> old.{score})"
+        for score in CAREER_SCORES
+    ]
+    return (
+        profiles.join(written_from, "player_id", "left")
+        .where(f"old IS NULL OR old.prime_season_count IS NOT NULL AND ({' OR '.join(changes)})")
+        .selectExpr(*profiles.columns, "coalesce(old.revision + 1, 0) AS revision")
+    )
+
+
+def refresh_statuses(entries: DataFrame, profiles: DataFrame, first_run: int) -> DataFrame:
+    """Each stored text as orphaned, or as kept, added or rewritten by the runs from ``first_run`` on."""
+    careers = profiles.selectExpr("player_id", "true AS is_career")
+    return entries.join(careers, "player_id", "left").selectExpr(
+        *("player_id", "description"),
+        f"""CASE WHEN is_career IS NULL THEN 'orphaned' WHEN run < {first_run:d} THEN 'kept'
+                 WHEN revision = 0 THEN 'added' ELSE 'rewritten' END AS status""",
+    )
+
+
 def build_prompts(profiles: DataFrame, template: str = PROMPT_TEMPLATE) -> DataFrame:
     """What a text writer is asked for each career."""
     return profiles.select("player_id", fill(template).alias("prompt"))

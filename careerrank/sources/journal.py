@@ -4,6 +4,7 @@ Spark commits a task's output only when the task ends, which is too late for res
 """
 
 import json
+import threading
 from contextlib import suppress
 from uuid import uuid4
 
@@ -24,6 +25,7 @@ class Journal:
         self._store, self._folder = open_folder(uri)
         self._store.create_dir(self._folder)
         self._own_file = self._new_file()
+        self._appending = threading.Lock()
 
     def records(self) -> list[dict]:
         """What was saved here so far, by any attempt of the task."""
@@ -36,13 +38,14 @@ class Journal:
         return records
 
     def save(self, record: dict) -> None:
-        """Object stores cannot append, so there each record is an object of its own."""
+        """Several threads may save at once. Object stores cannot append, so there each record is an object."""
+        line = f"{json.dumps(record)}\n".encode()
         if self._store.type_name in _CAN_APPEND:
-            sink = self._store.open_append_stream(self._own_file)
+            with self._appending, self._store.open_append_stream(self._own_file) as sink:
+                sink.write(line)
         else:
-            sink = self._store.open_output_stream(self._new_file())
-        with sink:
-            sink.write(f"{json.dumps(record)}\n".encode())
+            with self._store.open_output_stream(self._new_file()) as sink:
+                sink.write(line)
 
     def _new_file(self) -> str:
         path = f"{self._folder}/{uuid4().hex}.json"

@@ -172,7 +172,7 @@ CAREER_PROFILES = Table(
 CAREER_EXPORT = Table("career_scores", CAREER_PROFILES.schema)
 DESCRIPTION_ATTEMPTS = Table(
     "description_attempts",
-    "player_id string, description string, error string, run int, outcome string",
+    f"{CAREER_PROFILES.schema}, description string, error string, revision int, run int, outcome string",
     partition="outcome",
 )
 

@@ -9,9 +9,10 @@ import pytest
 from pyspark.errors import PythonException
 
 from careerrank import cli
-from careerrank.jobs.describe import DescriptionStore, RunReport, generate_descriptions
+from careerrank.jobs.describe import RunReport, generate_descriptions
 from careerrank.jobs.writers import ChatWriter, TemplateWriter
 from careerrank.models.descriptions import build_prompts, template_descriptions
+from careerrank.sources.description_store import DescriptionStore
 from careerrank.sources.journal import Journal
 from careerrank.sources.schemas import CAREER_PROFILES, SAVED_DESCRIPTIONS
 from tests.support import assert_same_rows, frame
