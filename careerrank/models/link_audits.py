@@ -1,10 +1,13 @@
 """Second opinions on the crosswalk, which rests on equal names alone."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from careerrank.models.linkage import ID_PAIR, both_sides
+from careerrank.models.linkage import ID_PAIR, both_sides, partner_counts
 from careerrank.operators.edit_distance import near_misses
-from careerrank.operators.joins import aggregate, lookup
+from careerrank.operators.joins import aggregate, lookup, stack
+from careerrank.session import concurrently
 from careerrank.sources.schemas import CROSSWALK
 from careerrank.sources.scratch import materialize
 
@@ -56,3 +59,37 @@ def verify_links(links: DataFrame, evidence: DataFrame, legacy: DataFrame) -> Da
         f"""CASE WHEN NOT linked THEN 'missed' WHEN {mostly} THEN 'confirmed'
                  WHEN seasons = 0 AND matched_seasons > 0 THEN 'contradicted' ELSE 'unclear' END AS verdict""",
     )
+
+
+def link_fanout(records: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each linked ``player_id`` with its ``side`` and its number of ``partners``."""
+    sides = ("old", "modern")
+    counts = concurrently(records.sparkSession, *(partial(partner_counts, records, reviews, side) for side in sides))
+    return stack(ids.selectExpr(f"'{side}' AS side", "*") for side, ids in zip(sides, counts))
+
+
+def step_sizes(seasons: DataFrame, primes: DataFrame, records: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How many rows each step from player seasons to careers has, without building those that a crowded name blows up.
+
+    A season counts once for each partner of its id, or once without any. A career is an id with a prime and
+    no partner, or a modern id that is the partner of an id with a prime.
+    """
+    prime_ids = primes.select("player_id").distinct()
+    prime_records = records.where("side = 'old'").join(prime_ids, "player_id", "left_semi")
+    linked, heirs = concurrently(
+        records.sparkSession,
+        lambda: materialize(partner_counts(records, reviews, "old")),
+        lambda: partner_counts(records.where("side = 'modern'").unionByName(prime_records), reviews, "modern"),
+    )
+    careers = prime_ids.join(linked, "player_id", "left_anti").union(heirs.select("player_id")).distinct()
+    steps = {
+        "player_seasons": (seasons, "1"),
+        "links": (linked, "partners"),
+        "season_fact": (lookup(seasons, linked, ["player_id"]), "coalesce(partners, 1)"),
+        "prime_seasons": (lookup(primes, linked, ["player_id"]), "coalesce(partners, 1)"),
+        "careers": (careers, "1"),
+    }
+    return stack(
+        rows.selectExpr(f"'{name}' AS table_name", f"coalesce(sum({copies}), 0) AS row_count")
+        for name, (rows, copies) in steps.items()
+    )

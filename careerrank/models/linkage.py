@@ -17,6 +17,7 @@ from careerrank.operators.components import with_component
 from careerrank.operators.joins import aggregate, lookup, shared_keys, tiled_join
 from careerrank.operators.matching import greedy_matching
 from careerrank.operators.numbering import number_rows
+from careerrank.operators.overlaps import count_partners
 from careerrank.sources.schemas import CROSSWALK
 from careerrank.sources.scratch import materialize
 
@@ -113,6 +114,15 @@ def partner_values(values: DataFrame, column: str, records: DataFrame, reviews:
     return left.where("partners > 0").selectExpr("old_player_id AS player_id", column)
 
 
+def partner_counts(records: DataFrame, reviews: DataFrame, side: str) -> DataFrame:
+    """Each linked ``player_id`` of one ``side`` with its number of ``partners`` in the crosswalk. No pair is formed."""
+    own, other = (records.where(f"side {test} {literal(side)}") for test in ("=", "!="))
+    namesakes = count_partners(*(ids.selectExpr("player_id AS id", "name_key AS pool") for ids in (own, other)))
+    refused = _rejected_pairs(*both_sides(records), reviews).select(*ID_PAIR).distinct().selectExpr(_BOTH_ENDS)
+    changes = namesakes.union(refused.where(f"side = {literal(side)}").selectExpr("player_id", "-1"))
+    return aggregate(changes.toDF("player_id", "change"), ["player_id"], partners="sum(change)").where("partners > 0")
+
+
 def by_gap_level(model: LinkModel, value: Callable[[GapLevel], str | float]) -> str:
     """SQL for a value that depends on the level that ``year_gap`` falls into."""
     *bounded, widest = model.gap_levels

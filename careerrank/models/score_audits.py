@@ -17,6 +17,7 @@ from careerrank.sources.scratch import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
 QUANTILE_ACCURACY = 10_000
+NAMES_PER_CHUNK = 100
 
 _FACT_KEY = ("season", "player_id", "canonical_player_id")
 
@@ -25,7 +26,7 @@ def coverage_by_season(enriched: DataFrame, metric: str) -> DataFrame:
     """Per season, how many rows have ``metric``, and the sorted names of those that lack it.
 
     A name travels once per season with its count and is repeated only in the result. That list is
-    one value, so for seasons with millions of gaps use ``unmatched_rows``.
+    one value, so for seasons with millions of gaps use ``unmatched_name_chunks``.
     """
     names = aggregate(
         enriched.selectExpr("season", metric, f"IF({metric} IS NULL, player_name, NULL) AS name"),
@@ -46,6 +47,26 @@ def coverage_by_season(enriched: DataFrame, metric: str) -> DataFrame:
     )
 
 
+def unmatched_name_chunks(enriched: DataFrame, metric: str, size: int = NAMES_PER_CHUNK) -> DataFrame:
+    """``coverage_by_season`` with each season's list cut into rows of ``size`` names, numbered as ``chunk`` from 1.
+
+    End to end they are that list, and a season without one has a single empty chunk. Names are numbered by a
+    range sort, so no task holds more of a season, or of a name that fills it, than one chunk.
+    """
+    rows = materialize(enriched.selectExpr("season", "player_name", "player_id", f"{metric} IS NOT NULL AS found"))
+    gaps = rows.where("NOT found AND player_name IS NOT NULL")
+    listed = number_rows(gaps, ["player_name", "player_id"], "place", ["season"], keep=["season", "player_name"])
+    chunks = aggregate(
+        listed.selectExpr("*", f"(place - 1) DIV {size:d} + 1 AS chunk"),
+        ["season", "chunk"],
+        names="sort_array(collect_list(player_name))",
+    )
+    seasons = aggregate(rows, ["season"], total="count(*)", matched="count_if(found)", unmatched="count_if(NOT found)")
+    filled = lookup(chunks, seasons, ["season"]).selectExpr(*seasons.columns, "chunk", "names AS unmatched_names")
+    without_gaps = seasons.join(gaps.select("season").distinct(), "season", "left_anti")
+    return filled.union(without_gaps.selectExpr("*", "1L", "array()"))
+
+
 def match_rates(enriched: DataFrame, metric: str) -> DataFrame:
     """The share of rows that have ``metric``, per season and under the season ``all`` overall."""
     seasons = aggregate(enriched, ["season"], total="count(*)", matched=f"count({metric})")

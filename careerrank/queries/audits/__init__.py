@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careerrank.config import DEFAULTS
 from careerrank.functions.seasons import before_season
-from careerrank.models import careers, conform, enrichment, feed_audits, score_audits
+from careerrank.models import careers, conform, enrichment, feed_audits, link_audits, score_audits
 from careerrank.operators.joins import stack
 from careerrank.plans.build import Build
+from careerrank.session import concurrently
 from careerrank.sources import schemas
 from careerrank.sources.inputs import Inputs
 
@@ -43,6 +44,11 @@ def coverage_by_season(spark: SparkSession, folder: str) -> DataFrame:
     return score_audits.coverage_by_season(Build.from_folder(spark, folder).enriched_seasons, "per")
 
 
+def unmatched_name_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each season's coverage and its sorted unmatched names, in numbered chunks that stay small at any size."""
+    return score_audits.unmatched_name_chunks(Build.from_folder(spark, folder).enriched_seasons, "per")
+
+
 def legacy_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The legacy era's match rate to advanced metrics, per season and overall."""
     return score_audits.match_rates(_legacy_seasons(spark, folder), "bpm")
@@ -56,15 +62,12 @@ def legacy_unmatched_rows(spark: SparkSession, folder: str) -> DataFrame:
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The size of each step from player seasons to careers, to see where rows drop out or multiply."""
     build = Build.from_folder(spark, folder)
-    return feed_audits.row_counts(
-        {
-            "season_fact": build.season_fact,
-            "player_seasons": build.seasons,
-            "links": careers.canonical_links(build.crosswalk),
-            "prime_seasons": build.prime_seasons,
-            "careers": build.career_scores,
-        }
+    primes, records = concurrently(
+        spark,
+        lambda: build.peak_scores.where(careers.is_prime(build.settings.prime_threshold)),
+        lambda: build.boundary_records,
     )
+    return link_audits.step_sizes(build.seasons, primes, records, build.reviews)
 
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,6 +65,12 @@ def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return linkage.identity_clusters(linkage.spanning_links(build.boundary_records, build.reviews))
 
 
+def link_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Every linked id with its number of partners, which is how often the fact table repeats a legacy id's seasons."""
+    build = Build.from_folder(spark, folder)
+    return link_audits.link_fanout(build.boundary_records, build.reviews)
+
+
 def one_to_one_links(spark: SparkSession, folder: str) -> DataFrame:
     """The crosswalk reduced to one partner per id, best links first."""
     build = Build.from_folder(spark, folder)
