@@ -1,4 +1,4 @@
-"""Answering readers' requests in bulk from the career profiles."""
+"""Answering readers' requests in bulk from the career profiles. Searches also take a stored index of them."""
 
 from pyspark.sql import DataFrame
 
@@ -8,14 +8,16 @@ from careerrank.functions.text import searchable, trim_white_space
 from careerrank.models.mixes import WEIGHT_COLUMNS, row_composite, with_weights
 from careerrank.models.ranking import BOARD_COLUMNS, BOARD_SIZE, descending, term_leaderboards
 from careerrank.operators.containment import substring_join
+from careerrank.operators.gram_index import GramIndex
 from careerrank.operators.joins import lookup
 from careerrank.operators.keep import top_per_key
 from careerrank.operators.numbering import number_rows
 from careerrank.sources.scratch import materialize
 
 OPPONENT_SUGGESTIONS = 8
+SEARCH_TEXT = "search_text"
+TERM = f"{trim_white_space(searchable('search_term'))} AS term"
 
-_TERM = f"{trim_white_space(searchable('search_term'))} AS term"
 _SPAN_LABEL = (
     "concat('Prime: ', prime_span_start, ' – ', prime_span_end, "
     "' (', prime_season_count, IF(prime_season_count = 1, ' season)', ' seasons)'))"
@@ -28,22 +30,24 @@ def of_kind(requests: DataFrame, kind: str, *columns: str) -> DataFrame:
 
 
 def search_leaderboards(
-    requests: DataFrame, profiles: DataFrame, mixes: DataFrame, defaults: Weights, size: int = BOARD_SIZE
+    requests: DataFrame, profiles: DataFrame | GramIndex, mixes: DataFrame, defaults: Weights, size: int = BOARD_SIZE
 ) -> DataFrame:
     """For each search, the best careers whose name contains the term. Equal searches are answered once."""
     searches = with_weights(of_kind(requests, "search", "mix_id", "search_term"), mixes, defaults)
-    searches = materialize(searches.selectExpr("request_id", _TERM, *WEIGHT_COLUMNS))
+    searches = materialize(searches.selectExpr("request_id", TERM, *WEIGHT_COLUMNS))
     boards = term_leaderboards(materialize(_name_matches(profiles, searches, *CAREER_SCORES)), searches, size)
     return lookup(searches, boards, ["term", *WEIGHT_COLUMNS], "inner").selectExpr("request_id", *BOARD_COLUMNS)
 
 
-def opponent_search(requests: DataFrame, profiles: DataFrame, size: int = OPPONENT_SUGGESTIONS) -> DataFrame:
+def opponent_search(
+    requests: DataFrame, profiles: DataFrame | GramIndex, size: int = OPPONENT_SUGGESTIONS
+) -> DataFrame:
     """For each partly typed name, the matching careers with the highest peak, other than the reader's own pick.
 
     Each term is ranked once, with one spare match to step in for that pick.
     """
     asked = of_kind(requests, "opponent", "player_id", "search_term")
-    asked = materialize(asked.selectExpr("request_id", "player_id AS picked_id", _TERM).where("term != ''"))
+    asked = materialize(asked.selectExpr("request_id", "player_id AS picked_id", TERM).where("term != ''"))
     best = top_per_key(
         _name_matches(profiles, asked, "peak_z"), ["term"], [descending("peak_z"), "player_id"], size + 1, "term_rank"
     )
@@ -105,7 +109,15 @@ def random_careers(requests: DataFrame, profiles: DataFrame, seed: int = 0) -> D
     return lookup(draws, tickets, ["ticket"], "inner").drop("ticket")
 
 
-def _name_matches(profiles: DataFrame, asked: DataFrame, *scores: str) -> DataFrame:
+def with_search_text(profiles: DataFrame) -> DataFrame:
+    return profiles.selectExpr("*", f"{searchable('player_name')} AS {SEARCH_TEXT}")
+
+
+def _name_matches(profiles: DataFrame | GramIndex, asked: DataFrame, *scores: str) -> DataFrame:
     """Each career once for every asked ``term`` in its name."""
-    careers = profiles.selectExpr("player_id", "player_name", *scores, f"{searchable('player_name')} AS search_text")
-    return substring_join(careers, "search_text", asked.selectExpr("term").distinct()).drop("search_text")
+    terms = asked.selectExpr("term").distinct()
+    if isinstance(profiles, GramIndex):
+        matches = profiles.matches(terms)
+    else:
+        matches = substring_join(with_search_text(profiles), SEARCH_TEXT, terms)
+    return matches.select("player_id", "player_name", *scores, "term")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from careerrank.config import DEFAULTS
 from careerrank.functions.seasons import pulled_before
 from careerrank.jobs.refresh import Refresh
+from careerrank.jobs.search import index_names
 from careerrank.models import careers, ranking, requests, sweeps
 from careerrank.plans.build import Build
 from careerrank.queries.careers import export_career_scores
@@ -100,6 +101,13 @@ def opponent_search(spark: SparkSession, folder: str) -> DataFrame:
     return requests.opponent_search(build.inputs.read(SITE_REQUESTS), build.profiles)
 
 
+def indexed_search_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
+    """The answers to all name searches, from a stored index of the names instead of a pass over them."""
+    build = Build.from_folder(spark, folder)
+    asked, index = build.inputs.read(SITE_REQUESTS), index_names(build.profiles, Warehouse.temporary(spark))
+    return requests.search_leaderboards(asked, index, build.weight_mixes, DEFAULTS.weights)
+
+
 def random_careers(spark: SparkSession, folder: str) -> DataFrame:
     """One uniformly drawn career for every request for a surprise."""
     build = Build.from_folder(spark, folder)
