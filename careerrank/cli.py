@@ -2,18 +2,17 @@
 
 import argparse
 import logging
-import re
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from careerrank.config import DEFAULTS, Calendar, Settings, Weights
-from careerrank.jobs import catalog, ingest, publish, score
+from careerrank.jobs import catalog, ingest, publish, score, search
 from careerrank.jobs.pacing import Pacing
 from careerrank.jobs.refresh import JOBS, Refresh
 from careerrank.jobs.writers import ChatWriter, TemplateWriter
-from careerrank.models import mixes, ranking
+from careerrank.models import mixes, ranking, requests
 from careerrank.plans.build import StoredBuild
 from careerrank.queries.catalogue import all_queries
 from careerrank.session import create_session
@@ -147,11 +146,31 @@ def leaderboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ranking.leaderboard(Site(spark, args.site).read(schemas.CAREER_EXPORT), weights, args.search, args.size)
 
 
+def index_names(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Index the names of the stored careers. Every later refresh keeps the index current."""
+    warehouse = Warehouse(spark, args.warehouse)
+    search.index_names(warehouse.read(schemas.CAREER_PROFILES), warehouse)
+
+
+def find(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Look up the careers whose names contain each term in the name index, highest peak first."""
+    terms = small_frame(spark, search_term=args.terms).selectExpr(requests.TERM).distinct()
+    found = search.open_name_index(Warehouse(spark, args.warehouse)).matches(terms)
+    return found.drop(requests.SEARCH_TEXT).orderBy("term", ranking.descending("peak_z"), "player_id")
+
+
+def publish_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the fact table and record all models in the warehouse, so that "sql" needs nothing else."""
+    name_fixes = Inputs(spark, args.inputs).read(schemas.NAME_FIXES)
+    catalog.publish_catalog(Warehouse(spark, args.warehouse), name_fixes, _settings(args))
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run Spark SQL over the stored fact table and the models of a warehouse."""
+    """Run Spark SQL over a warehouse's published models or, with --inputs, over models under the given settings."""
+    if not args.inputs:
+        return catalog.Catalog(spark, args.warehouse).sql(args.statement)
     build = StoredBuild(Inputs(spark, args.inputs), Warehouse(spark, args.warehouse), _settings(args))
-    words = set(re.findall(r"\w+", args.statement.lower()))
-    catalog.publish_models(build, words & {*catalog.MODELS, *catalog.SHORT_NAMES})
+    catalog.publish_models(build, catalog.models_named_in(args.statement))
     return spark.sql(args.statement)
 
 
@@ -208,7 +227,12 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--mix", default="", help="weights as in a shared link: peak=35&win=30&era=20&long=15")
     options.add_argument("--search", default="", help="rank only names that contain this")
     options.add_argument("--size", type=int, default=ranking.BOARD_SIZE)
-    add(sql, "inputs", "warehouse", scores=True, shows=True).add_argument("statement")
+    add(index_names, "warehouse")
+    add(find, "warehouse", shows=True).add_argument("terms", nargs="+", help="parts of names")
+    add(publish_catalog, "inputs", "warehouse", scores=True)
+    options = add(sql, "warehouse", scores=True, shows=True)
+    options.add_argument("--inputs", help=FOLDERS["inputs"])
+    options.add_argument("statement")
     options = add(query, "inputs", shows=True)
     options.add_argument("name", choices=all_queries(), metavar="name")
     options.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in all_queries().items())

@@ -1,16 +1,22 @@
-"""Publishing the models by name for SQL users."""
+"""Publishing the models by name for SQL users: in this session, or in a catalog that outlives it."""
 
+import re
 from collections.abc import Callable, Iterable
+from dataclasses import asdict
 from functools import partial
 from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careerrank.config import DEFAULTS, Calendar, Settings
+from careerrank.jobs.score import store_season_fact
 from careerrank.models import conform, staging
-from careerrank.plans.build import StoredBuild
+from careerrank.plans.build import SnapshotBuild, StoredBuild
 from careerrank.session import concurrently
 from careerrank.sources.in_memory import small_frame
-from careerrank.sources.schemas import SEASON_FACT
+from careerrank.sources.schemas import NAME_FIXES, SEASON_FACT
+from careerrank.sources.versions import Versions
+from careerrank.sources.warehouse import Warehouse
 
 FACT_TABLE = "fct_player_scores"
 
@@ -31,7 +37,7 @@ MODELS: dict[str, Callable[[StoredBuild], DataFrame]] = {
     "int_player_era_score": attrgetter("era_scores"),
     "int_player_career_scores": attrgetter("career_scores"),
     "int_player_longevity_score": attrgetter("longevity_summary"),
-    FACT_TABLE: lambda build: build.warehouse.read(SEASON_FACT),
+    FACT_TABLE: lambda build: build.stored(SEASON_FACT),
 }
 
 # Models that can also be read under their names in a build.
@@ -64,3 +70,82 @@ def describe_models(spark: SparkSession) -> DataFrame:
 
     lines = (line for model in concurrently(spark, *(partial(describe, name) for name in MODELS)) for line in model)
     return small_frame(spark, **dict(zip(("model", "column_name", "kind", "row_count", "null_count"), zip(*lines))))
+
+
+def models_named_in(statement: str) -> set[str]:
+    return set(re.findall(r"\w+", statement.lower())) & {*MODELS, *SHORT_NAMES}
+
+
+def publish_catalog(warehouse: Warehouse, name_fixes: DataFrame, settings: Settings = DEFAULTS) -> None:
+    """Build the fact table from the stored raw tables and crosswalk, and record all models for later sessions.
+
+    The record has each model's name and columns and the settings that define it. The name fixes are the one
+    input of the views that no job stores, so they are stored here. The warehouse then needs nothing outside it.
+    """
+    warehouse.replace(NAME_FIXES, name_fixes)
+    build = SnapshotBuild(warehouse, settings)
+    fact = store_season_fact(build, warehouse)
+    record = {
+        "models": {name: _columns(fact if name == FACT_TABLE else derive(build)) for name, derive in MODELS.items()},
+        "calendar": asdict(settings.calendar),
+        "scoring": {"minutes_floor": settings.minutes_floor, "prime_threshold": settings.prime_threshold},
+    }
+    versions = _records(warehouse)
+    versions.commit(versions.latest(), lambda _: record)
+
+
+class Catalog:
+    """The models that were published in a warehouse, opened in any session from its location alone.
+
+    The fact table has the rows that it was last built with. The views are derived from the raw tables, the
+    crosswalk and the name fixes as they are now. ``register`` and ``sql`` first look whether any of these has
+    changed, and if so derive the views anew, so that all models in one statement agree with each other.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._warehouse = Warehouse(spark, root)
+        if not (record := _records(self._warehouse).latest().notes):
+            raise FileNotFoundError(f"No models were published in {root}.")
+        self.models: dict[str, str] = record["models"]
+        self._build = SnapshotBuild(self._warehouse, Settings(Calendar(**record["calendar"]), **record["scoring"]))
+        self._registered: set[str] = set()
+
+    def register(self, names: Iterable[str] = MODELS) -> None:
+        """Make models readable by name in the session's own SQL, and bring those registered earlier up to date."""
+        if not self._build.is_current():
+            self._build = SnapshotBuild(self._warehouse, self._build.settings)
+        self._registered.update(names)
+        publish_models(self._build, self._registered)
+        for name in self._registered & self.models.keys():
+            if _columns(self._build.spark.table(name)) != self.models[name]:
+                raise ValueError(f"{name} was published with other columns than it has now; publish the models again.")
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run a statement on the current models. No model is derived before a statement names it."""
+        self.register(models_named_in(statement))
+        return self._build.spark.sql(statement)
+
+
+def fact_drift(spark: SparkSession) -> DataFrame:
+    """Each fact row beside what the registered views now give for it, to see what building it again would change."""
+    return spark.sql(f"""
+        SELECT player_id, season, canonical_player_id,
+               stored.found IS NOT NULL AS in_table, derived.found IS NOT NULL AS in_views,
+               stored.peak_z AS table_peak_z, derived.peak_z AS view_peak_z,
+               stored.longevity_z AS table_longevity_z, derived.longevity_z AS view_longevity_z
+        FROM (SELECT *, true AS found FROM {FACT_TABLE}) stored
+        FULL JOIN (
+            SELECT player_id, season, canonical_player_id, peak_z, longevity_z, true AS found
+            FROM int_player_basic_unified
+            LEFT JOIN int_player_peak_score USING (player_id, season)
+            JOIN int_player_identity_map USING (player_id)
+            LEFT JOIN int_player_longevity_score USING (canonical_player_id)
+        ) derived USING (player_id, season, canonical_player_id)""")
+
+
+def _columns(model: DataFrame) -> str:
+    return ", ".join(map(" ".join, model.dtypes))
+
+
+def _records(warehouse: Warehouse) -> Versions:
+    return Versions(warehouse.spark, f"{warehouse.root}/model_catalog")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from careerrank.config import DEFAULTS, Settings
-from careerrank.jobs import describe, ingest, link, publish, score
+from careerrank.jobs import describe, ingest, link, publish, score, search
 from careerrank.jobs.pacing import Pacing
 from careerrank.jobs.writers import TemplateWriter, Writer
 from careerrank.models.ranking import rank_all
@@ -38,16 +38,20 @@ class Refresh:
     stale_beyond: float | None = None
 
     def ingest(self) -> None:
-        """Replace the five raw tables, from the landing zone if there is one and else from the input tables."""
+        """Replace the five raw tables, from the landing zone if there is one, and a catalog's name fixes."""
         ingest.ingest_raw_tables(self.landing or self.inputs, self.warehouse, self.settings.calendar)
+        if self.warehouse.exists(schemas.NAME_FIXES):
+            self.warehouse.replace(schemas.NAME_FIXES, self.inputs.read(schemas.NAME_FIXES))
 
     def link(self) -> None:
         """Replace the crosswalk, from the raw tables."""
         link.link_careers(StoredBuild(self.inputs, self.warehouse, self.settings), self.warehouse)
 
     def score(self) -> None:
-        """Replace the season fact and the career profiles, from the raw tables and the crosswalk."""
-        score.store_scores(self.inputs, self.warehouse, self.settings)
+        """Replace the season fact, the career profiles and any index of them, from the raw tables and the crosswalk."""
+        profiles = score.store_scores(self.inputs, self.warehouse, self.settings)
+        if search.has_name_index(self.warehouse):
+            search.index_names(profiles, self.warehouse)
 
     def describe(self) -> None:
         """Extend the description store to all stored careers and, with ``stale_beyond``, rewrite stale texts."""

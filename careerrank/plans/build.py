@@ -11,10 +11,11 @@ from careerrank.config import DEFAULTS, SEASON_SCORES, Settings
 from careerrank.models import careers, conform, enrichment, linkage, mixes, scoring, staging
 from careerrank.operators.standardize import Scale
 from careerrank.session import concurrently
-from careerrank.sources import schemas
+from careerrank.sources import files, schemas
 from careerrank.sources.csv_files import load_seed
 from careerrank.sources.inputs import Inputs
 from careerrank.sources.scratch import materialize
+from careerrank.sources.versions import Version
 from careerrank.sources.warehouse import Warehouse
 
 
@@ -55,9 +56,13 @@ class Build:
         """The rows of a raw table."""
         return load.rows(self.inputs.read(load.feed), self.settings.calendar)
 
+    @model
+    def name_fixes(self) -> DataFrame:
+        return self.inputs.read(schemas.NAME_FIXES)
+
     @model
     def modern_totals(self) -> DataFrame:
-        return staging.stage_modern_totals(self.raw(conform.MODERN_TOTALS), self.inputs.read(schemas.NAME_FIXES))
+        return staging.stage_modern_totals(self.raw(conform.MODERN_TOTALS), self.name_fixes)
 
     @model
     def legacy_totals(self) -> DataFrame:
@@ -218,7 +223,10 @@ class StoredBuild(Build):
         self.warehouse = warehouse
 
     def raw(self, load: conform.Load) -> DataFrame:
-        return self.warehouse.read(load.table)
+        return self.stored(load.table)
+
+    def stored(self, table: schemas.Table) -> DataFrame:
+        return self.warehouse.read(table)
 
     @model
     def crosswalk(self) -> DataFrame:
@@ -242,6 +250,30 @@ class ScoredBuild(StoredBuild):
         return self.seasons
 
 
+class SnapshotBuild(StoredBuild):
+    """The models from a warehouse alone, as its tables stand when the build is made, whatever is committed later."""
+
+    TABLES = (*(load.table for load in conform.LOADS), schemas.NAME_FIXES, schemas.SEASON_FACT)
+
+    def __init__(self, warehouse: Warehouse, settings: Settings):
+        super().__init__(Inputs(warehouse.spark, warehouse.root), warehouse, settings)
+        self._versions, self._crosswalk_files = self._stored_state()
+
+    def is_current(self) -> bool:
+        return (self._versions, self._crosswalk_files) == self._stored_state()
+
+    def stored(self, table: schemas.Table) -> DataFrame:
+        return self.warehouse.read(table, self._versions[table])
+
+    @model
+    def name_fixes(self) -> DataFrame:
+        return self.stored(schemas.NAME_FIXES)
+
+    def _stored_state(self) -> tuple[dict[schemas.Table, Version], list[files.Entry]]:
+        versions = {table: self.warehouse.versions(table).latest() for table in self.TABLES}
+        return versions, files.listing(self.spark, self.warehouse.path(schemas.CROSSWALK))
+
+
 def read_crosswalk(warehouse: Warehouse) -> DataFrame:
     """The published crosswalk. A line that lacks a value fails the job; an empty name is a name."""
     links = load_seed(warehouse.spark, warehouse.path(schemas.CROSSWALK), schemas.CROSSWALK)

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from careerrank.config import DEFAULTS
-from careerrank.functions.seasons import before_season
+from careerrank.functions.seasons import before_season, pulled_before
 from careerrank.jobs import catalog, ingest, link, publish, score
 from careerrank.learning import archetypes
 from careerrank.models import careers, history, scoring
 from careerrank.plans.build import Build, StoredBuild
 from careerrank.session import concurrently
 from careerrank.sources.inputs import Inputs
-from careerrank.sources.schemas import SAVED_DESCRIPTIONS
-from careerrank.sources.scratch import materialize
+from careerrank.sources.schemas import NAME_FIXES, SAVED_DESCRIPTIONS
+from careerrank.sources.scratch import materialize, new_path
 from careerrank.sources.site import Site
 from careerrank.sources.warehouse import Warehouse
 
@@ -49,6 +49,23 @@ def publish_model_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.describe_models(spark)
 
 
+def reopen_model_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the models after the first load, load all pulls, and compare fact table and views in a new session."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse.temporary(spark)
+
+    def load(feeds: Inputs) -> None:
+        ingest.ingest_raw_tables(feeds, warehouse, DEFAULTS.calendar)
+        link.link_careers(StoredBuild(feeds, warehouse), warehouse)
+
+    load(inputs.where(pulled_before(DEFAULTS.first_load_end)))
+    catalog.publish_catalog(warehouse, inputs.read(NAME_FIXES))
+    load(inputs)
+    later_session, result = spark.newSession(), new_path(spark, "drift")
+    catalog.Catalog(later_session, warehouse.root).register()
+    catalog.fact_drift(later_session).write.parquet(result)
+    return spark.read.parquet(result)
+
+
 def export_season_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every player season with a peak score, exported from the stored fact table as JSON and read back."""
     fact = score.store_season_fact(Build.from_folder(spark, folder), Warehouse.temporary(spark))

@@ -10,10 +10,18 @@ from importlib.resources import files
 
 from careerrank.config import DEFAULTS
 
+_READS = re.compile(r"\b(FROM|JOIN)\s+(\w+)")
+_FIRST_LOAD = "first_load_"
+
 
 @cache
 def definitions() -> dict[str, str]:
-    """Each statement by its file name. One may read from others by their names."""
+    """Each statement by its file name, and as ``first_load_<name>`` without the late pulls. They read each other."""
+    return _files() | {f"{_FIRST_LOAD}{name}": on_first_load(sql) for name, sql in _files().items()}
+
+
+@cache
+def _files() -> dict[str, str]:
     folders = (entry for entry in files(__package__).iterdir() if entry.is_dir())
     return {
         entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
@@ -25,7 +33,7 @@ def definitions() -> dict[str, str]:
 
 def requirements(sql: str) -> list[str]:
     """The definitions that a statement reads, directly or not, each after those that it reads itself."""
-    direct = [name for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql) if name in definitions()]
+    direct = [name for _, name in _READS.findall(sql) if name in definitions()]
     return list(dict.fromkeys(name for used in direct for name in (*_requirements_of(used), used)))
 
 
@@ -41,9 +49,15 @@ def statement(name: str) -> str:
 
 
 def on_first_load(sql: str) -> str:
-    """``with_definitions``, over only the feed rows that the first load brought."""
-    on_time = f"pulled_at < TIMESTAMPTZ '{DEFAULTS.first_load_end.isoformat()}'"
-    return re.sub(r"\bFROM (\w+_feed)\b", rf"FROM (FROM \1 WHERE {on_time})", with_definitions(sql))
+    """A statement over only the feed rows that the first load brought."""
+
+    def redirected(clause: re.Match) -> str:
+        keyword, name = clause.groups()
+        if name.endswith("_feed"):
+            return f"{keyword} (FROM {name} WHERE pulled_at < TIMESTAMPTZ '{DEFAULTS.first_load_end.isoformat()}')"
+        return f"{keyword} {_FIRST_LOAD}{name}" if name in _files() else clause[0]
+
+    return _READS.sub(redirected, sql)
 
 
 @cache

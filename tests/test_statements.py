@@ -39,6 +39,9 @@ def test_the_plans_that_queries_share_are_scalable_too(messy, written_plans):
         "leaderboard_contenders",
         "stream_peak_scores",
         "score_correlations",
+        "row_counts",
+        "publish_site_files",
+        "unmatched_name_chunks",
     ],
 )
 def test_query_copes_with_empty_inputs(spark, sql_tables, empty_folder, name):
