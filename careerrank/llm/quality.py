@@ -1,7 +1,9 @@
 """Quality rules that rate a document by its host as well as by its own text."""
 
+import math
 from collections import Counter
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,12 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 # Characters that are rare in prose and common in markup, menus and spam.
 SYMBOLS = b"#*$%&|<>"
 
-# The fewest and the most documents that the prior may be worth.
-PRIOR_STRENGTHS = (2.0, 1000.0)
+
+class BetaPrior(NamedTuple):
+    """The usual failure rate, and the number of documents that this knowledge is worth: alpha plus beta."""
+
+    mean: float
+    strength: float
 
 
 @dataclass(frozen=True)
@@ -72,27 +78,23 @@ def rate_hosts(rated: DataFrame, max_failure_rate: float) -> DataFrame:
     """
     known = rated.where("host IS NOT NULL")
     hosts = materialize(aggregate(known, ["host"], n_docs="count(*)", n_failed="count_if(rule_failed)"))
-    alpha, beta = fit_beta_prior(hosts)
-    rate = f"(n_failed + {literal(alpha)}) / (n_docs + {literal(alpha + beta)})"
+    mean, strength = map(literal, fit_beta_prior(hosts))
+    rate = f"{mean} + (n_failed - {mean} * n_docs) / (n_docs + {strength})"
     return hosts.selectExpr("*", f"{rate} AS host_failure_rate", f"{rate} > {max_failure_rate} AS host_rejected")
 
 
-def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
-    """Alpha and beta by the method of moments. Each host counts once, so a huge one does not set the prior.
+def fit_beta_prior(hosts: DataFrame) -> BetaPrior:
+    """The prior by the method of moments. Each host counts once, so a huge one does not set it.
 
-    The spread that hosts of these sizes would show by chance is taken off the observed spread first.
+    The spread that hosts of these sizes would show by chance is taken off the observed spread first. If none
+    is left, or none can be measured, the strength is infinite and every host gets the usual rate. If hosts
+    differ as much as they can, it is 0 and each keeps its own.
     """
     mean, variance, chance = hosts.selectExpr(
-        "avg(n_failed / n_docs)", "var_samp(n_failed / n_docs)", "avg(1 / n_docs)"
+        "coalesce(avg(n_failed / n_docs), 0)", "var_samp(n_failed / n_docs)", "avg(1 / n_docs)"
     ).first()
-    if mean is None:
-        return 1.0, 1.0
-    weakest, strength = PRIOR_STRENGTHS
-    if variance and chance < 1:
-        correlation = (variance / (mean * (1 - mean)) - chance) / (1 - chance)
-        if correlation > 0:
-            strength = min(max(1 / correlation - 1, weakest), strength)
-    return mean * strength, (1 - mean) * strength
+    correlation = (variance / (mean * (1 - mean)) - chance) / (1 - chance) if variance and chance < 1 else 0
+    return BetaPrior(mean, max(1 / correlation - 1, 0.0) if correlation > 0 else math.inf)
 
 
 def domain_of(url: Column | str) -> Column:

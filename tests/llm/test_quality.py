@@ -60,7 +60,25 @@ def test_the_prior_is_recovered_from_hosts_drawn_from_it(spark):
     sizes = rng.integers(1, 60, 5000)
     rows = zip(sizes.tolist(), rng.binomial(sizes, rng.beta(2, 8, len(sizes))).tolist())
     hosts = frame(spark, "n_docs bigint, n_failed bigint", [*rows, (10**9, 10**9)])
-    assert quality.fit_beta_prior(hosts) == pytest.approx((2, 8), rel=0.1)
+    mean, strength = quality.fit_beta_prior(hosts)
+    assert (mean * strength, (1 - mean) * strength) == pytest.approx((2, 8), rel=0.1)
+
+
+@pytest.mark.parametrize(
+    "failed, rates",
+    [
+        ([4, 5, 6], [0.5, 0.5, 0.5]),
+        ([0, 0, 10], [0.0, 0.0, 1.0]),
+        ([1, 5, 9], [0.125, 0.5, 0.875]),
+        ([7], [0.7]),
+    ],
+    ids=["no more spread than by chance", "all or nothing", "a prior worth two thirds of a document", "one host"],
+)
+def test_host_rates_and_verdicts_by_hand(spark, failed, rates):
+    texts = [prose(1), prose(1).replace(" ", "## ")]
+    rows = [(n, texts[n < count], "en", str(host)) for host, count in enumerate(failed) for n in range(10)]
+    rated = quality.rate_documents(documents(spark, rows)).select("host", "host_failure_rate", "kept").distinct()
+    assert_same_rows(rated, [(str(host), rate, rate <= 0.5) for host, rate in enumerate(rates)])
 
 
 def test_domains(spark):
