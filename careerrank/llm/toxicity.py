@@ -7,6 +7,7 @@ through that noisy-or. None is negative, so harmless words cannot cancel an insu
 is a leak that counts once per document, so length alone never makes a text toxic.
 """
 
+from collections.abc import Callable
 from dataclasses import astuple, dataclass
 
 import numpy as np
@@ -40,11 +41,10 @@ class Training:
     """The model is fitted on at most ``rows_per_label`` whole documents of each label, chosen by a hash of the id.
 
     A cue is at least ``min_lift`` times as common in the toxic ones, with a G statistic of at least
-    ``min_evidence``, and among the ``max_cues`` clearest. ``sparsity`` is the L1 penalty on the weights.
+    ``min_evidence``. Every such feature of the sample is a cue. ``sparsity`` is the L1 penalty on the weights.
     """
 
     rows_per_label: int = 5000
-    max_cues: int = 20_000
     min_lift: float = 3.0
     min_evidence: float = 12.0
     sparsity: float = 0.4
@@ -166,8 +166,7 @@ def _select_cues(sample: DataFrame, sampled: dict[bool, int], training: Training
     evidence = f"2 * (bad * ln(bad / docs / {share}) + IF(good = 0, 0, good * ln(good / docs / {1 - share})))"
     lifted = f"bad * {1 - share} >= {training.min_lift} * good * {share}"
     leaning = counts.where(lifted).selectExpr("feature", f"{evidence} AS evidence")
-    best = leaning.where(f"evidence >= {training.min_evidence}").orderBy(F.desc("evidence"), "feature")
-    return np.sort(best.limit(training.max_cues).toArrow()["feature"].to_numpy())
+    return np.sort(leaning.where(f"evidence >= {training.min_evidence}").toArrow()["feature"].to_numpy())
 
 
 def _bags(sample: DataFrame, cues: np.ndarray) -> DataFrame:
@@ -192,10 +191,10 @@ def _hazards(evidence: np.ndarray, owners: np.ndarray, leak: float, documents: i
     return hazards, np.bincount(owners, hazards, documents) + np.logaddexp(0, leak)
 
 
-def _fit(
-    hits: pa.ListArray, toxic: np.ndarray, importance: np.ndarray, weight_count: int, training: Training
-) -> tuple[np.ndarray, float]:
-    """The weights and the leak that make the labels likeliest, by projected Adam."""
+def loss_gradient(
+    hits: pa.ListArray, toxic: np.ndarray, importance: np.ndarray, sparsity: float
+) -> Callable[[np.ndarray, float], np.ndarray]:
+    """The slope of the labels' weighted log loss and the L1 penalty, by each weight and then by the leak."""
     sentence, weight = (hits.flatten().field(name).to_numpy() for name in ("sentence", "weight"))
     cued, sentence = np.unique(pc.list_parent_indices(hits).to_numpy() << 32 | sentence, return_inverse=True)
     owners = cued >> 32
@@ -204,9 +203,17 @@ def _fit(
         hazards, totals = _hazards(np.bincount(sentence, weights[weight]), owners, leak, len(toxic))
         by_total = importance * np.where(toxic, -1 / np.expm1(np.clip(totals, 1e-9, 50)), 1)
         by_logit = by_total[owners] * -np.expm1(-hazards)
-        by_weight = np.bincount(weight, by_logit[sentence], weight_count) + training.sparsity
+        by_weight = np.bincount(weight, by_logit[sentence], len(weights)) + sparsity
         return np.append(by_weight, by_total.sum() / (1 + np.exp(-leak)))
 
+    return gradient
+
+
+def _fit(
+    hits: pa.ListArray, toxic: np.ndarray, importance: np.ndarray, weight_count: int, training: Training
+) -> tuple[np.ndarray, float]:
+    """The weights and the leak that make the labels likeliest, by projected Adam."""
+    gradient = loss_gradient(hits, toxic, importance, training.sparsity)
     values = np.append(np.zeros(weight_count), BASE_LOGIT)
     drift, energy = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, training.steps + 1):

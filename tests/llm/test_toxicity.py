@@ -1,7 +1,10 @@
 """The toxicity model by held-out accuracy. The insults in the small corpora are made up for the tests."""
 
+import math
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from careerrank.llm import queries, toxicity
@@ -47,6 +50,31 @@ def test_a_score_is_the_noisy_or_of_its_sentences_and_one_leak(spark, model):
     assert (1 - both) * (1 - leak) == pytest.approx((1 - first) * (1 - second), rel=1e-9, abs=0)
 
 
+def test_the_gradient_is_the_slope_of_a_plainly_written_loss():
+    rng, toxic, importance = np.random.default_rng(0), np.arange(12) % 2 == 0, np.linspace(0.5, 2, 12)
+    bags = [[rng.choice(5, rng.integers(1, 4), replace=False) for _ in range(size % 4)] for size in range(12)]
+
+    def loss(values: np.ndarray) -> float:
+        total = 0.4 * values[:-1].sum()
+        for sentences, label, weight in zip(bags, toxic, importance):
+            logits = [values[-1], *(toxicity.BASE_LOGIT + values[cues].sum() for cues in sentences)]
+            harmless = math.prod(1 / (1 + math.exp(logit)) for logit in logits)
+            total -= weight * math.log(1 - harmless if label else harmless)
+        return total
+
+    hits = pa.array([[{"sentence": n, "weight": cue} for n, cues in enumerate(bag) for cue in cues] for bag in bags])
+    values = np.append(rng.uniform(0, 5, 5), -2)
+    slopes = [(loss(values + step) - loss(values - step)) / 2e-6 for step in 1e-6 * np.eye(6)]
+    assert toxicity.loss_gradient(hits, toxic, importance, 0.4)(values[:-1], -2) == pytest.approx(slopes, rel=1e-5)
+
+
+def test_every_clear_cue_is_kept_however_many_there_are(spark):
+    insults = prose(1, 12_000)
+    rows, labels = [(n, insults if n < 12 else "Good day.") for n in range(40)], [(n, int(n < 12)) for n in range(40)]
+    brief = toxicity.Training(steps=3)
+    assert len(toxicity.train_toxicity_model(documents(spark, rows), frame(spark, LABELS, labels), brief).cues) > 20_000
+
+
 def test_odd_rows_are_harmless(spark, model):
     rows = toxicity.score_toxicity(documents(spark, ODD_ROWS).repartition(12), model).collect()
     assert_same_rows(((row.doc_id, row.score < 0.5) for row in rows), [(row[0], True) for row in ODD_ROWS])
