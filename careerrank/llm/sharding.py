@@ -23,6 +23,7 @@ TOLERANCE = 0.001
 PROBE_BITS = 6
 SLICE_BYTES = 256 << 20
 _LARGEST_KEY = 2**63 - 1
+_MEMBER_BITS = 24
 
 
 class Boundary(NamedTuple):
@@ -33,6 +34,14 @@ class Boundary(NamedTuple):
     rows: int
 
 
+class Goal(NamedTuple):
+    """The ``bytes`` wanted below a splitter, and the ``slack`` allowed. It cuts no group of up to ``whole`` bytes."""
+
+    bytes: float
+    slack: float
+    whole: float = 0
+
+
 Range = tuple[Boundary, Boundary]
 
 
@@ -42,7 +51,7 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = TOLERANCE, ke
     The size is the text's UTF-8 bytes plus one; a NULL text has size 1. Shards are ranges of a bigint
     ``key``, NULL counting as 0. Each boundary is within ``tolerance`` of a shard's bytes from its goal,
     or else as close as rows with one key allow. The default key shuffles the corpus but keeps equal
-    texts together, unless their group must be cut to meet the tolerance. Ties, such as repeated rows,
+    texts together, unless their group alone outweighs a shard. Ties, such as repeated rows,
     get consecutive slots in one shard. Input columns named like the three new ones are replaced.
 
     Shards are cut further into slices, a task each, whose first slots the probes have already counted.
@@ -51,6 +60,7 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = TOLERANCE, ke
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     text = corpus.text_of(docs)
+    member_bits = _MEMBER_BITS if key is None else 0
     key = _grouping_key(docs) if key is None else F.coalesce(key.cast("bigint"), F.lit(0))
     size = F.octet_length(text).cast("bigint") + 1
     keys = materialize(docs.select(key.alias("key"), size.alias("size")))
@@ -58,10 +68,12 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = TOLERANCE, ke
     shard_bytes = whole[1].bytes / shards
     per_shard = math.ceil(max(parallelism(docs.sparkSession) / shards, shard_bytes / SLICE_BYTES))
     goals = [
-        (cut / per_shard * shard_bytes, shard_bytes * (1 / (8 * per_shard) if cut % per_shard else tolerance))
+        Goal(cut / per_shard * shard_bytes, shard_bytes / (8 * per_shard))
+        if cut % per_shard
+        else Goal(cut / per_shard * shard_bytes, shard_bytes * tolerance, whole=shard_bytes)
         for cut in range(1, shards * per_shard)
     ]
-    splitters = find_splitters(keys, whole, goals)
+    splitters = _within_shards(find_splitters(keys, whole, goals, member_bits), whole, per_shard)
     rows_before = [0, *(splitter.rows for splitter in splitters)]
     first_slots = [rows - rows_before[part - part % per_shard] for part, rows in enumerate(rows_before)]
 
@@ -86,22 +98,36 @@ def write_shards(
     )
 
 
-def find_splitters(keys: DataFrame, whole: Range, goals: Sequence[tuple[float, float]]) -> list[Boundary]:
-    """For each goal, given as bytes below it and the slack allowed, a boundary that meets it or comes closest."""
-    ranges = [whole] * len(goals)
+def find_splitters(keys: DataFrame, whole: Range, goals: Sequence[Goal], member_bits: int = 0) -> list[Boundary]:
+    """For each goal a boundary that meets it or comes closest. A group's keys differ in the lowest ``member_bits``."""
+    ranges, in_heavy_group = [whole] * len(goals), set()
 
     def closest(cut: int) -> Boundary:
-        return min(ranges[cut], key=lambda boundary: abs(boundary.bytes - goals[cut][0]))
+        return min(ranges[cut], key=lambda boundary: abs(boundary.bytes - goals[cut].bytes))
 
     def is_open(cut: int) -> bool:
-        (goal, slack), (below, above) = goals[cut], ranges[cut]
-        return abs(closest(cut).bytes - goal) > slack and above.key - below.key > 1
+        goal, (below, above) = goals[cut], ranges[cut]
+        several_groups = (below.key ^ (above.key - 1)) >> member_bits != 0
+        if not several_groups and above.bytes - below.bytes > goal.whole:
+            in_heavy_group.add(cut)
+        divisible = above.key - below.key > 1 and (several_groups or cut in in_heavy_group)
+        return divisible and abs(closest(cut).bytes - goal.bytes) > goal.slack
 
     while open_cuts := list(filter(is_open, range(len(goals)))):
-        cells = _probe(keys, sorted({ranges[cut] for cut in open_cuts}))
+        cells = _probe(keys, sorted({ranges[cut] for cut in open_cuts}), member_bits)
         for cut in open_cuts:
-            ranges[cut] = cells[bisect_left(cells, goals[cut][0], key=lambda cell: cell[1].bytes)]
-    return sorted(map(closest, range(len(goals))))
+            ranges[cut] = cells[bisect_left(cells, goals[cut].bytes, key=lambda cell: cell[1].bytes)]
+    return list(map(closest, range(len(goals))))
+
+
+def _within_shards(splitters: Sequence[Boundary], whole: Range, per_shard: int) -> list[Boundary]:
+    """The splitters in order. Those of slices may cut any group, so none of them may come to bound a shard."""
+    edges = [whole[0], *sorted(splitters[per_shard - 1 :: per_shard]), whole[1]]
+    shards = (divmod(cut, per_shard) for cut in range(1, len(splitters) + 1))
+    return sorted(
+        min(max(splitter, edges[shard]), edges[shard + 1]) if place else edges[shard]
+        for splitter, (shard, place) in zip(splitters, shards)
+    )
 
 
 def _whole_range(keys: DataFrame) -> Range:
@@ -110,10 +136,11 @@ def _whole_range(keys: DataFrame) -> Range:
     return Boundary(low, 0, 0), Boundary(high + 1, size, rows)
 
 
-def _probe(keys: DataFrame, ranges: Sequence[Range]) -> list[Range]:
+def _probe(keys: DataFrame, ranges: Sequence[Range], member_bits: int) -> list[Range]:
     """Cut sorted, disjoint ranges into cells, each narrowed to the keys that it holds. One row per cell is fetched."""
     lows, highs = [below.key for below, _ in ranges], [above.key - 1 for _, above in ranges]
-    shifts = [max((high - low).bit_length() - PROBE_BITS, 0) for low, high in zip(lows, highs)]
+    finest = [member_bits if (low ^ high) >> member_bits else 0 for low, high in zip(lows, highs)]
+    shifts = [max((high - low).bit_length() - PROBE_BITS, bits) for low, high, bits in zip(lows, highs, finest)]
     own = F.col("range") - 1
     cell = F.call_function("shiftright", F.col("key"), F.get(_longs(shifts), own).cast("int"))
     inside = F.col("key") <= F.get(_longs(highs), own)
@@ -143,6 +170,6 @@ def _longs(values: Sequence[int]) -> Column:
 
 
 def _grouping_key(docs: DataFrame) -> Column:
-    """A hash of the text in the upper 40 bits and one of the id in the lower 24."""
-    group = F.shiftleft(F.xxhash64(corpus.text_of(docs)), 24)
-    return group.bitwiseOR(F.shiftrightunsigned(F.xxhash64(docs["doc_id"]), 40))
+    """A hash of the text in the upper bits and one of the id in the lower ones."""
+    group = F.shiftleft(F.xxhash64(corpus.text_of(docs)), _MEMBER_BITS)
+    return group.bitwiseOR(F.shiftrightunsigned(F.xxhash64(docs["doc_id"]), 64 - _MEMBER_BITS))

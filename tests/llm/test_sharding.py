@@ -1,7 +1,7 @@
 """Shards against a plain sort."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pytest
@@ -25,10 +25,22 @@ def test_sample_shards_are_even(spark, sample_folder, sample_rows):
     rows = queries.balanced_shards(spark, sample_folder).collect()
     encoded = [(row[0], row[1].encode()) for row in sample_rows]
     assert_same_rows((row[:3] for row in rows), [(i, len(text) + 1, zlib.crc32(text)) for i, text in encoded])
-    assert_sharded(rows, queries.SHARDS, max(row.size for row in rows) / 2)
+    groups = Counter((row.text_crc32, row.size) for row in rows)
+    assert_sharded(rows, queries.SHARDS, max(size * copies for (_, size), copies in groups.items()) / 2)
+    assert len({(row.text_crc32, row.size, row.shard) for row in rows}) == len(groups)
 
 
-def test_only_a_group_too_heavy_for_the_tolerance_is_cut(spark):
+@pytest.mark.parametrize("partitions", ["8", "60"])
+def test_groups_lighter_than_a_shard_stay_whole_at_any_tolerance(spark, configure, partitions):
+    configure({"spark.sql.shuffle.partitions": partitions})
+    docs = documents(spark, [(n, "heavy" if n % 3 == 0 else f"{n % 11:05}") for n in range(3300)])
+    rows = sharding.assign_shards(docs, 7, tolerance=0).collect()
+    shards = Counter(text for text, _ in {(row.text, row.shard) for row in rows})
+    assert [text for text in shards if shards[text] > 1] == ["heavy"]
+    assert_sharded(rows, 7, 200 * 6 / 2)
+
+
+def test_only_a_group_heavier_than_a_shard_is_cut(spark):
     docs = documents(spark, [(n, "hot text" if n % 3 == 0 else f"text {n % 1000}") for n in range(6000)])
     sharded = sharding.assign_shards(docs, 7, tolerance=0.05)
     rows, shards_of = sharded.collect(), defaultdict(set)
