@@ -40,27 +40,33 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     equal fingerprints enter the search as one, however many there are. Repeated rows each get their
     row. A NULL id names a group only if the group has no other id.
     """
-    rows = materialize(fingerprints(docs, settings.shingle_words))
-    nodes = materialize(aggregate(rows, ["fingerprint"], first_id="min(doc_id)"))
-    stars = contract_to_stars(hamming_links(nodes.select("fingerprint"), settings))
-    placed = lookup(nodes, stars.withColumnRenamed("high", "fingerprint"), ["fingerprint"]).selectExpr(
-        "fingerprint", "first_id", "coalesce(low, fingerprint) AS centre"
-    )
-    named = lookup(placed, aggregate(placed, ["centre"], component_id="min(first_id)"), ["centre"])
-    return lookup(rows, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id", "row_hash")
+    return _grouped(docs, settings).select("doc_id", "fingerprint", "component_id", "row_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """One row of each group, with all its columns: the one with the smallest id, ties going by a hash."""
-    groups = near_duplicate_groups(docs, settings)
-    keys = materialize(aggregate(groups, [*corpus.KEY, "component_id"], copies="count(*)"))
-    stays = F.expr("doc_id <=> component_id")
+    keys = materialize(aggregate(_grouped(docs, settings), [*corpus.KEY, "centre", "component_id"], copies="count(*)"))
+    firsts = aggregate(keys.where("doc_id <=> component_id"), ["centre"], first_hash="min(row_hash)", texts="count(*)")
+    keys = lookup(keys, materialize(firsts.where("texts > 1")), ["centre"])
+    stays = F.expr("doc_id <=> component_id AND row_hash = coalesce(first_hash, row_hash)")
     single = corpus.without(docs, keys.where(~stays | (F.col("copies") > 1)))
     tied = corpus.among(docs, keys.where(stays & (F.col("copies") > 1)))
     packed = corpus.keyed_texts(tied, F.struct(tied["*"]).alias("row")).drop("text")
     return single.union(first_per_key(packed, corpus.KEY, [F.xxhash64(F.to_json("row"))]).select("row.*"))
 
 
+def _grouped(docs: DataFrame, settings: SimHash) -> DataFrame:
+    """Two groups may have one smallest id, so each is also named by the fingerprint at its ``centre``."""
+    rows = materialize(fingerprints(docs, settings.shingle_words))
+    nodes = materialize(aggregate(rows, ["fingerprint"], first_id="min(doc_id)"))
+    stars = contract_to_stars(hamming_links(nodes.select("fingerprint"), settings))
+    placed = lookup(nodes, stars.withColumnRenamed("high", "fingerprint"), ["fingerprint"]).selectExpr(
+        "fingerprint", "first_id", "coalesce(low, fingerprint) AS centre"
+    )
+    named = lookup(placed, aggregate(placed, ["centre"], component_id="min(first_id)"), ["centre"])
+    return lookup(rows, named, ["fingerprint"])
+
+
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """The 64-bit ``fingerprint`` of each row: a bit is set if over half of the shingles' hashes have it.
 

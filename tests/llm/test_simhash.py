@@ -89,3 +89,11 @@ def test_one_row_of_each_group_stays(spark, monkeypatch, broadcast_bytes):
     kept = simhash.drop_near_duplicates(documents(spark, ODD_ROWS))
     expected = {row for row in ODD_ROWS if row[0] not in (2, 3, 11)}
     assert_same_rows(kept.select("doc_id", "text", "lang", "source"), expected)
+
+
+def test_one_row_of_a_group_stays_when_different_texts_share_its_smallest_id(spark):
+    spellings = (str.lower, str.upper, str.title)
+    groups = {1: 5, 2: 5, 3: None, 4: None}
+    rows = [(doc_id, spell(prose(seed))) for seed, doc_id in groups.items() for spell in spellings]
+    kept = simhash.drop_near_duplicates(documents(spark, rows + rows[:3])).selectExpr("doc_id", "lower(text)")
+    assert_same_rows(kept, [(doc_id, prose(seed)) for seed, doc_id in groups.items()])
