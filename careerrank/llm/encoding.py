@@ -31,9 +31,13 @@ _LIBRARY_BATCH_BYTES = 1 << 16
 _LETTER = "[A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁ]"
 _PUNCTUATION = '!"#$%&()*,.:;?'
 
+# Hiragana, katakana and ideographs, which are written without spaces, and their punctuation. Each has three bytes.
+_WIDE_LETTERS = ("ぁん", "ァン", "一龥")
+_WIDE_PUNCTUATION = "、。！，：；？"
+
 # Every kind of word on both sides of every kind of gap, to test whether a tokenizer's boundaries are safe.
-_PROBE_WORDS = ("of", "The", "it's", "12", "?!", "é", "語")
-_PROBE_GAPS = (" ", "  ", "\n", "\n\n", " \n ", "\t", "\r\n", *_PUNCTUATION)
+_PROBE_WORDS = ("of", "The", "it's", "12", "?!", "é", "語", "が")
+_PROBE_GAPS = (" ", "  ", "\n", "\n\n", " \n ", "\t", "\r\n", *_PUNCTUATION, *_WIDE_PUNCTUATION)
 
 
 def _boundary_tables() -> tuple[np.ndarray, np.ndarray]:
@@ -145,12 +149,28 @@ def cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     endings = content[places - 2].astype(np.uint16) << 8 | content[places - 1]
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[places] = _STARTS[content[places]] & _ENDINGS[endings]
+    is_cut[_wide_boundaries(content)] = True
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
     return pieces, np.searchsorted(cuts, bounds)
 
 
+def _wide_boundaries(content: np.ndarray) -> np.ndarray:
+    """Where wide punctuation follows a wide letter. Characters are compared as the numbers that their bytes spell."""
+
+    def spelled_at(places: np.ndarray) -> np.ndarray:
+        return content[places].astype(np.int32) << 16 | content[places + 1].astype(np.int32) << 8 | content[places + 2]
+
+    def spelled(characters: str) -> list[int]:
+        return [int.from_bytes(character.encode()) for character in characters]
+
+    places = np.flatnonzero(content[3:-2] >= min(_WIDE_PUNCTUATION).encode()[0]) + 3
+    places = places[np.isin(spelled_at(places), spelled(_WIDE_PUNCTUATION), kind="sort")]
+    before = spelled_at(places - 3)
+    return places[np.any([(low <= before) & (before <= high) for low, high in map(spelled, _WIDE_LETTERS)], axis=0)]
+
+
 def _batch_function(tokenizer: tokenizers.Tokenizer, added_tokens: list[str]) -> Callable[[list[str]], list]:
     """Under plain byte-level BPE, a space with letters after it is one word and can go straight to the model."""
 

@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 
 from careerrank.llm import queries
 from careerrank.llm.batches import even_runs
-from careerrank.llm.encoding import Encoder, Vocabulary, tokenizer_path
+from careerrank.llm.encoding import Encoder, Vocabulary, cut_into_pieces, tokenizer_path
 from careerrank.llm.planes import DOCUMENT, Layout, PlaneReader, PlaneWriter
 from careerrank.llm.token_counts import count_tokens
 from careerrank.llm.token_files import read_token_files, write_token_files
@@ -25,7 +25,7 @@ from tests.support import assert_same_rows
 
 BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 FRAGMENTS = [
-    *" \n\t\r\x1c\x85\xa0\u2003\u3000\u0301.,!?'#()é×ΣİЖ語🏀7",
+    *" \n\t\r\x1c\x85\xa0\u2003\u3000\u0301.,!?'#()é×ΣİЖ語がン。、，！🏀7",
     *("the", " word", "'s", "'LL", "\n\n", "<|endoftext|>", "<|startoftext|>"),
 ]
 
@@ -65,6 +65,14 @@ def test_a_cut_after_any_character_changes_nothing(name):
     assert Encoder(vocabulary(name)).encode(pa.array([text], pa.binary()))[0].tolist() == library(name)(text)
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_text_without_spaces_is_cut_before_its_own_punctuation(name):
+    text = "".join(chr(point) + "、。！，：；？"[point % 7] for point in [*range(0x3000, 0x3100), *range(0x4E00, 0xA000)])
+    texts = pa.array([text], pa.binary())
+    assert Encoder(vocabulary(name)).encode(texts)[0].tolist() == library(name)(text)
+    assert max(map(len, cut_into_pieces(texts)[0].to_pylist())) < 1000
+
+
 def test_only_safe_boundaries_are_used():
     assert [vocabulary(name).cuts_safely for name in (BYTES, WORDS, PIECES)] == [True, True, False]
 
