@@ -5,8 +5,8 @@ Viterbi algorithm then finds the best language for every word, given that each c
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from careerrank.llm import corpus
-from careerrank.llm.batches import as_bytes, by_bytes, lists_by_owner, map_texts, offsets_of
+from careerrank.llm.batches import as_bytes, by_bytes, even_runs, lists_by_owner, map_texts, offsets_of
 from careerrank.llm.letters import SCRIPT_CODES, Words, letter_table
 from careerrank.operators.joins import aggregate
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 FEATURE_BITS = 17
 FEATURES = 1 << FEATURE_BITS
 
@@ -31,38 +30,43 @@ BACKGROUND_SHARE = 0.05
 _GRAMS_PER_LETTER = 3
 _IMPOSSIBLE = -1e4
 _SCORES_PER_BATCH = 6 << 20
+_LANGUAGES_IN_MEMORY = 64
 
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """``languages`` from the commonest on; by language and n-gram a log probability; by language the scripts it uses.
+    """``languages`` from the commonest on, and by language the scripts that it is ``written_in``.
 
-    Its size depends on the number of languages alone: half a megabyte for each.
+    Each has the hashed ``grams`` that were seen in it, and their ``boosts``: how much likelier, in log units,
+    they are there than in a language that lacks them. So a language takes a megabyte at most, and a rare one little.
     """
 
     languages: list[str]
-    log_probabilities: np.ndarray
+    grams: list[np.ndarray]
+    boosts: list[np.ndarray]
     written_in: np.ndarray
 
 
 def train_language_model(docs: DataFrame) -> LanguageModel:
-    """Count the n-grams and scripts of all whole texts whose ``lang`` is not NULL."""
+    """Count the n-grams and scripts of all whole texts whose ``lang`` is not NULL, in any number of languages."""
     labelled = corpus.texts(docs, docs["lang"].cast("string")).where("lang IS NOT NULL").select("lang", "text")
-    sizes = aggregate(labelled, ["lang"], docs="count(*)").limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
+    sizes = aggregate(labelled, ["lang"], docs="count(*)").collect()
     languages = [row.lang for row in sorted(sizes, key=lambda row: (-row.docs, row.lang))]
     table = docs.sparkSession.sparkContext.broadcast(letter_table())
+    numbers = {language: number for number, language in enumerate(languages)}
     partial_counts = as_bytes(labelled).mapInArrow(
-        lambda batches: _count_features(batches, languages, table.value), "language int, feature int, seen bigint"
+        lambda batches: _count_features(batches, numbers, table.value), "language int, feature int, seen bigint"
     )
-    totals = aggregate(partial_counts, ["language", "feature"], seen="sum(seen)").toArrow()
-    counts = np.zeros((len(languages), FEATURES + SCRIPT_CODES))
-    counts[totals["language"].to_numpy(), totals["feature"].to_numpy()] = totals["seen"].to_numpy()
-    grams, scripts = (part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in np.hsplit(counts, [FEATURES]))
-    background = (grams.sum(axis=0) + 1 / FEATURES) / (len(languages) + 1)
-    smoothed = (1 - BACKGROUND_SHARE) * grams + BACKGROUND_SHARE * background
-    return LanguageModel(languages, np.log(smoothed).astype(np.float32), scripts >= MIN_SCRIPT_SHARE)
+    totals = aggregate(partial_counts, ["language", "feature"], seen="sum(seen)").toArrow().sort_by("language")
+    (language, gram, share), (writer, script, script_share) = (
+        _shares(totals.filter(kind)) for kind in (pc.field("feature") < FEATURES, pc.field("feature") >= FEATURES)
+    )
+    written_in = np.zeros((len(languages), SCRIPT_CODES), bool)
+    written_in[writer, script - FEATURES] = script_share >= MIN_SCRIPT_SHARE
+    background = (np.bincount(gram, share, FEATURES) + 1 / FEATURES) / (len(languages) + 1)
+    boost = np.log1p((1 - BACKGROUND_SHARE) * share / (BACKGROUND_SHARE * background[gram])).astype(np.float32)
+    firsts = np.searchsorted(language, np.arange(1, len(languages)))
+    return LanguageModel(languages, np.split(gram, firsts), np.split(boost, firsts), written_in)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = 20.0) -> DataFrame:
@@ -73,19 +77,53 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     commonest language. A NULL text, one without letters, and any text if the model knows no language,
     is ``und`` with score 0. Repeated rows each get their row. Nothing is shuffled.
     """
-    languages = model.languages
-    shared = docs.sparkSession.sparkContext.broadcast((letter_table(), model.log_probabilities, model.written_in))
+    batch_bytes = _SCORES_PER_BATCH // max(len(model.languages), 4) + 1
+    shared = docs.sparkSession.sparkContext.broadcast((letter_table(), astuple(model)))
 
     def identify(texts: pa.Array) -> tuple:
-        table, log_probabilities, written_in = shared.value
-        words = Words(texts, table)
-        if not languages or not len(words.starts):
-            return [UNDETERMINED] * len(texts), [0.0] * len(texts), [[]] * len(texts)
-        scores = _word_scores(words, log_probabilities, written_in)
-        return _summarise(words, scores, best_paths(scores, words.counts, switch_penalty), languages)
+        table, fields = shared.value
+        return label_words(Words(texts, table), LanguageModel(*fields), switch_penalty, batch_bytes)
 
     columns = "lang_pred string, score double, spans array<struct<start: bigint, end: bigint, lang: string>>"
-    return map_texts(corpus.texts(docs), identify, columns, _SCORES_PER_BATCH // max(len(languages), 4))
+    return map_texts(corpus.texts(docs), identify, columns, batch_bytes)
+
+
+def label_words(words: Words, model: LanguageModel, penalty: float, characters_at_once: int) -> tuple:
+    """By text, its main language, the score of that, and its spans.
+
+    The scores of a long text in all languages would not fit into memory. They are made chunk by chunk
+    instead, once to find the path and once to rate it.
+    """
+    if not model.languages or not len(words.starts):
+        return [UNDETERMINED] * words.text_count, [0.0] * words.text_count, [[]] * words.text_count
+    runs = [slice(*run) for run in even_runs(np.diff(words.starts, append=words.ends[-1]), 2 * characters_at_once)]
+    if len(runs) == 1:
+        chunks = [_word_scores(words, runs[0], model)]
+        path = best_paths(chunks[0], words.counts, penalty)
+    else:
+        chunks = (_word_scores(words, run, model) for run in runs)
+        path = streamed_paths((_word_scores(words, run, model) for run in runs), words.counts, penalty)
+    return _summarise(words, zip(runs, chunks), path, model.languages)
+
+
+def streamed_paths(chunks: Iterable[np.ndarray], lengths: np.ndarray, penalty: float) -> np.ndarray:
+    """``best_paths`` for scores that come in chunks of words. Of the past it keeps a bit for each state and word."""
+    firsts, leaders, stays = set(offsets_of(lengths).tolist()), [], []
+    earlier, word = None, 0
+    for scores in chunks:
+        best = scores.T.copy()
+        for row in best:
+            if word not in firsts:
+                row += np.maximum(earlier, earlier.max() - penalty)
+            earlier, word = row, word + 1
+        leaders.append(best.argmax(axis=1))
+        stays.append(np.packbits(best >= best.max(axis=1, keepdims=True) - penalty, axis=1, bitorder="little"))
+    path, stays = np.concatenate(leaders), np.concatenate(stays)
+    for later in range(word - 1, 0, -1):
+        state = path.item(later)
+        if later not in firsts and stays.item(later - 1, state >> 3) >> (state & 7) & 1:
+            path[later - 1] = state
+    return path
 
 
 def best_paths(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
@@ -138,45 +176,64 @@ def _grams(letters: np.ndarray) -> list[np.ndarray]:
 
 
 def _count_features(
-    batches: Iterator[pa.RecordBatch], languages: list[str], table: np.ndarray
+    batches: Iterator[pa.RecordBatch], numbers: dict[str, int], table: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """A task's counts by language. The counts of words by script follow those of the n-grams."""
     counts = defaultdict(lambda: np.zeros(FEATURES + SCRIPT_CODES, np.int64))
+
+    def handed_on(kept: int) -> Iterator[pa.RecordBatch]:
+        while len(counts) > kept:
+            number, own = counts.popitem()
+            seen = np.flatnonzero(own).astype(np.int32)
+            yield pa.record_batch({"language": np.full_like(seen, number), "feature": seen, "seen": own[seen]})
+
     for batch in by_bytes(batches):
         for language in batch["lang"].unique():
             words = Words(batch["text"].filter(pc.equal(batch["lang"], language)), table)
-            own, in_words = counts[languages.index(language.as_py())], np.flatnonzero(words.letters)
+            own, in_words = counts[numbers[language.as_py()]], np.flatnonzero(words.letters)
             for features in _grams(words.letters):
                 own[:FEATURES] += np.bincount(features[in_words], minlength=FEATURES)
             own[FEATURES:] += np.bincount(words.scripts, minlength=SCRIPT_CODES)
-    for language, own in counts.items():
-        seen = np.flatnonzero(own).astype(np.int32)
-        yield pa.record_batch({"language": np.full_like(seen, language), "feature": seen, "seen": own[seen]})
+            yield from handed_on(_LANGUAGES_IN_MEMORY)
+    yield from handed_on(0)
+
 
+def _shares(counts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Languages and features, with each count as a share of its language's."""
+    language, feature, seen = (column.to_numpy() for column in counts.columns)
+    return language, feature, seen / np.bincount(language, seen)[language]
 
-def _word_scores(words: Words, log_probabilities: np.ndarray, written_in: np.ndarray) -> np.ndarray:
-    """By language and word, its log probability. Only the languages that are written in its script are possible.
+
+def _word_scores(words: Words, run: slice, model: LanguageModel) -> np.ndarray:
+    """By language and word of a run, its log odds against the best. Only languages written in its script are possible.
 
     A word in a script that no language uses scores 0 in all of them.
     """
-    grams, edges = _grams(words.letters), np.stack([words.starts, words.ends], axis=1).ravel()
-    candidates = written_in[:, words.scripts]
-    scores = np.tile(np.where(candidates.any(axis=0), _IMPOSSIBLE, 0.0), (len(written_in), 1))
+    edges = np.stack([words.starts[run], words.ends[run]], axis=1).ravel()
+    grams, edges = _grams(words.letters[edges[0] - 1 : edges[-1] + 1]), edges - edges[0] + 1
+    candidates = model.written_in[:, words.scripts[run]]
+    scores = np.tile(np.where(candidates.any(axis=0), _IMPOSSIBLE, 0.0), (len(candidates), 1))
     for language in np.flatnonzero(candidates.any(axis=1)):
-        by_letter = sum(log_probabilities[language].take(features) for features in grams)
+        boosts = np.zeros(FEATURES, np.float32)
+        boosts[model.grams[language]] = model.boosts[language]
+        by_letter = sum(boosts.take(features) for features in grams)
         np.copyto(scores[language], np.add.reduceat(by_letter, edges)[::2], where=candidates[language])
     best = np.where(candidates, scores, -np.inf).max(axis=0, initial=np.finfo(np.float32).min)
     return np.where(candidates, np.maximum((scores - best) / _GRAMS_PER_LETTER, _IMPOSSIBLE), scores)
 
 
-def _summarise(words: Words, scores: np.ndarray, path: np.ndarray, languages: list[str]) -> tuple:
-    """By text, its main language, the score of that, and its spans."""
+def _summarise(
+    words: Words, chunks: Iterable[tuple[slice, np.ndarray]], path: np.ndarray, languages: list[str]
+) -> tuple:
     texts, names = words.text_count, pa.array([*languages, UNDETERMINED])
     cells = words.owners * len(languages) + path
     letters = np.bincount(cells, words.ends - words.starts, texts * len(languages)).reshape(texts, -1)
     main = letters.argmax(axis=1)
     in_main = path == main[words.owners]
-    evidence = np.stack([np.bincount(words.owners, own * in_main, texts) for own in scores], axis=1)
+    evidence = sum(
+        np.stack([np.bincount(words.owners[run], own * in_main[run], texts) for own in scores], axis=1)
+        for run, scores in chunks
+    )
     odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
     score = letters.max(axis=1) / np.maximum(letters.sum(axis=1), 1) * odds[np.arange(texts), main] / odds.sum(axis=1)
 

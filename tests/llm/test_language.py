@@ -1,11 +1,14 @@
 """Language identification by held-out accuracy, and its Viterbi search against a plain one."""
 
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from careerrank.llm import language, queries
+from careerrank.llm.letters import Words, letter_table
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
 
@@ -52,6 +55,31 @@ def test_odd_rows_and_an_unknown_script(spark, model):
     assert_same_rows((row[:3] for row in found if row.doc_id in (8, 20)), [(8, "front", 1.0), (20, "front", 1 / 3)])
 
 
+def test_three_hundred_languages_and_a_long_text_among_them(spark):
+    letters = ["".join(chr(0x4E00 + 6 * number + step) for step in range(6)) for number in range(300)]
+    labelled = documents(spark, [(n, prose(n, 60, own), str(n)) for n, own in enumerate(letters)])
+    model = language.train_language_model(labelled)
+    unseen = documents(spark, [(n, prose(900 + n, 20, own)) for n, own in enumerate(letters)])
+    assert all(row.lang_pred == str(row.doc_id) for row in language.identify_languages(unseen, model).collect())
+    assert sum(map(len, model.grams)) < language.FEATURES
+
+    words = Words(pa.array([f"{prose(1, 90_000, letters[7])} {prose(2, 60_000, letters[8])}".encode()]), letter_table())
+    tracemalloc.start()
+    _, _, spans = language.label_words(words, model, 20.0, characters_at_once=10_000)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [span["lang"] for span in spans[0].as_py()] == ["7", "8"]
+    assert peak < 8 * len(letters) * len(words.starts) / 4
+
+
+def test_texts_scored_in_chunks_get_the_same_labels(model):
+    parts = [prose(n, 3 + 7 * n % 40, list(ALPHABETS.values())[n % 5 % 3]) for n in range(40)]
+    texts = pa.array([" ".join(parts), "", "a", " ".join(parts[::-3]), "ภาษาไทย " * 9], pa.binary())
+    whole, chunked = (language.label_words(Words(texts, letter_table()), model, 20.0, size) for size in (10**6, 11))
+    assert (whole[0], whole[2]) == (chunked[0], chunked[2]) and whole[1] == pytest.approx(chunked[1])
+    assert len(whole[2][0]) > 20
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "No label")]], ids=["empty", "unlabelled"])
 def test_nothing_to_learn_from(spark, rows):
     docs = documents(spark, rows)
