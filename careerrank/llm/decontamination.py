@@ -8,9 +8,13 @@ or missing words have moved against each other are also checked as one.
 A name of two or three words and a number like "twenty-five" are one entry of a template, so that they can
 take the place of a shorter one. As evidence, each of their words counts. Pronouns change along with
 names, and are all alike in a template.
+
+Wording that many items share, such as an instruction, is no evidence for any of them. Its windows are
+sought once, and meet an item only where one of that item's own windows, its anchors, was found nearby.
 """
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,7 +27,7 @@ from careerrank.llm import corpus
 from careerrank.operators.joins import aggregate, lookup, stack
 from careerrank.sources.scratch import materialize
 
-# Units of length, mass, volume, time, money and proportion. They count after a number, also with a plural ending.
+# Units of length, mass, volume, time, money and proportion. They count after a number or "per", also in the plural.
 UNITS = """
     mm cm m km meter metre centimeter centimetre kilometer kilometre inch foot feet ft yard mile acre mph
     mg g kg gram kilogram ounce oz pound lb ton tonne
@@ -65,48 +69,53 @@ _FULL_NAME = (
 _COMPOUND_NUMBER = rf"{_any_of(TENS)}[-\s]++{_any_of(ONES)}(?!{_LETTER})"
 WORD = rf"{_FULL_NAME}|{_COMPOUND_NUMBER}|(?:[a-z]++|{_LETTER})++|\p{{N}}++(?:[.,:/]\p{{N}}++)*+|[{_UNSPACED}]"
 
-# What is replaced by what, in this order, in words that each follow a semicolon.
-_PLACEHOLDERS = (
-    (rf";(?:\p{{N}}[^;]*+|{_any_of(ONES + TEENS + TENS)}|{_COMPOUND_NUMBER})(?![^;])", ";<number>"),
-    (rf"<number>;(?i:(?:{'|'.join(UNITS)})(?:e?s)?)(?![^;])", "<number>;<unit>"),
-    (rf";{_any_of(PRONOUNS)}(?![^;])", ";they"),
-    (rf";{_NAME_START}[^;]++", ";<name>"),
-)
-
 WINDOWS_PER_PASS = 4_000_000
 
+_MATCH = (*corpus.KEY, "item")
+
 
 @dataclass(frozen=True)
 class LeakRules:
-    """When a passage counts as a leak. Items of fewer than ``window`` words prove nothing and are not sought.
+    """When a passage counts as a leak.
 
     A passage is *copied* if it shares a run of ``evidence_words`` words with an item, or all of a
     shorter one. It is *re-parameterised* if its slots are filled consistently, and it either agrees with
     the item in that many words or covers ``coverage`` of the item and agrees in half of those.
     Parts that are out of step by up to ``drift`` words from one to the next are judged together as well.
+
+    These counts leave out the words of every window that ``common_from`` different templates have. An item
+    without other words has to be copied whole. An item of fewer than ``window`` words is *short*: it is
+    sought whole and as written, and leaks if it has at least ``short_leak_words``.
     """
 
     window: int = 8
     evidence_words: int = 13
     coverage: float = 0.8
     drift: int = 8
+    common_from: int = 10
+    short_leak_words: int = 5
+    units: tuple[str, ...] = tuple(UNITS)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """For each row whether it is ``contaminated``, its number of ``leaks`` and the words that they cover.
+    """For each row whether it is ``contaminated``, its number of ``leaks`` and the words that they cover together.
 
+    Quotations of short items are counted apart as ``short_hits``, also where they are too short to leak.
     Case, spacing and punctuation are ignored. NULL and empty texts match nothing, on either side.
     Repeated documents each get their row, and repeated items count once.
     """
-    leaks = find_passages(docs, benchmark, rules).where("leaked")
-    found = aggregate(leaks, corpus.KEY, leaks="count(*)", words="sum(covered_words)", slots="sum(changed_slots)")
-    return lookup(corpus.keyed_texts(docs).select(*corpus.KEY), found, corpus.KEY).selectExpr(
-        "doc_id",
-        "leaks IS NOT NULL AS contaminated",
-        "coalesce(leaks, 0) AS leaks",
-        "coalesce(words, 0) AS covered_words",
-        "coalesce(slots, 0) AS changed_slots",
+    passages = find_passages(docs, benchmark, rules).where("leaked OR short")
+    found = aggregate(
+        passages.selectExpr(*corpus.KEY, "leaked", "short", "changed_slots", "posexplode(positions) AS (step, word)"),
+        corpus.KEY,
+        contaminated="any(leaked)",
+        leaks="count_if(step = 0 AND NOT short)",
+        covered_words="count(DISTINCT IF(leaked, word, NULL))",
+        changed_slots="sum(IF(step = 0, changed_slots, 0))",
+        short_hits="count_if(step = 0 AND short)",
     )
+    flagged = lookup(corpus.keyed_texts(docs).select(*corpus.KEY), found, corpus.KEY).drop("row_hash")
+    return flagged.fillna(False).fillna(0, flagged.columns[1:])
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -120,53 +129,128 @@ def find_passages(
     """Every place where a document shares template windows with an item, and whether the item ``leaked`` there.
 
     ``benchmark`` has ``item_id`` and ``text``; of items with equal texts the smallest id is named.
-    ``first_word`` and ``last_word`` count the entries of the document's template from 0.
+    ``first_word``, ``last_word`` and all its ``positions`` count the entries of the document's template from 0.
 
     The corpus is never shuffled. The benchmark's windows are counted and then broadcast, in shares of
-    about ``windows_per_pass``; a larger benchmark takes more passes over the corpus.
+    about ``windows_per_pass``; a larger benchmark takes more passes over the corpus, one after the other.
     """
-    items = materialize(_items(benchmark))
-    index = materialize(_index(items, rules))
-    widths = sorted({rules.window, *(row.width for row in index.select("width").distinct().collect())})
-    passes = max(math.ceil(index.count() / windows_per_pass), 1)
-    shares = (index.where(f"pmod(xxhash64(item, item_position), {passes}) = {turn}") for turn in range(passes))
-    windows = _windows(with_template(corpus.keyed_texts(docs)), widths)
-    shared_words = stack(
-        windows.join(F.broadcast(share.drop("width")), "window_hash").selectExpr(
-            *corpus.KEY,
-            "item",
-            "item_position",
-            "position - item_position AS shift",
-            "posexplode(slice(words, position + 1, width)) AS (step, word)",
-        )
-        for share in shares
-    )
-    parts = aggregate(
-        shared_words, [*corpus.KEY, "item", "shift"], shared="collect_set(struct(item_position + step AS place, word))"
-    )
-    passages = _with_chains(parts, rules.drift)
-    return _outermost(_check_slots(lookup(passages, items, ["item"], "inner"), rules))
-
-
-def with_template(rows: DataFrame) -> DataFrame:
+    items = materialize(_items(benchmark, rules))
+    is_short = f"item_words < {rules.window:d}"
+    index, short_items = _index(items.where(f"NOT {is_short}"), rules), items.where(is_short)
+    sought = materialize(_sought_windows(index, short_items, rules))
+    counts = dict(sought.groupBy("width").count().collect())
+    passes = max(math.ceil(sum(counts.values()) / windows_per_pass), 1)
+    shares = (sought.where(f"pmod(xxhash64(*), {passes}) = {turn}") for turn in range(passes))
+    hits = stack(materialize(_window_hits(docs, share, sorted({rules.window, *counts}), rules)) for share in shares)
+    found = hits.where("item IS NULL").select(*corpus.KEY, "position", "window_hash", "words").distinct()
+    passages = _with_chains(_parts(hits.where("item IS NOT NULL"), found, index), rules.drift)
+    checked = _check_slots(lookup(passages, _with_own_words(items, index, rules), ["item"], "inner"), rules)
+    return _outermost(checked).unionByName(_short_passages(found, short_items, rules))
+
+
+def with_template(rows: DataFrame, units: Sequence[str] = UNITS) -> DataFrame:
     """Replace ``text`` by its ``words`` and by a ``template`` that has one entry for each of them."""
+    unit = f"(?i:(?:{'|'.join(map(re.escape, units))})(?:e?s)?)(?![^;])"
+    # What is replaced by what, in this order, in words that each follow a semicolon.
+    placeholders = (
+        (rf";(?:\p{{N}}[^;]*+|{_any_of(ONES + TEENS + TENS)}|{_COMPOUND_NUMBER})(?![^;])", ";<number>"),
+        (f"<number>;{unit}", "<number>;<unit>"),
+        (f";per;{unit}", ";per;<unit>"),
+        (f";{_any_of(PRONOUNS)}(?![^;])", ";they"),
+        (f";{_NAME_START}[^;]++", ";<name>"),
+    )
     joined = "concat(';', array_join(words, ';'))"
-    for pattern, placeholder in _PLACEHOLDERS:
+    for pattern, placeholder in placeholders:
         joined = replace_pattern(joined, pattern, placeholder)
     worded = rows.selectExpr("* EXCEPT (text)", f"regexp_extract_all(text, {literal(WORD)}, 0) AS words")
     return worded.selectExpr("*", f"split(trim(LEADING ';' FROM lower({joined})), ';') AS template")
 
 
-def _items(benchmark: DataFrame) -> DataFrame:
-    """Each ``wording`` in the spellings that give other words, since capitals and punctuation delimit the names."""
+def _sought_windows(index: DataFrame, short_items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each distinct window once without an item, and each anchor once more with its item."""
+    whole = _windows(short_items, range(1, rules.window + 1)).where("width = size(words)")
+    distinct = stack(windows.select("window_hash", "width") for windows in (index, whole)).distinct()
+    anchors = index.where("anchor").select("window_hash", "width", "item", "item_position", "entries")
+    return anchors.unionByName(distinct, allowMissingColumns=True)
+
+
+def _window_hits(docs: DataFrame, sought: DataFrame, widths: Sequence[int], rules: LeakRules) -> DataFrame:
+    """One pass: the ``words`` of each window found, and for an anchor a hash of the ``span`` its item would cover."""
+    start = "greatest(position - item_position, 0)"
+    span = f"slice(words, {start} + 1, position - item_position + entries - {start})"
+    windows = _windows(with_template(corpus.keyed_texts(docs), rules.units), widths)
+    return windows.join(F.broadcast(sought.drop("width")), "window_hash").selectExpr(
+        *(*_MATCH, "position", "window_hash", "entries", "position - item_position AS shift"),
+        "IF(item IS NULL, slice(words, position + 1, width), NULL) AS words",
+        f"IF(item IS NULL, NULL, xxhash64(least(position - item_position, 0), {span})) AS span",
+    )
+
+
+def _parts(anchored: DataFrame, found: DataFrame, index: DataFrame) -> DataFrame:
+    """The words that a document shares with an item wherever an anchor lays that.
+
+    In repetitive text an item fits at every step. Of overlapping places with the very same words, one will do.
+    """
+    stretches = anchored.selectExpr("*", "floor(shift / entries) AS stretch")
+    laid = aggregate(stretches, [*_MATCH, "span", "stretch"], shift="min(shift)").select(*_MATCH, "shift")
+    expected = lookup(laid, index.select("item", "item_position", "window_hash"), ["item"], "inner")
+    placed = expected.selectExpr("*", "shift + item_position AS position")
+    met = lookup(placed, found.hint("merge"), [*corpus.KEY, "position", "window_hash"], "inner")
+    words = met.selectExpr(*_MATCH, "shift", "item_position", "posexplode(words) AS (step, word)")
+    return aggregate(words, [*_MATCH, "shift"], shared="collect_set(struct(item_position + step AS place, word))")
+
+
+def _short_passages(found: DataFrame, short_items: DataFrame, rules: LeakRules) -> DataFrame:
+    phrase = _plain("array_join(words, ' ')")
+    phrases = aggregate(
+        short_items.selectExpr("*", f"{phrase} AS phrase"), ["phrase", "item_words"], item_id="min(item_id)"
+    )
+    return lookup(found.selectExpr("*", f"{phrase} AS phrase"), phrases, ["phrase"], "inner").selectExpr(
+        *(*corpus.KEY, "item_id", f"item_words >= {rules.short_leak_words:d} AS leaked"),
+        *("size(words) AS covered_words", "true AS copied", "true AS consistent", "0 AS changed_slots"),
+        *("position AS first_word", "position + size(words) - 1 AS last_word"),
+        *("sequence(position, position + size(words) - 1) AS positions", "true AS short"),
+    )
+
+
+def _items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each ``wording`` in the spellings that give other words, since capitals and punctuation delimit the names.
+
+    Its ``form`` stands for its template as written, which items that differ only in their slots share.
+    """
     all_apart, run_on = replace_pattern("text", r"\s++", ", "), replace_pattern("text", r"\p{P}(?=\s)")
     spellings = benchmark.where("text IS NOT NULL").selectExpr(
         "item_id",
         "xxhash64(lower(text)) AS wording",
-        f"explode(array(text, lower(text), initcap(text), {all_apart}, {run_on})) AS text",
+        f"posexplode(array(text, lower(text), initcap(text), {all_apart}, {run_on})) AS (spelling, text)",
+    )
+    distinct = aggregate(
+        with_template(spellings, rules.units),
+        ["wording", "words", "template"],
+        item_id="min(item_id)",
+        spelling="min(spelling)",
+    )
+    return distinct.selectExpr(
+        *("* EXCEPT (spelling)", "xxhash64(wording, words) AS item", f"{_word_count('words')} AS item_words"),
+        "min(IF(spelling = 0, xxhash64(template), NULL)) OVER (PARTITION BY wording) AS form",
+    )
+
+
+def _with_own_words(items: DataFrame, index: DataFrame, rules: LeakRules) -> DataFrame:
+    """Add by place whether an entry is the item's ``own``, its ``own_words``, and how many are ``enough``."""
+    places = "explode(sequence(item_position, item_position + width - 1)) AS place"
+    common = aggregate(index.where("common").selectExpr("item", places), ["item"], common="collect_set(place)")
+    return (
+        items.join(common, "item", "left")
+        .selectExpr("*", "array_size(common) <=> size(words) AS all_common")
+        .selectExpr("*", "transform(words, (_, at) -> all_common OR array_contains(common, at) IS NOT TRUE) AS own")
+        .selectExpr("*", "filter(words, (_, at) -> own[at]) AS own_entries")
+        .selectExpr(
+            *(*items.columns, "own", "all_common", "size(own_entries) AS own_size"),
+            f"{_word_count('own_entries')} AS own_words",
+            f"IF(all_common, item_words, {rules.evidence_words:d}) AS enough",
+        )
     )
-    distinct = aggregate(with_template(spellings), ["wording", "words", "template"], item_id="min(item_id)")
-    return distinct.selectExpr("*", "xxhash64(wording, words) AS item", f"{_word_count('words')} AS item_words")
 
 
 def _plain(text: str) -> str:
@@ -181,11 +265,29 @@ def _word_count(entries: str) -> str:
 
 
 def _index(items: DataFrame, rules: LeakRules) -> DataFrame:
-    """The windows to seek: all full ones, and narrower ones that hold a whole item or enough words for a copy."""
-    windows = _windows(items.where(f"item_words >= {rules.window:d}"), range(1, rules.window + 1))
+    """The stored windows of items: all full ones, and narrower ones that hold a whole item or enough words for a copy.
+
+    An item's anchors are its windows that are not ``common``, or else its rarest. Where a window recurs in an
+    item with the same surroundings, the first stands for all.
+    """
     enough = f"{_word_count('slice(words, position + 1, width)')} >= least({rules.evidence_words:d}, item_words)"
-    sought = windows.where(f"width = {rules.window:d} OR item_words > size(words) AND {enough}")
-    return sought.selectExpr("window_hash", "width", "item", "position AS item_position")
+    reach = max(rules.evidence_words - rules.window, 0)
+    before = f"least(position, {reach})"
+    windows = (
+        _windows(items, range(1, rules.window + 1))
+        .where(f"width = {rules.window:d} OR item_words > size(words) AND {enough}")
+        .selectExpr(
+            *("window_hash", "width", "item", "form", "position AS item_position", "size(words) AS entries"),
+            f"xxhash64({before}, slice(words, position - {before} + 1, {before} + width + {reach})) AS surroundings",
+        )
+    )
+    windows = materialize(windows)
+    counted = lookup(windows, aggregate(windows, ["window_hash"], forms="count(DISTINCT form)"), ["window_hash"])
+    rarest = "row_number() OVER (PARTITION BY item ORDER BY forms, item_position, width) = 1"
+    first = "row_number() OVER (PARTITION BY item, window_hash, surroundings ORDER BY item_position) = 1"
+    common = f"forms >= {rules.common_from:d}"
+    anchor = f"{rarest} OR {first} AND NOT {common}"
+    return materialize(counted.selectExpr("*", f"{common} AS common", f"{anchor} AS anchor"))
 
 
 def _windows(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
@@ -209,8 +311,7 @@ def _with_chains(parts: DataFrame, drift: int) -> DataFrame:
 
     A place of the item that several parts claim goes to the longest, so no union is longer than the item.
     """
-    match = [*corpus.KEY, "item"]
-    by_shift = f"OVER (PARTITION BY {', '.join(match)} ORDER BY shift)"
+    by_shift = f"OVER (PARTITION BY {', '.join(_MATCH)} ORDER BY shift)"
     follows, leads = f"shift - lag(shift) {by_shift} <= {drift:d}", f"lead(shift) {by_shift} - shift <= {drift:d}"
     claims = (
         parts.selectExpr("*", f"{follows} AS follows", f"{leads} AS leads", "size(shared) AS part_size")
@@ -220,8 +321,8 @@ def _with_chains(parts: DataFrame, drift: int) -> DataFrame:
         .selectExpr("* EXCEPT (shared)", "inline(shared)")
     )
     claim = "max(struct(part_size, struct(place, place + shift AS position, word) AS entry))"
-    places = aggregate(claims, [*match, "chained", "passage", "place"], claim=claim)
-    return aggregate(places, [*match, "chained", "passage"], shared="sort_array(collect_list(claim.entry))")
+    places = aggregate(claims, [*_MATCH, "chained", "passage", "place"], claim=claim)
+    return aggregate(places, [*_MATCH, "chained", "passage"], shared="sort_array(collect_list(claim.entry))")
 
 
 def _check_slots(passages: DataFrame, rules: LeakRules) -> DataFrame:
@@ -233,25 +334,27 @@ def _check_slots(passages: DataFrame, rules: LeakRules) -> DataFrame:
     old, new = _plain("words[s.place]"), _plain("s.word")
     pair = f"struct(s.place, s.position, template[s.place] AS kind, {old} AS old, {new} AS new)"
     swaps = "array_distinct(transform(filter(pairs, p -> startswith(p.kind, '<')), p -> struct(p.kind, p.old, p.new)))"
-    half = f"IF(size(words) < {rules.window:d}, 2 * agreed_words >= item_words, 2 * size(agreed) >= size(pairs))"
+    half = f"IF(size(words) < {rules.window:d}, 2 * agreed_words >= own_words, 2 * size(agreed) >= size(telling))"
     compared = (
         passages.selectExpr("*", f"transform(shared, s -> {pair}) AS pairs")
-        .selectExpr("*", f"{swaps} AS swaps", "filter(pairs, p -> p.old = p.new) AS agreed")
+        .selectExpr("*", f"{swaps} AS swaps", "filter(pairs, p -> own[p.place]) AS telling")
+        .selectExpr("*", "filter(telling, p -> p.old = p.new) AS agreed")
         .selectExpr("*", "filter(swaps, s -> s.kind = '<name>').new AS new_names")
         .selectExpr("*", f"{_word_count('agreed.old')} AS agreed_words")
         .selectExpr(
             "*",
-            f"{_longest_run('pairs')} >= least({rules.evidence_words:d}, item_words) AS copied",
+            f"{_longest_run('telling')} >= least(enough, own_words) AS copied",
             "size(array_distinct(transform(swaps, s -> struct(s.kind, s.old)))) = size(swaps)"
             " AND size(array_distinct(new_names)) = size(new_names) AS consistent",
-            f"agreed_words >= {rules.evidence_words:d}"
-            f" OR size(pairs) >= {rules.coverage} * size(words) AND {half} AS substantial",
+            "agreed_words >= enough"
+            f" OR size(telling) >= IF(all_common, 1, {rules.coverage}) * own_size AND {half} AS substantial",
         )
     )
     verdict = """struct(
         copied OR consistent AND substantial AS leaked, size(pairs) AS covered_words, copied, consistent,
-        size(pairs) - size(agreed) AS changed_slots,
-        array_min(pairs.position) AS first_word, array_max(pairs.position) AS last_word)"""
+        size(filter(pairs, p -> p.old != p.new)) AS changed_slots,
+        array_min(pairs.position) AS first_word, array_max(pairs.position) AS last_word,
+        pairs.position AS positions, false AS short)"""
     same_passage = [*corpus.KEY, "wording", "chained", "passage"]
     best = aggregate(compared, same_passage, item_id="min(item_id)", verdict=f"max({verdict})")
     return best.select(*corpus.KEY, "wording", "item_id", "verdict.*")

@@ -1,5 +1,6 @@
 """Leaks against a plain search, and questions with other values in their slots. All items are made up for the tests."""
 
+import random
 import re
 
 import pytest
@@ -120,10 +121,55 @@ def test_an_empty_side_finds_nothing(spark, benchmark):
     assert not decontamination.flag_contaminated(docs, benchmark.limit(0)).first().contaminated
 
 
-def test_windows_are_made_and_looked_up_in_one_compiled_loop(spark, benchmark):
+def test_windows_are_made_and_looked_up_in_one_compiled_loop(spark, benchmark, configure, written_plans):
     """Otherwise every window would be given a copy of its document's words."""
+    configure({"spark.sql.adaptive.enabled": "false"})
     passages = decontamination.find_passages(documents(spark, [(1, ASKED)]), benchmark)
-    passages.collect()
-    plan = executed_plan(passages)
-    assert re.search(r"(?s)\*\((\d+)\) BroadcastHashJoin \[window_hash.*\*\(\1\) Generate explode\(if", plan)
-    assert not re.search("Python|Arrow", plan)
+    loop = r"(?s)\*\((\d+)\) BroadcastHashJoin \[window_hash.*\*\(\1\) Generate explode\(if"
+    assert re.search(loop, written_plans[-1])
+    assert not re.search("Python|Arrow", "".join([*written_plans, executed_plan(passages)]))
+
+
+def flags(spark, items: list[str], texts: list[str], **rules) -> list:
+    benchmark, docs = frame(spark, "item_id bigint, text string", enumerate(items)), documents(spark, enumerate(texts))
+    return sorted(decontamination.flag_contaminated(docs, benchmark, decontamination.LeakRules(**rules)).collect())
+
+
+def test_short_items_are_sought_whole_and_counted_apart(spark):
+    asked = "What is the capital of Australia?"
+    texts = [f"Quiz time. {asked} Think!", asked.upper(), asked.replace("Australia", "Peru"), "Yes, oh yes.", "What is"]
+    found = [(row.contaminated, row.short_hits, row.covered_words) for row in flags(spark, [asked, "Yes"], texts)]
+    assert found == [(True, 1, 6), (True, 1, 6), (False, 0, 0), (False, 2, 0), (False, 0, 0)]
+
+
+def test_an_instruction_that_many_items_share_is_no_evidence_and_pairs_nothing(spark):
+    instruction = "read the question below with care and say which of the following statements is most likely"
+    items = [f"{instruction} {'what ' * (n < 2)}{prose(n, 3 + n % 15)}" for n in range(60)]
+    clean = [f"{prose(900 + n, 5)} {instruction} zz{prose(900 + n, 20)}" for n in range(1, 40)]
+    benchmark = frame(spark, "item_id bigint, text string", enumerate(items))
+    assert decontamination.find_passages(documents(spark, enumerate(clean)), benchmark).isEmpty()
+    texts = [f"{instruction} what else", items[15], items[14].removeprefix(instruction)]
+    assert [(row.leaks, row.covered_words) for row in flags(spark, items, texts)] == [(0, 0), (1, 19), (1, 17)]
+
+
+def test_repetitive_text_is_covered_once(spark):
+    (zeros,) = flags(spark, ["0 " * 100], ["0 " * 8000])
+    assert zeros.covered_words == 8000 and zeros.leaks <= 2 * 80
+
+
+def test_generated_questions_with_other_values_are_found(spark):
+    questions = [
+        "A tank holds {a} {unit}s and loses {b} {unit}s per {time}. When is it empty?",
+        "{who} pours {a} {unit}s of oil into a drum and {whom} takes {b} {unit}s out. How much does {who} have left?",
+        "If {who} fills {a} jars per {time} and {whom} fills {b}, how long do they need for the whole shelf?",
+    ]
+    rng, names = random.Random(0), ["Ana", "Ravi Das", "Zoë", "Tom", "Mary Ann Lee"]
+
+    def filled(question: str) -> str:
+        (a, b), (who, whom) = rng.sample([*range(2, 900), "twelve", "forty-two"], 2), rng.sample(names, 2)
+        unit, time = rng.choice(["gallon", "liter", "barrel"]), rng.choice(["hour", "minute", "day"])
+        return question.format(a=a, b=b, who=who, whom=whom, unit=unit, time=time)
+
+    texts = [f"{prose(n, 9)} {filled(questions[n % 3])} {prose(900 + n, 5)}" for n in range(150)]
+    found = flags(spark, list(map(filled, questions)), texts, units=(*decontamination.UNITS, "barrel"))
+    assert all(row.contaminated for row in found)

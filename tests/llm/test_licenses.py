@@ -75,7 +75,7 @@ def test_edited_notices_are_found_as_by_aligning_every_template_with_every_text(
     for number in range(180):
         notice = words_of(NOTICES[number % len(NOTICES)].text)
         copy = " ".join(edited(notice, rng.randint(0, len(notice) // 3), rng))
-        rows.append((number, f"{prose(number, number % 20)} {copy} {prose(-number, number % 7)}"))
+        rows.append((number, f"{prose(number, number % 20)} {copy} {prose(900 + number, number % 7)}"))
     distances = {
         (doc_id, notice): distance(words_of(notice.text), words_of(text), anywhere=True)
         for doc_id, text in rows
