@@ -119,9 +119,9 @@ def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
     return divergence.audit_sources(read_table(spark, sf_dir, "documents"))
 
 
-def token_file_digests(docs: DataFrame, folder: str) -> DataFrame:
+def token_file_digests(docs: DataFrame, folder: str, shuffle_seed: int | None = None) -> DataFrame:
     """Write token files to a new folder, and read back each document's place and a checksum of its ids."""
-    token_files.write_token_files(docs, folder, tokenizer_path(TRAINING_VOCABULARY), END_ID)
+    token_files.write_token_files(docs, folder, tokenizer_path(TRAINING_VOCABULARY), END_ID, shuffle_seed=shuffle_seed)
     stored = token_files.read_token_files(docs.sparkSession, folder)
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 

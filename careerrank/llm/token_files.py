@@ -38,6 +38,7 @@ def write_token_files(
     block_ids: int = BLOCK_IDS,
     file_ids: int = FILE_IDS,
     level: int = 3,
+    shuffle_seed: int | None = None,
 ) -> None:
     """Encode every whole text, append ``end_id``, and write the ids to a new ``folder`` in order of ``doc_id``.
 
@@ -45,6 +46,9 @@ def write_token_files(
     ids, and no document is split between files. A NULL or empty text is the end id alone. Repeated rows
     are all written, rows with one id in an order that their texts decide, and NULL ids come last.
     Texts are shuffled once, and encoded on their way out of the sort.
+
+    With a ``shuffle_seed`` the order is that of a hash of each row's id and its place in the input, so
+    that the copies which a mix makes of a document do not follow each other in training.
     """
     spark = docs.sparkSession
     if plane_bits not in (1, 8):
@@ -69,8 +73,12 @@ def write_token_files(
                 writer.finish()
             yield pa.record_batch({"file": [name], "n_docs": [writer.n_documents], "n_tokens": [writer.n_ids]})
 
-    order = [F.asc_nulls_last("doc_id"), "row_hash"]
-    ordered = as_bytes(corpus.keyed_texts(docs)).repartitionByRange(*order).sortWithinPartitions(*order)
+    if shuffle_seed is None:
+        rows, order = corpus.keyed_texts(docs), [F.asc_nulls_last("doc_id"), "row_hash"]
+    else:
+        draw = F.xxhash64(F.lit(shuffle_seed), docs["doc_id"], F.monotonically_increasing_id())
+        rows, order = corpus.texts(docs, draw.alias("draw")), ["draw"]
+    ordered = as_bytes(rows).repartitionByRange(*order).sortWithinPartitions(*order)
     written = materialize(ordered.mapInArrow(write, "file string, n_docs bigint, n_tokens bigint"))
     manifest = written.selectExpr("*", "sum(n_tokens) OVER (ORDER BY file) - n_tokens AS start")
     manifest.write.parquet(f"{folder}/manifest")

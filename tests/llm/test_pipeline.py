@@ -1,6 +1,7 @@
 """The stages one after another, and each alone on odd and empty tables."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -31,10 +32,18 @@ def folder(spark, tmp_path_factory) -> str:
 
 def test_only_the_clean_documents_reach_the_token_files(spark, folder, tmp_path):
     digests = corpus_pipeline.run(spark, folder, str(tmp_path / "tokens"))
-    assert [row.doc_id for row in digests.orderBy("start").collect()] == list(range(30))
+    assert sorted(row.doc_id for row in digests.collect()) == list(range(30))
     assert read_token_files(spark, str(tmp_path / "tokens")).count() == 30
 
 
+def test_copies_are_spread_through_the_token_files(spark, folder):
+    mix = documents(spark, [(n // 3, f"Text {n // 3}.") for n in range(600)])
+    written = corpus_pipeline.write_token_ids(spark, mix, folder).orderBy("start").collect()
+    assert Counter(row.doc_id for row in written) == dict.fromkeys(range(200), 3)
+    assert all(one.start + one.n_tokens == other.start for one, other in pairwise(written))
+    assert sum(one.doc_id == other.doc_id for one, other in pairwise(written)) < 10
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "none"])
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_any_table(spark, folder, name, stage, rows):
