@@ -33,8 +33,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write every row's ids, and return each one's place and checksum. A NULL text is the end id alone."""
-    return queries.token_file_digests(docs, output or scratch.new_path(spark, "tokens"))
+    """Write the rows' ids in shuffled order, and return each one's place and checksum. A NULL text is an end id."""
+    return queries.token_file_digests(docs, output or scratch.new_path(spark, "tokens"), shuffle_seed=0)
 
 
 STAGES = [
