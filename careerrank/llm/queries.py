@@ -102,13 +102,6 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.rate_documents(read_table(spark, sf_dir, "documents")).drop("row_hash")
 
 
-def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's Merkle proof, and whether it still holds once half of the ids have lost their line feeds."""
-    docs = read_table(spark, sf_dir, "documents")
-    tampered = merkle.leaf_hash(docs, text=F.replace(docs["text"], F.lit("\n")))
-    return merkle.prove(merkle.build_manifest(docs, claimed=F.when(_in_fold(0, folds=2), tampered)))
-
-
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licenses that each document names or quotes, and where the three base phrases stand."""
     return licenses.scan_licenses(read_table(spark, sf_dir, "documents"))
@@ -119,6 +112,13 @@ def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
     return divergence.audit_sources(read_table(spark, sf_dir, "documents"))
 
 
+def manifest_proofs(docs: DataFrame) -> DataFrame:
+    """Each document's Merkle proof, and whether it holds for the ``presented_text`` in place of the ``text``."""
+    presented = docs["presented_text"]
+    claimed = F.when(~presented.eqNullSafe(docs["text"]), merkle.leaf_hash(docs, text=presented))
+    return merkle.prove(merkle.build_manifest(docs, claimed))
+
+
 def token_file_digests(docs: DataFrame, folder: str, shuffle_seed: int | None = None) -> DataFrame:
     """Write token files to a new folder, and read back each document's place and a checksum of its ids."""
     token_files.write_token_files(docs, folder, tokenizer_path(TRAINING_VOCABULARY), END_ID, shuffle_seed=shuffle_seed)

@@ -1,7 +1,6 @@
-"""The Merkle manifest against trees built with hashlib. All rows, and the changes to them, are made up for the tests."""
+"""The Merkle manifest against trees built with hashlib. All rows and their changes are made up for the tests."""
 
 import hashlib
-import zlib
 from itertools import groupby
 
 import pytest
@@ -70,15 +69,15 @@ def sized_sources(*sizes: int) -> list[tuple]:
     return [(100 * size + n, f"text {n}", "en", f"s{size}") for size in sizes for n in range(size)]
 
 
-def test_the_query_finds_exactly_the_rows_that_lost_a_line_feed(spark, sql_tables, sample_folder):
+def test_only_the_texts_that_are_presented_unchanged_are_verified(spark):
     def tamper(row: tuple) -> tuple:
-        hit = zlib.crc32(str(row[0]).encode()) % 2 == 0 and row[1] is not None
-        return (row[0], row[1].replace("\n", ""), *row[2:]) if hit else row
+        return (row[0], {None: "", "": None, "One": "one"}.get(row[1], row[1]), *row[2:])
 
-    rows = sql_tables(sample_folder).rows("SELECT doc_id, text, lang, source, n_chars FROM documents")
-    expected = [proof[:-1] for proof in expected_proofs(rows, tamper)]
-    assert {proof[-1] for proof in expected} == {True, False}
-    assert_same_rows(queries.manifest_proofs(spark, sample_folder), expected)
+    presented = "CASE WHEN text IS NULL THEN '' WHEN text = 'One' THEN 'one' ELSE nullif(text, '') END"
+    expected = [proof[:-1] for proof in expected_proofs(with_lengths(ODD_ROWS), tamper)]
+    assert sorted(proof[0] for proof in expected if not proof[-1]) == [1, 2, 4]
+    docs = corpus(spark, ODD_ROWS).withColumn("presented_text", F.expr(presented))
+    assert_same_rows(queries.manifest_proofs(docs), expected)
 
 
 def test_odd_rows_and_every_shape_of_tree_with_and_without_shortcuts(spark, configure, written_plans):
