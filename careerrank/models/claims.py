@@ -2,7 +2,8 @@
 
 A claim is a figure, a count of prime seasons, a period, a grade or a comparison. Its form is fixed
 here, and the words that may fill the form come from a ``Vocabulary``. Words are vague, so a claim is
-false if it cannot fit the scores, and a denied one if it fits them beyond doubt.
+false if it cannot fit the scores, and a denied one if it fits them beyond doubt. No vocabulary
+is complete, so a quantity or a score that a sentence names outside every claim leaves it unchecked.
 """
 
 import math
@@ -24,7 +25,14 @@ NUMBER_WORDS = """
     eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen twenty
 """.split()
 
+# The other English words that give an amount.
+QUANTITY_WORDS = """
+    thirty forty fifty sixty seventy eighty ninety hundred thousand million dozen decade
+    once twice thrice half double triple couple handful few several many numerous countless
+""".split()
+
 _IS = r"(?::| (?:is|was|were|looks|looked|proved|rates as|remained)(?:n't)?)(?: [a-z]++){0,2}? "
+_BETWEEN_SENTENCES = r"(?<=[.!?])\s++|\n\s*+"
 _SPAN_YEARS = f"{start_year('prime_span_end')} - {start_year('prime_span_start')} + 1"
 
 
@@ -77,7 +85,8 @@ class Vocabulary:
     denials: str = r"far from|hardly|lack\w*|neither|never|no(?! doubt| one)|nor|not(?! just| only)|without|[a-z]+n't"
     outside: str = (
         r"all-stars?|champions?(?:hips?)?|coach(?:e[ds])?|college|finals|game (?:\d|one|two|three|four|five|six|seven)"
-        r"|hall of famer?|injur(?:ed|ies|y)|medals?|mvps?|olympics?|playoffs?|postseason|rings|titles?|traded"
+        r"|hall of famer?|injur(?:ed|ies|y)|medals?|mvps?|olympics?|playoffs?|postseason|titles?|traded"
+        r"|rings(?! true| false| hollow)"
         r"|troph(?:y|ies)|triple-doubles?|\w+ of the year|\d[\d.]*[ -](?:assist|block|point|rebound|steal)s?"
     )
 
@@ -92,15 +101,22 @@ class _Form(NamedTuple):
 
 def false_claims(text: str, vocabulary: Vocabulary) -> str:
     """SQL over a career profile for the claims of a lower-case ``text`` that it contradicts, as they are worded."""
-    denial = rf"\b(?:{vocabulary.denials})\b"
-    forms = (form(vocabulary) for form in (_figure, _count, _period, _grade, _length, _comparison, _continuity))
 
     def contradicted(form: _Form) -> str:
-        pattern = rf"(?:{denial}(?: (?!and\b|but\b|yet\b)[a-z]++){{0,3}}? )?(?:{form.pattern})"
-        is_false = f"IF({_says(denial)}, ({form.undeniable}) IS TRUE, ({form.fits}) IS NOT TRUE)"
-        return f"filter(regexp_extract_all({text}, {literal(pattern)}, 0), claim -> {is_false})"
+        is_false = f"IF({_says(_denial(vocabulary))}, ({form.undeniable}) IS TRUE, ({form.fits}) IS NOT TRUE)"
+        return f"filter({_claims(text, form, vocabulary)}, claim -> {is_false})"
+
+    return f"array_distinct(concat({', '.join(map(contradicted, _forms(vocabulary)))}))"
 
-    return f"array_distinct(concat({', '.join(map(contradicted, forms))}))"
+
+def unchecked_sentences(text: str, vocabulary: Vocabulary) -> str:
+    """SQL for the sentences of a lower-case ``text`` with a quantity or a score's name that no claim of theirs has."""
+    amounts = "|".join(NUMBER_WORDS + QUANTITY_WORDS)
+    telling = literal(rf"\d++(?:\.\d++)?|\b(?:(?:{amounts})s?|{'|'.join(vocabulary.scores.values())})\b")
+    claims = ", ".join(_claims("sentence", form, vocabulary) for form in _forms(vocabulary))
+    said, read = (f"regexp_extract_all({part}, {telling}, 0)" for part in ("sentence", f"concat_ws(';', {claims})"))
+    sentences = f"array_distinct(split({text}, {literal(_BETWEEN_SENTENCES)}))"
+    return f"filter({sentences}, sentence -> sentence RLIKE {telling} AND size(array_except({said}, {read})) > 0)"
 
 
 def outside_facts(text: str, vocabulary: Vocabulary) -> str:
@@ -108,6 +124,20 @@ def outside_facts(text: str, vocabulary: Vocabulary) -> str:
     return f"regexp_extract_all({text}, {literal(_word(vocabulary.outside))}, 0)"
 
 
+def _forms(words: Vocabulary) -> list[_Form]:
+    return [form(words) for form in (_figure, _count, _period, _grade, _length, _comparison, _continuity)]
+
+
+def _denial(words: Vocabulary) -> str:
+    return rf"\b(?:{words.denials})\b"
+
+
+def _claims(text: str, form: _Form, words: Vocabulary) -> str:
+    """The matches of a form, each with a denial that comes shortly before it."""
+    pattern = rf"(?:{_denial(words)}(?: (?!and\b|but\b|yet\b)[a-z]++){{0,3}}? )?(?:{form.pattern})"
+    return f"regexp_extract_all({text}, {literal(pattern)}, 0)"
+
+
 def _figure(words: Vocabulary) -> _Form:
     """A number belongs to the score named just before or right after it, and a bare z to any score."""
     decimal = r"(?<![\w.])[-+]?\d*+\.\d++(?! ?%| per)"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from careerrank.functions.literals import literals
 from careerrank.functions.text import plain_words
-from careerrank.models.claims import Vocabulary, false_claims, outside_facts
+from careerrank.models.claims import Vocabulary, false_claims, outside_facts, unchecked_sentences
 from careerrank.operators.containment import phrase_join
 from careerrank.operators.joins import aggregate, lookup
 from careerrank.sources.scratch import materialize
@@ -57,7 +57,8 @@ def fact_check(
     """For each text on a career, the claims that its current scores contradict and the outside facts it brings in.
 
     ``key`` tells the texts apart. The career's own name is not read as a claim. ``rewrite`` is true
-    for a text with any finding, or without a word.
+    for a text with any finding, or without a word. Its ``verdict`` is then ``rewrite`` too. Otherwise that is
+    ``confirmed``, unless the text has ``unchecked`` sentences, which a person has to read.
     """
     nameless = "replace(lower(description), IF(contains(player_name, ' '), lower(player_name), ''), 'they')"
     checked = (
@@ -66,11 +67,19 @@ def fact_check(
         .selectExpr(
             *dict.fromkeys([key, "player_id", "player_name"]),
             f"{false_claims('text', vocabulary)} AS false_claims",
+            f"{unchecked_sentences('text', vocabulary)} AS unchecked",
             f"{outside_facts('text', vocabulary)} AS topics",
         )
     )
     return checked.join(rule_check(store, teams, key), key).selectExpr(
-        *checked.columns[:-1],
+        *checked.columns[:-2],
         "array_distinct(concat(banned_words, topics, teams_named)) AS outside_facts",
         "size(false_claims) + size(topics) > 0 OR NOT passes AS rewrite",
+        "unchecked",
+        "CASE WHEN rewrite THEN 'rewrite' WHEN size(unchecked) > 0 THEN 'unchecked' ELSE 'confirmed' END AS verdict",
     )
+
+
+def verdict_shares(checked: DataFrame) -> DataFrame:
+    """How many ``texts`` of a ``fact_check`` got each verdict, and their ``share`` of all."""
+    return aggregate(checked, ["verdict"], texts="count(*)").selectExpr("*", "texts / sum(texts) OVER () AS share")

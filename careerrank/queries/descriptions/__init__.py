@@ -57,3 +57,8 @@ def draft_fact_check(spark: SparkSession, folder: str) -> DataFrame:
     build = Build.from_folder(spark, folder)
     drafts, teams = build.inputs.read(DESCRIPTION_DRAFTS), build.inputs.read(ADVANCED_FEED)
     return description_checks.fact_check(drafts, build.profiles, teams, key="draft_id")
+
+
+def draft_verdict_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """What share of the drafts the fact check confirms, sends back, or has to leave to a reader."""
+    return description_checks.verdict_shares(draft_fact_check(spark, folder))

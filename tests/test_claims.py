@@ -1,5 +1,6 @@
 """The fact check on one career. All sentences are made up for the tests."""
 
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -8,7 +9,7 @@ from careerrank.models.claims import SCORE_NAMES, Vocabulary
 from careerrank.models.description_checks import fact_check
 from careerrank.models.descriptions import build_prompts, template_descriptions
 from careerrank.plans.build import Build
-from careerrank.queries.descriptions import draft_fact_check
+from careerrank.queries.descriptions import draft_fact_check, draft_verdict_shares
 from careerrank.sources.schemas import CAREER_PROFILES, DESCRIPTION_DRAFTS
 from tests.support import frame
 
@@ -91,6 +92,20 @@ def test_findings_are_named_as_they_stand(spark):
     assert [(row.false_claims, row.outside_facts) for row in rows] == list(findings.values())
 
 
+def test_what_no_form_can_read_does_not_pass_silently(spark):
+    unreadable = [
+        "His prime lasted a dozen seasons",
+        "His longevity is remarkable",
+        "He led the league in scoring three times",
+        "A five-time All-NBA selection",
+        "His peak rings true in the numbers",
+        "An elite peak and breathtaking efficiency.",
+    ]
+    rows = check(spark, [f"An elite peak (z=3.2). {text}\nWhat a career!" for text in [*unreadable, ""]]).values()
+    expected = [("unchecked", [text.lower()]) for text in unreadable] + [("confirmed", [])]
+    assert [(row.verdict, row.unchecked) for row in rows] == expected
+
+
 def test_the_vocabulary_is_a_parameter(spark):
     ceiling = replace(Vocabulary(), scores=SCORE_NAMES | {"peak_z": "ceiling"})
     rows = check(spark, ["A ceiling of 3.2.", "A ceiling of 4.0."], ceiling).values()
@@ -111,3 +126,5 @@ def test_every_draft_of_a_career_gets_a_verdict(spark, sql_tables, sample_folder
     drafts = sql_tables(sample_folder).rows("FROM description_drafts SEMI JOIN export_career_scores USING (player_id)")
     assert sorted(row.draft_id for row in checked) == sorted(draft[0] for draft in drafts)
     assert {row.rewrite for row in checked} == {True, False}
+    shares = [(verdict, texts, texts / len(drafts)) for verdict, texts in Counter(r.verdict for r in checked).items()]
+    assert len(shares) == 3 and sorted(draft_verdict_shares(spark, sample_folder).collect()) == sorted(shares)

@@ -117,7 +117,7 @@ def test_the_page_gets_two_plain_documents(spark, site, configure, monkeypatch,
     def published(profiles: list[tuple], texts: dict[str, str]) -> list:
         tables = frame(spark, CAREER_PROFILES.schema, profiles), frame(spark, SAVED_DESCRIPTIONS.schema, texts.items())
         assert publish.publish_page_files(*tables, site) == len(profiles)
-        return [json.loads(Path(path).read_bytes().decode("ascii")) for path in (site.career_file, site.description_file)]
+        return [json.loads(Path(path).read_text("ascii")) for path in (site.career_file, site.description_file)]
 
     if not mounted:
         monkeypatch.setattr(json_files, "_mounted", lambda *_: None)
