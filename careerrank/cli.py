@@ -147,7 +147,7 @@ def leaderboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def index_names(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Index the names of the stored careers. Every later refresh keeps the index current."""
+    """Index the names of the stored careers. Later refreshes and added seasons keep the index current."""
     warehouse = Warehouse(spark, args.warehouse)
     search.index_names(warehouse.read(schemas.CAREER_PROFILES), warehouse)
 

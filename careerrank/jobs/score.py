@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from careerrank.config import Settings
 from careerrank.functions.seasons import in_seasons
-from careerrank.jobs import ingest, link
+from careerrank.jobs import ingest, link, search
 from careerrank.plans.build import Build, ScoredBuild, StoredBuild
 from careerrank.session import concurrently
 from careerrank.sources.inputs import Inputs
@@ -60,4 +60,6 @@ def _store_history(build: ScoredBuild) -> DataFrame:
         lambda: build.warehouse.replace(CAREER_PROFILES, build.profiles),
         lambda: store_season_fact(build, build.warehouse),
     )
+    if search.has_name_index(build.warehouse):
+        search.index_names(profiles, build.warehouse)
     return profiles

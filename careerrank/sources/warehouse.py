@@ -91,8 +91,13 @@ class Warehouse:
         if self._is_plain(table, base):
             base = self._commit(table, base, self.read(table, base))
         replaced = {_NULL_PARTITION if value in (None, "") else str(value) for value in partitions}
-        kept = [folder for folder in base.folders if unquote(folder.rpartition("=")[2]) not in replaced]
-        self._commit(table, base, rows, kept)
+
+        def write(folder: str) -> None:
+            self._write(table, rows, folder)
+            if unlisted := set(map(_partition_of, files.names(self.spark, folder))) - replaced:
+                raise ValueError(f"Rows for {table.name} fall into partitions that are not listed: {sorted(unlisted)}")
+
+        self.versions(table).commit(base, write, [kept for kept in base.folders if _partition_of(kept) not in replaced])
 
     def upsert(self, table: Table, changes: DataFrame, partitions: Sequence, version: str | None = None) -> None:
         """Merge ``changes`` by key. ``partitions`` must list all that they fall into; no other is rewritten.
@@ -127,3 +132,7 @@ class Warehouse:
 
     def _is_plain(self, table: Table, version: Version) -> bool:
         return version.number == 0 and bool(files.names(self.spark, self.path(table)))
+
+
+def _partition_of(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])

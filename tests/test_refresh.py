@@ -6,14 +6,14 @@ import pytest
 
 from careerrank import cli
 from careerrank.config import DEFAULTS
-from careerrank.jobs import catalog, score
+from careerrank.jobs import catalog, score, search
 from careerrank.jobs.refresh import JOBS, Refresh
 from careerrank.models.conform import LOADS
 from careerrank.plans.build import Build
 from careerrank.queries.careers import publish_model_catalog
 from careerrank.queries.rankings import refresh_rank_changes
 from careerrank.sources import schemas
-from tests.support import assert_same_rows, data_files
+from tests.support import assert_same_rows, data_files, frame
 
 COUNTED = ("build_season_fact", "career_scores", "saved_descriptions")
 
@@ -117,10 +117,13 @@ def test_an_added_season_completes_the_warehouse_and_leaves_the_others_alone(mes
     for job in JOBS[:3]:
         getattr(Refresh(messy.where(f"season != '{season}'"), warehouse, site), job)()
     before, tables = data_files(folder), sql_tables(messy.folder)
+    search.index_names(warehouse.read(schemas.CAREER_PROFILES), warehouse)
     for _ in range(2):
         tables.assert_matches(score.add_season(messy, warehouse, season, DEFAULTS), "FROM export_career_scores")
     assert {Path(name).parent.name for name, _ in before.items() ^ data_files(folder).items()} == {f"season={season}"}
     tables.assert_matches(warehouse.read(schemas.SEASON_FACT), "FROM build_season_fact")
+    indexed = search.open_name_index(warehouse).matches(frame(messy.spark, "term string", [("",)]))
+    tables.assert_matches(indexed.select(*schemas.CAREER_PROFILES.columns), "FROM export_career_scores")
     for load in LOADS:
         for table, rows in load.contents(messy.read(load.feed), DEFAULTS.calendar).items():
             assert_same_rows(warehouse.read(table), rows)

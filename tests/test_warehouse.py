@@ -129,6 +129,13 @@ def test_partitions_may_have_any_name_can_become_empty_and_are_pruned(warehouse,
     assert "= b)]" in executed_plan(warehouse.read(NOTES).where("season = 'b'")).partition("PartitionFilters")[2]
 
 
+def test_rows_outside_the_listed_partitions_are_refused(warehouse, notes):
+    warehouse.replace(NOTES, notes(OLD))
+    with pytest.raises(ValueError, match=r"not listed: \['a'\]"):
+        warehouse.upsert(NOTES, notes(NEW), ["c"])
+    assert_same_rows(warehouse.read(NOTES), OLD)
+
+
 @pytest.mark.parametrize("kind", ["append", "upsert"])
 def test_a_folder_of_plain_parquet_is_taken_over(warehouse, notes, kind):
     notes(OLD).write.parquet(warehouse.path(NOTES), partitionBy="season")
