@@ -6,16 +6,19 @@ discrimination (Topsøe, 2000): the sum of (p - q)² / (p + q) over all terms. A
 """
 
 import math
-import string
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careerrank.llm import corpus
+from careerrank.llm.batches import map_texts
+from careerrank.llm.vector_sums import sum_vectors
 from careerrank.operators.joins import aggregate, lookup, spread
 from careerrank.operators.keep import top_per_key
 from careerrank.operators.numbering import number_rows
@@ -34,8 +37,10 @@ MODELS_AT_ONCE = 4
 TILE_SOURCES = 256
 
 _EVERY_TERM = 2**31 - 1
-_SEPARATORS = "".join(character for character in map(chr, range(128)) if character not in string.ascii_letters)
-_TERMS = "array_remove(split(text, ' '), '')"
+# By byte: A to Z in lower case, a space for the rest of ASCII that is no letter, and all else as it is.
+_TERM_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
+_TERMS = "split(text, ' ')"
+_SIZING_SLICES = 64
 _GROUP = ("lang", "source")
 _TEXTS = "lang string, source string, text string"
 _COUNTS = Table("term_counts", "lang string, source string, term string, count bigint")
@@ -72,7 +77,7 @@ def audit_sources(
         "*", "row_number() OVER (PARTITION BY lang, source ORDER BY value DESC, item) AS rank"
     )
     overused = (
-        lookup(rated, vocabulary.hint("merge"), ["lang", "term"], "inner")
+        lookup(rated, vocabulary.hint("shuffle_hash"), ["lang", "term"], "inner")
         .selectExpr(*_GROUP, "term", "p", f"{_billionths('lang_count', 'lang_total')} AS q")
         .where("p > q")
         .selectExpr(*_GROUP, "'term' AS part", "term AS item", f"{_gap('p', 'q')} AS value")
@@ -95,17 +100,15 @@ def count_terms(
         raise ValueError("min_documents must be at least 1.")
     spark = docs.sparkSession
     texts, sums = scratch.new_path(spark, "languages"), scratch.new_path(spark, "term-counts")
-    spaced = F.translate(
-        corpus.text_of(docs), string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
-    )
+    spaced = map_texts(_labelled(docs, corpus.text_of(docs).alias("text")), _spaced_terms, "text binary")
 
     def vectorize(lane: int) -> None:
         for number in range(lane, len(shares), MODELS_AT_ONCE):
             _sum_vectors(spark, shares[number], min_documents).write.parquet(f"{sums}/{number}")
 
     with files.short_lived_folder(spark, texts):
-        by_language = _labelled(docs, spaced.alias("text")).selectExpr("*", "sha2(lang, 256) AS language")
-        by_language.write.parquet(f"{texts}/whole", partitionBy="language")
+        by_language = spaced.selectExpr(*_GROUP, "string(text) AS text", "sha2(lang, 256) AS language")
+        by_language.where("text != ''").write.parquet(f"{texts}/whole", partitionBy="language")
         shares = list(_shares(spark, texts, min_documents, terms_per_model))
         concurrently(spark, *(partial(vectorize, lane) for lane in range(MODELS_AT_ONCE)))
     if not shares:
@@ -117,12 +120,22 @@ def _labelled(docs: DataFrame, *more) -> DataFrame:
     return docs.select(*(F.coalesce(docs[name].cast("string"), F.lit("")).alias(name) for name in _GROUP), *more)
 
 
+def _spaced_terms(texts: pa.Array) -> list[pa.Array]:
+    """The terms of each text, one space apart."""
+    spaced = pa.array([text.translate(_TERM_BYTES).strip() for text in texts.to_pylist()], pa.binary())
+    return [pc.binary_join(pc.ascii_split_whitespace(spaced.view(pa.string())), " ").view(pa.binary())]
+
+
 def _shares(spark: SparkSession, folder: str, min_documents: int, terms_per_model: int) -> Iterator[_Share]:
-    """What to fit a vectorizer on. A language with too few documents to keep a term gets none."""
+    """What to fit a vectorizer on. A language with too few documents to keep a term gets none.
+
+    One hash slice of the terms, counted in all documents, tells how many a language has.
+    """
     stored = spark.read.schema(f"{_TEXTS}, language string").parquet(f"{folder}/whole")
-    terms = stored.selectExpr("lang", f"posexplode_outer({_TERMS}) AS (place, term)")
-    sizes = aggregate(terms, ["lang"], documents="count_if(place = 0)", terms="approx_count_distinct(term, 0.1)")
-    fitted = sizes.where(f"documents >= {min_documents:d}").selectExpr("lang", "sha2(lang, 256)", "terms")
+    terms = stored.selectExpr("language", f"explode({_TERMS}) AS term").where(f"hash(term) % {_SIZING_SLICES} = 0")
+    sizes = aggregate(terms, ["language"], terms=f"{_SIZING_SLICES} * approx_count_distinct(term)")
+    languages = aggregate(stored, ["lang", "language"], documents="count(*)").where(f"documents >= {min_documents:d}")
+    fitted = languages.join(sizes, "language", "left").selectExpr("lang", "language", "coalesce(terms, 0) AS terms")
     for lang, language, distinct_terms in sorted(fitted.collect(), key=lambda size: -size.terms):
         whole, slices = f"{folder}/whole/language={language}", math.ceil(distinct_terms / terms_per_model)
         if slices <= 1:
@@ -146,21 +159,16 @@ def _in_slices(texts: DataFrame, slices: int) -> DataFrame:
 
 
 def _sum_vectors(spark: SparkSession, share: _Share, min_documents: int) -> DataFrame:
-    """The document vectors of a share, summed by source.
-
-    ``Summarizer`` would hold a dense array of doubles for every source in every task. The same sums are
-    taken here over the non-zero entries alone, as integers and first within each task.
-    """
+    """The document vectors of a share, summed by source."""
     texts = spark.read.schema(_TEXTS).parquet(share.folder).selectExpr("source", f"{_TERMS} AS terms")
     vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=_EVERY_TERM)
     model = vectorizer.fit(texts)
     if not (terms := model.vocabulary):
         return no_rows(spark, _COUNTS)
-    vectors = model.transform(texts).select("source", F.unwrap_udt("vector").alias("vector"))
-    entries = vectors.selectExpr("source", "inline(arrays_zip(vector.indices, vector.values)) AS (index, value)")
-    sums = aggregate(entries, ["source", "index"], count="sum(bigint(value))")
-    names = materialize(small_frame(spark, index=range(len(terms)), term=terms))
-    return sums.join(names.hint("shuffle_hash"), "index").select(F.lit(share.lang).alias("lang"), *_COUNTS.columns[1:])
+    names = materialize(small_frame(spark, index=pa.array(range(len(terms)), pa.int32()), term=terms))
+    parts = sum_vectors(model.transform(texts), "source", "vector").join(names.hint("shuffle_hash"), "index")
+    sums = aggregate(parts, ["index", "source", "term"], count="sum(count)")
+    return sums.select(F.lit(share.lang).alias("lang"), *_COUNTS.columns[1:])
 
 
 def _groups(docs: DataFrame, counts: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.linalg import SparseVector
 
 from careerrank.llm import divergence, queries
-from tests.llm.corpora import ODD_ROWS, documents
+from careerrank.llm.vector_sums import sum_vectors
+from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, frame
 
 
@@ -47,7 +49,7 @@ def mixed_rows() -> list[tuple]:
     rng, words = random.Random(3), [*"abcdefghijkl", "É", "é", "Word", "WORD", "￿", "🏀", "a\xa0b", "x1y", "a_b"]
     tastes = {source: [rng.random() ** 4 for _ in words] for source in ("a", "b", "é", "Z", "🏀", "￿", None)}
     rows = [
-        (n, " ".join(rng.choices(words, tastes[source], k=rng.randint(0, 9))), rng.choice(["en", "a/b=%", None]), source)
+        (n, " ".join(rng.choices(words, tastes[source], k=rng.randint(0, 9))), ["en", "a/b=%", None][n % 3], source)
         for n, source in enumerate(rng.choices(list(tastes), [9, 1, 1, 1, 1, 1, 1], k=150))
     ]
     twins = [(0, "a b c", "en", source) for source in ("twin 1", "twin 2")]
@@ -73,13 +75,24 @@ def test_a_large_vocabulary_is_shared_among_vectorizers(spark, monkeypatch):
 
     sizes, fit = [], CountVectorizer.fit
     monkeypatch.setattr(CountVectorizer, "fit", measured)
-    rows = [(n, text, "en", source) for n, text, _, source in mixed_rows()[:150]]
-    counts, kept = counted(rows, 12)
+    rows = [(n, prose(n % 50, 100), "en", "abc"[n % 3]) for n in range(80)]
+    counts, kept = counted(rows, 2)
     expected = [(*group, term, used[term]) for group, used in counts.items() for term in kept["en"] if used[term]]
-    assert_same_rows(divergence.count_terms(documents(spark, rows), 12, terms_per_model=8), expected)
+    assert_same_rows(divergence.count_terms(documents(spark, rows), 2, terms_per_model=1500), expected)
     assert len(sizes) > 1 and sum(sizes) == len(kept["en"])
 
 
+def test_vector_sums_that_outgrow_a_tasks_memory_come_in_parts(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    rng, expected = random.Random(6), Counter()
+    vectors = [(rng.choice("aab"), Counter(rng.choices(range(0, 3000, 50), k=rng.randint(0, 30)))) for _ in range(90)]
+    for group, counts in vectors:
+        expected.update({(group, index): count for index, count in counts.items()})
+    rows = spark.createDataFrame([(group, SparseVector(3000, dict(counts))) for group, counts in vectors], ["g", "v"])
+    parts = sum_vectors(rows, "g", "v", entries_in_memory=60)
+    assert_same_rows(parts.groupBy("g", "index").sum("count"), [(*key, count) for key, count in expected.items()])
+
+
 def test_counts_beyond_what_64_bit_products_hold(spark, monkeypatch):
     counts = {("en", "a"): Counter(the=7 * 10**12, rare=1), ("en", "b"): Counter(the=9_223_372_035, of=9_223_372_034)}
     stored = [(*group, *entry) for group, used in counts.items() for entry in used.items()]
