@@ -91,11 +91,14 @@ def _base_letters(text: str) -> str:
 
 @cache
 def _decompositions() -> tuple[dict[str, str], dict[str, str]]:
-    """The characters that decompose to a single letter beside their nonspacing marks, and those with several."""
+    """The characters that decompose to a single letter beside their nonspacing marks, and those with several.
+
+    Hangul syllables are computed instead. Listed in a pattern, so many characters overflow the JVM's stack.
+    """
     single, several = {}, {}
     for character in filter(unicodedata.decomposition, map(chr, range(_PLANES_WITH_DECOMPOSITIONS << 16))):
         parts = unicodedata.normalize("NFD", character)
         letters = "".join(part for part in parts if unicodedata.category(part) != "Mn")
-        if letters not in ("", character):
+        if letters not in ("", character) and ord(character) not in _SYLLABLES:
             (single if len(letters) == 1 else several)[character] = letters
     return single, several

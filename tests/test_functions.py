@@ -20,6 +20,11 @@ def evaluate(spark, expression: str, kind: str, values) -> list:
     return [row[0] for row in frame(spark, f"x {kind}", zip(values)).selectExpr(expression).collect()]
 
 
+def test_the_name_key_lists_no_hangul_syllables():
+    """A character class with all of them overflows the stack of a task, which ends its JVM."""
+    assert "한" not in name_key("x") and len(name_key("x").encode()) < 20_000
+
+
 def test_name_keys(spark):
     keys = {
         "Bo Plain": "bo plain",
