@@ -173,3 +173,31 @@ def test_generated_questions_with_other_values_are_found(spark):
     texts = [f"{prose(n, 9)} {filled(questions[n % 3])} {prose(900 + n, 5)}" for n in range(150)]
     found = flags(spark, list(map(filled, questions)), texts, units=(*decontamination.UNITS, "barrel"))
     assert all(row.contaminated for row in found)
+
+
+def test_verdicts_equal_those_of_a_plain_template_matcher(spark):
+    """It lays the item on every place of every text. Words are changed but none is added, so nothing drifts."""
+    values = {"<name>": ["Ana", "Tom", "Mia"], "<number>": ["3", "7", "12"]}
+    kinds = {value: kind for kind, own in values.items() for value in own}
+    item = "when Ana buys 3 plums and Tom buys 7 pears at the old market does Ana carry 3 more than Tom does".split()
+
+    def leaks_at(words: list[str], shift: int) -> bool:
+        laid = dict(enumerate(words, -shift))
+        alike = [kinds.get(old, old) == kinds.get(laid.get(at), laid.get(at)) for at, old in enumerate(item)]
+        covered = {at + step for at in range(len(item) - 7) if all(alike[at : at + 8]) for step in range(8)}
+        agreed = {at for at in covered if item[at] == laid[at]}
+        swaps = {(item[at], laid[at]) for at in covered if item[at] in kinds}
+        new_names = [new for _, new in swaps if kinds[new] == "<name>"]
+        consistent = len(dict(swaps)) == len(swaps) and len(set(new_names)) == len(new_names)
+        substantial = len(agreed) >= 13 or len(covered) >= 0.8 * len(item) and 2 * len(agreed) >= len(covered)
+        return consistent and substantial or any(agreed >= set(range(start, start + 13)) for start in agreed)
+
+    rng, texts = random.Random(1), []
+    for _ in range(300):
+        renamed = {value: rng.choice(values[kind]) for value, kind in kinds.items()}
+        slipped = [rng.choice(values.get(kinds.get(word), ["other"])) for word in item]
+        words = [slip if rng.random() < 0.06 else renamed.get(word, word) for word, slip in zip(item, slipped)]
+        texts.append(["so"] * rng.randint(0, 3) + words[rng.choice([0, 0, 4, 9]) :])
+    expected = [any(leaks_at(words, shift) for shift in range(-len(item), len(words))) for words in texts]
+    assert 50 < sum(expected) < 250
+    assert [row.contaminated for row in flags(spark, [" ".join(item)], list(map(" ".join, texts)))] == expected

@@ -1,7 +1,10 @@
 """Language identification by held-out accuracy, and its Viterbi search against a plain one."""
 
+import math
+import re
 import tracemalloc
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +49,34 @@ def test_spans_of_a_mixed_text(spark, model):
     assert (found.lang_pred, found.score) == ("front", pytest.approx(letters.count("front") / len(letters)))
 
 
+def test_words_get_the_languages_that_plain_counting_and_searching_give(spark):
+    def grams(word: str):
+        points = [0, *map(ord, word), 0]
+        for before, letter, after in zip(points, points[1:], points[2:]):
+            alone = letter * 0x9E3779B1 % 2**32
+            pair = (alone ^ (before + 1)) * 0x85EBCA77 % 2**32
+            yield from (hashed >> 15 for hashed in (alone, pair, (pair ^ (after + 1)) * 0xC2B2AE3D % 2**32))
+
+    def score(word: str, lang: str) -> float:
+        background = {gram: (sum(own[gram] for own in shares.values()) + 2**-17) / 4 for gram in grams(word)}
+        return sum(math.log(0.95 * shares[lang][gram] + 0.05 * background[gram]) for gram in grams(word)) / 3
+
+    letters = {"one": "abcdefgh", "two": "cdefghij", "three": "abefijkl"}
+    rows, shares = [(n, prose(n, 900, own), lang) for n, (lang, own) in enumerate(letters.items())], {}
+    for _, text, lang in rows:
+        counts = Counter(gram for word in re.findall(r"\w+", text) for gram in grams(word))
+        shares[lang] = Counter({gram: count / counts.total() for gram, count in counts.items()})
+    mixed = " ".join(prose(50 + n, 2 + 5 * n % 17, list(letters.values())[n % 3]) for n in range(20))
+    best = {lang: (0.0, []) for lang in letters}
+    for word in re.findall(r"\w+", mixed):
+        ways = {to: max((total - 20 * (at != to), path) for at, (total, path) in best.items()) for to in letters}
+        best = {to: (total + score(word, to), [*path, to]) for to, (total, path) in ways.items()}
+    model = language.train_language_model(documents(spark, rows))
+    spans = language.identify_languages(documents(spark, [(1, mixed)]), model).first().spans
+    labels = [span.lang for span in spans for _ in re.findall(r"\w+", mixed[span.start : span.end])]
+    assert labels == max(best.values())[1] and 3 < len(spans) < 20
+
+
 def test_odd_rows_and_an_unknown_script(spark, model):
     rows = [*ODD_ROWS, (20, "ภาษาไทย"), (21, "\N{COMBINING ACUTE ACCENT} ²")]
     found = language.identify_languages(documents(spark, rows).repartition(12), model).collect()

@@ -21,6 +21,15 @@ def targets(sizes: dict, weights: dict, total: float) -> dict:
     return full | targets(sizes, rest, total - sum(full.values()))
 
 
+def rates_by_bisection(sizes: np.ndarray, target: float) -> np.ndarray:
+    low, high = -50.0, 50.0
+    for _ in range(100):
+        tilt = (low + high) / 2
+        rates = np.exp(np.minimum(tilt * sizes, np.log(3)))
+        low, high = (tilt, high) if rates @ sizes < target else (low, tilt)
+    return rates
+
+
 def assert_balanced(plan: pd.DataFrame, rows: list[tuple]) -> None:
     sizes = Counter()
     for _, text, _, source in rows:
@@ -37,6 +46,7 @@ def assert_balanced(plan: pd.DataFrame, rows: list[tuple]) -> None:
         assert abs(own.taken.sum() - target) <= own["size"].max() / 2
         tilts = (np.log(own.rate) / own["size"])[own.rate.between(1e-300, 3, "neither")]
         assert tilts.to_numpy() == pytest.approx(tilts.mean(), abs=1e-12)
+        assert own.rate.to_numpy() == pytest.approx(rates_by_bisection(own["size"].to_numpy(), target), abs=1e-3)
 
 
 def test_sample_sources_meet_their_targets(spark, sample_folder, sample_rows):

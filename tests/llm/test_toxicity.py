@@ -1,7 +1,10 @@
 """The toxicity model by held-out accuracy. The insults in the small corpora are made up for the tests."""
 
 import math
+import re
 import zlib
+from dataclasses import replace
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +53,29 @@ def test_a_score_is_the_noisy_or_of_its_sentences_and_one_leak(spark, model):
     assert (1 - both) * (1 - leak) == pytest.approx((1 - first) * (1 - second), rel=1e-9, abs=0)
 
 
+def test_scores_equal_those_of_a_plain_scorer(spark, model):
+    def cues_of(word: str) -> list[int]:
+        sums = [0, *accumulate(ord(letter) * 0x9E3779B97F4A7C15**place for place, letter in enumerate(word, 1))]
+        features = [~sums[-1], *(sums[size] for size in toxicity.STEM_LETTERS if size < len(word))]
+        return [numbers[feature % 2**64] for feature in features if feature % 2**64 in numbers]
+
+    def score(text: str) -> float:
+        words = [(sentence, word) for sentence, part in enumerate(text.split(".")) for word in re.findall(r"\w+", part)]
+        cued = {place: (sentence, cues) for place, (sentence, word) in enumerate(words) if (cues := cues_of(word))}
+        weights = {sentence: set() for sentence, _ in cued.values()}
+        for place, (sentence, cues) in cued.items():
+            in_company = any(0 < abs(other - place) <= toxicity.NEARBY_WORDS for other in cued)
+            weights[sentence].update(cues, (cue + len(numbers) for cue in cues if in_company))
+        logits = [model.leak, *(toxicity.BASE_LOGIT + model.weights[list(own)].sum() for own in weights.values())]
+        return 1 - math.prod(1 / (1 + math.exp(logit)) for logit in logits)
+
+    numbers = {int(cue) % 2**64: number for number, cue in enumerate(model.cues)}
+    model = replace(model, weights=np.random.default_rng(0).uniform(0, 2, len(model.weights)))
+    texts = [f"zorgl{prose(n, 1)} {prose(n, 12 * n)} {'zorgs zorglx ' * (n % 3)}{prose(900 + n)}" for n in range(20)]
+    scored = toxicity.score_toxicity(documents(spark, enumerate(texts)), model).select("doc_id", "score")
+    assert_same_rows(scored, enumerate(map(score, texts)))
+
+
 def test_the_gradient_is_the_slope_of_a_plainly_written_loss():
     rng, toxic, importance = np.random.default_rng(0), np.arange(12) % 2 == 0, np.linspace(0.5, 2, 12)
     bags = [[rng.choice(5, rng.integers(1, 4), replace=False) for _ in range(size % 4)] for size in range(12)]
