@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from careerrank.sources.schemas import Table
 
@@ -15,4 +17,5 @@ def small_frame(spark: SparkSession, **columns: Sequence) -> DataFrame:
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty DataFrame with the columns of a table."""
-    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items()))
+    schema = StructType.fromDDL(table.schema)
+    return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
