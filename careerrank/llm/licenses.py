@@ -17,7 +17,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from careerrank.functions.literals import literal, literals
 from careerrank.llm import corpus
