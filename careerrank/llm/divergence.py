@@ -10,15 +10,16 @@ from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careerrank.llm import corpus
-from careerrank.llm.batches import map_texts
-from careerrank.llm.vector_sums import sum_vectors
+from careerrank.llm.batches import lists_by_owner, map_texts
+from careerrank.llm.vector_sums import BLOCK_INDICES, sum_vectors
 from careerrank.operators.joins import aggregate, lookup, spread
 from careerrank.operators.keep import top_per_key
 from careerrank.operators.numbering import number_rows
@@ -35,15 +36,33 @@ PSEUDO_COUNT = 2
 TERMS_PER_MODEL = 4_000_000
 MODELS_AT_ONCE = 4
 TILE_SOURCES = 256
+# Fitting shuffles every distinct term of every task, so a task should see each of them many times.
+WORDS_PER_FITTING_TASK = 20_000_000
 
 _EVERY_TERM = 2**31 - 1
 # By byte: A to Z in lower case, a space for the rest of ASCII that is no letter, and all else as it is.
 _TERM_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
 _TERMS = "split(text, ' ')"
-_SIZING_SLICES = 64
+_SIZING_SLICES = 32
 _GROUP = ("lang", "source")
 _TEXTS = "lang string, source string, text string"
-_COUNTS = Table("term_counts", "lang string, source string, term string, count bigint")
+_SUMS = Table("sums", "model string, lang string, source string, block int, indices array<int>, values array<bigint>")
+_VOCABULARY = Table("vocabulary", "model string, lang string, index bigint, term string")
+
+
+class TermCounts(NamedTuple):
+    """The ``sums`` of each source's document vectors, in blocks, and the ``vocabulary`` that names their indices.
+
+    Indices count within a ``model``. A language has one, unless its vocabulary is too large for that.
+    """
+
+    sums: DataFrame
+    vocabulary: DataFrame
+
+    def by_term(self) -> DataFrame:
+        """Every ``count`` that is not 0, by ``lang``, ``source`` and ``term``."""
+        entries = self.sums.selectExpr("model", "source", "inline(arrays_zip(indices, values)) AS (index, count)")
+        return entries.join(self.vocabulary.hint("merge"), ["model", "index"]).select(*_GROUP, "term", "count")
 
 
 class _Share(NamedTuple):
@@ -51,6 +70,7 @@ class _Share(NamedTuple):
 
     lang: str
     folder: str
+    words: int
 
 
 def audit_sources(
@@ -70,28 +90,22 @@ def audit_sources(
     term has the uniform distribution. In a language that keeps no term, all divergences are 0.
     """
     counts = count_terms(docs, min_documents, terms_per_model)
-    vocabulary = materialize(aggregate(counts, ["lang", "term"], lang_count="sum(count)"))
-    groups = _groups(docs, counts, vocabulary)
-    rated = lookup(counts, groups, _GROUP, "inner").selectExpr("*", f"{_billionths('count', 'total')} AS p")
+    groups = _groups(docs, counts)
+    shares = f"transform(values, count -> {_billionths('count', 'total')}) AS shares"
+    rated = materialize(lookup(counts.sums, groups, _GROUP, "inner").selectExpr("* EXCEPT (values)", shares))
     pairs = _pair_divergences(rated, groups, tile_sources).selectExpr(
         "*", "row_number() OVER (PARTITION BY lang, source ORDER BY value DESC, item) AS rank"
     )
-    overused = (
-        lookup(rated, vocabulary.hint("shuffle_hash"), ["lang", "term"], "inner")
-        .selectExpr(*_GROUP, "term", "p", f"{_billionths('lang_count', 'lang_total')} AS q")
-        .where("p > q")
-        .selectExpr(*_GROUP, "'term' AS part", "term AS item", f"{_gap('p', 'q')} AS value")
-    )
-    return pairs.union(top_per_key(overused, _GROUP, [F.desc("value"), "item"], top_terms))
+    return pairs.union(_overused_terms(rated, counts, top_terms))
 
 
 def count_terms(
     docs: DataFrame, min_documents: int = MIN_DOCUMENTS, terms_per_model: int = TERMS_PER_MODEL
-) -> DataFrame:
-    """The ``count`` by ``lang`` and ``source`` of each ``term`` that is in ``min_documents`` of the language's rows.
+) -> TermCounts:
+    """How often each source of a language uses each term that is in ``min_documents`` of the language's rows.
 
-    Terms are runs of ASCII letters and anything beyond ASCII, with only A to Z put in lower case. Counts of 0
-    have no row. The texts are stored once by language, so that each vectorizer reads only its own.
+    Terms are runs of ASCII letters and anything beyond ASCII, with only A to Z put in lower case. The texts
+    are stored once by language, so that each vectorizer reads only its own.
 
     A vectorizer holds its vocabulary in one process. So the distinct terms are measured first, and a language
     with over ``terms_per_model`` of them is cut by hash into slices, each with a vectorizer. No count changes.
@@ -99,53 +113,66 @@ def count_terms(
     if min_documents < 1:
         raise ValueError("min_documents must be at least 1.")
     spark = docs.sparkSession
-    texts, sums = scratch.new_path(spark, "languages"), scratch.new_path(spark, "term-counts")
-    spaced = map_texts(_labelled(docs, corpus.text_of(docs).alias("text")), _spaced_terms, "text binary")
+    texts, counted = scratch.new_path(spark, "languages"), scratch.new_path(spark, "term-counts")
+    labelled = _labelled(docs, corpus.text_of(docs).alias("text"))
+    spaced = map_texts(labelled, _spaced_terms, "text string, words int, sized string").where("text != ''")
 
     def vectorize(lane: int) -> None:
         for number in range(lane, len(shares), MODELS_AT_ONCE):
-            _sum_vectors(spark, shares[number], min_documents).write.parquet(f"{sums}/{number}")
+            _store_counts(spark, shares[number], min_documents, counted, model=str(number))
+
+    def stored(table: Table) -> DataFrame:
+        if not files.exists(spark, f"{counted}/{table.name}"):
+            return no_rows(spark, table)
+        return spark.read.schema(table.schema).parquet(f"{counted}/{table.name}", recursiveFileLookup=True)
 
     with files.short_lived_folder(spark, texts):
-        by_language = spaced.selectExpr(*_GROUP, "string(text) AS text", "sha2(lang, 256) AS language")
-        by_language.where("text != ''").write.parquet(f"{texts}/whole", partitionBy="language")
+        spaced.selectExpr("*", "sha2(lang, 256) AS language").write.parquet(f"{texts}/whole", partitionBy="language")
         shares = list(_shares(spark, texts, min_documents, terms_per_model))
         concurrently(spark, *(partial(vectorize, lane) for lane in range(MODELS_AT_ONCE)))
-    if not shares:
-        return no_rows(spark, _COUNTS)
-    return spark.read.schema(_COUNTS.schema).parquet(sums, recursiveFileLookup=True)
+    return TermCounts(stored(_SUMS), stored(_VOCABULARY))
 
 
-def _labelled(docs: DataFrame, *more) -> DataFrame:
+def _labelled(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(*(F.coalesce(docs[name].cast("string"), F.lit("")).alias(name) for name in _GROUP), *more)
 
 
 def _spaced_terms(texts: pa.Array) -> list[pa.Array]:
-    """The terms of each text, one space apart."""
+    """The terms of each text one space apart, their number, and those whose checksum puts them into the first slice."""
     spaced = pa.array([text.translate(_TERM_BYTES).strip() for text in texts.to_pylist()], pa.binary())
-    return [pc.binary_join(pc.ascii_split_whitespace(spaced.view(pa.string())), " ").view(pa.binary())]
+    lists = pc.ascii_split_whitespace(spaced.view(pa.string()))
+    terms, owners = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+    _, bounds, content = terms.buffers()
+    running = np.cumsum(np.append(np.uint8(0), np.frombuffer(content, np.uint8)), dtype=np.uint8)
+    chosen = np.flatnonzero(np.diff(running[np.frombuffer(bounds, np.int32, len(terms) + 1)]) % _SIZING_SLICES == 0)
+    sized = lists_by_owner(owners[chosen], len(texts), terms.take(chosen))
+    return [pc.binary_join(lists, " "), lists.value_lengths(), pc.binary_join(sized, " ")]
 
 
 def _shares(spark: SparkSession, folder: str, min_documents: int, terms_per_model: int) -> Iterator[_Share]:
     """What to fit a vectorizer on. A language with too few documents to keep a term gets none.
 
-    One hash slice of the terms, counted in all documents, tells how many a language has.
+    One slice of the terms, counted in all documents, tells how many a language has.
     """
-    stored = spark.read.schema(f"{_TEXTS}, language string").parquet(f"{folder}/whole")
-    terms = stored.selectExpr("language", f"explode({_TERMS}) AS term").where(f"hash(term) % {_SIZING_SLICES} = 0")
-    sizes = aggregate(terms, ["language"], terms=f"{_SIZING_SLICES} * approx_count_distinct(term)")
-    languages = aggregate(stored, ["lang", "language"], documents="count(*)").where(f"documents >= {min_documents:d}")
-    fitted = languages.join(sizes, "language", "left").selectExpr("lang", "language", "coalesce(terms, 0) AS terms")
-    for lang, language, distinct_terms in sorted(fitted.collect(), key=lambda size: -size.terms):
+    stored = spark.read.schema("lang string, words int, sized string, language string").parquet(f"{folder}/whole")
+    sizes = aggregate(
+        stored.selectExpr("lang", "language", "words", "posexplode(split(sized, ' ')) AS (place, term)"),
+        ["lang", "language"],
+        documents="count_if(place = 0)",
+        words="sum(IF(place = 0, words, 0))",
+        terms=f"{_SIZING_SLICES} * approx_count_distinct(term)",
+    )
+    fitted = sizes.where(f"documents >= {min_documents:d}").drop("documents").collect()
+    for lang, language, words, distinct_terms in sorted(fitted, key=lambda size: -size.words):
         whole, slices = f"{folder}/whole/language={language}", math.ceil(distinct_terms / terms_per_model)
         if slices <= 1:
-            yield _Share(lang, whole)
+            yield _Share(lang, whole, words)
             continue
         _in_slices(spark.read.schema(_TEXTS).parquet(whole), slices).write.parquet(
             f"{folder}/{language}", partitionBy="slice"
         )
         parts = (f"{folder}/{language}/slice={number}" for number in range(slices))
-        yield from (_Share(lang, part) for part in parts if files.exists(spark, part))
+        yield from (_Share(lang, part, words // slices) for part in parts if files.exists(spark, part))
 
 
 def _in_slices(texts: DataFrame, slices: int) -> DataFrame:
@@ -158,27 +185,47 @@ def _in_slices(texts: DataFrame, slices: int) -> DataFrame:
     return aggregate(terms, ["document", *_GROUP, "slice"], text="array_join(collect_list(term), ' ')").drop("document")
 
 
-def _sum_vectors(spark: SparkSession, share: _Share, min_documents: int) -> DataFrame:
-    """The document vectors of a share, summed by source."""
+def _store_counts(spark: SparkSession, share: _Share, min_documents: int, folder: str, model: str) -> None:
+    """Fit a share's vectorizer, and store its vocabulary and its document vectors summed by source."""
+
+    def store(table: Table, rows: DataFrame) -> None:
+        named = rows.withColumns({"model": F.lit(model), "lang": F.lit(share.lang)})
+        named.write.parquet(f"{folder}/{table.name}/{model}")
+
     texts = spark.read.schema(_TEXTS).parquet(share.folder).selectExpr("source", f"{_TERMS} AS terms")
     vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=_EVERY_TERM)
-    model = vectorizer.fit(texts)
-    if not (terms := model.vocabulary):
-        return no_rows(spark, _COUNTS)
-    names = materialize(small_frame(spark, index=pa.array(range(len(terms)), pa.int32()), term=terms))
-    parts = sum_vectors(model.transform(texts), "source", "vector").join(names.hint("shuffle_hash"), "index")
-    sums = aggregate(parts, ["index", "source", "term"], count="sum(count)")
-    return sums.select(F.lit(share.lang).alias("lang"), *_COUNTS.columns[1:])
+    fitted = vectorizer.fit(texts.coalesce(share.words // WORDS_PER_FITTING_TASK + 1))
+    if terms := fitted.vocabulary:
+        vectors = fitted.transform(texts).select("source", F.unwrap_udt("vector").alias("vector"))
+        store(_SUMS, sum_vectors(vectors.select("source", "vector.*"), "source"))
+        store(_VOCABULARY, small_frame(spark, index=range(len(terms)), term=terms))
 
 
-def _groups(docs: DataFrame, counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _groups(docs: DataFrame, counts: TermCounts) -> DataFrame:
     """Each language and source with its ``number``, its ``total`` and the share ``unseen`` of a term that it lacks."""
-    occurring = _labelled(docs, F.lit(0).alias("count")).union(counts.select(*_GROUP, "count"))
-    groups = number_rows(aggregate(occurring, _GROUP, total="sum(count)"), _GROUP, "number")
-    peers = aggregate(groups, ["lang"], first_peer="min(number)", last_peer="max(number)")
-    sizes = aggregate(vocabulary, ["lang"], terms="count(*)", lang_total="sum(lang_count)")
-    sized = lookup(groups, peers.join(sizes, "lang", "left"), ["lang"])
-    return materialize(sized.selectExpr("*", f"{_billionths('0', 'total')} AS unseen"))
+    used = counts.sums.selectExpr(*_GROUP, "aggregate(values, 0L, (total, count) -> total + count) AS count")
+    groups = number_rows(aggregate(used.union(_labelled(docs, F.lit(0))), _GROUP, total="sum(count)"), _GROUP, "number")
+    peers = aggregate(groups, ["lang"], first_peer="min(number)", last_peer="max(number)", lang_total="sum(total)")
+    languages = peers.join(aggregate(counts.vocabulary, ["lang"], terms="count(*)"), "lang", "left")
+    return materialize(lookup(groups, languages, ["lang"]).selectExpr("*", f"{_billionths('0', 'total')} AS unseen"))
+
+
+def _overused_terms(rated: DataFrame, counts: TermCounts, top: int) -> DataFrame:
+    """A language's own blocks lack no index. Only the entries that tie for a place are given their names."""
+    whole = sum_vectors(counts.sums, "model").selectExpr("model", "block", "values AS lang_counts")
+    lang_count = f"lang_counts[index % {BLOCK_INDICES}]"
+    contenders = (
+        lookup(rated, whole.hint("merge"), ["model", "block"], "inner")
+        .selectExpr("*", "inline(arrays_zip(indices, shares)) AS (index, p)")
+        .selectExpr(*_GROUP, "model", "index", "p", f"{_billionths(lang_count, 'lang_total')} AS q", "number")
+        .where("p > q")
+        .selectExpr("*", f"{_gap('p', 'q')} AS value")
+        .selectExpr("*", "rank() OVER (PARTITION BY number ORDER BY value DESC) AS place")
+        .where(f"place <= {top:d}")
+    )
+    named = lookup(contenders, counts.vocabulary.drop("lang").hint("merge"), ["model", "index"], "inner")
+    lines = named.selectExpr(*_GROUP, "'term' AS part", "term AS item", "value")
+    return top_per_key(lines, _GROUP, [F.desc("value"), "item"], top)
 
 
 def _billionths(count: str, total: str) -> str:
@@ -199,20 +246,28 @@ def _pair_divergences(rated: DataFrame, groups: DataFrame, tile_sources: int) ->
     them, which depends only on how many terms have each share. Only the terms of both are met one by one.
     """
     place = ("number", "first_peer", "last_peer", "unseen")
-    alone, shared = groups.select(*place, "terms", *_GROUP), rated.select(*place, "term", "p")
-    histograms = materialize(aggregate(rated, [*place, "p"], terms="count(*)"))
-    neither, both = _gap("a.unseen", "b.unseen"), _gap("a.p", "b.p")
-    only_a, only_b = _gap("a.p", "b.unseen"), _gap("a.unseen", "b.p")
-
-    def summand(a: DataFrame, b: DataFrame, value: str, *on: str) -> DataFrame:
-        return _peers(a, b, on, tile_sources).selectExpr("a.number AS one", "b.number AS other", f"{value} AS value")
-
-    corrections = (
-        summand(histograms, alone, f"a.terms * ({only_a} - {neither})")
-        .union(summand(alone, histograms, f"b.terms * ({only_b} - {neither})"))
-        .union(summand(shared, shared, f"{both} - {only_a} - {only_b} + {neither}", "term"))
+    alone = groups.select(*place, "terms", *_GROUP)
+    counted = aggregate(rated.selectExpr("number", "explode(shares) AS p"), ["number", "p"], terms="count(*)")
+    histograms = materialize(counted.join(groups.select(*place), "number"))
+    neither, only_a, only_b = _gap("a.unseen", "b.unseen"), _gap("a.p", "b.unseen"), _gap("a.unseen", "b.p")
+
+    def one_sided(a: DataFrame, b: DataFrame, value: str) -> DataFrame:
+        return _peers(a, b, tile_sources).selectExpr("a.number AS one", "b.number AS other", f"{value} AS value")
+
+    own, last = _tiles(tile_sources)
+    shared = (
+        rated.selectExpr("*", f"{own} AS tile", f"explode(sequence(0, {last})) AS met")
+        .selectExpr(
+            *("model", "block", "least(tile, met) AS tile_a", "greatest(tile, met) AS tile_b"),
+            *("tile", "number", "unseen", "indices", "shares"),
+        )
+        .groupBy("model", "block", "tile_a", "tile_b")
+        .applyInArrow(_shared_corrections, "one bigint, other bigint, value bigint")
+    )
+    corrections = shared.union(one_sided(histograms, alone, f"a.terms * ({only_a} - {neither})")).union(
+        one_sided(alone, histograms, f"b.terms * ({only_b} - {neither})")
     )
-    pairs = _peers(alone, alone, (), tile_sources).selectExpr("a", "b", "a.number AS one", "b.number AS other")
+    pairs = _peers(alone, alone, tile_sources).selectExpr("a", "b", "a.number AS one", "b.number AS other")
     corrected = pairs.join(aggregate(corrections, ["one", "other"], correction="sum(value)"), ["one", "other"], "left")
     return corrected.selectExpr(
         "a.lang",
@@ -221,18 +276,43 @@ def _pair_divergences(rated: DataFrame, groups: DataFrame, tile_sources: int) ->
     )
 
 
-def _peers(left: DataFrame, right: DataFrame, on: tuple[str, ...], tile_sources: int) -> DataFrame:
-    """Rows ``a`` and ``b`` that agree in ``on``, where ``b`` is of a later source of the same language.
+def _shared_corrections(block: pa.Table) -> pa.Table:
+    """For the sources of two tiles, what the terms of one block that both have add beyond the one-sided corrections."""
+
+    def gap(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+        return (p - q) ** 2 // (p + q)
 
-    The sources are cut into tiles, and each two tiles meet under a key of their own. So neither a language
-    with very many sources nor a term that all of them use falls to one task.
+    numbers, unseen = block["number"].to_numpy(), block["unseen"].to_numpy()
+    in_a, in_b = (pc.equal(block["tile"], block[tile]).to_numpy() for tile in ("tile_a", "tile_b"))
+    indices, shares = block["indices"].combine_chunks(), np.zeros((len(block), BLOCK_INDICES), np.int64)
+    cells = pc.list_parent_indices(indices).to_numpy(), indices.flatten().to_numpy() % BLOCK_INDICES
+    shares[cells] = block["shares"].combine_chunks().flatten().to_numpy()
+    corrections = np.zeros((len(block), len(block)), np.int64)
+    for a in np.flatnonzero(in_a):
+        later, own = np.flatnonzero(in_b & (numbers > numbers[a])), np.flatnonzero(shares[a])
+        theirs = shares[np.ix_(later, own)]
+        b, term = np.nonzero(theirs)
+        p, q, lacking = shares[a, own][term], theirs[b, term], unseen[later][b]
+        both = gap(p, q) - gap(p, lacking) - gap(unseen[a], q) + gap(unseen[a], unseen[later])[b]
+        np.add.at(corrections[a], later[b], both)
+    one, other = np.nonzero(corrections)
+    return pa.table({"one": numbers[one], "other": numbers[other], "value": corrections[one, other]})
+
+
+def _tiles(tile_sources: int) -> list[str]:
+    """A source's own tile and the last one of its language.
+
+    Each two tiles meet under a key of their own, so a language with very many sources does not fall to one task.
     """
-    own, last = (f"({number} - first_peer) DIV {tile_sources:d}" for number in ("number", "last_peer"))
-    key = ["first_peer", *on, "tile_a", "tile_b"]
+    return [f"({number} - first_peer) DIV {tile_sources:d}" for number in ("number", "last_peer")]
+
+
+def _peers(left: DataFrame, right: DataFrame, tile_sources: int) -> DataFrame:
+    """Each row ``a`` with the rows ``b`` of the later sources of its language."""
+    (own, last), key = _tiles(tile_sources), ["first_peer", "tile_a", "tile_b"]
 
     def tiled(rows: DataFrame, name: str, *tiles: str) -> DataFrame:
-        carried = (column for column in rows.columns if column not in (*key, "last_peer"))
-        return spread(rows.selectExpr(*key[:-2], f"struct({', '.join(carried)}) AS {name}", *tiles), *key)
+        return spread(rows.selectExpr("first_peer", f"struct(*) AS {name}", *tiles), *key)
 
     a = tiled(left, "a", f"{own} AS tile_a", f"explode(sequence({own}, {last})) AS tile_b")
     b = tiled(right, "b", f"explode(sequence(0, {own})) AS tile_a", f"{own} AS tile_b")

@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 BLOCK_INDICES = 512
 ENTRIES_IN_MEMORY = 2_000_000
@@ -21,20 +20,19 @@ _INDEX_BITS = 32
 _BLOCKS = "group string, block int, indices array<int>, values array<bigint>"
 
 
-def sum_vectors(rows: DataFrame, group: str, vector: str, entries_in_memory: int = ENTRIES_IN_MEMORY) -> DataFrame:
-    """The non-zero ``count`` of each ``index`` in the sum of each non-null ``group``.
-
-    A task hands its sums on whenever they outgrow ``entries_in_memory``, so a count may come in several parts.
-    """
+def sum_vectors(vectors: DataFrame, group: str, entries_in_memory: int = ENTRIES_IN_MEMORY) -> DataFrame:
+    """The sum of the ``indices`` and ``values`` of each non-null ``group``, as a row for each non-empty ``block``."""
     summed = partial(_summed, entries_in_memory)
-    vectors = rows.select(F.col(group).alias("group"), F.unwrap_udt(vector).alias("vector"))
-    by_task = vectors.select("group", "vector.indices", "vector.values").mapInArrow(summed, _BLOCKS)
-    merged = by_task.repartition("group", "block").mapInArrow(summed, _BLOCKS)
-    return merged.selectExpr(f"group AS {group}", "inline(arrays_zip(indices, values)) AS (index, count)")
+    by_task = vectors.selectExpr(f"string({group}) AS group", "indices", "values").mapInArrow(summed, _BLOCKS)
+    merged = by_task.repartition("group", "block").sortWithinPartitions("group", "block").mapInArrow(summed, _BLOCKS)
+    return merged.withColumnRenamed("group", group)
 
 
 def _summed(entries_in_memory: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """An entry's key is the number of its group above its index."""
+    """An entry's key is the number of its group above its index.
+
+    Sums that outgrow the memory are handed on, but for the last block. So sorted blocks each come out once.
+    """
     numbers, held = {}, []
     for batch in batches:
         groups = np.array([numbers.setdefault(name, len(numbers)) for name in batch["group"].to_pylist()], np.int64)
@@ -44,8 +42,9 @@ def _summed(entries_in_memory: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         if sum(map(len, held)) > entries_in_memory:
             held = [_by_key(held)]
             if len(held[0]) > entries_in_memory // 2:
-                yield _in_blocks(held.pop(), list(numbers))
-                numbers.clear()
+                finished = pc.field("key") < pc.max(held[0]["key"]).as_py() // BLOCK_INDICES * BLOCK_INDICES
+                yield _in_blocks(held[0].filter(finished), list(numbers))
+                held = [held[0].filter(~finished)]
     if held:
         yield _in_blocks(_by_key(held), list(numbers))
 

@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.linalg import SparseVector
 
 from careerrank.llm import divergence, queries
 from careerrank.llm.vector_sums import sum_vectors
@@ -78,28 +77,33 @@ def test_a_large_vocabulary_is_shared_among_vectorizers(spark, monkeypatch):
     rows = [(n, prose(n % 50, 100), "en", "abc"[n % 3]) for n in range(80)]
     counts, kept = counted(rows, 2)
     expected = [(*group, term, used[term]) for group, used in counts.items() for term in kept["en"] if used[term]]
-    assert_same_rows(divergence.count_terms(documents(spark, rows), 2, terms_per_model=1500), expected)
+    assert_same_rows(divergence.count_terms(documents(spark, rows), 2, terms_per_model=1500).by_term(), expected)
     assert len(sizes) > 1 and sum(sizes) == len(kept["en"])
 
 
-def test_vector_sums_that_outgrow_a_tasks_memory_come_in_parts(spark, configure):
+def test_vector_sums_that_outgrow_a_tasks_memory_are_still_whole(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     rng, expected = random.Random(6), Counter()
     vectors = [(rng.choice("aab"), Counter(rng.choices(range(0, 3000, 50), k=rng.randint(0, 30)))) for _ in range(90)]
     for group, counts in vectors:
         expected.update({(group, index): count for index, count in counts.items()})
-    rows = spark.createDataFrame([(group, SparseVector(3000, dict(counts))) for group, counts in vectors], ["g", "v"])
-    parts = sum_vectors(rows, "g", "v", entries_in_memory=60)
-    assert_same_rows(parts.groupBy("g", "index").sum("count"), [(*key, count) for key, count in expected.items()])
+    rows = [(group, list(counts), list(counts.values())) for group, counts in vectors]
+    sums = sum_vectors(spark.createDataFrame(rows, "g string, indices array<int>, values array<bigint>"), "g", 16)
+    entries = sums.selectExpr("g", "inline(arrays_zip(indices, values))")
+    assert_same_rows(entries, [(*key, count) for key, count in expected.items()])
 
 
 def test_counts_beyond_what_64_bit_products_hold(spark, monkeypatch):
     counts = {("en", "a"): Counter(the=7 * 10**12, rare=1), ("en", "b"): Counter(the=9_223_372_035, of=9_223_372_034)}
-    stored = [(*group, *entry) for group, used in counts.items() for entry in used.items()]
-    table = frame(spark, "lang string, source string, term string, count bigint", stored)
-    monkeypatch.setattr(divergence, "count_terms", lambda *_: table)
+    terms = ["the", "of", "rare"]
+    sums = [("0", *group, 0, list(map(terms.index, used)), list(used.values())) for group, used in counts.items()]
+    stored = divergence.TermCounts(
+        spark.createDataFrame(sums, divergence._SUMS.schema),
+        frame(spark, divergence._VOCABULARY.schema, [("0", "en", *entry) for entry in enumerate(terms)]),
+    )
+    monkeypatch.setattr(divergence, "count_terms", lambda *_: stored)
     audit = divergence.audit_sources(documents(spark, [(0, "", *group) for group in counts]))
-    assert_same_rows(audit, expected_audit(counts, {"en": ["the", "of", "rare"]}))
+    assert_same_rows(audit, expected_audit(counts, {"en": terms}))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None), (2, "few", "", "b")]])
