@@ -44,6 +44,7 @@ _EVERY_TERM = 2**31 - 1
 _TERM_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
 _TERMS = "split(text, ' ')"
 _SIZING_SLICES = 32
+_SALTS = 64
 _GROUP = ("lang", "source")
 _TEXTS = "lang string, source string, text string"
 _SUMS = Table("sums", "model string, lang string, source string, block int, indices array<int>, values array<bigint>")
@@ -245,15 +246,12 @@ def _pair_divergences(rated: DataFrame, groups: DataFrame, tile_sources: int) ->
     It starts as if both lacked every term. Each side's own terms then correct that as if the other lacked
     them, which depends only on how many terms have each share. Only the terms of both are met one by one.
     """
-    place = ("number", "first_peer", "last_peer", "unseen")
-    alone = groups.select(*place, "terms", *_GROUP)
-    counted = aggregate(rated.selectExpr("number", "explode(shares) AS p"), ["number", "p"], terms="count(*)")
-    histograms = materialize(counted.join(groups.select(*place), "number"))
-    neither, only_a, only_b = _gap("a.unseen", "b.unseen"), _gap("a.p", "b.unseen"), _gap("a.unseen", "b.p")
-
-    def one_sided(a: DataFrame, b: DataFrame, value: str) -> DataFrame:
-        return _peers(a, b, tile_sources).selectExpr("a.number AS one", "b.number AS other", f"{value} AS value")
-
+    neither = _gap("a.unseen", "b.unseen")
+    pair = ["least(a.number, b.number) AS one", "greatest(a.number, b.number) AS other"]
+    histograms = aggregate(rated.selectExpr("number", "explode(shares) AS p"), ["number", "p"], alike="count(*)")
+    one_sided = _peers(lookup(histograms, groups.drop(*_GROUP), ["number"], "inner"), groups, tile_sources).selectExpr(
+        *pair, f"a.alike * ({_gap('a.p', 'b.unseen')} - {neither}) AS value"
+    )
     own, last = _tiles(tile_sources)
     shared = (
         rated.selectExpr("*", f"{own} AS tile", f"explode(sequence(0, {last})) AS met")
@@ -264,14 +262,10 @@ def _pair_divergences(rated: DataFrame, groups: DataFrame, tile_sources: int) ->
         .groupBy("model", "block", "tile_a", "tile_b")
         .applyInArrow(_shared_corrections, "one bigint, other bigint, value bigint")
     )
-    corrections = shared.union(one_sided(histograms, alone, f"a.terms * ({only_a} - {neither})")).union(
-        one_sided(alone, histograms, f"b.terms * ({only_b} - {neither})")
-    )
-    pairs = _peers(alone, alone, tile_sources).selectExpr("a", "b", "a.number AS one", "b.number AS other")
-    corrected = pairs.join(aggregate(corrections, ["one", "other"], correction="sum(value)"), ["one", "other"], "left")
-    return corrected.selectExpr(
-        "a.lang",
-        "stack(2, a.source, 'pair', b.source, b.source, 'pair', a.source) AS (source, part, item)",
+    corrections = aggregate(shared.union(one_sided), ["one", "other"], correction="sum(value)")
+    pairs = _peers(groups, groups, tile_sources).selectExpr("a", "b", *pair)
+    return pairs.join(corrections, ["one", "other"], "left").selectExpr(
+        *("a.lang", "a.source", "'pair' AS part", "b.source AS item"),
         f"coalesce(a.terms * {neither}, 0) + coalesce(correction, 0) AS value",
     )
 
@@ -307,13 +301,10 @@ def _tiles(tile_sources: int) -> list[str]:
     return [f"({number} - first_peer) DIV {tile_sources:d}" for number in ("number", "last_peer")]
 
 
-def _peers(left: DataFrame, right: DataFrame, tile_sources: int) -> DataFrame:
-    """Each row ``a`` with the rows ``b`` of the later sources of its language."""
-    (own, last), key = _tiles(tile_sources), ["first_peer", "tile_a", "tile_b"]
-
-    def tiled(rows: DataFrame, name: str, *tiles: str) -> DataFrame:
-        return spread(rows.selectExpr("first_peer", f"struct(*) AS {name}", *tiles), *key)
-
-    a = tiled(left, "a", f"{own} AS tile_a", f"explode(sequence({own}, {last})) AS tile_b")
-    b = tiled(right, "b", f"explode(sequence(0, {own})) AS tile_a", f"{own} AS tile_b")
-    return a.join(b.hint("merge"), key).where("a.number < b.number")
+def _peers(rows: DataFrame, groups: DataFrame, tile_sources: int) -> DataFrame:
+    """Each of a source's rows as ``a``, with every other source of its language as ``b``. A tile's rows are salted."""
+    (own, last), key = _tiles(tile_sources), ["first_peer", "tile", "salt"]
+    a = rows.selectExpr("first_peer", f"explode(sequence(0, {last}))", f"pmod(hash(*), {_SALTS})", "struct(*)")
+    b = groups.selectExpr("first_peer", own, f"explode(sequence(0, {_SALTS - 1}))", "struct(*)")
+    met = spread(a.toDF(*key, "a"), *key).join(spread(b.toDF(*key, "b"), *key).hint("merge"), key)
+    return met.where("a.number != b.number")
