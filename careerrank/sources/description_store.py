@@ -90,14 +90,20 @@ class DescriptionStore:
         self.warehouse.append(DESCRIPTION_ATTEMPTS, self._as_attempts(answers), base)
 
     def put(self, base: Version, answers: DataFrame) -> None:
-        """Like ``add``, but a later ``revision`` takes the place of its career's text. ``answers`` is computed once."""
+        """Like ``add``, but a later ``revision`` takes the place of its career's text. ``answers`` is computed once.
+
+        Of a large store, only the files that hold such a text are written again.
+        """
+
+        def revised(stored: DataFrame) -> DataFrame:
+            return stored.join(rewritten, rewritten.columns, "left_anti").unionByName(attempts)
+
         with briefly_materialized(self._as_attempts(answers)) as attempts:
             rewritten = attempts.where("outcome = 'written' AND revision > 0").select("player_id", "outcome")
             if rewritten.isEmpty():
                 self.add(base, attempts)
             else:
-                others = self._attempts(base).join(rewritten, rewritten.columns, "left_anti")
-                self.warehouse.replace(DESCRIPTION_ATTEMPTS, others.unionByName(attempts), base)
+                self.warehouse.rewrite(DESCRIPTION_ATTEMPTS, rewritten, revised, base=base)
 
     def _latest(self) -> Version:
         return self.warehouse.versions(DESCRIPTION_ATTEMPTS).latest()

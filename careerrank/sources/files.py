@@ -44,6 +44,11 @@ def names(spark: SparkSession, folder: str, pattern: str = "[!_.]*") -> list[str
     return sorted(status.getPath().getName() for status in _matching(spark, folder, pattern))
 
 
+def count(spark: SparkSession, folder: str, pattern: str = "[!_.]*") -> int:
+    """Just the length of a ``listing``."""
+    return len(_matching(spark, folder, pattern))
+
+
 def _matching(spark: SparkSession, folder: str, pattern: str):
     file_system, glob = _resolve(spark, f"{folder}/{pattern}")
     return file_system.globStatus(glob) or []

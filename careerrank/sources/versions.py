@@ -11,6 +11,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -30,16 +31,26 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """The ``folders`` that hold the data, relative to ``Versions.data``. Number 0 is the state before any commit."""
+    """The ``folders`` that hold the data, relative to ``Versions.data``. Number 0 is the state before any commit.
+
+    The ``retired`` files in them no longer count. They are named from the same place, but escaped as in a URI.
+    """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    retired: list[str] = field(default_factory=list)
 
     @property
     def writes(self) -> set[str]:
         return {folder.partition("/")[0] for folder in self.folders}
 
+    def keeping(self, folders: Sequence[str], without: Sequence[str] = ()) -> "Version":
+        """The part of this version that lies in some of its ``folders``, ``without`` some more of their files."""
+        kept = set(folders)
+        retired = [file for file in (*self.retired, *without) if unquote(file).rpartition("/")[0] in kept]
+        return Version(self.number, list(folders), self.notes, retired)
+
 
 @dataclass(frozen=True)
 class Versions:
@@ -80,7 +91,7 @@ class Versions:
             remove()
             raise
         written = {f"{name}/{part}" if "=" in part else name for part in files.names(self.spark, f"{self.data}/{name}")}
-        version = Version(base.number + 1, [*kept, *sorted(written)], notes)
+        version = Version(base.number + 1, [*kept, *sorted(written)], notes, base.keeping(kept).retired)
         try:
             files.create_text(self.spark, self._path(version.number), json.dumps(asdict(version), indent=1))
         except FileExistsError as error:

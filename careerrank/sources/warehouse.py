@@ -1,12 +1,14 @@
 """A folder of Parquet tables. Every change to a table takes effect wholly or not at all."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careerrank.functions.literals import literals
+from careerrank.operators.joins import lookup
 from careerrank.operators.keep import first_per_key
 from careerrank.sources import files, scratch
 from careerrank.sources.in_memory import no_rows
@@ -14,8 +16,12 @@ from careerrank.sources.schemas import Table
 from careerrank.sources.versions import Version, Versions
 
 WRITES_BEFORE_COMPACTION = 16
+# Rewriting so few files costs about as much as searching them for a key, and it gathers small writes.
+FILES_REWRITTEN_WHOLE = 4
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark applies a filter on this to its list of files, so the others are never opened.
+_FILE = "substring_index(_metadata.file_path, '/_data/', -1)"
 
 
 def partitions_of(rows: DataFrame, column: str) -> list:
@@ -56,13 +62,11 @@ class Warehouse:
         return self.read_or_empty(table, version)
 
     def read_or_empty(self, table: Table, version: Version | None = None) -> DataFrame:
-        versions, reader = self.versions(table), self.spark.read.schema(table.schema)
-        version = version or versions.latest()
+        version = version or self.versions(table).latest()
         if version.folders:
-            folders = (f"{versions.data}/{folder}" for folder in version.folders)
-            return reader.option("basePath", versions.data).parquet(*folders).selectExpr(*table.columns)
+            return self._scan(table, version).selectExpr(*table.columns)
         if self._is_plain(table, version):
-            return reader.parquet(self.path(table)).selectExpr(*table.columns)
+            return self.spark.read.schema(table.schema).parquet(self.path(table)).selectExpr(*table.columns)
         return no_rows(self.spark, table)
 
     def replace(self, table: Table, rows: DataFrame, base: Version | None = None) -> DataFrame:
@@ -87,39 +91,82 @@ class Warehouse:
 
         Those that get no row are emptied, and the files of all others stay where they are.
         """
-        base = base or self.versions(table).latest()
-        if self._is_plain(table, base):
-            base = self._commit(table, base, self.read(table, base))
-        replaced = {_NULL_PARTITION if value in (None, "") else str(value) for value in partitions}
-
-        def write(folder: str) -> None:
-            self._write(table, rows, folder)
-            if unlisted := set(map(_partition_of, files.names(self.spark, folder))) - replaced:
-                raise ValueError(f"Rows for {table.name} fall into partitions that are not listed: {sorted(unlisted)}")
-
-        self.versions(table).commit(base, write, [kept for kept in base.folders if _partition_of(kept) not in replaced])
+        base = self._versioned(table, base)
+        replaced = set(_folders_of(base, partitions))
+        self._commit(table, base, rows, [folder for folder in base.folders if folder not in replaced], partitions)
 
     def upsert(self, table: Table, changes: DataFrame, partitions: Sequence, version: str | None = None) -> None:
-        """Merge ``changes`` by key. ``partitions`` must list all that they fall into; no other is rewritten.
+        """Merge ``changes`` by key, as ``rewrite`` does. ``partitions`` must list all that they fall into.
 
         With ``version`` the row with the highest value in that column wins; otherwise the change does.
+        ``changes`` may be read twice.
+        """
+
+        def merged(stored: DataFrame) -> DataFrame:
+            both = changes.selectExpr(*table.columns, "0 AS _age").union(stored.selectExpr("*", "1 AS _age"))
+            return first_per_key(both, table.key, [F.desc(version), "_age"] if version else ["_age"])
+
+        if partitions:
+            self.rewrite(table, changes.select(*table.key), merged, partitions)
+
+    def rewrite(
+        self,
+        table: Table,
+        keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        partitions: Sequence | None = None,
+        base: Version | None = None,
+    ) -> None:
+        """Replace the files that hold any of ``keys`` by what ``change`` makes of their rows. NULL equals NULL.
+
+        Only the key columns of the listed ``partitions`` are searched, so one correction costs one file however
+        large its partition is. Folders that are small, or half retired, are passed to ``change`` whole. That
+        keeps both small writes and retired files from piling up.
         """
-        if not partitions:
-            return
-        base, column = self.versions(table).latest(), F.col(table.partition)
-        touched = column.isin(*partitions) | column.isNull() if None in partitions else column.isin(*partitions)
-        stored = self.read_or_empty(table, base).where(touched)
-        both = changes.selectExpr(*table.columns, "0 AS _age").union(stored.selectExpr("*", "1 AS _age"))
-        merged = first_per_key(both, table.key, [F.desc(version), "_age"] if version else ["_age"])
-        self.replace_partitions(table, merged, partitions, base)
+        base = self._versioned(table, base)
+        touched = _folders_of(base, partitions)
+        large = [folder for folder in touched if self._is_large(table, base, folder)]
+        whole = set(touched) - set(large)
+        stored, holding = self.read_or_empty(table, base.keeping(sorted(whole))), []
+        if large:
+            searched = self._scan(table, base.keeping(large))
+            found = lookup(searched.selectExpr(*keys.columns, f"{_FILE} AS _file"), keys, keys.columns, "left_semi")
+            if holding := sorted(row[0] for row in found.select("_file").distinct().collect()):
+                stored = stored.union(searched.where(f"{_FILE} IN ({literals(holding)})").selectExpr(*table.columns))
+        left = base.keeping([folder for folder in base.folders if folder not in whole], without=holding)
+        self._commit(table, left, change(stored), left.folders, partitions)
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes of earlier runs, which the library leaves to the operator to delete."""
         tables = (Versions(self.spark, f"{self.root}/{name}") for name in files.names(self.spark, self.root))
         return [folder for table in tables for folder in table.unused()]
 
-    def _commit(self, table: Table, base: Version, rows: DataFrame, kept: Sequence[str] = ()) -> Version:
-        return self.versions(table).commit(base, lambda folder: self._write(table, rows, folder), kept)
+    def _scan(self, table: Table, version: Version) -> DataFrame:
+        data = self.versions(table).data
+        reader = self.spark.read.schema(table.schema).option("basePath", data)
+        rows = reader.parquet(*(f"{data}/{folder}" for folder in version.folders))
+        return rows.where(f"{_FILE} NOT IN ({literals(version.retired)})") if version.retired else rows
+
+    def _is_large(self, table: Table, version: Version, folder: str) -> bool:
+        retired = len(version.keeping([folder]).retired)
+        live = files.count(self.spark, f"{self.versions(table).data}/{folder}") - retired
+        return live > max(FILES_REWRITTEN_WHOLE, retired)
+
+    def _versioned(self, table: Table, base: Version | None) -> Version:
+        base = base or self.versions(table).latest()
+        return self._commit(table, base, self.read(table, base)) if self._is_plain(table, base) else base
+
+    def _commit(
+        self, table: Table, base: Version, rows: DataFrame, kept: Sequence[str] = (), partitions: Sequence | None = None
+    ) -> Version:
+        def write(folder: str) -> None:
+            self._write(table, rows, folder)
+            if partitions is None:
+                return
+            if unlisted := set(map(_partition_of, files.names(self.spark, folder))) - _names_of(partitions):
+                raise ValueError(f"Rows for {table.name} fall into partitions that are not listed: {sorted(unlisted)}")
+
+        return self.versions(table).commit(base, write, kept)
 
     def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
         """Rebalancing gives a small partition one file and splits a large one among many tasks."""
@@ -136,3 +183,14 @@ class Warehouse:
 
 def _partition_of(folder: str) -> str:
     return unquote(folder.rpartition("=")[2])
+
+
+def _names_of(partitions: Sequence) -> set[str]:
+    return {_NULL_PARTITION if value in (None, "") else str(value) for value in partitions}
+
+
+def _folders_of(version: Version, partitions: Sequence | None) -> list[str]:
+    if partitions is None:
+        return version.folders
+    names = _names_of(partitions)
+    return [folder for folder in version.folders if _partition_of(folder) in names]
