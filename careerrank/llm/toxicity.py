@@ -5,6 +5,9 @@ has a second weight for when another stands nearby, because many words insult on
 document is toxic if any sentence offends, so its score is their noisy-or. The weights are fitted
 through that noisy-or. None is negative, so harmless words cannot cancel an insult. What no cue explains
 is a leak that counts once per document, so length alone never makes a text toxic.
+
+The noisy-or also chooses the cues. It is first fitted on all features that lean towards toxic documents.
+Those that it can do without are no bad company either, so they are dropped and the others are fitted again.
 """
 
 from collections.abc import Callable
@@ -40,13 +43,18 @@ _NEVER = -30.0
 class Training:
     """The model is fitted on at most ``rows_per_label`` whole documents of each label, chosen by a hash of the id.
 
-    A cue is at least ``min_lift`` times as common in the toxic ones, with a G statistic of at least
-    ``min_evidence``. Every such feature of the sample is a cue. ``sparsity`` is the L1 penalty on the weights.
+    A candidate is any feature that is at least ``min_lift`` times as common in the toxic ones, with a G statistic
+    of at least ``min_evidence``. It stays for the next of the ``refits`` if its two weights together reach
+    ``min_weight`` under the L1 penalty ``sparsity``. One with ``clear_evidence`` also stays while it is in a toxic
+    document that has no such cue, since many features that always come together may each get next to no weight.
     """
 
     rows_per_label: int = 5000
     min_lift: float = 3.0
-    min_evidence: float = 12.0
+    min_evidence: float = 4.0
+    clear_evidence: float = 12.0
+    min_weight: float = 0.05
+    refits: int = 2
     sparsity: float = 0.4
     steps: int = 600
     learning_rate: float = 0.3
@@ -78,13 +86,19 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
     )
     sampled = {label: min(population.get(label, 0), training.rows_per_label) for label in (False, True)}
     labelled = corpus.keyed_texts(docs).join(F.broadcast(chosen), "doc_id")
+    stands_for = np.array([population.get(label, 0) / max(sampled[label], 1) for label in (False, True)])
     with briefly_materialized(first_per_key(labelled, ["doc_id"], ["row_hash"])) as sample:
-        cues = _select_cues(sample, sampled, training)
-        bags = _bags(sample, cues).toArrow().sort_by("doc_id")
-    toxic = bags["toxic"].to_numpy()
-    stands_for = [population.get(label, 0) / max(sampled[label], 1) for label in (False, True)]
-    importance = np.take(stands_for, toxic) / stands_for[True]
-    return ToxicityModel(cues, *_fit(bags["hits"].combine_chunks(), toxic, importance, 2 * len(cues), training))
+        cues, evidence = _candidates(sample, sampled, training)
+        for _ in range(training.refits + 1):
+            bags = _bags(sample, cues).toArrow().sort_by("doc_id")
+            hits, toxic = bags["hits"].combine_chunks(), bags["toxic"].to_numpy()
+            importance = np.take(stands_for / stands_for[1], toxic)
+            model = ToxicityModel(cues, *_fit(hits, toxic, importance, 2 * len(cues), training))
+            needed = _needed(model, hits, toxic, evidence, training)
+            if needed.all():
+                break
+            cues, evidence = cues[needed], evidence[needed]
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -149,8 +163,8 @@ class _Sentences:
         return np.divmod(np.union1d(first_weights, second_weights), max(2 * len(cues), 1))
 
 
-def _select_cues(sample: DataFrame, sampled: dict[bool, int], training: Training) -> np.ndarray:
-    """The features that toxic documents have clearly more often than their share of the sample explains."""
+def _candidates(sample: DataFrame, sampled: dict[bool, int], training: Training) -> list[np.ndarray]:
+    """The features that toxic documents have more often than their share of the sample explains, and the evidence."""
     table = sample.sparkSession.sparkContext.broadcast(letter_table())
 
     def features(texts: pa.Array) -> list:
@@ -166,7 +180,19 @@ def _select_cues(sample: DataFrame, sampled: dict[bool, int], training: Training
     evidence = f"2 * (bad * ln(bad / docs / {share}) + IF(good = 0, 0, good * ln(good / docs / {1 - share})))"
     lifted = f"bad * {1 - share} >= {training.min_lift} * good * {share}"
     leaning = counts.where(lifted).selectExpr("feature", f"{evidence} AS evidence")
-    return np.sort(leaning.where(f"evidence >= {training.min_evidence}").toArrow()["feature"].to_numpy())
+    found = leaning.where(f"evidence >= {training.min_evidence}").toArrow().sort_by("feature")
+    return [column.to_numpy() for column in found.columns]
+
+
+def _needed(
+    model: ToxicityModel, hits: pa.ListArray, toxic: np.ndarray, evidence: np.ndarray, training: Training
+) -> np.ndarray:
+    """Which cues have weight, or are clear ones in a toxic document in which none has."""
+    weighty = sum(np.split(model.weights, 2)) >= training.min_weight
+    owner = pc.list_parent_indices(hits).to_numpy()
+    cue = hits.flatten().field("weight").to_numpy() % max(len(weighty), 1)
+    unexplained = toxic & (np.bincount(owner, weighty[cue], len(toxic)) == 0)
+    return weighty | (evidence >= training.clear_evidence) & (np.bincount(cue, unexplained[owner], len(weighty)) > 0)
 
 
 def _bags(sample: DataFrame, cues: np.ndarray) -> DataFrame:

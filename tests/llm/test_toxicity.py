@@ -33,7 +33,7 @@ def test_held_out_documents_are_told_apart(spark, sql_tables, sample_folder, sam
     assert scored.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in scored.doc_id]
     assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= 0.5)).all()
     test = scored[scored.held_out].merge(sql_tables(sample_folder).query("FROM labels").df())
-    assert test.predicted[test.toxic == 1].mean() >= 0.5
+    assert test.predicted[test.toxic == 1].mean() >= 0.8
     assert test.predicted[test.toxic == 0].mean() <= 0.02
 
 
@@ -101,6 +101,16 @@ def test_every_clear_cue_is_kept_however_many_there_are(spark):
     assert len(toxicity.train_toxicity_model(documents(spark, rows), frame(spark, LABELS, labels), brief).cues) > 20_000
 
 
+def test_a_rare_insult_is_learned_and_a_word_that_only_comes_with_insults_is_not(spark):
+    remarks = ["you zorgl. quux."] * 20 + ["you zorgl."] * 20 + ["you wyrx."] * 3 + ["you friend."] * 120
+    rows = [(n, f"{prose(n % 2, 18)} {remark}") for n, remark in enumerate(remarks)]
+    labels = frame(spark, LABELS, [(n, int("friend" not in text)) for n, text in rows])
+    model = toxicity.train_toxicity_model(documents(spark, rows), labels)
+    texts = documents(spark, enumerate(["you wyrx.", "you zorgl.", "you zorgl. quux.", "you friend."]))
+    rare, common, accompanied, clean = toxicity.score_toxicity(texts, model).toPandas().score
+    assert clean < 0.5 <= rare and accompanied == common
+
+
 def test_odd_rows_are_harmless(spark, model):
     rows = toxicity.score_toxicity(documents(spark, ODD_ROWS).repartition(12), model).collect()
     assert_same_rows(((row.doc_id, row.score < 0.5) for row in rows), [(row[0], True) for row in ODD_ROWS])
