@@ -20,6 +20,7 @@ from careerrank.sources import schemas
 from careerrank.sources.csv_files import read_lines
 from careerrank.sources.description_store import DescriptionStore
 from careerrank.sources.in_memory import small_frame
+from careerrank.sources.files import set_aside
 from careerrank.sources.inputs import Inputs
 from careerrank.sources.landing import Landing
 from careerrank.sources.site import Site
@@ -95,7 +96,8 @@ def reload(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def unused_folders(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that earlier runs left and that nothing reads any more. None is deleted."""
     warehouse = Warehouse(spark, args.warehouse)
-    for folder in warehouse.unused_folders() + DescriptionStore(warehouse).folded_journals():
+    exports = [folder for root in {args.warehouse, args.site} - {None} for folder in set_aside(spark, root)]
+    for folder in warehouse.unused_folders() + DescriptionStore(warehouse).folded_journals() + sorted(exports):
         print(folder)
 
 
@@ -214,7 +216,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(merge_pulls, "warehouse", scores=True).add_argument("pulls", help="Parquet files with the new pulls")
     add(restore, "inputs", "warehouse", scores=True, shows=True)
     add(reload, "inputs", "warehouse", scores=True, shows=True)
-    add(unused_folders, "warehouse")
+    add(unused_folders, "warehouse").add_argument("--site", help="also list this site folder's replaced exports")
     add(load_csv, "warehouse").add_argument("files", help="a CSV file or a folder of them")
     add(export_seasons, "warehouse", "site")
     add(publish_page, "warehouse", "site")

@@ -12,6 +12,8 @@ from careerrank.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_SET_ASIDE = ".replaced"
+
 
 class Entry(NamedTuple):
     """A file or folder in a listing."""
@@ -94,6 +96,42 @@ def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
     contexts.getFileContext(file_system.getUri(), file_system.getConf()).rename(source, target, options)
 
 
+@contextmanager
+def replacing_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden path to write a folder to, which takes the place of ``path`` only if the ``with`` block succeeds.
+
+    The earlier folder is kept, and ``set_aside`` lists it. Readers never get a mixture of the two, but for
+    the moment between two renames they find neither.
+    """
+    parent, _, name = path.rpartition("/")
+    aside = f"{parent}/{_SET_ASIDE}/{name}-{uuid4().hex}"
+    remove_draft = create_removable_folder(spark, f"{aside}.draft")
+    try:
+        yield f"{aside}.draft/{name}"
+        if earlier := exists(spark, path):
+            _rename(spark, path, aside)
+        try:
+            _rename(spark, f"{aside}.draft/{name}", path)
+        except Exception:
+            if earlier:
+                _rename(spark, aside, path)
+            raise
+    finally:
+        remove_draft()
+
+
+def set_aside(spark: SparkSession, parent: str) -> list[str]:
+    """The earlier contents of a folder's replaced subfolders, and the drafts of writers that were killed."""
+    return [f"{parent}/{_SET_ASIDE}/{name}" for name in names(spark, f"{parent}/{_SET_ASIDE}")]
+
+
+def _rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Refuses an existing target, into which Hadoop would move the folder."""
+    (file_system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """The full address of a path, for libraries that do not know the cluster's default file system."""
     file_system, location = _resolve(spark, path)

@@ -34,7 +34,10 @@ def load_descriptions_json(spark: SparkSession, path: str, whole_files: bool = F
 
 @dataclass(frozen=True)
 class Site:
-    """Each export is a subfolder of ``root`` with JSON Lines files. The static page loads two single files instead."""
+    """Each export is a subfolder of ``root`` with JSON Lines files. The static page loads two single files instead.
+
+    An export that fails leaves the earlier one in place.
+    """
 
     spark: SparkSession
     root: str
@@ -61,7 +64,8 @@ class Site:
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace an export and return it read back. Missing and non-finite values are explicit nulls."""
-        _exportable(table, rows).write.mode("overwrite").json(self.path(table), ignoreNullFields=False)
+        with files.replacing_folder(self.spark, self.path(table)) as draft:
+            _exportable(table, rows).write.json(draft, ignoreNullFields=False)
         return self.read(table)
 
     def read(self, table: Table) -> DataFrame:
@@ -69,8 +73,8 @@ class Site:
 
     def publish_descriptions(self, descriptions: DataFrame) -> DataFrame:
         """Replace the published descriptions, each an object from id to text, and read them back."""
-        entries = descriptions.selectExpr("to_json(map(player_id, description))")
-        entries.write.mode("overwrite").text(self.descriptions_path)
+        with files.replacing_folder(self.spark, self.descriptions_path) as draft:
+            descriptions.selectExpr("to_json(map(player_id, description))").write.text(draft)
         return self.read_descriptions()
 
     def read_descriptions(self) -> DataFrame:
