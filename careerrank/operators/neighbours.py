@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from careerrank.functions.literals import literals
-from careerrank.operators.joins import aggregate, lookup, spread
+from careerrank.operators.joins import aggregate, lookup, spread, stack
 from careerrank.operators.keep import top_per_key
 from careerrank.session import ship_with_tasks
 from careerrank.sources.scratch import LoopState, materialize
@@ -54,21 +54,20 @@ def _cut_into_cells(points: DataFrame, dimensions: int, cell_points: int) -> tup
     """Points with their ``cell``, and for each level of splitting the cuts that were made.
 
     ``reach`` is the diagonal of the crowded cell that a point was last in. It bounds the search of
-    a point whose own cell has too few others.
+    a point whose own cell has too few others. Only the points of crowded cells go on to the next
+    level, so one dense spot does not have all others sketched and written again.
     """
-    passes, levels = LoopState(), []
+    passes, levels, settled = LoopState(), [], []
     cells = passes.store(points.selectExpr("*", "'' AS cell", "double('inf') AS reach"))
     while not (splits := materialize(_plan_splits(cells, dimensions, cell_points))).isEmpty():
+        if levels:
+            settled.append(materialize(lookup(cells, splits, ["cell"], "left_anti")))
         levels.append(splits)
-        moved = lookup(cells, splits, ["cell"]).selectExpr(
-            "id",
-            "point",
-            "copy",
-            f"concat_ws('/', cell, {_cuts_below('point[axis]')}) AS cell",
-            "coalesce(diagonal, reach) AS reach",
+        moved = lookup(cells, splits, ["cell"], "inner").selectExpr(
+            "id", "point", "copy", f"concat_ws('/', cell, {_cuts_below('point[axis]')}) AS cell", "diagonal AS reach"
         )
         cells = passes.store(moved)
-    return cells, levels
+    return stack([cells, *settled]), levels
 
 
 def _plan_splits(cells: DataFrame, dimensions: int, cell_points: int) -> DataFrame:
