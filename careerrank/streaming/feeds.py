@@ -1,7 +1,8 @@
 """Tables that follow the provider feeds.
 
 What a stream remembers is a table with one row per key, partitioned by season or day. A batch reads
-and rewrites only the partitions that it touches, so its cost does not grow with the batches before it.
+only the partitions that it touches, and a merge rewrites only the files that hold its keys, so its cost does
+not grow with the batches before it.
 """
 
 from pyspark.sql import DataFrame
