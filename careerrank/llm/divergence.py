@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from careerrank.llm import corpus
 from careerrank.llm.batches import lists_by_owner, map_texts
+from careerrank.llm.thinning import thinned_terms
 from careerrank.llm.vector_sums import BLOCK_INDICES, sum_vectors
 from careerrank.operators.joins import aggregate, lookup, spread
 from careerrank.operators.keep import top_per_key
@@ -193,11 +194,12 @@ def _store_counts(spark: SparkSession, share: _Share, min_documents: int, folder
         named = rows.withColumns({"model": F.lit(model), "lang": F.lit(share.lang)})
         named.write.parquet(f"{folder}/{table.name}/{model}")
 
-    texts = spark.read.schema(_TEXTS).parquet(share.folder).selectExpr("source", f"{_TERMS} AS terms")
+    texts = spark.read.schema(_TEXTS).parquet(share.folder)
     vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=_EVERY_TERM)
-    fitted = vectorizer.fit(texts.coalesce(share.words // WORDS_PER_FITTING_TASK + 1))
+    fitted = vectorizer.fit(thinned_terms(texts.coalesce(share.words // WORDS_PER_FITTING_TASK + 1), min_documents))
     if terms := fitted.vocabulary:
-        vectors = fitted.transform(texts).select("source", F.unwrap_udt("vector").alias("vector"))
+        documents = texts.selectExpr("source", f"{_TERMS} AS terms")
+        vectors = fitted.transform(documents).select("source", F.unwrap_udt("vector").alias("vector"))
         store(_SUMS, sum_vectors(vectors.select("source", "vector.*"), "source"))
         store(_VOCABULARY, small_frame(spark, index=range(len(terms)), term=terms))
 

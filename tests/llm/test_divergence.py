@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.feature import CountVectorizer
 
 from careerrank.llm import divergence, queries
+from careerrank.llm.thinning import thinned_terms
 from careerrank.llm.vector_sums import sum_vectors
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, frame
@@ -81,6 +82,17 @@ def test_a_large_vocabulary_is_shared_among_vectorizers(spark, monkeypatch):
     assert len(sizes) > 1 and sum(sizes) == len(kept["en"])
 
 
+@pytest.mark.parametrize("run_bytes", [1, 900, 10**6])
+def test_thinning_leaves_each_term_in_its_first_documents(spark, configure, run_bytes):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    texts, holders, expected = [prose(n, n % 40 + 1, "aé") for n in range(100)], Counter(), []
+    for text in texts:
+        holders.update(terms := set(text.split()))
+        expected.append(sorted(term for term in terms if holders[term] <= 4))
+    thinned = thinned_terms(frame(spark, "text string", zip(texts)).coalesce(1), 4, run_bytes)
+    assert [sorted(row.terms) for row in thinned.collect()] == expected
+
+
 def test_vector_sums_that_outgrow_a_tasks_memory_are_still_whole(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     rng, expected = random.Random(6), Counter()
