@@ -26,9 +26,9 @@ from careerrank.operators.keep import top_per_key
 from careerrank.operators.numbering import number_rows
 from careerrank.session import concurrently
 from careerrank.sources import files, scratch
-from careerrank.sources.in_memory import no_rows, small_frame
+from careerrank.sources.in_memory import no_rows
 from careerrank.sources.schemas import Table
-from careerrank.sources.scratch import materialize
+from careerrank.sources.scratch import briefly_materialized, materialize
 
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
@@ -188,7 +188,10 @@ def _in_slices(texts: DataFrame, slices: int) -> DataFrame:
 
 
 def _store_counts(spark: SparkSession, share: _Share, min_documents: int, folder: str, model: str) -> None:
-    """Fit a share's vectorizer, and store its vocabulary and its document vectors summed by source."""
+    """Fit a share's vectorizer, and store its vocabulary and its document vectors summed by source.
+
+    The vocabulary is never fetched from the model. Tasks find a term's index in the vector of that term alone.
+    """
 
     def store(table: Table, rows: DataFrame) -> None:
         named = rows.withColumns({"model": F.lit(model), "lang": F.lit(share.lang)})
@@ -196,12 +199,20 @@ def _store_counts(spark: SparkSession, share: _Share, min_documents: int, folder
 
     texts = spark.read.schema(_TEXTS).parquet(share.folder)
     vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=_EVERY_TERM)
-    fitted = vectorizer.fit(thinned_terms(texts.coalesce(share.words // WORDS_PER_FITTING_TASK + 1), min_documents))
-    if terms := fitted.vocabulary:
-        documents = texts.selectExpr("source", f"{_TERMS} AS terms")
-        vectors = fitted.transform(documents).select("source", F.unwrap_udt("vector").alias("vector"))
-        store(_SUMS, sum_vectors(vectors.select("source", "vector.*"), "source"))
-        store(_VOCABULARY, small_frame(spark, index=range(len(terms)), term=terms))
+    in_large_tasks = texts.coalesce(share.words // WORDS_PER_FITTING_TASK + 1)
+    with briefly_materialized(thinned_terms(in_large_tasks, min_documents)) as thinned:
+        holders = aggregate(thinned.selectExpr("explode(terms) AS term"), ["term"], documents="count(*)")
+        kept = materialize(holders.where(f"documents >= {min_documents:d}").select("term"))
+        if kept.isEmpty():
+            return
+        fitted = vectorizer.fit(thinned)
+
+    def vectors(rows: DataFrame, label: str, terms: str) -> DataFrame:
+        counted = fitted.transform(rows.selectExpr(label, f"{terms} AS terms"))
+        return counted.select(label, F.unwrap_udt("vector").alias("vector")).select(label, "vector.*")
+
+    store(_SUMS, sum_vectors(vectors(texts, "source", _TERMS), "source"))
+    store(_VOCABULARY, vectors(kept, "term", "array(term)").selectExpr("bigint(indices[0]) AS index", "term"))
 
 
 def _groups(docs: DataFrame, counts: TermCounts) -> DataFrame:

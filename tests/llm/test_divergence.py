@@ -5,7 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 
 from careerrank.llm import divergence, queries
 from careerrank.llm.thinning import thinned_terms
@@ -82,6 +82,13 @@ def test_a_large_vocabulary_is_shared_among_vectorizers(spark, monkeypatch):
     assert len(sizes) > 1 and sum(sizes) == len(kept["en"])
 
 
+def test_terms_are_named_without_fetching_the_vocabulary(spark, monkeypatch):
+    monkeypatch.setattr(CountVectorizerModel, "vocabulary", property(lambda _: pytest.fail("vocabulary fetched")))
+    rows = [(1, "a b b c", "en", "x"), (2, "b a d", "en", "y"), (3, "b", "en", "y")]
+    expected = [("en", "x", "a", 1), ("en", "x", "b", 2), ("en", "y", "a", 1), ("en", "y", "b", 2)]
+    assert_same_rows(divergence.count_terms(documents(spark, rows), 2).by_term(), expected)
+
+
 @pytest.mark.parametrize("run_bytes", [1, 900, 10**6])
 def test_thinning_leaves_each_term_in_its_first_documents(spark, configure, run_bytes):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
