@@ -138,8 +138,10 @@ def fact_drift(spark: SparkSession) -> DataFrame:
             SELECT player_id, season, canonical_player_id, peak_z, longevity_z, true AS found
             FROM int_player_basic_unified
             LEFT JOIN int_player_peak_score USING (player_id, season)
-            JOIN int_player_identity_map USING (player_id)
-            LEFT JOIN int_player_longevity_score USING (canonical_player_id)
+            JOIN (
+                SELECT player_id, canonical_player_id, longevity_z
+                FROM int_player_identity_map LEFT JOIN int_player_longevity_score USING (canonical_player_id)
+            ) USING (player_id)
         ) derived USING (player_id, season, canonical_player_id)""")
 
 

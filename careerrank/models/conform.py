@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from careerrank.functions.numbers import without_nan
 from careerrank.functions.seasons import in_seasons
 from careerrank.operators.joins import aggregate
 from careerrank.operators.keep import first_per_key
+from careerrank.operators.rivals import settle_rivals
 from careerrank.sources import schemas
 from careerrank.sources.schemas import Feed, Table
 
@@ -48,6 +50,11 @@ def current_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     return first_per_key(rows, feed.key, [F.desc("pulled_at")])
 
 
+def current_pulls(pulls: DataFrame, feed: Feed, partition: str | None = None) -> DataFrame:
+    """The ``current_rows`` of stored pulls. Only the keys that were pulled more than once are shuffled."""
+    return settle_rivals(pulls, [feed.key], partial(current_rows, feed=feed), partition)
+
+
 def conform_columns(rows: DataFrame, table: Table, **sources: str) -> DataFrame:
     """The columns of ``table``, each from its expression in ``sources`` or else its namesake; NaN becomes NULL."""
 
@@ -58,9 +65,9 @@ def conform_columns(rows: DataFrame, table: Table, **sources: str) -> DataFrame:
     return rows.selectExpr(*(conformed(column, kind) for column, kind in table.types.items()))
 
 
-def modern_totals(pulls: DataFrame) -> DataFrame:
+def modern_totals(pulls: DataFrame, partition: str | None = None) -> DataFrame:
     """One row of per-game figures per modern player and season."""
-    current = current_rows(pulls, schemas.MODERN_PLAYER_FEED)
+    current = current_pulls(pulls, schemas.MODERN_PLAYER_FEED, partition)
     return conform_columns(current, schemas.RAW_MODERN_TOTALS, **MODERN_PLAYER_COLUMNS)
 
 
@@ -76,9 +83,11 @@ def legacy_standings(pulls: DataFrame) -> DataFrame:
     return conform_columns(current, schemas.RAW_LEGACY_STANDINGS, win_pct="try_divide(wins, bigint(wins) + losses)")
 
 
-def legacy_totals(pulls: DataFrame) -> DataFrame:
-    """One row of per-game figures per legacy player and season. One shuffle serves both steps."""
-    return rollup_stints(current_rows(pulls.repartition(*schemas.RAW_LEGACY_TOTALS.key), schemas.LEGACY_STINT_FEED))
+def legacy_totals(pulls: DataFrame, partition: str | None = None) -> DataFrame:
+    """One row of per-game figures per legacy player and season. One shuffle serves both steps and the write."""
+    key = schemas.RAW_LEGACY_TOTALS.key
+    placed = pulls.repartitionByRange(partition, *key) if partition else pulls.repartition(*key)
+    return rollup_stints(current_rows(placed, schemas.LEGACY_STINT_FEED))
 
 
 def rollup_stints(stints: DataFrame) -> DataFrame:
@@ -114,9 +123,11 @@ def prefer_combined_row(lines: DataFrame, person: str = "name") -> DataFrame:
     return first_per_key(lines, [person, "season"], fullest_line_first())
 
 
-def advanced_stats(pulls: DataFrame) -> DataFrame:
+def advanced_stats(pulls: DataFrame, partition: str | None = None) -> DataFrame:
     """One line of advanced metrics per name and season, its positions joined by commas."""
-    chosen = prefer_combined_row(current_rows(pulls, schemas.ADVANCED_FEED))
+    feed = schemas.ADVANCED_FEED
+    keys = [feed.key, schemas.RAW_ADVANCED_STATS.key]
+    chosen = settle_rivals(pulls, keys, lambda lines: prefer_combined_row(current_rows(lines, feed)), partition)
     positions = "IF(array_max(positions) IS NULL, NULL, array_join(positions, ','))"
     return conform_columns(chosen, schemas.RAW_ADVANCED_STATS, positions=positions)
 
@@ -126,20 +137,22 @@ class Load:
     """The way from one feed to its raw table.
 
     A raw row that sums several feed rows cannot be corrected without them, so those are kept in ``parts``.
+    For a partitioned table, ``conform`` also takes the column that its result is about to be stored by.
     """
 
     feed: Feed
     table: Table
-    conform: Callable[[DataFrame], DataFrame]
+    conform: Callable[..., DataFrame]
     parts: Table | None = None
 
     def rows(self, pulls: DataFrame, calendar: Calendar) -> DataFrame:
         return self.conform(expected_rows(pulls, self.feed, calendar))
 
     def contents(self, pulls: DataFrame, calendar: Calendar) -> dict[Table, DataFrame]:
-        """The rows of every table that this load fills."""
-        parts = {self.parts: current_rows(expected_rows(pulls, self.feed, calendar), self.feed)} if self.parts else {}
-        return parts | {self.table: self.rows(pulls, calendar)}
+        """The rows of every table that this load fills, placed so that storing them needs no shuffle."""
+        pulls, partition = expected_rows(pulls, self.feed, calendar), self.table.partition
+        parts = {self.parts: current_pulls(pulls, self.feed, self.parts.partition)} if self.parts else {}
+        return parts | {self.table: self.conform(pulls, partition) if partition else self.conform(pulls)}
 
 
 MODERN_TOTALS = Load(schemas.MODERN_PLAYER_FEED, schemas.RAW_MODERN_TOTALS, modern_totals)
