@@ -52,7 +52,7 @@ def current_rows(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def current_pulls(pulls: DataFrame, feed: Feed, partition: str | None = None) -> DataFrame:
     """The ``current_rows`` of stored pulls. Only the keys that were pulled more than once are shuffled."""
-    return settle_rivals(pulls, [feed.key], partial(current_rows, feed=feed), partition)
+    return settle_rivals(pulls, {feed.key: partial(current_rows, feed=feed)}, partition)
 
 
 def conform_columns(rows: DataFrame, table: Table, **sources: str) -> DataFrame:
@@ -126,8 +126,8 @@ def prefer_combined_row(lines: DataFrame, person: str = "name") -> DataFrame:
 def advanced_stats(pulls: DataFrame, partition: str | None = None) -> DataFrame:
     """One line of advanced metrics per name and season, its positions joined by commas."""
     feed = schemas.ADVANCED_FEED
-    keys = [feed.key, schemas.RAW_ADVANCED_STATS.key]
-    chosen = settle_rivals(pulls, keys, lambda lines: prefer_combined_row(current_rows(lines, feed)), partition)
+    choices = {feed.key: partial(current_rows, feed=feed), schemas.RAW_ADVANCED_STATS.key: prefer_combined_row}
+    chosen = settle_rivals(pulls, choices, partition)
     positions = "IF(array_max(positions) IS NULL, NULL, array_join(positions, ','))"
     return conform_columns(chosen, schemas.RAW_ADVANCED_STATS, positions=positions)
 
