@@ -15,6 +15,7 @@ from careerrank.jobs.ingest import merge_legacy_pulls, merge_modern_pulls
 from careerrank.models import conform, enrichment, feed_audits, scoring, staging
 from careerrank.operators.joins import aggregate
 from careerrank.sources import schemas
+from careerrank.sources.in_memory import no_rows
 from careerrank.sources.scratch import briefly_materialized, materialize
 from careerrank.sources.warehouse import Warehouse, partitions_of
 from careerrank.streaming.runner import StreamState
@@ -35,18 +36,23 @@ def maintain_legacy_totals(stints: DataFrame, warehouse: Warehouse, calendar: Ca
 def maintain_peak_scores(
     lines: DataFrame, totals: DataFrame, warehouse: Warehouse, settings: Settings
 ) -> DataStreamWriter:
-    """Keep peak scores current for static unified ``totals``. One line moves its whole season's mean."""
+    """Keep peak scores current for static unified ``totals``. One line moves its whole season's mean.
+
+    Of each line, only the columns that choose it and the rate that is scored are remembered.
+    """
     state, floor = StreamState(warehouse, schemas.PEAK_SCORES), settings.minutes_floor
     players = totals.where(scoring.played_enough(floor)).selectExpr(
         *scoring.SEASON_IDENTITY, "player_name_key", "games_played", "min_per_game"
     )
     players = materialize(players.sortWithinPartitions("season"))
+    whole_lines = no_rows(warehouse.spark, schemas.ADVANCED_FEED)
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
         if seasons := partitions_of(batch, "season"):
             touched = in_seasons(seasons)
-            warehouse.upsert(schemas.STREAMED_LINES, batch, seasons, version="pulled_at")
-            current = warehouse.read(schemas.STREAMED_LINES).where(touched)
+            warehouse.upsert(schemas.STREAMED_LINES, batch, seasons, version="pulled_at", placed=True)
+            remembered = warehouse.read(schemas.STREAMED_LINES).where(touched)
+            current = whole_lines.unionByName(remembered, allowMissingColumns=True)
             advanced = staging.stage_advanced(conform.advanced_stats(current))
             rates = enrichment.attach_advanced(players.where(touched), advanced, settings.calendar, ["ws_per_48"])
             with briefly_materialized(rates.drop("player_name_key")) as rates:
