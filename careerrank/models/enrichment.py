@@ -24,6 +24,9 @@ def attach_advanced(
     Legacy rows share the archive's slug. Modern rows share no id and match on the name key. If
     several spellings match, the identical one wins, otherwise the first. ``advanced`` has each
     spelling once per season, so those of a key fit one row however many people bear the name.
+
+    One shuffle of ``advanced`` serves the grouping and the join. The bearers of one name in one season pass
+    through one task, each meeting that single row.
     """
     modern = from_season(calendar.first_modern_season)
     lines = advanced.where(f"IF({modern}, player_name, slug) IS NOT NULL").selectExpr(
@@ -35,7 +38,7 @@ def attach_advanced(
     rows = totals.selectExpr("*", f"IF({modern}, player_name_key, string(player_id)) AS _match")
     chosen = "_lines[int(greatest(array_position(_lines.player_name, player_name), 1)) - 1]"
     return (
-        lookup(rows, spellings, ["_match"], within=["season"])
+        rows.join(spellings, ["_match", "season"], "left")
         .selectExpr(*totals.columns, f"{chosen} AS _line")
         .selectExpr(*totals.columns, *(f"_line.{metric}" for metric in metrics))
     )
