@@ -1,6 +1,7 @@
 """From scored seasons to careers: identity, primes, longevity and the rows that are served."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from careerrank.config import SEASON_SCORES
 from careerrank.functions.literals import literal
@@ -41,6 +42,10 @@ class Identity:
         entries = ids.selectExpr("*", "player_id AS pool", f"{none} AS earlier_pools", f"{none} AS rejected")
         return cls(entries, links.selectExpr("player_id AS pool", "canonical_player_id", f"{none} AS pools"))
 
+    def linked_ids(self) -> DataFrame:
+        """Each ``player_id`` that has a link, once for every pool that it enters."""
+        return self._entries.select("player_id")
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Each row once for every ``canonical_player_id`` of its ``player_id``. A large pool is met tile by tile."""
         tiles = "explode(IF(pool IS NULL, array(xxhash64(player_id)), sequence(0, tiles - 1))) AS tile"
@@ -107,3 +112,15 @@ def season_fact(career_seasons: DataFrame, longevity: DataFrame) -> DataFrame:
     """Scored seasons with their career's longevity, which is repeated on all of them, prime or not."""
     by_career = longevity.selectExpr("canonical_player_id", "longevity_z")
     return lookup(career_seasons, by_career, ["canonical_player_id"]).selectExpr(*SEASON_FACT.columns)
+
+
+def attached_season_fact(seasons: DataFrame, identity: Identity, longevity: DataFrame) -> DataFrame:
+    """The ``season_fact`` of scored seasons that are not yet attached to their careers.
+
+    Careers and longevity are first found by id, so the seasons are shuffled only once.
+    """
+    by_career = longevity.selectExpr("canonical_player_id", "longevity_z")
+    ids = identity.linked_ids().union(by_career.select("canonical_player_id")).distinct()
+    by_id = lookup(identity.attach(ids), by_career, ["canonical_player_id"])
+    career = F.coalesce("canonical_player_id", "player_id")
+    return lookup(seasons, by_id, ["player_id"]).withColumn("canonical_player_id", career).select(*SEASON_FACT.columns)

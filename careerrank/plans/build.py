@@ -197,7 +197,8 @@ class Build:
 
     @model
     def season_fact(self) -> DataFrame:
-        return careers.season_fact(self.by_career(lambda: self.season_scores), self.longevity_scores)
+        seasons, identity = concurrently(self.spark, lambda: self.season_scores, lambda: self.identity)
+        return careers.attached_season_fact(seasons, identity, self.longevity_scores)
 
     @model
     def longevity_by_id(self) -> DataFrame:
