@@ -25,8 +25,11 @@ class Landing:
         return f"{self.root}/{feed.name}"
 
     def land(self, feed: Feed, rows: DataFrame) -> None:
-        """Add deliveries. Landing them twice only adds copies, which ingestion drops."""
-        rows.hint("rebalance", "season").write.mode("append").partitionBy("season").parquet(self.path(feed))
+        """Add deliveries. Landing them twice only adds copies, which ingestion drops.
+
+        Nothing is shuffled: each task writes a file for every season that it has rows of.
+        """
+        rows.write.mode("append").partitionBy("season").parquet(self.path(feed))
 
     def read(self, feed: Feed) -> DataFrame:
         """All extracts of a feed in one scan, each row stamped with its folder's season.
