@@ -29,7 +29,8 @@ def number_rows(
     )
     if not within:
         return numbered.withColumnRenamed("_overall", name)
-    starts = aggregate(numbered, within, _start="min(_overall)")
+    # Stored, a few groups are known to be few before the join is planned, and the rows stay where they are.
+    starts = materialize(aggregate(numbered, within, _start="min(_overall)"))
     return lookup(numbered, starts, within).selectExpr(
         "* EXCEPT (_overall, _start)", f"_overall - _start + 1 AS {name}"
     )
