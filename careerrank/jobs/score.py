@@ -25,10 +25,10 @@ def store_season_fact(build: Build, warehouse: Warehouse) -> DataFrame:
 
 def store_scores(inputs: Inputs, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Score all seasons once, from the raw tables, and replace the fact table and the returned profiles."""
-    scored = ScoredBuild(inputs, warehouse, settings)
+    fresh, scored = StoredBuild(inputs, warehouse, settings), ScoredBuild(inputs, warehouse, settings)
     concurrently(
         inputs.spark,
-        lambda: warehouse.replace(OWN_SEASON_SCORES, StoredBuild(inputs, warehouse, settings).own_season_scores),
+        lambda: warehouse.replace(OWN_SEASON_SCORES, fresh.own_season_scores, placed=True),
         lambda: scored.identity,
     )
     return _store_history(scored)

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from careerrank.config import Calendar
 from careerrank.functions.seasons import from_season
 from careerrank.models.staging import RATES
 from careerrank.operators.edit_distance import near_misses
-from careerrank.operators.joins import aggregate, key_sizes, lookup, tiled_join
+from careerrank.operators.joins import aggregate, in_bounded_tasks, key_sizes, lookup, tiled_join
 from careerrank.session import concurrently
 from careerrank.sources.scratch import materialize
 
@@ -17,7 +18,7 @@ _NAME_JOIN = ("season", "player_name_key")
 
 
 def attach_advanced(
-    totals: DataFrame, advanced: DataFrame, calendar: Calendar, metrics: Sequence[str] = METRICS
+    totals: DataFrame, advanced: DataFrame, calendar: Calendar, metrics: Sequence[str] = METRICS, size: int = 0
 ) -> DataFrame:
     """Add ``metrics`` from one advanced row of the same season to each row of ``totals``.
 
@@ -25,17 +26,16 @@ def attach_advanced(
     several spellings match, the identical one wins, otherwise the first. ``advanced`` has each
     spelling once per season, so those of a key fit one row however many people bear the name.
 
-    One shuffle of ``advanced`` serves the grouping and the join. The bearers of one name in one season pass
-    through one task, each meeting that single row.
+    Each side is shuffled and sorted once, in as many tasks as their rows together, about ``size``, call for.
+    The bearers of one name in one season pass through one task, each meeting that single row.
     """
     modern = from_season(calendar.first_modern_season)
     lines = advanced.where(f"IF({modern}, player_name, slug) IS NOT NULL").selectExpr(
-        f"IF({modern}, player_name_key, slug) AS _match",
-        "season",
-        f"struct(player_name IS NULL AS nameless, player_name, {', '.join(metrics)}) AS line",
+        f"IF({modern}, player_name_key, slug) AS _match", "season", "player_name", *metrics
     )
-    spellings = aggregate(lines, ["_match", "season"], _lines="sort_array(collect_list(line))")
+    spellings = _spellings(_placed_by_match(lines, "coalesce(lower(player_name), '')", size), metrics)
     rows = totals.selectExpr("*", f"IF({modern}, player_name_key, string(player_id)) AS _match")
+    rows = _placed_by_match(rows, f"IF({modern}, lower(player_name), string(player_id))", size)
     chosen = "_lines[int(greatest(array_position(_lines.player_name, player_name), 1)) - 1]"
     return (
         rows.join(spellings, ["_match", "season"], "left")
@@ -105,6 +105,22 @@ def propose_name_fixes(near_matches: DataFrame, name_fixes: DataFrame) -> DataFr
     return players.where("undisputed").drop("undisputed").join(name_fixes, "player_id", "left_anti")
 
 
+def _placed_by_match(rows: DataFrame, usual: str, size: int) -> DataFrame:
+    """Shuffle by ``_match`` and season. A match travels only where it differs from the ``usual`` one of its row."""
+    lean = rows.selectExpr("* EXCEPT (_match)", f"IF(_match = {usual}, NULL, _match) AS _unusual")
+    match = F.expr(f"coalesce(_unusual, {usual})")
+    return in_bounded_tasks(lean, size, match, "season").withColumn("_match", match).drop("_unusual")
+
+
+def _spellings(lines: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """The ``_lines`` of each match and season, by name. Unlike a grouping, a window leaves them sorted for the join."""
+    line = F.expr(f"struct(player_name IS NULL AS nameless, player_name, {', '.join(metrics)})")
+    alike = Window.partitionBy("_match", "season").orderBy("player_name")
+    gathered = F.collect_list(line).over(alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    numbered = lines.select("_match", "season", gathered.alias("_lines"), F.row_number().over(alike).alias("_place"))
+    return numbered.where("_place = 1").selectExpr("_match", "season", "sort_array(_lines) AS _lines")
+
+
 def _names_of_both_sides(modern: DataFrame, advanced: DataFrame) -> list[DataFrame]:
     """Ids, names and keys of the rows that have a name, computed once."""
     named = "player_name IS NOT NULL"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careerrank.config import DEFAULTS, SEASON_SCORES, Settings
 from careerrank.models import careers, conform, enrichment, linkage, mixes, scoring, staging
+from careerrank.operators.joins import hashed_if_modest
 from careerrank.operators.standardize import Scale
 from careerrank.session import concurrently
 from careerrank.sources import files, schemas
@@ -56,6 +57,10 @@ class Build:
         """The rows of a raw table."""
         return load.rows(self.inputs.read(load.feed), self.settings.calendar)
 
+    def raw_size(self, load: conform.Load) -> int:
+        """At least the number of rows in a raw table, found without deriving them."""
+        return self.inputs.read(load.feed).count()
+
     @model
     def name_fixes(self) -> DataFrame:
         return self.inputs.read(schemas.NAME_FIXES)
@@ -88,8 +93,12 @@ class Build:
     @model
     def seasons(self) -> DataFrame:
         """Each player season with just what the scores are made from."""
-        totals = self.totals.drop(*(rate for rate in staging.RATES if rate != "min_per_game"))
-        rows = enrichment.attach_advanced(totals, self.advanced_stats, self.settings.calendar, scoring.SCORED_METRICS)
+        joined = (conform.MODERN_TOTALS, conform.LEGACY_TOTALS, conform.ADVANCED_STATS)
+        totals, advanced, size = concurrently(
+            self.spark, lambda: self.totals, lambda: self.advanced_stats, lambda: sum(map(self.raw_size, joined))
+        )
+        totals = totals.drop(*(rate for rate in staging.RATES if rate != "min_per_game"))
+        rows = enrichment.attach_advanced(totals, advanced, self.settings.calendar, scoring.SCORED_METRICS, size)
         return materialize(rows.drop("player_name_key"))
 
     @model
@@ -128,7 +137,7 @@ class Build:
     def own_season_scores(self) -> DataFrame:
         """All player seasons with ``peak_z`` and ``winning_z``."""
         peak, winning = concurrently(self.spark, lambda: self.peak_scale, lambda: self.winning_scale)
-        return scoring.with_own_season_scores(self.seasons, self.team_totals, peak, winning)
+        return scoring.with_own_season_scores(self.seasons, hashed_if_modest(self.team_totals), peak, winning)
 
     @model
     def season_scores(self) -> DataFrame:
@@ -226,6 +235,9 @@ class StoredBuild(Build):
     def raw(self, load: conform.Load) -> DataFrame:
         return self.stored(load.table)
 
+    def raw_size(self, load: conform.Load) -> int:
+        return self.raw(load).count()
+
     def stored(self, table: schemas.Table) -> DataFrame:
         return self.warehouse.read(table)
 
