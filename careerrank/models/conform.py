@@ -12,7 +12,7 @@ from careerrank.functions.numbers import without_nan
 from careerrank.functions.seasons import in_seasons
 from careerrank.operators.joins import aggregate
 from careerrank.operators.keep import first_per_key
-from careerrank.operators.rivals import settle_rivals
+from careerrank.operators.rivals import merge_rivals, settle_rivals
 from careerrank.sources import schemas
 from careerrank.sources.schemas import Feed, Table
 
@@ -38,6 +38,7 @@ STINT_COUNTS = {
     "blk_per_game": "blocks",
     "tov_per_game": "turnovers",
 }
+_SEASON_SUMS = {"games": "games_played"} | {f"{rate}_sum": count for rate, count in STINT_COUNTS.items()}
 
 
 def expected_rows(rows: DataFrame, feed: Feed, calendar: Calendar) -> DataFrame:
@@ -84,10 +85,17 @@ def legacy_standings(pulls: DataFrame) -> DataFrame:
 
 
 def legacy_totals(pulls: DataFrame, partition: str | None = None) -> DataFrame:
-    """One row of per-game figures per legacy player and season. One shuffle serves both steps and the write."""
+    """One row of per-game figures per legacy player and season.
+
+    Only seasons with several stints or pulls need a shuffle, and one serves both steps and the write.
+    """
     key = schemas.RAW_LEGACY_TOTALS.key
-    placed = pulls.repartitionByRange(partition, *key) if partition else pulls.repartition(*key)
-    return rollup_stints(current_rows(placed, schemas.LEGACY_STINT_FEED))
+
+    def rolled_up(stints: DataFrame) -> DataFrame:
+        placed = stints.repartitionByRange(partition, *key) if partition else stints.repartition(*key)
+        return rollup_stints(current_rows(placed, schemas.LEGACY_STINT_FEED))
+
+    return merge_rivals(pulls, key, rolled_up, _only_stints)
 
 
 def rollup_stints(stints: DataFrame) -> DataFrame:
@@ -97,17 +105,20 @@ def rollup_stints(stints: DataFrame) -> DataFrame:
         stints,
         schemas.RAW_LEGACY_TOTALS.key,
         main_stint=f"min_by(struct(name, team), {most_games_first})",
-        games="coalesce(sum(games_played), 0)",
-        **{f"{rate}_sum": f"coalesce(sum({count}), 0)" for rate, count in STINT_COUNTS.items()},
-    )
-    return conform_columns(
-        sums,
-        schemas.RAW_LEGACY_TOTALS,
-        name="main_stint.name",
-        team="main_stint.team",
-        games_played="games",
-        **{rate: f"try_divide({rate}_sum, games)" for rate in STINT_COUNTS},
+        **{name: f"coalesce(sum({count}), 0)" for name, count in _SEASON_SUMS.items()},
     )
+    return _per_game(sums.select("*", "main_stint.*"))
+
+
+def _only_stints(stints: DataFrame) -> DataFrame:
+    """The ``rollup_stints`` of stints that each make up a whole season."""
+    sums = (f"coalesce(bigint({count}), 0) AS {name}" for name, count in _SEASON_SUMS.items())
+    return _per_game(stints.selectExpr("*", *sums))
+
+
+def _per_game(sums: DataFrame) -> DataFrame:
+    rates = {rate: f"try_divide({rate}_sum, games)" for rate in STINT_COUNTS}
+    return conform_columns(sums, schemas.RAW_LEGACY_TOTALS, games_played="games", **rates)
 
 
 def fullest_line_first() -> list[Column]:
