@@ -95,7 +95,7 @@ def legacy_totals(pulls: DataFrame, partition: str | None = None) -> DataFrame:
         placed = stints.repartitionByRange(partition, *key) if partition else stints.repartition(*key)
         return rollup_stints(current_rows(placed, schemas.LEGACY_STINT_FEED))
 
-    return merge_rivals(pulls, key, rolled_up, _only_stints)
+    return merge_rivals(pulls, key, rolled_up, _only_stints, partition)
 
 
 def rollup_stints(stints: DataFrame) -> DataFrame:
