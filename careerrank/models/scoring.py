@@ -18,9 +18,6 @@ SEASON_IDENTITY = ("player_id", "player_name", "season")
 ERA_METRICS = ("bpm", "ts_pct")
 SCORED_METRICS = ("ws_per_48", "win_shares", *ERA_METRICS)
 
-# Scaled to whole numbers and divided once, equal shares give equal doubles on any team.
-_WINNING_IMPACT = "try_divide(double(win_shares * win_pct * 100000), double(team_win_shares * 100000))"
-
 
 def played_enough(minutes_floor: int | str) -> str:
     """The exposure condition, exact in decimals. Rates on a few minutes are noise."""
@@ -45,6 +42,27 @@ def winning_scale(seasons: DataFrame, teams: DataFrame) -> Scale:
     return Scale(winning_impacts(seasons, teams), {"winning_z": "winning_impact_raw"}, by=["season"])
 
 
+def pooled_winning_scale(teams: DataFrame) -> Scale:
+    """The ``winning_scale`` of all seasons behind some ``team_totals``, without joining the two.
+
+    A team's impacts are its players' win shares times one factor, and add up to its winning percentage.
+    A season's squared deviations are those within its teams plus those between their means.
+    """
+    teams = teams.where("win_pct IS NOT NULL AND team_win_shares != 0").select("*", "shares.*")
+    means = aggregate(teams, ["season"], mean="double(sum(win_pct)) / sum(players)")
+    within = "variance * pow(double(win_pct) / double(team_win_shares), 2)"
+    squares = f"sum(players * ({within} + pow(double(win_pct) / players - mean, 2)))"
+    ends = f"{_winning_impact('lowest')}, {_winning_impact('highest')}"
+    differ = f"min(least({ends})) < max(greatest({ends}))"
+    stats = aggregate(
+        lookup(teams, means.hint("broadcast"), ["season"]),
+        ["season"],
+        winning_z_mean="min(mean)",
+        winning_z_sd=f"sqrt(try_divide({squares}, sum(players) - 1)) * int({differ})",
+    )
+    return Scale.of_moments(stats, {"winning_z": "winning_impact_raw"}, by=["season"])
+
+
 def era_scale(seasons: DataFrame, minutes_floor: int) -> Scale:
     """Impact and shooting efficiency against the qualified seasons of all of history."""
     qualified = has_era_score(minutes_floor)
@@ -52,16 +70,27 @@ def era_scale(seasons: DataFrame, minutes_floor: int) -> Scale:
 
 
 def team_totals(seasons: DataFrame, standings: DataFrame) -> DataFrame:
-    """The exact sum of win shares of each team season, and its winning percentage if it ``has_record``."""
+    """The exact sum of win shares of each team season, and its winning percentage if it ``has_record``.
+
+    ``shares`` tells how they are spread over its players. Those lie scattered over all tasks, where partial sums
+    would take more room than the values, so the values are gathered first. A large team is still split among tasks.
+    """
     credited = seasons.where("win_shares IS NOT NULL AND team_key IS NOT NULL")
-    sums = aggregate(credited, ["team_key", "season"], team_win_shares="CAST(sum(win_shares) AS decimal(18, 2))")
+    sums = aggregate(
+        credited.select("team_key", "season", "win_shares").hint("rebalance", "team_key", "season"),
+        ["team_key", "season"],
+        team_win_shares="CAST(sum(win_shares) AS decimal(18, 2))",
+        shares="""struct(count(*) AS players, var_pop(double(win_shares)) AS variance,
+                         min(win_shares) AS lowest, max(win_shares) AS highest)""",
+    )
     records = standings.selectExpr("team_key", "season", "win_pct", "true AS has_record")
     return sums.join(records, ["team_key", "season"], "left").fillna({"has_record": False})
 
 
 def with_winning_impact(seasons: DataFrame, teams: DataFrame) -> DataFrame:
     """Add a player's share of the team's win shares, weighted by how much the team won."""
-    return lookup(seasons, teams, ["team_key", "season"]).selectExpr("*", f"{_WINNING_IMPACT} AS winning_impact_raw")
+    impact = _winning_impact("win_shares")
+    return lookup(seasons, teams, ["team_key", "season"]).selectExpr("*", f"{impact} AS winning_impact_raw")
 
 
 def winning_impacts(seasons: DataFrame, teams: DataFrame) -> DataFrame:
@@ -122,3 +151,8 @@ def score_against_baseline(rows: DataFrame, population: DataFrame) -> DataFrame:
     """Replace ``bpm`` and ``ts_pct`` by an era score against a population that these rows do not move."""
     scale = Scale(population, {f"{metric}_z": finite(metric) for metric in ERA_METRICS})
     return with_era_score(rows, scale).drop(*ERA_METRICS)
+
+
+def _winning_impact(win_shares: str) -> str:
+    """Scaled to whole numbers and divided once, equal shares give equal doubles on any team."""
+    return f"try_divide(double({win_shares} * win_pct * 100000), double(team_win_shares * 100000))"

@@ -27,8 +27,17 @@ class Scale:
     """
 
     def __init__(self, population: DataFrame, values: Mapping[str, str], by: Sequence[str] = ()):
+        self._adopt(moments(population, values, by), values, by)
+
+    @classmethod
+    def of_moments(cls, stats: DataFrame, values: Mapping[str, str], by: Sequence[str] = ()) -> "Scale":
+        """From ``stats`` in the shape of ``moments``, where those can be had without reading the population."""
+        scale = cls.__new__(cls)
+        scale._adopt(stats, values, by)
+        return scale
+
+    def _adopt(self, stats: DataFrame, values: Mapping[str, str], by: Sequence[str]) -> None:
         self._values, self._by = values, by
-        stats = moments(population, values, by)
         if by:
             self._groups = _broadcast_if_few(stats)
             self._moment = {column: column for column in stats.columns}

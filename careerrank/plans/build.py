@@ -37,7 +37,7 @@ class Build:
     """The models, straight from the feeds.
 
     Scores nest and each reads its input twice, so one uncut plan would repeat ingestion many times.
-    A few narrow results are therefore stored: ``seasons``, ``team_totals``, ``boundary_records``,
+    A few narrow results are therefore stored: ``seasons``, ``team_shares``, ``boundary_records``,
     ``identity`` and ``career_scores``. They belong to this object; a new build reads its inputs anew.
     """
 
@@ -102,16 +102,21 @@ class Build:
         return materialize(rows.drop("player_name_key"))
 
     @model
-    def team_totals(self) -> DataFrame:
+    def team_shares(self) -> DataFrame:
+        """The team totals, with the spread of the win shares within each team."""
         return materialize(scoring.team_totals(standings=self.standings, seasons=self.seasons))
 
+    @model
+    def team_totals(self) -> DataFrame:
+        return self.team_shares.drop("shares")
+
     @model
     def peak_scale(self) -> Scale:
         return scoring.peak_scale(self.seasons, self.settings.minutes_floor)
 
     @model
     def winning_scale(self) -> Scale:
-        return scoring.winning_scale(teams=self.team_totals, seasons=self.seasons)
+        return scoring.pooled_winning_scale(self.team_shares)
 
     @model
     def era_scale(self) -> Scale:
