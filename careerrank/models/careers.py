@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from careerrank.config import SEASON_SCORES
 from careerrank.functions.literals import literal
+from careerrank.operators.bitmaps import possible_matches, sparse_lookup
 from careerrank.operators.joins import TILE_ROWS, aggregate, lookup
 from careerrank.operators.standardize import standardize
 from careerrank.sources.schemas import SEASON_FACT
@@ -60,9 +61,14 @@ def is_prime(threshold: float, peak: str = "peak_z") -> str:
     return f"{peak} >= {literal(float(threshold))}"
 
 
-def canonical_names(seasons: DataFrame) -> DataFrame:
-    """The latest spelling of each id over all its seasons, which names the career that has this id."""
+def canonical_names(seasons: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The latest spelling of each id over all its seasons, which names the career that has this id.
+
+    Given stored rows of the ``wanted`` careers, most other ids are left out before the shuffle.
+    """
     named = seasons.where("player_name IS NOT NULL").withColumnRenamed("player_id", "canonical_player_id")
+    if wanted is not None:
+        named = possible_matches(named, wanted.select("canonical_player_id"))
     return aggregate(named, ["canonical_player_id"], player_name="max_by(player_name, season)")
 
 
@@ -117,10 +123,11 @@ def season_fact(career_seasons: DataFrame, longevity: DataFrame) -> DataFrame:
 def attached_season_fact(seasons: DataFrame, identity: Identity, longevity: DataFrame) -> DataFrame:
     """The ``season_fact`` of scored seasons that are not yet attached to their careers.
 
-    Careers and longevity are first found by id, so the seasons are shuffled only once.
+    Careers and longevity are first found by id, so only the seasons of ids that have either are shuffled, once.
     """
     by_career = longevity.selectExpr("canonical_player_id", "longevity_z")
     ids = identity.linked_ids().union(by_career.select("canonical_player_id")).distinct()
-    by_id = lookup(identity.attach(ids), by_career, ["canonical_player_id"])
+    by_id = materialize(lookup(identity.attach(ids), by_career, ["canonical_player_id"]))
     career = F.coalesce("canonical_player_id", "player_id")
-    return lookup(seasons, by_id, ["player_id"]).withColumn("canonical_player_id", career).select(*SEASON_FACT.columns)
+    attached = sparse_lookup(seasons, by_id, ["player_id"])
+    return attached.withColumn("canonical_player_id", career).select(*SEASON_FACT.columns)

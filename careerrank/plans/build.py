@@ -194,7 +194,8 @@ class Build:
 
     @model
     def career_scores(self) -> DataFrame:
-        return materialize(careers.career_rollup(self.prime_seasons, self.career_names))
+        primes = materialize(self.prime_seasons.drop("player_id", "player_name"))
+        return materialize(careers.career_rollup(primes, careers.canonical_names(self.seasons, wanted=primes)))
 
     @model
     def longevity_scores(self) -> DataFrame:
