@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from careerrank.functions.literals import literals
+from careerrank.operators.bitmaps import possible_matches
 from careerrank.operators.joins import aggregate, lookup, spread
 from careerrank.session import concurrently
 from careerrank.sources.scratch import briefly_materialized, materialize
@@ -58,7 +59,10 @@ class GramIndex:
         return self._fetch(materialize(candidates), "rows").where(f"contains({self.text}, term)").drop("text_id")
 
     def _fetch(self, wanted: DataFrame, table: str, how: str = "inner") -> DataFrame:
-        """Join a table, reading only the buckets of the wanted keys. A few keys are also passed to the scan by name."""
+        """Join a table, reading only the buckets of the wanted keys. A few keys are also passed to the scan by name.
+
+        Many grams touch every bucket and are still few of its keys, so the others are dropped before the shuffle.
+        """
         key = _KEYS[table]
         placed = wanted.selectExpr(key, self._bucket(table)).distinct()
         listed = placed.limit(LISTED_KEYS + 1).collect()
@@ -69,6 +73,8 @@ class GramIndex:
         stored = self._read(wanted.sparkSession, table)
         for column, values in filters.items():
             stored = stored.where(f"{column} IN ({literals(sorted(values))})" if values else "false")
+        if key == "gram" and key not in filters:
+            stored = possible_matches(stored, wanted.select(key))
         return lookup(wanted, stored.drop("bucket"), [key], how)
 
     def _bucket(self, table: str) -> str:

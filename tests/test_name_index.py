@@ -8,7 +8,7 @@ import pytest
 from careerrank import cli
 from careerrank.jobs import search
 from careerrank.models import requests
-from careerrank.operators import gram_index
+from careerrank.operators import bitmaps, gram_index, joins
 from careerrank.operators.gram_index import GramIndex
 from careerrank.plans.build import Build
 from careerrank.sources.schemas import CAREER_PROFILES, SITE_REQUESTS
@@ -45,6 +45,22 @@ def test_a_search_reads_only_its_own_postings_and_rows(spark, tmp_path):
     assert_same_rows(index.matches(frame(spark, "term string", [("player 217",)])), [("player 217", 217, "player 217")])
 
 
+@pytest.mark.parametrize("few_rows", [1, bitmaps.FEW_ROWS], ids=["by bitmap", "by broadcast"])
+def test_many_searches_shuffle_only_the_postings_of_their_grams(spark, tmp_path, monkeypatch, few_rows):
+    def recorded(wanted, stored, *others):
+        joined[tuple(stored.columns)] = stored.count()
+        return joins.lookup(wanted, stored, *others)
+
+    joined, texts = {}, [f"player {n}" for n in range(300)]
+    index = GramIndex.write(names(spark, texts), "name", str(tmp_path / "index"))
+    monkeypatch.setattr(gram_index, "LISTED_KEYS", 2)
+    monkeypatch.setattr(gram_index, "lookup", recorded)
+    monkeypatch.setattr(bitmaps, "FEW_ROWS", few_rows)
+    found = index.matches(frame(spark, "term string", zip(texts[200:220])))
+    assert_same_rows(found, [(texts[n], n, texts[n]) for n in range(200, 220)])
+    assert joined["gram", "text_id"] < spark.read.parquet(f"{index.folder}/postings").count() / 5
+
+
 def test_opponents_from_the_index_are_those_from_the_profiles(spark, sql_tables, messy_folder, warehouse):
     build = Build.from_folder(spark, messy_folder)
     found = requests.opponent_search(build.inputs.read(SITE_REQUESTS), search.index_names(build.profiles, warehouse))
